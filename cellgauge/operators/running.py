@@ -1,0 +1,46 @@
+"""Running aggregates over groups that are too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_preceding(
+    rows: DataFrame,
+    name: str,
+    combine: Callable[[str], Column],
+    value: Column,
+    *,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """Add `name`: `value` combined over all earlier rows with the same keys, or null if there are none.
+
+    A plain window would sort each group in one task. Here a group is cut into blocks, which are ordered
+    by `block` and, inside, by `order`. Only one summary row per block passes through a window over the
+    whole group; what it carries over then heads the block's own rows. `combine` must give the same
+    result on partial results, as `F.sum`, `F.min` and `F.max` do.
+    """
+    blocked = rows.withColumns({"_block": block, "_value": value})
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(combine("_value").alias("_value"))
+        .withColumns({"_value": combine("_value").over(earlier_blocks), "_carried": F.lit(True)})
+        .where("_value IS NOT NULL")
+    )
+    earlier_rows = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.asc_nulls_last("_carried"), *order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, combine("_value").over(earlier_rows))
+        .where("_carried IS NULL")
+        .drop("_block", "_value", "_carried")
+    )
