@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from cellgauge.operators.ledgers import Scope
 from cellgauge.operators.metrics import measure
 from cellgauge.sources.warehouse import Warehouse
 
-Regression = GeneralizedLinearRegressionModel
-
 HISTORY = (
     "active_before",
     "lifetime_boxes",
@@ -82,13 +82,25 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(values))
 
 
-def fit_regression(examples: DataFrame, features: Sequence[str], label: str, family: str, weight: str = "1") -> Regression:
-    """Fit a lightly regularized generalized linear model. It takes a handful of passes over the examples."""
+def fit_regression(
+    examples: DataFrame, features: Sequence[str], label: str, family: str, weight: str = "1"
+) -> PipelineModel:
+    """Fit a lightly regularized generalized linear model. It takes a handful of passes over the examples.
+
+    Features that never vary, such as the promo length of a single campaign, are left out: they would make
+    the solver's equations singular.
+    """
     if examples.isEmpty():
         raise CellgaugeError("there are no examples to learn from")
-    prepared = with_features(examples, features).selectExpr("features", f"DOUBLE({label}) AS label", f"DOUBLE({weight}) AS weight")
-    return GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-4).fit(prepared)
+    varying = VarianceThresholdSelector(outputCol="varying", varianceThreshold=1e-12)
+    regression = GeneralizedLinearRegression(
+        featuresCol="varying", weightCol="weight", family=family, regParam=1e-3, tol=1e-4
+    )
+    prepared = with_features(examples, features)
+    prepared = prepared.selectExpr("features", f"DOUBLE({label}) AS label", f"DOUBLE({weight}) AS weight")
+    return Pipeline(stages=[varying, regression]).fit(prepared)
 
 
-def predict(model: Regression, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    return model.transform(with_features(rows, features)).drop("features").withColumnRenamed("prediction", name)
+def predict(model: PipelineModel, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    predicted = model.transform(with_features(rows, features))
+    return predicted.drop("features", "varying").withColumnRenamed("prediction", name)

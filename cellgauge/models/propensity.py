@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.models.features import HISTORY, HISTORY_FEATURES, Regression, fit_regression, predict
+from cellgauge.models.features import HISTORY, HISTORY_FEATURES, fit_regression, predict
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.metrics import measure_members
@@ -30,11 +31,11 @@ def promo_examples(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareho
     return materialize(measured.selectExpr("*", "first_order_date IS NOT NULL AS ordered"), "examples")
 
 
-def train_propensity(examples: DataFrame) -> Regression:
-    """Fit on the examples of finished campaigns. Keep the model with `save`, and get it back with `Regression.load`."""
+def train_propensity(examples: DataFrame) -> PipelineModel:
+    """Fit on the examples of finished campaigns. Keep the model with `save`, and get it back with `PipelineModel.load`."""
     return fit_regression(examples, FEATURES, "ordered", "binomial")
 
 
-def score_propensity(model: Regression, examples: DataFrame) -> DataFrame:
+def score_propensity(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add `score`, the probability of ordering. It depends on nothing from the campaign's start on."""
     return predict(model, examples, FEATURES, "score")

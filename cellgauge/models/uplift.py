@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.analytics.experiments import arm_members
-from cellgauge.models.features import HISTORY, HISTORY_FEATURES, Regression, fit_regression, predict, snapshots
+from cellgauge.models.features import HISTORY, HISTORY_FEATURES, fit_regression, predict, snapshots
 from cellgauge.models.propensity import HAS_OFFER, PROMO_LENGTH
 from cellgauge.operators.audience import CELL, with_labels
 from cellgauge.operators.campaigns import Campaigns
@@ -49,12 +50,12 @@ def experiment_examples(audiences: DataFrame, campaigns: Campaigns, warehouse: W
     return examples.join(broadcast_if_small(weights), CELL).selectExpr("*", "first_order_date IS NOT NULL AS ordered")
 
 
-def train_uplift(examples: DataFrame) -> Regression:
+def train_uplift(examples: DataFrame) -> PipelineModel:
     """A logistic model of ordering in which the offer interacts with the customer's history."""
     return fit_regression(examples, FEATURES, "ordered", "binomial", weight="weight")
 
 
-def score_uplift(model: Regression, warehouse: Warehouse, start: date, promo_days: int = 14) -> DataFrame:
+def score_uplift(model: PipelineModel, warehouse: Warehouse, start: date, promo_days: int = 14) -> DataFrame:
     """For every user and a promotion from `start`: the chance of ordering with and without an offer, and the gap."""
     users = snapshots(known_users(warehouse["users"]), warehouse, [start], promo_days, METRICS)
     for has_offer, name in ((False, "p_without_offer"), (True, "p_with_offer")):

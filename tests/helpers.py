@@ -6,11 +6,14 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import cache
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellgauge import Campaigns, Warehouse
 from cellgauge.queries.statements import statement
@@ -64,7 +67,19 @@ def table(spark: SparkSession, name: str, rows: Iterable[Record | Sequence]) ->
     return local_frame(spark, records, schema)
 
 
-def warehouse_of(spark: SparkSession, **tables: Iterable[Record | Sequence]) -> Warehouse:
+def snapshot_with(original: str, folder: Path, **tables: Sequence[Record]) -> str:
+    """A snapshot in `folder` that has the given rows for some tables, and the original's for the others."""
+    for name, schema in TABLES.items():
+        if name in tables:
+            pq.write_table(pa.Table.from_pylist(tables[name], to_arrow_schema(schema)), folder / f"{name}.parquet")
+        else:
+            (folder / f"{name}.parquet").symlink_to(Path(original, f"{name}.parquet").resolve())
+    return str(folder)
+
+
+def warehouse_of(spark: SparkSession, others_empty: bool = False, **tables: Iterable[Record | Sequence]) -> Warehouse:
+    """A warehouse of the given tables. The others are missing, or else empty."""
+    tables = dict.fromkeys(TABLES if others_empty else (), ()) | tables
     return Warehouse.from_frames(spark, **{name: table(spark, name, rows) for name, rows in tables.items()})
 
 
