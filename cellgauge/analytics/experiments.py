@@ -15,6 +15,7 @@ from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.metrics import measure_members
 from cellgauge.operators.segments import label_responders
 from cellgauge.operators.settings import PROMO
+from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
 
 # `test_cell` is the target of a test arm, and null for the pooled control.
@@ -27,7 +28,7 @@ def arm_members(audiences: DataFrame, campaigns: Campaigns) -> DataFrame:
     """The test and control members who are in just one cell of their campaign, each with their arm."""
     sole = (
         cell_members(audiences, campaigns)
-        .repartition("user_id")
+        .transform(by_user)
         .selectExpr("*", "count(*) OVER (PARTITION BY user_id, campaign) AS cells")
         .where("cells = 1")
     )

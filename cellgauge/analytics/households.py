@@ -29,7 +29,7 @@ def identity_clusters(users: DataFrame) -> DataFrame:
 
     # Each row is linked to one other row with the same value, never to all of them.
     shared = tokens.groupBy("kind", "value").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    edges = tokens.join(materialize(shared.where("holders > 1"), "shared-values"), ["kind", "value"])
+    edges = tokens.join(materialize(shared.where("holders > 1"), "shared-values"), ["value", "kind"])
     accounts = (
         rows.where("account IS NOT NULL")
         .join(connected_components(edges.select("node", "other")), "node", "left")

@@ -112,14 +112,14 @@ def referral_spread(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareh
 
     def invited_by(users: DataFrame) -> DataFrame:
         sent = users.join(invites, "user_id").join(runs, "campaign").where("day BETWEEN start_date AND last_end_date")
-        return sent.select("campaign", "email").distinct().join(owners, "email").select("campaign", "user_id")
+        return sent.select("campaign", "email").distinct().join(owners, "email").select("user_id", "campaign")
 
     members = cell_members(audiences, campaigns, "test_group").join(runs, "campaign", "left_semi")
-    seeds = members.where("test_group = 'Test'").select("campaign", "user_id")
-    controls = members.where("test_group = 'Control'").select("campaign", "user_id", "test_group").distinct()
+    seeds = members.where("test_group = 'Test'").select("user_id", "campaign")
+    controls = members.where("test_group = 'Control'").select("user_id", "campaign", "test_group").distinct()
     return (
         breadth_first(seeds, invited_by)
-        .join(controls, ["campaign", "user_id"], "left")
+        .join(controls, ["user_id", "campaign"], "left")
         .groupBy("campaign", "hop")
         .agg(F.count("*").alias("users_reached"), F.count("test_group").alias("control_members"))
     )

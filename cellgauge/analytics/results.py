@@ -15,6 +15,7 @@ from cellgauge.operators.ledgers import Scope, delivery_ledger
 from cellgauge.operators.metrics import measure, measure_members
 from cellgauge.operators.segments import total_of
 from cellgauge.operators.settings import PROMO
+from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
 
 ROLLUP_LABELS = ("test_group", "segment_group", "offer_group")
@@ -27,7 +28,7 @@ def label_rollup(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehous
     """
     placed = (
         cell_members(audiences, campaigns, *ROLLUP_LABELS)
-        .repartition("user_id")
+        .transform(by_user)
         .groupBy("campaign", "user_id")
         .agg(F.sort_array(F.collect_set(F.struct(*ROLLUP_LABELS))).alias("cells"))
     )
@@ -70,7 +71,7 @@ def top_spenders(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehous
 def response_curve(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
     """Per cell and day of the campaign: the members who ordered for the first time, and all who have so far."""
     whole_run = campaigns.calendar.selectExpr("campaign", "start_date", "last_end_date AS end_date")
-    members = cell_members(audiences, campaigns).repartition("user_id")
+    members = cell_members(audiences, campaigns).transform(by_user)
     windows = members.join(whole_run.where("start_date <= end_date"), "campaign")
     cell_run = [*CELL, "start_date", "end_date"]
     return (
@@ -99,7 +100,7 @@ def attribute_orders(audiences: DataFrame, campaigns: Campaigns, warehouse: Ware
     treated = cell_members(audiences, campaigns, "test_group").where("test_group = 'Test'")
     touches = (
         treated.select("campaign", "user_id")
-        .repartition("user_id")
+        .transform(by_user)
         .distinct()
         .join(campaigns.periods(PROMO), "campaign")
         .join(delivery_ledger(warehouse, Scope(campaigns.span(PROMO))), "user_id")
@@ -162,7 +163,7 @@ def won_subscriber_survival(audiences: DataFrame, campaigns: Campaigns, warehous
     entry = F.expr("min(IF(day <= end_date, won_at, NULL))").over(Window.partitionBy("user_id", *CELL))
     subjects = (
         cell_members(audiences, campaigns)
-        .repartition("user_id")
+        .transform(by_user)
         .join(campaigns.periods(PROMO), "campaign")
         .join(days, "user_id")
         .where("day >= start_date")

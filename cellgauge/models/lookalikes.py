@@ -40,7 +40,7 @@ def lookalike_audiences(audiences: DataFrame, campaigns: Campaigns, warehouse: W
     )
     profiles = broadcast_if_small(users.groupBy("profile").agg(F.count("*").alias("users")))
 
-    listed = audiences.select("campaign", "user_id").distinct()
+    listed = audiences.select("user_id", "campaign").distinct()
     listed_profiles = listed.join(users, "user_id").groupBy("campaign", "profile").agg(F.count("*").alias("listed"))
     best_first = "PARTITION BY campaign ORDER BY score DESC, profile"
     chosen = (
@@ -52,7 +52,7 @@ def lookalike_audiences(audiences: DataFrame, campaigns: Campaigns, warehouse: W
         .select("campaign", "profile", "score")
     )
     matches = users.join(broadcast_if_small(chosen), "profile")
-    return matches.join(listed, ["campaign", "user_id"], "left_anti").select("campaign", "user_id", "score")
+    return matches.join(listed, ["user_id", "campaign"], "left_anti").select("campaign", "user_id", "score")
 
 
 def _score_profiles(profiles: DataFrame, responder_profiles: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from cellgauge.operators.audience import cell_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.metrics import measure_members
 from cellgauge.operators.settings import PROMO
-from cellgauge.runtime import materialize
+from cellgauge.runtime import by_user, materialize
 from cellgauge.sources.warehouse import Warehouse
 
 PROMO_LENGTH = "log(greatest(datediff(end_date, start_date) + 1, 1) / 14)"
@@ -23,7 +23,7 @@ def promo_examples(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareho
     """One row per campaign and member: their history at its start, and whether they `ordered` in its promotion."""
     members = (
         cell_members(audiences, campaigns, "test_group", "offer_campaign_name", "discount_name")
-        .repartition("user_id")
+        .transform(by_user)
         .groupBy("campaign", "user_id")
         .agg(F.expr(f"bool_or({HAS_OFFER}) AS has_offer"))
     )

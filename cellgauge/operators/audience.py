@@ -17,7 +17,8 @@ def with_labels(rows: DataFrame, campaigns: Campaigns, *labels: str) -> DataFram
 
 def cell_members(audiences: DataFrame, campaigns: Campaigns, *labels: str) -> DataFrame:
     """One row per cell and listed user, with the named labels. Recipients without a user id are not members."""
-    members = listed_members(audiences, campaigns).select(*CELL, "user_id").distinct()
+    # With the user first, later sorts on this key rarely have to compare the names.
+    members = listed_members(audiences, campaigns).select("user_id", *CELL).distinct().select(*CELL, "user_id")
     return with_labels(members, campaigns, *labels) if labels else members
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cellgauge.functions.dates import Span, business_today, date_range, template_date
+from cellgauge.functions.dates import Span, business_today, template_date
 from cellgauge.operators import settings
 from cellgauge.operators.settings import PROMO
 from cellgauge.runtime import broadcast_if_small, collect_small
@@ -25,105 +25,137 @@ class CampaignSpec:
     title: str | None
     audience_name: str | None
     responder_action: str | None
-    has_valid_action: bool
-    responder_metric: str | None
-    has_periods: bool
-    is_open: bool
+    # The action as (metric, comparison, threshold); None if it is not valid.
+    rule: Row | None
     kpis: list[str]
+    periods: list[Row]
+
+    @property
+    def is_open(self) -> bool:
+        return any(period.is_open for period in self.periods)
 
     @property
     def problem(self) -> str | None:
         """Why the campaign cannot be reported on, if anything is wrong."""
-        if not self.has_periods:
+        if not self.periods:
             return "the start date or the promo period's end date is missing or unreadable"
-        if not self.has_valid_action:
+        if self.rule is None:
             return f"the responder action {self.responder_action!r} is not valid"
         return None
 
 
+def read_cells(templates: DataFrame) -> DataFrame:
+    """One row per campaign and target, with the labels of the first template row that names it.
+
+    `route` says how the campaign's redemptions are traced: by `offer` if any of its cells names an offer
+    campaign, else by `discount` if any names a discount, else `none`.
+    """
+    position = F.row_number().over(Window.partitionBy("campaign", "target_name").orderBy("row_no"))
+    named = templates.where("target_name IS NOT NULL").repartition("campaign")
+    return (
+        named.withColumn("position", position)
+        .where("position = 1")
+        .selectExpr(
+            "campaign",
+            *LABELS,
+            """CASE WHEN count(offer_campaign_name) OVER (PARTITION BY campaign) > 0 THEN 'offer'
+                    WHEN count(discount_name) OVER (PARTITION BY campaign) > 0 THEN 'discount'
+                    ELSE 'none' END AS route""",
+        )
+    )
+
+
+def read_calendar(templates: DataFrame, as_of: date) -> DataFrame:
+    """`(campaign, start_date, periods, last_end_date)` for each campaign with a start and a promo period."""
+    ends = settings.period_ends(settings.period_names(templates.columns), as_of)
+    return (
+        templates.where("row_no = 1")
+        .select("campaign", template_date("start_date").alias("start_date"), ends.alias("periods"))
+        .where(f"start_date IS NOT NULL AND array_contains(periods.period_name, '{PROMO}')")
+        .selectExpr("*", "array_max(periods.end_date) AS last_end_date")
+    )
+
+
+def expand_periods(calendar: DataFrame) -> DataFrame:
+    """One row per campaign and period. Periods share the campaign's start, so they are cumulative."""
+    return calendar.selectExpr("campaign", "start_date", "last_end_date", "inline(periods)")
+
+
+def read_settings(templates: DataFrame) -> DataFrame:
+    """One row per campaign: its names, its responder `rule` and its `kpis`."""
+    return templates.where("row_no = 1").select(
+        "campaign",
+        settings.title().alias("title"),
+        settings.audience_name().alias("audience_name"),
+        "responder_action",
+        settings.responder_rule().alias("rule"),
+        settings.chosen_kpis().alias("kpis"),
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Campaigns:
     """Templates read as of one day, which is where open-ended periods end.
 
-    Templates are typed by hand and do not grow with the customer base. `from_templates` checks their size
-    once, so that joins to cells and periods can be broadcast and never shuffle an audience by campaign.
+    Templates are typed by hand and do not grow with the customer base. Each frame here is worked out once,
+    when first used, and is broadcast once its size has been checked. So joining it to an audience never
+    shuffles the audience by campaign.
     """
 
     templates: DataFrame
     as_of: date
     first_weekday: str = "SUN"
+    # For a subset: the campaigns it was taken from, whose frames it shares, and the test for its own rows.
+    _subset_of: tuple[Campaigns, Column] | None = None
 
     @classmethod
     def from_templates(cls, templates: DataFrame, as_of: date | None = None, first_weekday: str = "SUN") -> Campaigns:
         return cls(broadcast_if_small(templates), as_of or business_today(), first_weekday)
 
     def only(self, names: Collection[str]) -> Campaigns:
-        return replace(self, templates=self.templates.where(F.col("campaign").isin(list(names))))
-
-    def reportable(self) -> Campaigns:
-        """The campaigns that have periods and a valid responder action."""
-        return self.only([name for name, spec in self.specs.items() if not spec.problem])
+        chosen = F.col("campaign").isin(list(names))
+        return replace(self, templates=self.templates.where(chosen), _subset_of=(self, chosen))
 
     @cached_property
     def cells(self) -> DataFrame:
-        """One row per campaign and target, with the labels of the first template row that names it."""
-        position = F.row_number().over(Window.partitionBy("campaign", "target_name").orderBy("row_no"))
-        named = self.templates.where("target_name IS NOT NULL")
-        return named.withColumn("position", position).where("position = 1").select("campaign", *LABELS)
+        return self._frame("cells", read_cells)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """`(campaign, start_date, last_end_date, periods)` for each campaign that has periods."""
-        return self._first_rows.where("has_periods").selectExpr(
-            "campaign", "start_date", "array_max(periods.end_date) AS last_end_date", "periods"
-        )
-
-    def periods(self, only: str | None = None) -> DataFrame:
-        """One row per campaign and period. Periods share the campaign's start, so they are cumulative."""
-        periods = self.calendar.selectExpr("campaign", "start_date", "last_end_date", "inline(periods)")
-        periods = periods.withColumn("date_range", date_range("start_date", "end_date"))
-        return periods.where(F.col("period_name") == only) if only else periods
-
-    def span(self, only: str | None = None) -> Span:
-        """The days covered by all periods, or by those of one name."""
-        days = [row.start_date for row in self._calendar_rows]
-        days += [end.end_date for row in self._calendar_rows for end in row.periods if only in (None, end.period_name)]
-        return Span(min(days), max(days)) if days else Span(self.as_of, self.as_of)
+        return self._frame("calendar", partial(read_calendar, as_of=self.as_of))
 
     @cached_property
     def settings(self) -> DataFrame:
-        """One row per campaign: its names, its responder `rule` and its `kpis`."""
-        return self._first_rows.select(
-            "campaign",
-            settings.title().alias("title"),
-            settings.audience_name().alias("audience_name"),
-            "responder_action",
-            settings.responder_rule().alias("rule"),
-            "has_periods",
-            "periods",
-            settings.chosen_kpis().alias("kpis"),
-        )
+        return self._frame("settings", read_settings)
 
     @cached_property
     def specs(self) -> dict[str, CampaignSpec]:
-        described = self.settings.selectExpr(
-            "* EXCEPT (rule, periods)",
-            "rule IS NOT NULL AS has_valid_action",
-            "rule.metric AS responder_metric",
-            "has_periods AND array_contains(periods.is_open, true) AS is_open",
-        )
-        return {row.campaign: CampaignSpec(**row.asDict()) for row in collect_small(described, "campaigns")}
+        periods = {row.campaign: row.periods for row in self._calendar_rows}
+        return {
+            row.campaign: CampaignSpec(**row.asDict(), periods=periods.get(row.campaign, []))
+            for row in collect_small(self.settings, "campaigns")
+        }
 
-    @cached_property
-    def _first_rows(self) -> DataFrame:
-        ends = settings.period_ends(settings.period_names(self.templates.columns), self.as_of)
-        has_periods = F.expr(f"start_date IS NOT NULL AND array_contains(periods.period_name, '{PROMO}')")
-        return (
-            self.templates.where("row_no = 1")
-            .withColumns({"start_date": template_date("start_date"), "periods": ends})
-            .withColumn("has_periods", has_periods)
-        )
+    @property
+    def period_names(self) -> list[str]:
+        return settings.period_names(self.templates.columns)
+
+    def periods(self, only: str | None = None) -> DataFrame:
+        periods = expand_periods(self.calendar)
+        return periods.where(F.col("period_name") == only) if only else periods
+
+    def span(self, *only: str) -> Span:
+        """The days covered by the named periods, by default all."""
+        ends = [end for row in self._calendar_rows for end in row.periods if not only or end.period_name in only]
+        days = [row.start_date for row in self._calendar_rows] + [end.end_date for end in ends]
+        return Span(min(days), max(days)) if days else Span(self.as_of, self.as_of)
 
     @cached_property
-    def _calendar_rows(self) -> list:
+    def _calendar_rows(self) -> list[Row]:
         return collect_small(self.calendar, "campaigns")
+
+    def _frame(self, name: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self._subset_of is None:
+            return broadcast_if_small(read(self.templates))
+        whole, chosen = self._subset_of
+        return getattr(whole, name).where(chosen)

@@ -6,9 +6,10 @@ also reports, in the same pass, whether another is needed. None of the loops has
 
 from __future__ import annotations
 
+import itertools
 import operator
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,15 +71,16 @@ def breadth_first(seeds: DataFrame, neighbours: Callable[[DataFrame], DataFrame]
 
     `neighbours` gives the rows one step on from a frame of rows, in the same columns.
     """
-    levels: list[DataFrame] = []
-    frontier = seeds.distinct()
-    while True:
-        frontier, found = materialize_with(frontier, "frontier", rows=F.count("*"))
-        levels.append(frontier.withColumn("hop", F.lit(len(levels))))
-        reached = reduce(DataFrame.unionByName, levels)
+    key = seeds.columns
+    frontier = materialize(seeds.distinct(), "frontier")
+    reached = frontier.withColumn("hop", F.lit(0))
+    for hop in itertools.count(1):
+        arrivals, found = materialize_with(neighbours(frontier).distinct(), "frontier", rows=F.count("*"))
         if not found["rows"]:
-            return reached
-        frontier = neighbours(frontier).distinct().join(reached, seeds.columns, "left_anti")
+            return reached.groupBy(*key).agg(F.min("hop").alias("hop"))
+        # Once few rows arrive, the semi-join is a broadcast and all that was reached need not be shuffled.
+        frontier = arrivals.join(reached.join(arrivals, key, "left_semi"), key, "left_anti")
+        reached = reached.unionByName(arrivals.withColumn("hop", F.lit(hop)))
 
 
 def accumulate_flow(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:

@@ -12,7 +12,7 @@ from cellgauge.sources.schemas import IDENTIFIERS
 # The column of `users` in which each listed identifier is looked up.
 ACCOUNT_COLUMNS = {"prospect_id": "internal_marketing_prospect_id", "external_id": "external_id", "email": "email"}
 
-_LOOKUP = ["route", "lookup"]
+_LOOKUP = ["lookup", "route"]
 
 
 def known_users(users: DataFrame) -> DataFrame:
@@ -46,23 +46,27 @@ def resolve_users(audiences: DataFrame, users: DataFrame, choices: DataFrame | N
     keyed = chosen.where("matched_on IS NOT NULL").selectExpr(
         "*", "matched_on AS route", f"CASE matched_on {lookup} END AS lookup"
     )
-    directory = _lookups(_accounts(users), _exact_routes(), "user_id").distinct()
-    linked = keyed.where("lookup IS NOT NULL").drop("user_id").join(directory, _LOOKUP, "left")
+    sought = keyed.where("lookup IS NOT NULL").drop("user_id")
+    directory = _lookups(_accounts(users), _exact_routes(), "user_id")
+    # Listing the unknown values too makes this an inner join, which Spark can split on whichever side is hot.
+    unknown = sought.select(*_LOOKUP).distinct().join(directory.select(*_LOOKUP).distinct(), _LOOKUP, "left_anti")
+    linked = sought.join(directory.distinct().unionByName(unknown, allowMissingColumns=True), _LOOKUP)
     return keyed.where("lookup IS NULL").unionByName(linked).select(*audiences.columns, "matched_on")
 
 
 def match_rates(audiences: DataFrame, users: DataFrame) -> DataFrame:
     """Per campaign and identifier: how many listed values lead to an account, and how many to several."""
     listed = _lookups(audiences, _exact_routes(), "campaign").distinct()
-    links = listed.join(_lookups(_accounts(users), _exact_routes(), "user_id").distinct(), _LOOKUP, "left")
-    per_value = links.groupBy("campaign", *_LOOKUP).agg(F.count("user_id").alias("accounts"))
-    per_user = links.select("campaign", "route", "user_id").distinct()
+    links = listed.join(_lookups(_accounts(users), _exact_routes(), "user_id").distinct(), _LOOKUP)
+    per_value = links.groupBy("campaign", *_LOOKUP).agg(F.count("user_id").alias("accounts")).drop("lookup")
+    per_user = links.select("user_id", "campaign", "route").distinct()
     return (
-        per_value.unionByName(per_user, allowMissingColumns=True)
+        listed.unionByName(per_value, allowMissingColumns=True)
+        .unionByName(per_user, allowMissingColumns=True)
         .groupBy("campaign", F.col("route").alias("identifier_name"))
         .agg(
-            F.expr("count(accounts) AS listed_values"),
-            F.expr("count_if(accounts > 0) AS matched_values"),
+            F.expr("count(lookup) AS listed_values"),
+            F.expr("count(accounts) AS matched_values"),
             F.expr("count_if(accounts > 1) AS ambiguous_values"),
             F.expr("count(user_id) AS users_reached"),
         )
@@ -111,5 +115,5 @@ def _exact_routes() -> dict[str, Column]:
 
 def _lookups(rows: DataFrame, routes: dict[str, Column], *keep: str) -> DataFrame:
     """One row per input row and route that it has a value for, so that one join serves all routes."""
-    pairs = [part for name, value in routes.items() for part in (F.lit(name), value)]
+    pairs = [part for name, value in routes.items() for part in (value, F.lit(name))]
     return rows.select(*keep, F.stack(F.lit(len(routes)), *pairs).alias(*_LOOKUP)).where("lookup IS NOT NULL")

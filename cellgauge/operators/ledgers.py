@@ -20,6 +20,7 @@ from cellgauge.functions import facts
 from cellgauge.functions.dates import Span, local_day, week_start
 from cellgauge.functions.facts import ACTIVATION, APP_PLATFORMS, CANCELATION, PLAN_KEYS, REACTIVATION, WEB
 from cellgauge.operators.identity import account_directory
+from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
 
 # Earlier than any date that a template can hold.
@@ -75,16 +76,16 @@ def order_ledger(warehouse: Warehouse, scope: Scope) -> DataFrame:
             F.when(asked_for, F.col("nth_delivery")).alias("box_number"),
         )
         .agg(F.expr("sum(gov) AS order_value"), F.expr("count_if(dessert_plates > 0) AS dessert_boxes"))
-        .repartition("user_id")
+        .transform(by_user)
     )
     in_schedule = "PARTITION BY user_id, is_normal, schedule ORDER BY day"
-    in_day = "PARTITION BY user_id, day ORDER BY previous NULLS LAST"
+    in_day = "PARTITION BY user_id, week, day ORDER BY previous NULLS LAST"
     in_weeks = "PARTITION BY user_id ORDER BY week RANGE BETWEEN UNBOUNDED PRECEDING AND"
     return (
         lines.selectExpr("*", f"IF(is_normal, lag(day, 1, {NEVER}) OVER ({in_schedule}), NULL) AS previous")
+        .withColumn("week", F.unix_date(week_start("day", scope.first_weekday)))
         .selectExpr("*", f"min(previous) OVER ({in_day}) AS seen_on", f"row_number() OVER ({in_day}) = 1 AS opens_day")
         .where("seen_on IS NOT NULL")
-        .withColumn("week", F.unix_date(week_start("day", scope.first_weekday)))
         .selectExpr(
             "* EXCEPT (is_normal, previous, week)",
             f"coalesce(max(day) OVER ({in_weeks} 21 PRECEDING), {NEVER}) AS box_3_weeks_back",

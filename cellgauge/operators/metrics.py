@@ -1,15 +1,16 @@
 """Per-user metrics over windows of days: the table on which every report, test and model rests.
 
-Each metric is one aggregate over the ledger rows that a window reaches. The ledgers that the requested
-metrics need are stacked, joined to the windows once, and aggregated once. Both sides are partitioned by
-user, so however many campaigns, periods and metrics there are, the joined rows are never shuffled.
+Each metric is an aggregate over the ledger rows that a window reaches. The ledgers that the requested
+metrics need are stacked, joined to the members once, and aggregated once. Both sides are partitioned by
+user, so however many campaigns and metrics there are, the joined rows are never shuffled. A member stays a
+single row throughout, and is spread over their campaign's periods only afterwards.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -20,6 +21,8 @@ from cellgauge.operators import ledgers
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.ledgers import Scope
 from cellgauge.operators.redemption import with_redemption
+from cellgauge.operators.settings import PROMO
+from cellgauge.runtime import by_user
 from cellgauge.sources.schemas import KPI_SWITCHES
 from cellgauge.sources.warehouse import Warehouse
 
@@ -28,71 +31,77 @@ Ledger = Callable[[Warehouse, Scope], DataFrame]
 
 @dataclass(frozen=True)
 class Reach:
-    """Which ledger rows matter to a window, and how many days before its start they may lie."""
+    """Which ledger rows can matter to a window, and how many days before its start they may lie."""
 
     condition: str
     look_back: float = 0
 
 
-IN_PERIOD = Reach("day BETWEEN start_date AND end_date")
+SINCE_START = Reach("day BETWEEN start_date AND last_end_date")
 BEFORE = Reach("day < start_date", math.inf)
-STATUS_BY_END = Reach("changed_at IS NOT NULL AND day <= end_date", math.inf)
-# These weeks count from the first delivery in the campaign, and may run on past the period's end.
-FIRST_4_WEEKS = Reach("day BETWEEN start_date AND last_end_date AND box_4_weeks_back < start_date")
+STATUS_HISTORY = Reach("changed_at IS NOT NULL AND day <= last_end_date", math.inf)
+# These weeks count from the first delivery in the campaign, and may run on past a period's end.
+FIRST_4_WEEKS = Reach(f"{SINCE_START.condition} AND box_4_weeks_back < start_date")
 FIRST_TIME = "seen_on < start_date"
 
-
-def last_days(days: int) -> Reach:
-    return Reach(f"datediff(start_date, day) BETWEEN 1 AND {days}", days)
+# How an aggregate becomes a value. A window without any activity gets false or zero.
+FLAG = "coalesce({value}, false)"
+COUNT = "coalesce({value}, 0)"
+MONEY = "CAST(coalesce({value}, 0) AS DECIMAL(28, 2))"
+OPTIONAL = "{value}"
+DAYS_AGO = "datediff(start_date, {value})"
 
 
 @dataclass(frozen=True)
 class Metric:
-    """`aggregate` over the rows of `ledger` within `reach` that meet `only`; `shape` then finishes the value."""
+    """`aggregate` over the rows of `ledger` within `reach` that meet `only`, finished by `shape`.
+
+    A metric that stops `at_end` is aggregated once per period; any other once for all periods.
+    """
 
     ledger: Ledger
     aggregate: str
     shape: str
-    reach: Reach = IN_PERIOD
+    reach: Reach = SINCE_START
     only: str = "true"
+    at_end: bool = False
+
 
-    @property
-    def expression(self) -> str:
-        return self.shape.format(f"{self.aggregate} FILTER (WHERE {self.reach.condition} AND {self.only})")
+def happened(ledger: Ledger, condition: str) -> Metric:
+    """Did it happen in the period? The first day on which it did answers that for every period."""
+    return Metric(ledger, "min(day)", "coalesce({value} <= {end}, false)", only=condition)
 
 
-# A window without any activity gets false or zero.
-FLAG = "coalesce({}, false)"
-COUNT = "coalesce({}, 0)"
-MONEY = "CAST(coalesce({}, 0) AS DECIMAL(28, 2))"
-OPTIONAL = "{}"
-DAYS_AGO = "datediff(start_date, {})"
+def last_days(days: int) -> Reach:
+    return Reach(f"datediff(start_date, day) BETWEEN 1 AND {days}", days)
+
 
 _status, _orders, _deliveries = ledgers.status_ledger, ledgers.order_ledger, ledgers.delivery_ledger
+_invites, _app = ledgers.invite_ledger, ledgers.app_ledger
 
 METRICS = {
     # What reports show.
-    "activated": Metric(_status, "bool_or(has_activation)", FLAG),
-    "reactivated": Metric(_status, "bool_or(has_reactivation)", FLAG),
-    "canceled": Metric(_status, "bool_or(has_cancelation)", FLAG),
-    "active_at_end": Metric(_status, "max_by(ends_active, changed_at)", FLAG, STATUS_BY_END),
-    "last_change_at": Metric(_status, "max(changed_at)", OPTIONAL, STATUS_BY_END),
-    "total_boxes_ordered": Metric(_orders, "count_if(opens_day)", COUNT, only=FIRST_TIME),
-    "gov": Metric(_orders, "sum(order_value)", MONEY, only=FIRST_TIME),
-    "desserts_ordered": Metric(_orders, "sum(dessert_boxes)", COUNT, only=FIRST_TIME),
+    "activated": happened(_status, "has_activation"),
+    "reactivated": happened(_status, "has_reactivation"),
+    "canceled": happened(_status, "has_cancelation"),
+    "active_at_end": Metric(_status, "max_by(ends_active, changed_at)", FLAG, STATUS_HISTORY, at_end=True),
+    "last_change_at": Metric(_status, "max(changed_at)", OPTIONAL, STATUS_HISTORY, at_end=True),
+    "total_boxes_ordered": Metric(_orders, "count_if(opens_day)", COUNT, only=FIRST_TIME, at_end=True),
+    "gov": Metric(_orders, "sum(order_value)", MONEY, only=FIRST_TIME, at_end=True),
+    "desserts_ordered": Metric(_orders, "sum(dessert_boxes)", COUNT, only=FIRST_TIME, at_end=True),
     "first_delivery_date": Metric(_orders, "min(day)", OPTIONAL, FIRST_4_WEEKS),
     "num_boxes_first_4_weeks": Metric(_orders, "count_if(opens_day)", COUNT, FIRST_4_WEEKS, FIRST_TIME),
     "ordered_week_4": Metric(_orders, "bool_or(box_3_weeks_back >= start_date)", FLAG, FIRST_4_WEEKS, FIRST_TIME),
-    "upgraded": Metric(ledgers.plan_ledger, "bool_or(has_upgrade)", FLAG),
-    "downgraded": Metric(ledgers.plan_ledger, "bool_or(has_downgrade)", FLAG),
-    "gift_card_purchase": Metric(ledgers.gift_card_ledger, "bool_or(has_gift_card)", FLAG),
+    "upgraded": happened(ledgers.plan_ledger, "has_upgrade"),
+    "downgraded": happened(ledgers.plan_ledger, "has_downgrade"),
+    "gift_card_purchase": happened(ledgers.gift_card_ledger, "has_gift_card"),
     # App use is judged in UTC, and only up to the first instant of the last day.
-    "used_the_app": Metric(ledgers.app_ledger, "bool_or(app_opened_at <= CAST(end_date AS TIMESTAMP_NTZ))", FLAG),
-    "num_referrals_sent": Metric(ledgers.invite_ledger, "sum(invited_addresses)", COUNT, only=FIRST_TIME),
-    "sent_referral": Metric(ledgers.invite_ledger, "bool_or(invited_addresses >= 0)", FLAG),
+    "used_the_app": Metric(_app, "min(app_opened_at)", "coalesce({value} <= CAST({end} AS TIMESTAMP_NTZ), false)"),
+    "num_referrals_sent": Metric(_invites, "sum(invited_addresses)", COUNT, only=FIRST_TIME, at_end=True),
+    "sent_referral": happened(_invites, "invited_addresses IS NOT NULL"),
     # Every qualifying box in the window, without the one-per-schedule rule of reports.
-    "first_order_date": Metric(_deliveries, "min(day)", OPTIONAL, only="delivered_boxes > 0"),
-    "spend": Metric(_deliveries, "sum(delivered_gov)", MONEY),
+    "first_order_date": Metric(_deliveries, "min(day)", OPTIONAL, only="delivered_boxes > 0", at_end=True),
+    "spend": Metric(_deliveries, "sum(delivered_gov)", MONEY, at_end=True),
     # What was known before the window began.
     "lifetime_boxes": Metric(_deliveries, "count(delivered_boxes)", COUNT, BEFORE),
     "lifetime_gov": Metric(_deliveries, "sum(delivered_gov)", MONEY, BEFORE),
@@ -105,8 +114,8 @@ METRICS = {
     "days_since_joining": Metric(_status, "max(day)", DAYS_AGO, BEFORE, "(has_activation OR has_reactivation)"),
     "earlier_cancelations": Metric(_status, "count_if(has_cancelation)", COUNT, BEFORE),
     "web_days_28d": Metric(ledgers.web_ledger, "count(has_web_visit)", COUNT, last_days(28)),
-    "app_days_28d": Metric(ledgers.app_ledger, "count(app_opened_at)", COUNT, last_days(28)),
-    "earlier_invites": Metric(ledgers.invite_ledger, "sum(invited_addresses)", COUNT, BEFORE),
+    "app_days_28d": Metric(_app, "count(app_opened_at)", COUNT, last_days(28)),
+    "earlier_invites": Metric(_invites, "sum(invited_addresses)", COUNT, BEFORE),
     "earlier_gift_cards": Metric(ledgers.gift_card_ledger, "count(has_gift_card)", COUNT, BEFORE),
 }
 
@@ -117,9 +126,9 @@ _SCHEDULE = re.compile("ordered_ds_([0-9]+)")
 def metric_named(name: str) -> Metric:
     """A metric of `METRICS`, or a milestone such as `ordered_3rd_box` or `ordered_ds_2405`."""
     if box := _NTH_BOX.fullmatch(name):
-        return Metric(_orders, f"bool_or(box_number = TRY_CAST('{box[1]}' AS INT))", FLAG, only=FIRST_TIME)
+        return happened(_orders, f"box_number = TRY_CAST('{box[1]}' AS INT) AND {FIRST_TIME}")
     if schedule := _SCHEDULE.fullmatch(name):
-        return Metric(_orders, f"bool_or(schedule = '{schedule[1]}')", FLAG)
+        return happened(_orders, f"schedule = '{schedule[1]}'")
     if name not in METRICS:
         raise ValueError(f"unknown metric {name!r}")
     return METRICS[name]
@@ -128,46 +137,68 @@ def metric_named(name: str) -> Metric:
 def measure(windows: DataFrame, warehouse: Warehouse, names: Iterable[str], scope: Scope) -> DataFrame:
     """Add the named metrics to distinct rows that have `user_id`, `start_date` and `end_date`.
 
-    `scope.span` must cover all windows. The four-week metrics also need `last_end_date`. Only the tables
-    behind the named metrics are opened.
+    `scope.span` must cover all windows. Only the tables behind the named metrics are opened.
     """
     metrics = {name: metric_named(name) for name in names}
-    if not metrics:
-        return windows
-    scope = replace(scope, box_numbers=tuple(box[1] for box in map(_NTH_BOX.fullmatch, metrics) if box))
-    look_back: dict[Ledger, float] = {}
-    for metric in metrics.values():
-        look_back[metric.ledger] = max(metric.reach.look_back, look_back.get(metric.ledger, 0))
-    activity = reduce(
-        lambda stacked, ledger: stacked.unionByName(ledger, allowMissingColumns=True),
-        (build(warehouse, replace(scope, span=scope.span.looking_back(days))) for build, days in look_back.items()),
-    )
-    reached = " OR ".join(sorted({f"({metric.reach.condition})" for metric in metrics.values()}))
-    return (
-        windows.join(activity.withColumnRenamed("user_id", "actor"), F.expr(f"user_id = actor AND ({reached})"), "left")
-        .groupBy(*windows.columns)
-        .agg(*(F.expr(f"{metric.expression} AS {name}") for name, metric in metrics.items()))
-    )
+    reaching = windows.selectExpr("*", "end_date AS last_end_date")
+    aggregated = _aggregate(reaching, windows.columns, {0: "end_date"}, metrics, warehouse, scope)
+    values = [f"{metric.shape.format(value=f'{name}_0', end='end_date')} AS {name}" for name, metric in metrics.items()]
+    return aggregated.selectExpr(*windows.columns, *values)
 
 
 def measure_members(
-    members: DataFrame, campaigns: Campaigns, warehouse: Warehouse, names: Iterable[str], period: str | None = None
+    members: DataFrame,
+    campaigns: Campaigns,
+    warehouse: Warehouse,
+    names: Iterable[str],
+    period: str | None = None,
+    at_promo: Sequence[str] = (),
 ) -> DataFrame:
     """One row per member and period of their campaign, or for the one named `period`, with the named metrics.
 
-    `members` holds distinct rows with `campaign` and `user_id`; its other columns are kept.
-    `offer_redeemed` depends on the cell and therefore also needs `target_name`.
+    `members` holds distinct rows with `campaign` and `user_id`; its other columns are kept. `offer_redeemed`
+    depends on the cell and therefore also needs `target_name`. For the metrics in `at_promo`, every row
+    also gets `promo_<name>`, the member's value in the promo period.
     """
     names = list(dict.fromkeys(names))
-    if "offer_redeemed" in names:
-        names.remove("offer_redeemed")
+    wanted = dict.fromkeys([*names, *at_promo])
+    metrics = {name: metric_named(name) for name in wanted if name != "offer_redeemed"}
+    kept = members.columns
+    if "offer_redeemed" in wanted:
         members = with_redemption(members, campaigns, warehouse)
-    periods = campaigns.periods(period).select("campaign", "period_name", "start_date", "end_date", "last_end_date")
-    # Shuffling before the periods are attached moves each member once.
-    windows = members.repartition("user_id").join(periods, "campaign")
-    runs_on = any(metric_named(name).reach == FIRST_4_WEEKS for name in names)
-    span = campaigns.span(None if runs_on else period)
-    return measure(windows, warehouse, names, Scope(span, first_weekday=campaigns.first_weekday))
+
+    measured = [name for name in campaigns.period_names if period is None or name in (period, PROMO)]
+    numbers = {name: campaigns.period_names.index(name) + 1 for name in measured}
+    ends = {number: f"end_{number}" for number in numbers.values()}
+    runs_on = any(metric.reach == FIRST_4_WEEKS for metric in metrics.values())
+    scope = Scope(campaigns.span(*([] if runs_on else measured)), first_weekday=campaigns.first_weekday)
+    runs = campaigns.calendar.selectExpr(
+        "*", *(f"map_from_arrays(periods.period_no, periods.end_date)[{n}] AS {end}" for n, end in ends.items())
+    )
+    if not runs_on:
+        runs = runs.withColumn("last_end_date", F.expr(f"array_max(array({', '.join(ends.values())}))"))
+    windows = by_user(members).join(runs.drop("periods"), "campaign")
+    aggregated = _aggregate(windows, members.columns, ends, metrics, warehouse, scope)
+
+    def value(name: str, of_promo: bool) -> str:
+        if name not in metrics:
+            return name
+        picked = f"{name}_{numbers[PROMO]}" if metrics[name].at_end else f"{name}_0"
+        if metrics[name].at_end and not of_promo:
+            picked = f"CASE period_no {' '.join(f'WHEN {number} THEN {name}_{number}' for number in ends)} END"
+        return metrics[name].shape.format(value=picked, end=ends[numbers[PROMO]] if of_promo else "end_date")
+
+    periods = runs.selectExpr("campaign", "start_date", ends[numbers[PROMO]], "inline(periods)")
+    if period:
+        periods = periods.where(f"period_no = {numbers[period]}")
+    return aggregated.join(periods, "campaign").selectExpr(
+        *kept,
+        "period_name",
+        "start_date",
+        "end_date",
+        *(f"{value(name, of_promo=False)} AS {name}" for name in names),
+        *(f"{value(name, of_promo=True)} AS promo_{name}" for name in at_promo),
+    )
 
 
 def reached_milestones(members: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
@@ -179,5 +210,49 @@ def reached_milestones(members: DataFrame, campaigns: Campaigns, warehouse: Ware
     return (
         measure_members(members.join(campaigns.calendar, "campaign", "left_semi"), campaigns, warehouse, milestones)
         .join(campaigns.settings.select("campaign", "kpis"), "campaign")
-        .selectExpr(*members.columns, "period_name", f"explode(array_intersect(kpis, array({reached}))) AS kpi")
+        .selectExpr(*members.columns, "period_name", f"explode(array({reached})) AS kpi", "kpis")
+        .where("array_contains(kpis, kpi)")
+        .drop("kpis")
     )
+
+
+def _aggregate(
+    windows: DataFrame,
+    keys: Sequence[str],
+    ends: Mapping[int, str],
+    metrics: Mapping[str, Metric],
+    warehouse: Warehouse,
+    scope: Scope,
+) -> DataFrame:
+    """The keys of each window with `<metric>_<n>`: the aggregate up to end number n, or `_0` alone for all ends."""
+    if not metrics:
+        return windows.select(*keys)
+    stops = {number: f" AND day <= {end}" for number, end in ends.items()}
+    aggregates = [
+        F.expr(f"{metric.aggregate} FILTER (WHERE {metric.only} AND {metric.reach.condition}{stop}) AS {name}_{number}")
+        for name, metric in metrics.items()
+        for number, stop in (stops if metric.at_end else {0: ""}).items()
+    ]
+    reached = " OR ".join(sorted({f"({metric.reach.condition})" for metric in metrics.values()}))
+    activity = _activity(metrics, warehouse, scope).withColumnRenamed("user_id", "actor")
+    return windows.join(activity, F.expr(f"user_id = actor AND ({reached})"), "left").groupBy(*keys).agg(*aggregates)
+
+
+def _activity(metrics: Mapping[str, Metric], warehouse: Warehouse, scope: Scope) -> DataFrame:
+    """The ledgers behind the metrics, stacked, each reaching back only as far as its metrics need."""
+    scope = replace(scope, box_numbers=tuple(box[1] for box in map(_NTH_BOX.fullmatch, metrics) if box))
+    look_back: dict[Ledger, float] = {}
+    for metric in metrics.values():
+        look_back[metric.ledger] = max(metric.reach.look_back, look_back.get(metric.ledger, 0))
+    built = {
+        ledger: ledger(warehouse, replace(scope, span=scope.span.looking_back(days)))
+        for ledger, days in look_back.items()
+    }
+    if _orders not in built or len(built) == 1:
+        return reduce(_stack, built.values())
+    # The order ledger is partitioned by user already. If the rest is too, the stack needs no shuffle.
+    return _stack(built.pop(_orders), reduce(_stack, built.values()).transform(by_user))
+
+
+def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)

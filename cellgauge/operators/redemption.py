@@ -8,46 +8,31 @@ from pyspark.sql import DataFrame
 
 from cellgauge.operators.audience import CELL
 from cellgauge.operators.campaigns import Campaigns
-from cellgauge.runtime import broadcast_if_small, collect_small
+from cellgauge.runtime import collect_small
 from cellgauge.sources.warehouse import Warehouse
 
 
-def redemption_routes(campaigns: Campaigns) -> DataFrame:
-    """The cells with their offer labels and the `route` by which their campaign's redemptions are traced.
-
-    It is `offer` if any cell names an offer campaign, else `discount` if any names a discount, else `none`.
-    """
-    return campaigns.cells.selectExpr(
-        *CELL,
-        "offer_campaign_name",
-        "discount_name",
-        """CASE WHEN count(offer_campaign_name) OVER (PARTITION BY campaign) > 0 THEN 'offer'
-                WHEN count(discount_name) OVER (PARTITION BY campaign) > 0 THEN 'discount'
-                ELSE 'none' END AS route""",
-    )
-
-
 def with_redemption(members: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
     """Add `offer_redeemed` to cell members. The tables of a route that no campaign takes are not opened."""
-    cells = broadcast_if_small(redemption_routes(campaigns))
-    taken = {row.route for row in collect_small(cells.select("route").distinct(), "routes")}
+    cells = campaigns.cells
+    taken = {row.route for row in collect_small(cells.select("route"), "cells")}
     found = [trace(cells.where(f"route = '{route}'"), warehouse) for route, trace in _ROUTES.items() if route in taken]
     if not found:
         return members.selectExpr("*", "false AS offer_redeemed")
     redeemers = reduce(DataFrame.union, found).distinct().selectExpr("*", "true AS offer_redeemed")
-    return members.join(redeemers, [*CELL, "user_id"], "left").fillna(False, "offer_redeemed")
+    return members.join(redeemers, ["user_id", *CELL], "left").fillna(False, "offer_redeemed")
 
 
 def _offer_redeemers(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
     used = warehouse["offers"].where("offer_redeemed_at IS NOT NULL")
-    return used.join(cells, ["offer_campaign_name", "discount_name"]).selectExpr(*CELL, "internal_user_id AS user_id")
+    return used.join(cells, ["offer_campaign_name", "discount_name"]).selectExpr("internal_user_id AS user_id", *CELL)
 
 
 def _discount_redeemers(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
     # A promotion's id can equal somebody else's grant, so the user must match as well.
     uses = warehouse["discount_redemptions"].selectExpr("internal_user_id AS user_id", "discount_or_promo_id AS id")
     grants = warehouse["user_discounts"].join(cells, "discount_name")
-    return grants.join(uses.distinct(), ["user_id", "id"], "left_semi").select(*CELL, "user_id")
+    return grants.join(uses.distinct(), ["id", "user_id"], "left_semi").select("user_id", *CELL)
 
 
 _ROUTES = {"offer": _offer_redeemers, "discount": _discount_redeemers}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import template_date
 from cellgauge.operators import settings
-from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.identity import known_users
 from cellgauge.operators.settings import END_SUFFIX, POSITIVE_NUMBER, PROMO
 from cellgauge.sources.warehouse import Warehouse
@@ -27,10 +27,11 @@ USER_COLUMNS = {
 }
 
 
-def template_problems(campaigns: Campaigns) -> DataFrame:
+def template_problems(templates: DataFrame, as_of: date) -> DataFrame:
     """One row per campaign and checklist `rule` that it breaks, with the first row that does."""
-    first_rows = campaigns.templates.where("row_no = 1").withColumn("short_name", settings.audience_name())
-    broken = _broken(first_rows, _setting_rules(campaigns)).union(_broken(campaigns.templates, _cell_rules()))
+    periods = settings.period_names(templates.columns)
+    first_rows = templates.where("row_no = 1").withColumn("short_name", settings.audience_name())
+    broken = _broken(first_rows, _setting_rules(periods, as_of)).union(_broken(templates, _cell_rules()))
     return broken.groupBy("campaign", "rule").agg(F.min("row_no").alias("first_row_no"))
 
 
@@ -63,13 +64,10 @@ def audit_tables(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _setting_rules(campaigns: Campaigns) -> dict[str, Column]:
+def _setting_rules(periods: list[str], as_of: date) -> dict[str, Column]:
     short_name = F.col("short_name")
     start = template_date("start_date")
-    ends = {
-        period + END_SUFFIX: template_date(period + END_SUFFIX, campaigns.as_of)
-        for period in settings.period_names(campaigns.templates.columns)
-    }
+    ends = {period + END_SUFFIX: template_date(period + END_SUFFIX, as_of) for period in periods}
     unreadable = [(F.trim(column) != "") & end.isNull() for column, end in ends.items()]
     return {
         "bad_short_name": short_name.isNull() | ~short_name.rlike(r"^[a-z_][a-z0-9_]*\z"),

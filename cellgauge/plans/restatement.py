@@ -17,7 +17,7 @@ from cellgauge.sources.schemas import LONG, MONEY, TEXT, schema_of
 from cellgauge.sources.stored import KeyedTable
 from cellgauge.sources.warehouse import Warehouse
 
-KEY = ["campaign", "user_id", "period_name"]
+KEY = ["user_id", "campaign", "period_name"]
 # Each stored metric, with the name under which its restatement is listed.
 RESTATED = {"total_boxes_ordered": "boxes", "gov": "gov", "desserts_ordered": "desserts"}
 ORDER_METRICS = schema_of(
@@ -62,7 +62,7 @@ def restate_order_metrics(
     changed = materialize(new.join(old, KEY, "left").where(~F.struct(*RESTATED).eqNullSafe(F.col("old"))), "restated")
     store.upsert(changed, max(taken_through, loaded_through).isoformat())
     sides = [f"{source}{metric} AS {side}_{name}" for metric, name in RESTATED.items() for side, source in (("old", "old."), ("new", ""))]
-    return changed.selectExpr(*KEY, *sides)
+    return changed.selectExpr("campaign", "user_id", "period_name", *sides)
 
 
 def _loaded_boxes(warehouse: Warehouse, loaded_before: datetime | None) -> tuple[DataFrame, datetime]:

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.operators import segments
-from cellgauge.operators.audience import CELL, campaign_users, cell_members
+from cellgauge.operators.audience import CELL, campaign_users, cell_members, with_labels
 from cellgauge.operators.kpis import MEMBER_METRICS
 from cellgauge.operators.metrics import measure_members, reached_milestones
-from cellgauge.operators.redemption import redemption_routes, with_redemption
+from cellgauge.operators.redemption import with_redemption
 from cellgauge.operators.settings import PROMO
 from cellgauge.queries.snapshot import AS_OF, open_snapshot
 
@@ -73,7 +73,7 @@ def offer_redemption(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each member redeemed their cell's offer or mass discount, and by which route that is traced."""
     audiences, campaigns, warehouse = open_snapshot(spark, folder)
     redeemed = with_redemption(cell_members(audiences, campaigns), campaigns, warehouse)
-    return redeemed.join(redemption_routes(campaigns), CELL).select(*CELL, "user_id", "route", "offer_redeemed")
+    return with_labels(redeemed, campaigns, "route").select(*CELL, "user_id", "route", "offer_redeemed")
 
 
 def user_metrics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -87,7 +87,7 @@ def label_responders(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
     """Whether each member took their campaign's responder action. Invalid actions are logged."""
     audiences, campaigns, warehouse = open_snapshot(spark, folder, as_of)
     for spec in campaigns.specs.values():
-        if not spec.has_valid_action:
+        if spec.rule is None:
             log.error("campaign %r: the responder action %r is not valid", spec.campaign, spec.responder_action)
     labelled = segments.label_responders(cell_members(audiences, campaigns), campaigns, warehouse, period=PROMO)
     return labelled.select(*CELL, "user_id", "responder")

@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellgauge.functions.dates import date_range
 from cellgauge.operators import validation
-from cellgauge.queries.snapshot import AS_OF, open_campaigns
+from cellgauge.operators.campaigns import expand_periods, read_calendar, read_settings
+from cellgauge.queries.snapshot import AS_OF, open_table
 from cellgauge.sources.warehouse import Warehouse
 
 
@@ -18,16 +20,21 @@ def audit_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_templates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What must be corrected in each campaign's template."""
-    return validation.template_problems(open_campaigns(spark, folder, as_of))
+    return validation.template_problems(_templates(spark, folder), as_of)
 
 
 def campaign_periods(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The cumulative periods over which each campaign is measured."""
-    periods = open_campaigns(spark, folder, as_of).periods()
-    return periods.select("campaign", "period_name", "start_date", "end_date", "is_open", "date_range")
+    periods = expand_periods(read_calendar(_templates(spark, folder), as_of))
+    printed = date_range("start_date", "end_date").alias("date_range")
+    return periods.select("campaign", "period_name", "start_date", "end_date", "is_open", printed)
 
 
 def campaign_kpi_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The KPIs that each campaign's report shows, numbered in order."""
-    chosen = open_campaigns(spark, folder).settings.selectExpr("campaign", "posexplode(kpis) AS (position, kpi)")
+    chosen = read_settings(_templates(spark, folder)).selectExpr("campaign", "posexplode(kpis) AS (position, kpi)")
     return chosen.selectExpr("campaign", "position + 1 AS kpi_no", "kpi")
+
+
+def _templates(spark: SparkSession, folder: str) -> DataFrame:
+    return open_table(spark, folder, "campaign_templates")

@@ -78,12 +78,24 @@ def materialize_with(rows: DataFrame, label: str, /, **totals: Column) -> tuple[
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a frame once and mark it for broadcast if it proves small; else leave it distributed."""
-    table = rows.limit(SMALL_ROWS + 1).toArrow()
+    records = [row.asDict(recursive=True) for row in rows.limit(SMALL_ROWS + 1).collect()]
+    table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
     if table.num_rows > SMALL_ROWS or table.nbytes > SMALL_BYTES:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
+def by_user(rows: DataFrame) -> DataFrame:
+    """Partition rows by `user_id` over the session's full number of shuffle partitions.
+
+    Such rows compress to almost nothing and yet cost much work downstream, so adaptive execution, which
+    goes by bytes, would merge them into too few tasks.
+    """
+    conf = rows.sparkSession.conf
+    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), "user_id")
+
+
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """Collect the few rows that steer a job, such as one per campaign. Raises rather than cut them."""
     collected = rows.limit(SMALL_ROWS + 1).collect()

@@ -116,5 +116,5 @@ class CampaignEngagement(_RunningTotals):
             measure_members(members, self.campaigns, self.warehouse.replacing(track_events=events), metrics)
             .unpivot([*CELL_PERIOD, "user_id"], metrics, "metric", "is_set")
             .where("is_set")
-            .join(self.counted.read().join(users, "user_id", "left_semi"), [*CELL_PERIOD, "user_id", "metric"], "left_anti")
+            .join(self.counted.read().join(users, "user_id", "left_semi"), ["user_id", *CELL_PERIOD, "metric"], "left_anti")
         )
