@@ -60,7 +60,9 @@ def campaign_overlap(audiences: DataFrame, campaigns: Campaigns) -> DataFrame:
     )
     sizes = combinations.groupBy("campaign").agg(F.sum("count"))
     return (
-        combinations.selectExpr("campaign AS campaign_a", "explode(filter(combination, c -> c > campaign)) AS campaign_b", "count")
+        combinations.selectExpr(
+            "campaign AS campaign_a", "explode(filter(combination, c -> c > campaign)) AS campaign_b", "count"
+        )
         .groupBy("campaign_a", "campaign_b")
         .agg(F.sum("count").alias("shared_users"))
         .join(sizes.toDF("campaign_a", "users_a"), "campaign_a")

@@ -106,39 +106,46 @@ def baseline_adjusted_lift(audiences: DataFrame, campaigns: Campaigns, warehouse
     This is the CUPED estimator of Deng et al. (2013); `theta` is fitted over both arms together.
     """
     measured = measure_members(arm_members(audiences, campaigns), campaigns, warehouse, ["gov_56d", "gov"], PROMO)
-    products = ("xx", "xy", "yy")
     arms = (
         measured.selectExpr(*ARM, "gov_56d AS x", "gov AS y")
         .groupBy(*ARM)
         .agg(
             F.expr("count(*) AS n"),
-            *(F.expr(f"struct(DOUBLE(sum({v})) / count(*) AS mean, min({v}) AS low, max({v}) AS high) AS {v}") for v in "xy"),
-            *(F.expr(f"covar_pop({a}, {b}) * count(*) AS {a}{b}") for a, b in products),
+            F.expr("struct(DOUBLE(sum(x)) / count(*) AS mean, min(x) AS low, max(x) AS high) AS x"),
+            F.expr("struct(DOUBLE(sum(y)) / count(*) AS mean, min(y) AS low, max(y) AS high) AS y"),
+            F.expr("regr_sxx(y, x) AS xx"),
+            F.expr("regr_sxy(y, x) AS xy"),
+            F.expr("regr_syy(y, x) AS yy"),
         )
     )
-    # Rounding can leave a constant with a tiny variance, so constancy is read from the extremes.
-    varies = [f"least(test.{v}.low, control.{v}.low) < greatest(test.{v}.high, control.{v}.high) AS {v}_varies" for v in "xy"]
-    between = "test.n / (test.n + control.n) * control.n"
-    return (
-        pair_arms(arms)
-        .selectExpr("*", *varies, *(f"test.{v}.mean - control.{v}.mean AS {v}_gap" for v in "xy"))
-        .selectExpr("*", *(f"test.{a}{b} + control.{a}{b} + {between} * {a}_gap * {b}_gap AS {a}{b}" for a, b in products))
-        .selectExpr("*", "IF(x_varies, xy / xx, 0) AS theta")
-        .selectExpr(
-            *CELL,
-            "theta",
-            "IF(x_varies AND y_varies, xy * xy / (xx * yy), 0) AS variance_explained",
-            "y_gap AS raw_lift",
-            "y_gap - theta * x_gap AS adjusted_lift",
-        )
+    gaps = pair_arms(arms).selectExpr(
+        "*",
+        "test.x.mean - control.x.mean AS x_gap",
+        "test.y.mean - control.y.mean AS y_gap",
+        "test.n / (test.n + control.n) * control.n AS gap_weight",
+    )
+    # Sums of products over both arms are those within each arm, plus what the gap between the arms adds.
+    pooled = gaps.selectExpr(
+        "*",
+        "test.xx + control.xx + gap_weight * x_gap * x_gap AS xx",
+        "test.xy + control.xy + gap_weight * x_gap * y_gap AS xy",
+        "test.yy + control.yy + gap_weight * y_gap * y_gap AS yy",
+        "least(test.x.low, control.x.low) < greatest(test.x.high, control.x.high) AS x_varies",
+        "least(test.y.low, control.y.low) < greatest(test.y.high, control.y.high) AS y_varies",
+    )
+    return pooled.withColumn("theta", F.expr("IF(x_varies, xy / xx, 0)")).selectExpr(
+        *CELL,
+        "theta",
+        "IF(x_varies AND y_varies, xy * xy / (xx * yy), 0) AS variance_explained",
+        "y_gap AS raw_lift",
+        "y_gap - theta * x_gap AS adjusted_lift",
     )
 
 
 def _compare_means(rows: DataFrame, value: str, *within: str) -> DataFrame:
-    # Rounding can leave a constant with a tiny variance, so constancy is read from the extremes.
+    # Floating point can leave a constant with a tiny variance, so constancy is read from the extremes.
+    variance = f"CASE WHEN min({value}) < max({value}) THEN var_samp({value}) WHEN count(*) > 1 THEN 0 END"
     arms = rows.groupBy(*ARM, *within).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"DOUBLE(sum({value})) / count(*) AS mean"),
-        F.expr(f"CASE WHEN min({value}) < max({value}) THEN var_samp({value}) WHEN count(*) > 1 THEN 0 END AS variance"),
+        F.expr("count(*) AS n"), F.expr(f"DOUBLE(sum({value})) / count(*) AS mean"), F.expr(f"{variance} AS variance")
     )
     return pair_arms(arms, *within)

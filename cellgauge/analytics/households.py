@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.identifiers import folded_email
+from cellgauge.operators.audience import cell_members
+from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.graphs import connected_components
-from cellgauge.runtime import materialize
+from cellgauge.runtime import by_user, materialize
 
 
 def identity_clusters(users: DataFrame) -> DataFrame:
@@ -40,3 +42,30 @@ def identity_clusters(users: DataFrame) -> DataFrame:
     return accounts.join(materialize(sizes.where("size > 1"), "clusters"), "component", "left").selectExpr(
         "user_id", "coalesce(lowest, user_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
+
+
+def household_leakage(audiences: DataFrame, campaigns: Campaigns, users: DataFrame) -> DataFrame:
+    """Per campaign with a control: how many control members share a household with a test member, or are one.
+
+    The offer reaches those households anyway, so a high share makes the measured lift too small.
+    """
+    sides = (
+        cell_members(audiences, campaigns, "test_group")
+        .transform(by_user)
+        .groupBy("user_id", "campaign")
+        .agg(F.expr("bool_or(test_group = 'Test') AS tested"), F.expr("bool_or(test_group = 'Control') AS held_out"))
+    )
+    return (
+        sides.join(identity_clusters(users), "user_id", "left")
+        .groupBy(F.coalesce("cluster_id", "user_id"), "campaign")
+        .agg(F.expr("count_if(tested) > 0 AS tested"), F.expr("count_if(held_out) AS controls"))
+        .where("controls > 0")
+        .groupBy("campaign")
+        .agg(
+            F.expr("count(*) AS control_households"),
+            F.expr("count_if(tested) AS split_households"),
+            F.expr("sum(controls) AS control_members"),
+            F.expr("sum(IF(tested, controls, 0)) AS exposed_members"),
+        )
+        .withColumn("exposed_share", F.expr("exposed_members / control_members"))
+    )

@@ -59,8 +59,12 @@ def cohort_retention(boxes: DataFrame) -> DataFrame:
 
 def skipped_weeks(boxes: DataFrame, status_changes: DataFrame, min_weeks: int = 2) -> DataFrame:
     """The runs of weeks without a box between two orders of a user, and whether the user canceled in between."""
-    ordered = boxes.where(qualifying_box()).selectExpr("internal_user_id AS user_id", "delivery_date AS day", "true AS is_box")
-    canceled = status_changes.where(F.col("change_type") == CANCELATION).select("user_id", local_day("created_at"), F.lit(False))
+    ordered = boxes.where(qualifying_box()).selectExpr(
+        "internal_user_id AS user_id", "delivery_date AS day", "true AS is_box"
+    )
+    canceled = status_changes.where(F.col("change_type") == CANCELATION).select(
+        "user_id", local_day("created_at"), F.lit(False)
+    )
     days = ordered.union(canceled.dropna()).groupBy("user_id", "day")
     in_time = "PARTITION BY user_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
@@ -83,7 +87,11 @@ def skipped_weeks(boxes: DataFrame, status_changes: DataFrame, min_weeks: int =
 
 def _median_values(boxes: DataFrame) -> DataFrame:
     """The exact lower median of the live boxes' value per schedule, read off a histogram of the values."""
-    histogram = boxes.where(live_box() & F.col("gov").isNotNull()).groupBy(F.struct(*_SCHEDULE).alias("schedule"), "gov").count()
+    histogram = (
+        boxes.where(live_box() & F.col("gov").isNotNull())
+        .groupBy(F.struct(*_SCHEDULE).alias("schedule"), "gov")
+        .count()
+    )
     ranked = with_preceding(
         histogram, "cheaper", F.sum, F.col("count"), keys=["schedule"], block=F.expr("floor(gov / 100)"), order=["gov"]
     )

@@ -30,10 +30,11 @@ def referral_conversion(warehouse: Warehouse, within_hours: int = 720) -> DataFr
     A user is credited to the earliest invite from somebody else in the hours before their activation.
     """
     invites = _invites(warehouse).dropna()
-    window_opens = f"activated_at - INTERVAL {within_hours} HOURS"
-    timeline = invites.distinct().selectExpr("email", "sent_at AS at", "struct(sent_at, referrer_id) AS invite").unionByName(
-        _subscriber_addresses(warehouse).selectExpr("*", f"{window_opens} AS at"), allowMissingColumns=True
+    sent = invites.distinct().selectExpr("email", "sent_at AS at", "struct(sent_at, referrer_id) AS invite")
+    window_opens = _subscriber_addresses(warehouse).selectExpr(
+        "*", f"activated_at - INTERVAL {within_hours} HOURS AS at"
     )
+    timeline = sent.unionByName(window_opens, allowMissingColumns=True)
 
     def with_earliest_later(rows: DataFrame, name: str, invite: Column) -> DataFrame:
         backwards = [F.desc("at"), F.desc_nulls_last("invite")]
@@ -48,7 +49,9 @@ def referral_conversion(warehouse: Warehouse, within_hours: int = 720) -> DataFr
         .where("invite.sent_at <= activated_at")
         .groupBy("user_id", "activated_at")
         .agg(F.min("invite").alias("invite"))
-        .selectExpr("invite.referrer_id", "DOUBLE(CAST(activated_at - invite.sent_at AS DECIMAL(18, 6))) / 3600 AS hours")
+        .selectExpr(
+            "invite.referrer_id", "DOUBLE(CAST(activated_at - invite.sent_at AS DECIMAL(18, 6))) / 3600 AS hours"
+        )
     )
     return (
         invites.select("referrer_id", "email")
@@ -77,7 +80,11 @@ def referral_trees(warehouse: Warehouse) -> DataFrame:
         .groupBy("email", "referrer_id")
         .agg(F.min("sent_at").alias("sent_at"))
         .join(activations.withColumnRenamed("user_id", "referrer_id"), "referrer_id")
-        .selectExpr("email", "greatest(sent_at, activated_at + INTERVAL 1 MICROSECOND) AS at", "struct(sent_at, referrer_id) AS invite")
+        .selectExpr(
+            "email",
+            "greatest(sent_at, activated_at + INTERVAL 1 MICROSECOND) AS at",
+            "struct(sent_at, referrer_id) AS invite",
+        )
     )
     addresses = account_directory(warehouse["users"], "email").join(activations, "user_id")
     timeline = usable.unionByName(addresses.withColumnRenamed("activated_at", "at"), allowMissingColumns=True)
@@ -140,7 +147,9 @@ def referral_influence(warehouse: Warehouse) -> DataFrame:
     )
     scores = accumulate_flow(users.selectExpr("node", "1D AS base"), edges)
     ranked, totals = materialize_with(users.join(scores, "node"), "influence", mean=F.expr("coalesce(avg(score), 1)"))
-    return ranked.select(F.expr("BIGINT(node) AS user_id"), "invited_users", (F.col("score") / totals["mean"]).alias("influence"))
+    return ranked.select(
+        F.expr("BIGINT(node) AS user_id"), "invited_users", (F.col("score") / totals["mean"]).alias("influence")
+    )
 
 
 def _referral_links(warehouse: Warehouse) -> DataFrame:
@@ -187,7 +196,11 @@ def _invites(warehouse: Warehouse) -> DataFrame:
 
 
 def _activations(warehouse: Warehouse) -> DataFrame:
-    changes = warehouse["status_changes"].where(F.col("change_type") == ACTIVATION).dropna(subset=["user_id", "created_at"])
+    changes = (
+        warehouse["status_changes"]
+        .where(F.col("change_type") == ACTIVATION)
+        .dropna(subset=["user_id", "created_at"])
+    )
     return changes.groupBy("user_id").agg(F.min("created_at").alias("activated_at"))
 
 

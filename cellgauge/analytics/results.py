@@ -81,7 +81,9 @@ def response_curve(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareho
         .groupBy(*cell_run)
         .agg(
             F.expr("sum(count) AS members"),
-            F.expr("collect_list(struct(first_order_date, count)) FILTER (WHERE first_order_date IS NOT NULL) AS firsts"),
+            F.expr(
+                "collect_list(struct(first_order_date, count)) FILTER (WHERE first_order_date IS NOT NULL) AS firsts"
+            ),
         )
         .selectExpr("*", "map_from_entries(firsts) AS new_on")
         .selectExpr("*", "posexplode(sequence(start_date, end_date)) AS (day_no, calendar_day)")
@@ -157,7 +159,10 @@ def won_subscriber_survival(audiences: DataFrame, campaigns: Campaigns, warehous
         warehouse["status_changes"]
         .where(observed.may_hold("created_at"))
         .groupBy("user_id", local_day("created_at").alias("day"))
-        .agg(F.min(change_time(ACTIVATION, REACTIVATION)).alias("won_at"), F.max(change_time(CANCELATION)).alias("left_at"))
+        .agg(
+            F.min(change_time(ACTIVATION, REACTIVATION)).alias("won_at"),
+            F.max(change_time(CANCELATION)).alias("left_at"),
+        )
         .where(observed.holds("day"))
     )
     entry = F.expr("min(IF(day <= end_date, won_at, NULL))").over(Window.partitionBy("user_id", *CELL))

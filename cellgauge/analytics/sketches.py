@@ -14,8 +14,7 @@ from cellgauge.functions.facts import APP_PLATFORMS, WEB
 from cellgauge.operators.audience import CELL, cell_members, listed_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.metrics import measure_members
-from cellgauge.operators.validation import USER_COLUMNS
-from cellgauge.sources.schemas import DAY, TEXT, schema_of
+from cellgauge.sources.schemas import DAY, TEXT, USER_COLUMNS, schema_of
 from cellgauge.sources.stored import StoredTable
 from cellgauge.sources.warehouse import Warehouse
 
@@ -30,7 +29,11 @@ def reach_store(spark: SparkSession, path: str) -> StoredTable:
 
 def reach_sketches(audiences: DataFrame, campaigns: Campaigns) -> DataFrame:
     """A sketch of the member `users` of each campaign that has periods. Repeats do not affect a sketch."""
-    sketches = listed_members(audiences, campaigns).groupBy("campaign").agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
+    sketches = (
+        listed_members(audiences, campaigns)
+        .groupBy("campaign")
+        .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
+    )
     return sketches.join(campaigns.calendar, "campaign").select("campaign", "start_date", "users")
 
 
@@ -54,7 +57,9 @@ def combined_reach(sketches: DataFrame, campaigns: Collection[str]) -> int:
 def rolling_visitors(events: DataFrame) -> DataFrame:
     """Distinct visitors per platform and day of receipt, and over the 28 days that end with it."""
     platform = F.col("platform")
-    visitor = F.when(platform == WEB, F.col("user_id").cast("string")).when(platform.isin(*APP_PLATFORMS), F.col("external_user_id"))
+    visitor = F.when(platform == WEB, F.col("user_id").cast("string")).when(
+        platform.isin(*APP_PLATFORMS), F.col("external_user_id")
+    )
     # Sketches skip the empty string, so visitors go in as hashes.
     days = (
         events.where(visitor.isNotNull())

@@ -58,7 +58,9 @@ def daily_subscriber_base(warehouse: Warehouse) -> DataFrame:
             "coalesce(date_sub(lead(day) OVER (ORDER BY day), 1), day) AS quiet_until",
         )
         .selectExpr("*", "explode(sequence(day, quiet_until)) AS calendar_day")
-        .selectExpr("calendar_day", "active_users", *(f"IF(calendar_day = day, {name}, 0) AS {name}" for name in movements))
+        .selectExpr(
+            "calendar_day", "active_users", *(f"IF(calendar_day = day, {name}, 0) AS {name}" for name in movements)
+        )
     )
 
 

@@ -71,7 +71,13 @@ def holdout_split(warehouse: Warehouse, seed: int, holdout_percent: int = 10) ->
     ).withColumn("draw", F.xxhash64(F.lit(seed).cast("long"), "user_id"))
     quotas = users.groupBy("stratum").agg(F.expr(f"count(*) * {holdout_percent} DIV 100 AS quota"))
     ranked = with_preceding(
-        users, "drawn_before", F.sum, F.lit(1), keys=["stratum"], block=F.shiftright("draw", 52), order=["draw", "user_id"]
+        users,
+        "drawn_before",
+        F.sum,
+        F.lit(1),
+        keys=["stratum"],
+        block=F.shiftright("draw", 52),
+        order=["draw", "user_id"],
     )
     return ranked.join(broadcast_if_small(quotas), "stratum").selectExpr(
         "user_id", "stratum", "IF(coalesce(drawn_before, 0) < quota, 'Control', 'Test') AS test_group"

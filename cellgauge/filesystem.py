@@ -37,6 +37,7 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._path = self._java_class("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary = []
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -60,9 +61,17 @@ class FileSystem:
         """Create a folder under a fresh name. It is removed when the Spark application ends."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
+        self._temporary.append(self._path(path))
+        self._fs.deleteOnExit(self._temporary[-1])
         return path
 
+    def release_temporary_folders(self) -> None:
+        """Remove, ahead of time, the folders that this very object has made with `make_temporary_folder`."""
+        while self._temporary:
+            path = self._temporary.pop()
+            self._fs.delete(path, True)
+            self._fs.cancelDeleteOnExit(path)
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(path), epoch_millis, -1)
 

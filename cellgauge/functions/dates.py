@@ -72,7 +72,7 @@ def date_range(start: Column | str, end: Column | str) -> Column:
 class Span:
     """The days, ends included, outside which a job needs no facts.
 
-    Its tests compare a raw column with literals, so they reach the scan and prune files.
+    Its tests compare a raw column with literals, so they are handed to the source and run before any conversion.
     """
 
     first: date = date.min

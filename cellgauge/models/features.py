@@ -16,6 +16,7 @@ from cellgauge.errors import CellgaugeError
 from cellgauge.functions.dates import Span, day_literal
 from cellgauge.operators.ledgers import Scope
 from cellgauge.operators.metrics import measure
+from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
 
 HISTORY = (
@@ -64,16 +65,20 @@ BANDS = {
 
 def profile(metrics: Iterable[str]) -> Column:
     """The bands that a row falls into, as an array like `["boxes_56d:2", ...]`. Null falls into band 0."""
-    bands = (f"concat('{name}:', {' + '.join(f'IF(DOUBLE({name}) >= {low}, 1, 0)' for low in BANDS[name])})" for name in metrics)
-    return F.expr(f"array({', '.join(bands)})")
 
+    def band(name: str) -> str:
+        bounds_reached = " + ".join(f"IF(DOUBLE({name}) >= {low}, 1, 0)" for low in BANDS[name])
+        return f"concat('{name}:', {bounds_reached})"
 
-def snapshots(users: DataFrame, warehouse: Warehouse, starts: Sequence[date], days: int, metrics: Iterable[str]) -> DataFrame:
+    return F.expr(f"array({', '.join(map(band, metrics))})")
+
+
+def snapshots(
+    users: DataFrame, warehouse: Warehouse, starts: Sequence[date], days: int, metrics: Iterable[str]
+) -> DataFrame:
     """Measure distinct `user_id` rows in a window of `days` days from each of a few start dates."""
-    windows = (
-        users.withColumn("start_date", F.explode(F.array(*map(day_literal, starts))))
-        .withColumn("end_date", F.date_add("start_date", days - 1))
-    )
+    started = by_user(users).withColumn("start_date", F.explode(F.array(*map(day_literal, starts))))
+    windows = started.withColumn("end_date", F.date_add("start_date", days - 1))
     return measure(windows, warehouse, metrics, Scope(Span(min(starts), max(starts) + timedelta(days=days - 1))))
 
 
@@ -82,6 +87,12 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(values))
 
 
+def required(examples: DataFrame) -> DataFrame:
+    if examples.isEmpty():
+        raise CellgaugeError("there are no examples to learn from")
+    return examples
+
+
 def fit_regression(
     examples: DataFrame, features: Sequence[str], label: str, family: str, weight: str = "1"
 ) -> PipelineModel:
@@ -90,13 +101,11 @@ def fit_regression(
     Features that never vary, such as the promo length of a single campaign, are left out: they would make
     the solver's equations singular.
     """
-    if examples.isEmpty():
-        raise CellgaugeError("there are no examples to learn from")
     varying = VarianceThresholdSelector(outputCol="varying", varianceThreshold=1e-12)
     regression = GeneralizedLinearRegression(
         featuresCol="varying", weightCol="weight", family=family, regParam=1e-3, tol=1e-4
     )
-    prepared = with_features(examples, features)
+    prepared = with_features(required(examples), features)
     prepared = prepared.selectExpr("features", f"DOUBLE({label}) AS label", f"DOUBLE({weight}) AS weight")
     return Pipeline(stages=[varying, regression]).fit(prepared)
 

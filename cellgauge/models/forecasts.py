@@ -34,10 +34,14 @@ def value_forecast(warehouse: Warehouse, cutoff: date, days: int = 56, training_
     """
     buyers = warehouse["boxes"].where(qualifying_box()).selectExpr("internal_user_id AS user_id").distinct()
     windows = snapshots(buyers, warehouse, _starts(cutoff, days, training_windows), days, [*HISTORY, "spend"])
-    priced = windows.where("lifetime_boxes > 0").selectExpr("*", "greatest(DOUBLE(lifetime_gov) / lifetime_boxes, 1) AS box_value")
+    priced = windows.where("lifetime_boxes > 0").selectExpr(
+        "*", "greatest(DOUBLE(lifetime_gov) / lifetime_boxes, 1) AS box_value"
+    )
     past, present = _split(priced, cutoff)
     model = fit_regression(past, HISTORY_FEATURES, "greatest(spend, 0) / box_value", "poisson", weight="box_value")
-    return predict(model, present, HISTORY_FEATURES, "boxes").selectExpr("user_id", "spend AS actual_gov", "boxes * box_value AS predicted_gov")
+    return predict(model, present, HISTORY_FEATURES, "boxes").selectExpr(
+        "user_id", "spend AS actual_gov", "boxes * box_value AS predicted_gov"
+    )
 
 
 def _starts(cutoff: date, days: int, earlier: int) -> list[date]:

@@ -21,7 +21,9 @@ TRAITS = tuple(name for name in BANDS if name != "gov_56d")
 PRIOR_RESPONDERS = 20
 
 
-def lookalike_audiences(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse, share: float = 0.05) -> DataFrame:
+def lookalike_audiences(
+    audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse, share: float = 0.05
+) -> DataFrame:
     """For each campaign with responders: about the top `share` of the users it did not list, with a `score`.
 
     Users as they are now are compared with the responders as they were before the campaign. The score is
@@ -36,7 +38,10 @@ def lookalike_audiences(audiences: DataFrame, campaigns: Campaigns, warehouse: W
     users, responder_profiles = in_parallel(
         warehouse.spark,
         lambda rows: materialize(rows, "profiles"),
-        [everyone.select("user_id", profile(TRAITS).alias("profile")), responders.groupBy("campaign", "profile").count()],
+        [
+            everyone.select("user_id", profile(TRAITS).alias("profile")),
+            responders.groupBy("campaign", "profile").count(),
+        ],
     )
     profiles = broadcast_if_small(users.groupBy("profile").agg(F.count("*").alias("users")))
 
@@ -47,7 +52,9 @@ def lookalike_audiences(audiences: DataFrame, campaigns: Campaigns, warehouse: W
         _score_profiles(profiles, responder_profiles)
         .join(listed_profiles, ["campaign", "profile"], "left")
         .selectExpr("*", "users - coalesce(listed, 0) AS free")
-        .selectExpr("*", f"sum(free) OVER ({best_first}) - free AS better", "sum(free) OVER (PARTITION BY campaign) AS all_free")
+        .selectExpr(
+            "*", f"sum(free) OVER ({best_first}) - free AS better", "sum(free) OVER (PARTITION BY campaign) AS all_free"
+        )
         .where((F.col("better") < share * F.col("all_free")) & (F.col("score") > 0))
         .select("campaign", "profile", "score")
     )

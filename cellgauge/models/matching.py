@@ -46,6 +46,7 @@ def matched_lift(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehous
     def matched_mean(value: str) -> str:
         return f"sum(t.n * ({value})) FILTER (WHERE c.n > 0) / sum(t.n) FILTER (WHERE c.n > 0)"
 
+    spread = "sqrt(sum(t.variance * t.n + c.variance / c.n * t.n * t.n))"
     return (
         treated.join(others, ["campaign", "profile"], "left")
         .groupBy("campaign", "t.target_name")
@@ -59,16 +60,22 @@ def matched_lift(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehous
             F.expr(f"{matched_mean('t.gov')} AS member_mean_gov"),
             F.expr(f"{matched_mean('c.gov')} AS matched_mean_gov"),
             F.expr(f"{matched_mean('t.gov - c.gov')} AS gov_lift_per_user"),
-            F.expr("sqrt(sum(t.variance * t.n + c.variance / c.n * t.n * t.n)) / sum(t.n) FILTER (WHERE c.n > 0) AS std_error"),
+            F.expr(f"{spread} / sum(t.n) FILTER (WHERE c.n > 0) AS std_error"),
             F.expr(f"{matched_mean('t.baseline - c.baseline')} AS baseline_gap"),
         )
     )
 
 
-def _members_and_others(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse, names: list[str]) -> DataFrame:
+def _members_and_others(
+    audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse, names: list[str]
+) -> DataFrame:
     """The cell members of the campaigns and, with a null target, every user whom a campaign did not list."""
     listed = audiences.where(F.col("campaign").isin(names) & F.col("user_id").isNotNull())
     listed_in = listed.groupBy("user_id").agg(F.collect_set("campaign").alias("listed_in"))
     unlisted_in = F.array_except(F.lit(names).cast("array<string>"), F.coalesce("listed_in", F.array()))
-    others = known_users(warehouse["users"]).join(listed_in, "user_id", "left").select("user_id", F.explode(unlisted_in).alias("campaign"))
+    others = (
+        known_users(warehouse["users"])
+        .join(listed_in, "user_id", "left")
+        .select("user_id", F.explode(unlisted_in).alias("campaign"))
+    )
     return cell_members(listed, campaigns).unionByName(others, allowMissingColumns=True)

@@ -16,7 +16,13 @@ from cellgauge.sources.warehouse import Warehouse
 
 PROMO_LENGTH = "log(greatest(datediff(end_date, start_date) + 1, 1) / 14)"
 HAS_OFFER = "test_group <=> 'Test' AND coalesce(offer_campaign_name, discount_name) IS NOT NULL"
-FEATURES = (*HISTORY_FEATURES, PROMO_LENGTH, f"INT(active_before) * {PROMO_LENGTH}", "INT(has_offer)", "INT(has_offer AND active_before)")
+FEATURES = (
+    *HISTORY_FEATURES,
+    PROMO_LENGTH,
+    f"INT(active_before) * {PROMO_LENGTH}",
+    "INT(has_offer)",
+    "INT(has_offer AND active_before)",
+)
 
 
 def promo_examples(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
@@ -32,7 +38,7 @@ def promo_examples(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareho
 
 
 def train_propensity(examples: DataFrame) -> PipelineModel:
-    """Fit on the examples of finished campaigns. Keep the model with `save`, and get it back with `PipelineModel.load`."""
+    """Fit on the examples of finished campaigns. The model can be saved, and read with `PipelineModel.load`."""
     return fit_regression(examples, FEATURES, "ordered", "binomial")
 
 

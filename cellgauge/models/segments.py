@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import Span, day_literal
-from cellgauge.models.features import with_features
+from cellgauge.models.features import required, with_features
 from cellgauge.operators.ledgers import Scope, delivery_ledger
 from cellgauge.runtime import in_parallel, materialize
 from cellgauge.sources.warehouse import Warehouse
@@ -35,12 +35,15 @@ def buying_habits(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 def train_segments(habits: DataFrame, segments: int = 5, seed: int = 0, restarts: int = 4) -> PipelineModel:
     """k-means on the standardized logarithms of the habits. Of several starts, the tightest result is kept."""
-    points = with_features(habits, FEATURES)
+    points = with_features(required(habits), FEATURES)
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(points)
     scaled = scaler.transform(points)
 
     def cluster(start: int) -> KMeansModel:
-        return KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed + start, maxIter=40, tol=5e-3).fit(scaled)
+        return (
+            KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed + start, maxIter=40, tol=5e-3)
+            .fit(scaled)
+        )
 
     attempts = in_parallel(habits.sparkSession, cluster, range(restarts))
     return PipelineModel([scaler, min(attempts, key=lambda model: model.summary.trainingCost)])

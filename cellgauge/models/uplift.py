@@ -22,7 +22,14 @@ from cellgauge.sources.warehouse import Warehouse
 METRICS = (*HISTORY, "web_days_28d", "app_days_28d")
 _ENGAGEMENT = "log1p(web_days_28d + app_days_28d)"
 # The traits by which an offer's effect may differ.
-_MODIFIERS = ("1", "INT(active_before)", "INT(days_since_joining IS NULL)", "log1p(lifetime_boxes)", "least(boxes_56d, 8) / 8", _ENGAGEMENT)
+_MODIFIERS = (
+    "1",
+    "INT(active_before)",
+    "INT(days_since_joining IS NULL)",
+    "log1p(lifetime_boxes)",
+    "least(boxes_56d, 8) / 8",
+    _ENGAGEMENT,
+)
 FEATURES = (*HISTORY_FEATURES, _ENGAGEMENT, PROMO_LENGTH, *(f"INT(has_offer) * {trait}" for trait in _MODIFIERS))
 
 
@@ -32,8 +39,12 @@ def experiment_examples(audiences: DataFrame, campaigns: Campaigns, warehouse: W
     Campaigns hold out different shares, so `weight` makes both sides of each comparison count equally.
     Otherwise the model would credit the offer with differences between campaigns.
     """
-    members = with_labels(arm_members(audiences, campaigns), campaigns, "test_group", "offer_campaign_name", "discount_name")
-    sides = members.where(f"test_group = 'Control' OR ({HAS_OFFER})").selectExpr(*CELL, "segment_group", "user_id", f"{HAS_OFFER} AS has_offer")
+    members = with_labels(
+        arm_members(audiences, campaigns), campaigns, "test_group", "offer_campaign_name", "discount_name"
+    )
+    sides = members.where(f"test_group = 'Control' OR ({HAS_OFFER})").selectExpr(
+        *CELL, "segment_group", "user_id", f"{HAS_OFFER} AS has_offer"
+    )
     measured = measure_members(sides, campaigns, warehouse, [*METRICS, "first_order_date"], PROMO)
     examples = materialize(measured.where(F.col("end_date") < F.lit(campaigns.as_of)), "examples")
     weights = (

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgauge.functions import facts
 from cellgauge.functions.dates import Span, local_day, week_start
-from cellgauge.functions.facts import ACTIVATION, APP_PLATFORMS, CANCELATION, PLAN_KEYS, REACTIVATION, WEB
+from cellgauge.functions.facts import ACTIVATION, CANCELATION, PLAN_KEYS, REACTIVATION, WEB
 from cellgauge.operators.identity import account_directory
 from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
@@ -105,7 +105,7 @@ def plan_change_events(events: DataFrame) -> DataFrame:
 
 def plan_ledger(warehouse: Warehouse, scope: Scope) -> DataFrame:
     """Whether the user's plan grew or shrank on each day."""
-    events = _by_local_day(warehouse["track_events"], "user_id", "client_timestamp", scope)
+    events = _by_local_day(warehouse.web_events(), "user_id", "client_timestamp", scope)
     growth = facts.plan_growth()
     return (
         plan_change_events(events)
@@ -116,17 +116,15 @@ def plan_ledger(warehouse: Warehouse, scope: Scope) -> DataFrame:
 
 def web_ledger(warehouse: Warehouse, scope: Scope) -> DataFrame:
     """The days on which the user visited the web site."""
-    events = warehouse["track_events"].where(F.col("platform") == WEB)
-    visits = _by_local_day(events, "user_id", "client_timestamp", scope)
+    visits = _by_local_day(warehouse.web_events(), "user_id", "client_timestamp", scope)
     return visits.selectExpr("user_id", "day", "true AS has_web_visit").distinct()
 
 
 def app_ledger(warehouse: Warehouse, scope: Scope) -> DataFrame:
     """The time of the user's first app event on each UTC day. An external id may serve several users."""
-    in_scope = F.col("platform").isin(*APP_PLATFORMS) & scope.span.may_hold("client_timestamp")
     days = (
-        warehouse["track_events"]
-        .where(in_scope)
+        warehouse.app_events()
+        .where(scope.span.may_hold("client_timestamp"))
         .groupBy(F.expr("external_user_id AS external_id"), F.expr("DATE(client_timestamp) AS day"))
         .agg(F.min("client_timestamp").alias("app_opened_at"))
     )

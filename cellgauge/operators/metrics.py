@@ -210,7 +210,7 @@ def reached_milestones(members: DataFrame, campaigns: Campaigns, warehouse: Ware
     return (
         measure_members(members.join(campaigns.calendar, "campaign", "left_semi"), campaigns, warehouse, milestones)
         .join(campaigns.settings.select("campaign", "kpis"), "campaign")
-        .selectExpr(*members.columns, "period_name", f"explode(array({reached})) AS kpi", "kpis")
+        .selectExpr(*members.columns, "period_name", f"explode(array({reached})::ARRAY<STRING>) AS kpi", "kpis")
         .where("array_contains(kpis, kpi)")
         .drop("kpis")
     )

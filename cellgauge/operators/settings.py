@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import OPEN_END, template_date
 from cellgauge.operators.kpis import FLAG_METRICS, NUMBER_METRICS
-from cellgauge.sources.schemas import KPI_SWITCHES
+from cellgauge.sources.schemas import END_SUFFIX, KPI_SWITCHES
 
 PROMO = "promo_period"
-END_SUFFIX = "_end_date"
 COMPARISONS = (">=", "<=", "<>", ">", "<", "=")
 # A positive whole number; the group leaves out leading zeros.
 POSITIVE_NUMBER = "0*([1-9][0-9]*)"

@@ -11,21 +11,10 @@ from pyspark.sql import functions as F
 from cellgauge.functions.dates import template_date
 from cellgauge.operators import settings
 from cellgauge.operators.identity import known_users
-from cellgauge.operators.settings import END_SUFFIX, POSITIVE_NUMBER, PROMO
+from cellgauge.operators.settings import POSITIVE_NUMBER, PROMO
+from cellgauge.sources.schemas import END_SUFFIX, USER_COLUMNS
 from cellgauge.sources.warehouse import Warehouse
 
-# The column through which each fact table points to users.internal_user_id.
-USER_COLUMNS = {
-    "status_changes": "user_id",
-    "boxes": "internal_user_id",
-    "track_events": "user_id",
-    "gift_card_orders": "sender_internal_user_id",
-    "referral_invites": "referrer_internal_user_id",
-    "offers": "internal_user_id",
-    "user_discounts": "user_id",
-    "discount_redemptions": "internal_user_id",
-}
-
 
 def template_problems(templates: DataFrame, as_of: date) -> DataFrame:
     """One row per campaign and checklist `rule` that it breaks, with the first row that does."""

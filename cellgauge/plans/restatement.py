@@ -34,7 +34,9 @@ def store_order_metrics(
 ) -> None:
     """Fill the store from scratch. This is due again whenever audiences, templates or the as-of date change."""
     boxes, loaded_through = _loaded_boxes(warehouse, loaded_before)
-    store.replace(_measure(warehouse["audiences"], campaigns, warehouse.replacing(boxes=boxes)), loaded_through.isoformat())
+    store.replace(
+        _measure(warehouse["audiences"], campaigns, warehouse.replacing(boxes=boxes)), loaded_through.isoformat()
+    )
 
 
 def restate_order_metrics(
@@ -61,7 +63,9 @@ def restate_order_metrics(
     old = store.read().join(users, "user_id", "left_semi").select(*KEY, F.struct(*RESTATED).alias("old"))
     changed = materialize(new.join(old, KEY, "left").where(~F.struct(*RESTATED).eqNullSafe(F.col("old"))), "restated")
     store.upsert(changed, max(taken_through, loaded_through).isoformat())
-    sides = [f"{source}{metric} AS {side}_{name}" for metric, name in RESTATED.items() for side, source in (("old", "old."), ("new", ""))]
+    sides = []
+    for metric, name in RESTATED.items():
+        sides += [f"old.{metric} AS old_{name}", f"{metric} AS new_{name}"]
     return changed.selectExpr("campaign", "user_id", "period_name", *sides)
 
 
@@ -74,4 +78,7 @@ def _loaded_boxes(warehouse: Warehouse, loaded_before: datetime | None) -> tuple
 
 
 def _measure(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
-    return measure_members(campaign_users(audiences, campaigns), campaigns, warehouse, RESTATED).select(*ORDER_METRICS.names)
+    return (
+        measure_members(campaign_users(audiences, campaigns), campaigns, warehouse, RESTATED)
+        .select(*ORDER_METRICS.names)
+    )

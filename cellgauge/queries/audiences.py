@@ -62,6 +62,12 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return households.identity_clusters(open_table(spark, folder, "users"))
 
 
+def household_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign: the control members whose household also holds a test member."""
+    audiences, campaigns, warehouse = open_snapshot(spark, folder)
+    return households.household_leakage(audiences, campaigns, warehouse["users"])
+
+
 def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct users of each campaign and of all up to it, estimated from stored sketches."""
     audiences, campaigns, _ = open_snapshot(spark, folder)
@@ -70,7 +76,9 @@ def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.cumulative_reach(store.read())
 
 
-def winback_list_selection(spark: SparkSession, folder: str, as_of: date = AS_OF, lists: str | None = None) -> DataFrame:
+def winback_list_selection(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, lists: str | None = None
+) -> DataFrame:
     """Lapsed past buyers who were not contacted lately, also written to the new folder `lists` as a send list."""
     chosen = materialize(targeting.winback_candidates(*open_snapshot(spark, folder, as_of)), "winback")
     in_cell = chosen.selectExpr("*", "'Test' AS test_group", "'Winback' AS target_name")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellgauge.analytics import bootstrap, experiments, results, sketches
 from cellgauge.operators import segments
 from cellgauge.operators.audience import cell_members
+from cellgauge.operators.identity import resolve_users
 from cellgauge.operators.kpis import RATIOS, totals_behind
 from cellgauge.queries.snapshot import AS_OF, open_snapshot
 from cellgauge.sources.warehouse import Warehouse
@@ -26,6 +27,13 @@ def response_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
     return segments.response_rates(cell_members(audiences, campaigns, "test_group"), campaigns, warehouse)
 
 
+def linked_response_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Response rates after linking, which takes in the campaigns listed by prospect id, external id or email."""
+    audiences, campaigns, warehouse = open_snapshot(spark, folder, as_of)
+    members = cell_members(resolve_users(audiences, warehouse["users"]), campaigns, "test_group")
+    return segments.response_rates(members, campaigns, warehouse)
+
+
 def kpi_ratios(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The ten rate and average KPIs of every segment and period, as plain numbers."""
     audiences, campaigns, warehouse = open_snapshot(spark, folder, as_of)

@@ -29,7 +29,9 @@ def scan_templates(spark: SparkSession, folder: str) -> DataFrame:
 def match_list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every send-list file with the cell whose name it starts with."""
     files = _files(spark, folder)
-    return send_lists.match_lists(files, broadcast_if_small(templates.read_templates(files).select("campaign", "target_name")))
+    return send_lists.match_lists(
+        files, broadcast_if_small(templates.read_templates(files).select("campaign", "target_name"))
+    )
 
 
 def read_csv_send_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 
 def member_baselines(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each member's orders and subscription state just before the campaign started."""
-    return _per_campaign(spark, folder, as_of, "lifetime_boxes", "boxes_56d", "gov_56d", "days_since_last_box", "active_before")
+    return _per_campaign(
+        spark, folder, as_of, "lifetime_boxes", "boxes_56d", "gov_56d", "days_since_last_box", "active_before"
+    )
 
 
 def subscription_flags(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,6 +26,8 @@ Result = TypeVar("Result")
 SMALL_ROWS = 100_000
 SMALL_BYTES = 32 * 1024 * 1024
 
+_SCRATCH_IN_SCOPE: ContextVar[list[FileSystem]] = ContextVar("scratch_in_scope")
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +35,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state has an entry per user, so it is kept off the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column costs more than running a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report compiles more classes than the default cache of 100 holds.
@@ -55,7 +64,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise CellgaugeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return FileSystem(spark, shared).make_temporary_folder(shared, f"cellgauge-{label}")
+    fs = FileSystem(spark, shared)
+    _SCRATCH_IN_SCOPE.get([]).append(fs)
+    return fs.make_temporary_folder(shared, f"cellgauge-{label}")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside the block at its end, so that a long-running job piles none up."""
+    made: list[FileSystem] = []
+    outer = _SCRATCH_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_IN_SCOPE.reset(outer)
+        for fs in made:
+            fs.release_temporary_folders()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -85,6 +109,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
+def broadcast_keys(values: DataFrame) -> DataFrame | None:
+    """The distinct values of a single column, as `sought`, marked for broadcast; None if they take too much room."""
+    size = F.expr("coalesce(sum(octet_length(STRING(sought))), 0)")
+    keys, found = materialize_with(values.toDF("sought").dropna().distinct(), "keys", size=size)
+    return F.broadcast(keys) if found["size"] <= SMALL_BYTES else None
+
+
 def by_user(rows: DataFrame) -> DataFrame:
     """Partition rows by `user_id` over the session's full number of shuffle partitions.
 

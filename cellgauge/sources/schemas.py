@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
@@ -37,6 +39,9 @@ SETTINGS = (
     "long_term_end_date",
 )
 
+# Any template column with this ending defines a period, also beyond the three above.
+END_SUFFIX = "_end_date"
+
 # Template columns that describe one test or control cell.
 LABELS = (
     "test_group",
@@ -85,8 +90,9 @@ KPI_SWITCHES = (
 IDENTIFIERS = {"user_id": LONG, "prospect_id": LONG, "external_id": TEXT, "email": TEXT}
 
 
-def schema_of(**columns: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+def schema_of(base: Iterable[StructField] = (), /, **columns: DataType) -> StructType:
+    """A schema of the given columns, after those of `base` if there is one."""
+    return StructType([*base, *(StructField(name, data_type) for name, data_type in columns.items())])
 
 
 TEMPLATES = schema_of(campaign=TEXT, row_no=INT, **dict.fromkeys(SETTINGS + LABELS + KPI_SWITCHES, TEXT))
@@ -133,6 +139,18 @@ TABLES = {
     "discount_redemptions": schema_of(internal_user_id=LONG, discount_or_promo_id=LONG),
 }
 
+# The column through which each fact table points to users.internal_user_id.
+USER_COLUMNS = {
+    "status_changes": "user_id",
+    "boxes": "internal_user_id",
+    "track_events": "user_id",
+    "gift_card_orders": "sender_internal_user_id",
+    "referral_invites": "referrer_internal_user_id",
+    "offers": "internal_user_id",
+    "user_discounts": "user_id",
+    "discount_redemptions": "internal_user_id",
+}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the schema's columns, order and types. Absent columns become null."""

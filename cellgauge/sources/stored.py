@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -56,11 +57,12 @@ class StoredTable:
         self._fs = FileSystem(spark, path)
 
     def version(self) -> Version:
-        """The current state; number 0 if nothing has been written yet."""
-        names = self._fs.names(f"{self.path}/_versions")
-        if not names:
-            return Version()
-        return Version(**json.loads(self._fs.read_text(f"{self.path}/_versions/{names[-1]}")))
+        """The current state, or number 0 before the first write. Found by bisection, as a stream leaves many."""
+        beyond = 1
+        while not self._lacks_version(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks_version) - 1
+        return Version(**json.loads(self._fs.read_text(self._version_file(newest)))) if newest else Version()
 
     def partitions(self) -> list[str]:
         """The partition values that have rows, as text."""
@@ -123,7 +125,13 @@ class StoredTable:
             columns=self.schema.names,
             progress=before.progress if progress is None else progress,
         )
-        self._fs.write_text(f"{self.path}/_versions/{after.number:012d}.json", json.dumps(asdict(after)))
+        self._fs.write_text(self._version_file(after.number), json.dumps(asdict(after)))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _lacks_version(self, number: int) -> bool:
+        return not self._fs.exists(self._version_file(number))
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.partition_by:
@@ -149,7 +157,7 @@ class KeyedTable:
         self.schema = schema
         self.key = key
         self.max_writes = max_writes
-        self._changes = StoredTable(spark, path, StructType([*schema, *schema_of(write_no=LONG, deleted=FLAG)]))
+        self._changes = StoredTable(spark, path, schema_of(schema, write_no=LONG, deleted=FLAG))
 
     def version(self) -> Version:
         return self._changes.version()

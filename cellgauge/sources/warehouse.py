@@ -12,13 +12,17 @@ from pyspark.sql.types import StructType
 from cellgauge.errors import SourceError
 from cellgauge.filesystem import literal_path
 from cellgauge.functions.facts import APP_PLATFORMS, WEB
-from cellgauge.runtime import in_parallel
-from cellgauge.sources.schemas import TABLES, conform
+from cellgauge.runtime import broadcast_keys, in_parallel
+from cellgauge.sources.schemas import END_SUFFIX, TABLES, TEMPLATES, TEXT, USER_COLUMNS, conform, schema_of
 
 # Opens a table by name: with the given schema, or as it is stored if there is none.
 Opener = Callable[[str, StructType | None], DataFrame]
 
 _NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+# App events name no user, so `track_events` is thinned out only once it has been split by platform.
+_FOCUS_COLUMNS = {name: column for name, column in USER_COLUMNS.items() if name != "track_events"} | {
+    "users": "internal_user_id"
+}
 
 
 class Warehouse:
@@ -27,9 +31,10 @@ class Warehouse:
     A table is opened when a job first asks for it, so those that a job does not use need not exist.
     """
 
-    def __init__(self, spark: SparkSession, opener: Opener):
+    def __init__(self, spark: SparkSession, opener: Opener, focus: DataFrame | None = None):
         self.spark = spark
         self._opener = opener
+        self._focus = focus
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -49,7 +54,7 @@ class Warehouse:
 
         def opener(name: str, schema: StructType | None) -> DataFrame:
             table = spark.table((renamed or {}).get(name, f"{namespace}.{name}"))
-            return conform(table, schema) if schema else table
+            return _as_declared(table, schema)
 
         return cls(spark, opener)
 
@@ -68,12 +73,28 @@ class Warehouse:
         def opener(name: str, schema: StructType | None) -> DataFrame:
             if name not in tables:
                 return self._opener(name, schema)
-            return conform(tables[name], schema) if schema else tables[name]
+            return _as_declared(tables[name], schema)
 
-        return Warehouse(self.spark, opener)
+        return Warehouse(self.spark, opener, self._focus)
+
+    def focused_on(self, user_ids: DataFrame) -> Warehouse:
+        """This warehouse, free to leave out the facts of everyone but the given users.
+
+        If they are few enough to broadcast, facts are thinned out as they are scanned, and a small campaign
+        shuffles next to nothing however large the warehouse is. Otherwise nothing changes.
+        """
+        return Warehouse(self.spark, self._opener, broadcast_keys(user_ids))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name, TABLES[name])
+        rows = self._open(name, TABLES[name])
+        return _among(rows, _FOCUS_COLUMNS[name], self._focus) if name in _FOCUS_COLUMNS else rows
+
+    def web_events(self) -> DataFrame:
+        return _among(self["track_events"].where(F.col("platform") == WEB), "user_id", self._focus)
+
+    def app_events(self) -> DataFrame:
+        devices = None if self._focus is None else broadcast_keys(self["users"].select("external_id"))
+        return _among(self["track_events"].where(F.col("platform").isin(*APP_PLATFORMS)), "external_user_id", devices)
 
     def verify(self, names: Iterable[str]) -> None:
         """Raise a `SourceError` that names every missing table, missing column and unexpected type."""
@@ -104,6 +125,18 @@ class Warehouse:
             raise
 
 
+def _as_declared(rows: DataFrame, schema: StructType | None) -> DataFrame:
+    """Rows in a declared schema. Of other columns, only the end dates of a template's further periods stay."""
+    if schema is None:
+        return rows
+    further = [name for name in rows.columns if name.endswith(END_SUFFIX) and name not in schema.names]
+    return conform(rows, schema_of(schema, **dict.fromkeys(further if schema is TEMPLATES else (), TEXT)))
+
+
+def _among(rows: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, F.expr(f"{column} = sought"), "left_semi")
+
+
 def combine_event_logs(web: DataFrame, ios: DataFrame, android: DataFrame) -> DataFrame:
     """Build `track_events` for a warehouse that keeps one log per platform."""
     web, ios, android = (

@@ -45,7 +45,9 @@ class AppSessions(StreamingJob):
         within_reach = F.expr(f"session_end + INTERVAL {SESSION_GAP_SECONDS} SECONDS >= since")
         reopened = self.sessions.read().join(first_new, DEVICE).where(within_reach)
         starts, earliest = materialize_with(
-            reopened.selectExpr(DEVICE, "session_start", "true AS deleted").union(first_new.withColumn("deleted", F.lit(False))),
+            reopened.selectExpr(DEVICE, "session_start", "true AS deleted").union(
+                first_new.withColumn("deleted", F.lit(False))
+            ),
             "reopened",
             start=F.expr("STRING(min(session_start))"),
         )

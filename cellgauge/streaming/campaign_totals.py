@@ -10,7 +10,6 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellgauge.functions.facts import APP_PLATFORMS, PLAN_CHANGED, live_box
 from cellgauge.operators.audience import CELL, cell_members
@@ -35,8 +34,12 @@ class _RunningTotals(StreamingJob):
         self.campaigns = campaigns
         self.warehouse = warehouse
         figures = {name: MONEY if name == "gov" else LONG for name in self.names}
-        self.totals = StoredTable(self.spark, f"{folder}/totals", schema_of(**dict.fromkeys(CELL_PERIOD, TEXT), **figures))
-        self.members = StoredTable(self.spark, f"{folder}/members", schema_of(campaign=TEXT, target_name=TEXT, user_id=LONG))
+        self.totals = StoredTable(
+            self.spark, f"{folder}/totals", schema_of(**dict.fromkeys(CELL_PERIOD, TEXT), **figures)
+        )
+        self.members = StoredTable(
+            self.spark, f"{folder}/members", schema_of(campaign=TEXT, target_name=TEXT, user_id=LONG)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.totals.version().number:
@@ -67,7 +70,7 @@ class CampaignOrders(_RunningTotals):
 
     def __init__(self, folder: str, campaigns: Campaigns, warehouse: Warehouse):
         super().__init__(folder, campaigns, warehouse)
-        self.boxes = StoredTable(self.spark, f"{folder}/boxes", StructType([*TABLES["boxes"], *schema_of(batch_no=LONG)]))
+        self.boxes = StoredTable(self.spark, f"{folder}/boxes", schema_of(TABLES["boxes"], batch_no=LONG))
 
     def difference(self, batch: DataFrame, batch_no: int) -> DataFrame:
         arrived = batch.where(live_box() & self.campaigns.span().holds("delivery_date"))
@@ -82,7 +85,9 @@ class CampaignOrders(_RunningTotals):
     def _totals(self, members: DataFrame, boxes: DataFrame) -> DataFrame:
         metrics = self.names[1:]
         measured = measure_members(members, self.campaigns, self.warehouse.replacing(boxes=boxes), metrics)
-        return measured.groupBy(*CELL_PERIOD).agg(F.expr("count_if(total_boxes_ordered > 0) AS buyers"), *map(total_of, metrics))
+        return measured.groupBy(*CELL_PERIOD).agg(
+            F.expr("count_if(total_boxes_ordered > 0) AS buyers"), *map(total_of, metrics)
+        )
 
 
 class CampaignEngagement(_RunningTotals):
@@ -108,7 +113,9 @@ class CampaignEngagement(_RunningTotals):
         devices = events.where(F.col("platform").isin(*APP_PLATFORMS)).selectExpr("external_user_id AS external_id")
         app_users = self.warehouse["users"].join(devices.distinct(), "external_id", "left_semi")
         plan_users = events.where(F.col("event") == PLAN_CHANGED).select("user_id")
-        users = materialize(app_users.selectExpr("internal_user_id AS user_id").union(plan_users).distinct(), "visitors")
+        users = materialize(
+            app_users.selectExpr("internal_user_id AS user_id").union(plan_users).distinct(), "visitors"
+        )
 
         metrics = [metric_behind(name) for name in self.names]
         members = self.members.read().join(users, "user_id", "left_semi")
@@ -116,5 +123,9 @@ class CampaignEngagement(_RunningTotals):
             measure_members(members, self.campaigns, self.warehouse.replacing(track_events=events), metrics)
             .unpivot([*CELL_PERIOD, "user_id"], metrics, "metric", "is_set")
             .where("is_set")
-            .join(self.counted.read().join(users, "user_id", "left_semi"), ["user_id", *CELL_PERIOD, "metric"], "left_anti")
+            .join(
+                self.counted.read().join(users, "user_id", "left_semi"),
+                ["user_id", *CELL_PERIOD, "metric"],
+                "left_anti",
+            )
         )

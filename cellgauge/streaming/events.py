@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellgauge.functions.dates import local_day
 from cellgauge.functions.facts import clock_problem
@@ -27,8 +26,8 @@ class EventIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.landed = StoredTable(spark, f"{folder}/landed", StructType([*_EVENT, *schema_of(local_day=DAY)]), "local_day")
-        self.rejected = StoredTable(spark, f"{folder}/rejected", StructType([*_EVENT, *schema_of(reason=TEXT)]))
+        self.landed = StoredTable(spark, f"{folder}/landed", schema_of(_EVENT, local_day=DAY), "local_day")
+        self.rejected = StoredTable(spark, f"{folder}/rejected", schema_of(_EVENT, reason=TEXT))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         checked = batch.withColumn("reason", clock_problem())
@@ -53,7 +52,9 @@ class EventIngest(StreamingJob):
         )
         new = arrived.join(retries.where("landed_at <= received_at"), "message", "left_anti")
         # A day is rewritten only if the earlier copy of one of its messages has turned up after the later one.
-        unchanged = _packed(self.landed.read(outdated["days"])).join(retries.where("received_at < landed_at"), "message", "left_anti")
+        unchanged = _packed(self.landed.read(outdated["days"])).join(
+            retries.where("received_at < landed_at"), "message", "left_anti"
+        )
         self.landed.replace(new.union(unchanged).select("message.*", "received_at"), outdated["days"], batch_no)
 
 

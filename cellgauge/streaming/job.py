@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cellgauge.runtime import scratch_scope
 from cellgauge.sources.stored import KeyedTable, StoredTable
 
 
@@ -36,7 +37,7 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job. Keywords go to `DataStreamWriter.trigger`, as in `processingTime="5 minutes"`."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -52,3 +53,7 @@ class StreamingJob(ABC):
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the job's tables up to date with one micro-batch of the prepared stream."""
+
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_no)

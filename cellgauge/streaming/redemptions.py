@@ -11,7 +11,9 @@ from cellgauge.sources.schemas import DAY, INSTANT, INT, LONG, TEXT, schema_of
 from cellgauge.sources.stored import StoredTable
 from cellgauge.streaming.job import StreamingJob, drain, lacks
 
-MATCH = schema_of(user_id=LONG, offer_campaign_name=TEXT, offer_redeemed_at=INSTANT, delivery_date=DAY, days_to_delivery=INT)
+MATCH = schema_of(
+    user_id=LONG, offer_campaign_name=TEXT, offer_redeemed_at=INSTANT, delivery_date=DAY, days_to_delivery=INT
+)
 FOLLOW_UP_DAYS = 14
 
 

@@ -34,7 +34,9 @@ class SendListIntake(StreamingJob):
         scanned = materialize(scan_lists(batch, self.templates), "lists")
         if lacks(self.recipients, batch_no):
             self.recipients.append(recipients(scanned, *_FILE).where("target_name IS NOT NULL"), batch_no)
-        reason = F.expr("CASE WHEN target_name IS NULL THEN 'no_target' WHEN NOT readable THEN 'unreadable' END AS reason")
+        reason = F.expr(
+            "CASE WHEN target_name IS NULL THEN 'no_target' WHEN NOT readable THEN 'unreadable' END AS reason"
+        )
         self.files.append(scanned.groupBy(*_FILE, reason).agg(F.count_if("is_record").alias("records")), batch_no)
 
     def quarantined(self) -> DataFrame:

@@ -10,7 +10,9 @@ from cellgauge.sources.schemas import FLAG, INSTANT, LONG, schema_of
 from cellgauge.sources.stored import KeyedTable
 from cellgauge.streaming.job import StreamingJob, drain, lacks
 
-STATE = schema_of(user_id=LONG, is_active=FLAG, last_change_at=INSTANT, first_activated_at=INSTANT, last_canceled_at=INSTANT)
+STATE = schema_of(
+    user_id=LONG, is_active=FLAG, last_change_at=INSTANT, first_activated_at=INSTANT, last_canceled_at=INSTANT
+)
 
 
 class SubscriptionState(StreamingJob):

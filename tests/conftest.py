@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def session_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes Spark settings until the end of the test."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A snapshot of about two thousand customers."""

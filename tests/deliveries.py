@@ -65,7 +65,9 @@ def workbook_bytes(rows: Sequence[Sequence] | str, shared_strings: str = "", set
         "workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{settings}<sheets>'
         '<sheet name="List" sheetId="2" r:id="rId1"/><sheet name="Notes" sheetId="1" r:id="rId2"/></sheets></workbook>',
         "_rels/workbook.xml.rels": "<Relationships>"
-        + "".join(f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links, 1))
+        + "".join(
+            f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links, 1)
+        )
         + "</Relationships>",
         "styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts><numFmt numFmtId="164" formatCode="d/m/yy"/>'
         '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
@@ -103,7 +105,9 @@ class Delivery:
 
     @classmethod
     def of_snapshot(cls, folder: str) -> Delivery:
-        return cls({row["path"]: row["content"] for row in pq.read_table(f"{folder}/campaign_files.parquet").to_pylist()})
+        return cls(
+            {row["path"]: row["content"] for row in pq.read_table(f"{folder}/campaign_files.parquet").to_pylist()}
+        )
 
     def encoding(self, path: str) -> str | None:
         if not path.endswith(".csv"):
@@ -168,7 +172,12 @@ class Delivery:
         """A campaign's stored rows, or the status with which its load fails."""
         template = self.template_of(campaign)
         short_name = (template[0]["campaign_short_name"] or "").strip(" ").lower() if template else ""
-        assigned = {path: target for path in self.lists for folder, target in [self.cell_of(path)] if folder == campaign and target}
+        assigned = {
+            path: target
+            for path in self.lists
+            for folder, target in [self.cell_of(path)]
+            if folder == campaign and target
+        }
         if not short_name:
             return "no_template"
         if any(self.sheet(path) is None for path in assigned):

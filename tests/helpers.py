@@ -83,7 +83,9 @@ def warehouse_of(spark: SparkSession, others_empty: bool = False, **tables: Iter
     return Warehouse.from_frames(spark, **{name: table(spark, name, rows) for name, rows in tables.items()})
 
 
-def template(campaign: str = "Winter", cells: Sequence[Record] = ({"target_name": "Offer"},), **settings: Any) -> list[dict]:
+def template(
+    campaign: str = "Winter", cells: Sequence[Record] = ({"target_name": "Offer"},), **settings: Any
+) -> list[dict]:
     """The rows of a valid template for 8 to 14 January 2024, with `settings` changed."""
     first_row = {
         "campaign_name": campaign,

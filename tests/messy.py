@@ -23,15 +23,36 @@ from cellgauge.operators.kpis import FLAG_METRICS
 from cellgauge.sources.schemas import KPI_SWITCHES, TABLES
 
 USERS = [7] * 40 + list(range(-2, 80))
-EMAILS = [f"user{n}@example.test" for n in range(70)] + ["USER1@example.test", "user2@example.test ", "Ünï@x", "ünï@x", "", " "]
+EMAILS = (
+    [f"user{n}@example.test" for n in range(70)]
+    + ["USER1@example.test", "user2@example.test ", "Ünï@x", "ünï@x", "", " "]
+)
 DEVICES = [f"{n:020d}" for n in range(70)] + ["1", "", " "]
 TARGETS = ["Offer", "Offer Plus", "Cook's [pick]", "Holdout", "Holdout é", "offer"]
 # The spring clock change is on 10 March. Times lie on both sides of midnight in UTC and in New York.
 DAYS = [date(2024, 2, 1) + timedelta(days=n) for n in (*range(75), 120, 121, 122, 149, 150, 151, 152)]
-TIMES = [time(0), time(0, 0, 0, 1), time(0, 30), time(1, 0, 1), time(2, 30), time(3, 59, 59), time(4), time(4, 59, 59), time(5)]
+TIMES = [
+    time(0),
+    time(0, 0, 0, 1),
+    time(0, 30),
+    time(1, 0, 1),
+    time(2, 30),
+    time(3, 59, 59),
+    time(4),
+    time(4, 59, 59),
+    time(5),
+]
 ACTIONS = [
     *FLAG_METRICS,
-    *(" TRUE ", "1", "gov>=59.90", "gov <> 0", "Total_Boxes_Ordered = 1", "desserts_ordered<1", "num_referrals_sent > 1"),
+    *(
+        " TRUE ",
+        "1",
+        "gov>=59.90",
+        "gov <> 0",
+        "Total_Boxes_Ordered = 1",
+        "desserts_ordered<1",
+        "num_referrals_sent > 1",
+    ),
     *("num_boxes_first_4_weeks <= 2", "ordered_2th_box", "ordered_ds_0913"),
     *("gov > -1", "activated OR true", "activated\n", None),
 ]
@@ -142,7 +163,10 @@ class _Maker:
             *message, sent_at, _, properties = self.random.choice(self.events)
             return *message, sent_at, (sent_at or self.instant()) + delay, properties
         sent_at = self.instant()
-        plan = {key: self.pick([2, 3, 4, "2", "3", -1, 2**31 - 1] * 4 + [2**31, 2.5, "many", [2]], 0.02) for key in PLAN_KEYS}
+        plan = {
+            key: self.pick([2, 3, 4, "2", "3", -1, 2**31 - 1] * 4 + [2**31, 2.5, "many", [2]], 0.02)
+            for key in PLAN_KEYS
+        }
         self.events.append(
             (
                 self.random.randrange(12),
@@ -152,13 +176,20 @@ class _Maker:
                 self.pick(["Subscription Plan Changed", "Checkout Started", "subscription plan changed"]),
                 self.maybe(sent_at),
                 sent_at + delay,
-                self.random.choice([json.dumps(plan)] * 20 + [json.dumps({"inner": plan}), json.dumps(plan) + " x", *UNREADABLE_PLANS]),
+                self.random.choice(
+                    [json.dumps(plan)] * 20 + [json.dumps({"inner": plan}), json.dumps(plan) + " x", *UNREADABLE_PLANS]
+                ),
             )
         )
         return self.events[-1]
 
     def offer(self) -> tuple:
-        return self.user(), self.pick(["Deal", "deal"]), self.pick(["SAVE10", "SAVE20"]), self.maybe(self.instant(), 0.4)
+        return (
+            self.user(),
+            self.pick(["Deal", "deal"]),
+            self.pick(["SAVE10", "SAVE20"]),
+            self.maybe(self.instant(), 0.4),
+        )
 
     def grant(self) -> tuple:
         self.grants.append((len(self.grants), self.pick(["SAVE10", "SAVE20"]), self.user()))

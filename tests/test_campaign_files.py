@@ -7,7 +7,7 @@ import pytest
 
 from cellgauge import SourceError
 from cellgauge.queries import files as queries
-from cellgauge.sources import send_lists
+from cellgauge.sources import folders, send_lists
 from cellgauge.sources.folders import read_folders
 from cellgauge.sources.templates import folders_without_template, read_templates
 from cellgauge.sources.workbooks import first_tab
@@ -17,7 +17,8 @@ from tests.helpers import assert_same_rows, template
 ODD_LISTS = {
     "A/bom.csv": b'\xef\xbb\xbf"User ID",Email\r\n 12.0 ,a@x\r\n\r\n12.00, \r\n-3\r\n9223372036854775808,b@x,surplus',
     "A/latin.csv": "notes,EMAIL ADDRESS\nZoé,zoé@x\n".encode("iso-8859-1"),
-    "A/quotes.csv": b'notes,email,user_id\n"a,""b""\nc","d""e@x",1\nback\\,5" disk@x,2\n"x"y,"p"q,3\n"",""\n"never closed,4',
+    "A/quotes.csv": b'notes,email,user_id\n"a,""b""\nc","d""e@x",1\nback\\,5" disk@x,2\n'
+    b'"x"y,"p"q,3\n"",""\n"never closed,4',
     "A/both spellings.csv": b"internal_user_id,user_id,email_address,email\n1,,a@x,\n1,2,a@x,b@x\n3,unknown,, \n",
     "A/blank first.csv": b"\n\r\nexternal_id\n00000000000000000007\r1.2E+19\n  \n",
     "A/empty.csv": b"",
@@ -25,7 +26,9 @@ ODD_LISTS = {
     "A/tabs.csv": b"email\tname\na@x\tA\n",
     "A/a_report_metrics.csv": b"email\nreport@x\n",
     "A/notes.txt": b"email\nnote@x\n",
-    "A/sparse.xlsx": workbook_bytes([["Notes", None, "User ID", "external_id"], [None, "x", 12.0, "007"], [], [" "], [1, 2, 2.5, " "]]),
+    "A/sparse.xlsx": workbook_bytes(
+        [["Notes", None, "User ID", "external_id"], [None, "x", 12.0, "007"], [], [" "], [1, 2, 2.5, " "]]
+    ),
     "A/no ids.xlsx": workbook_bytes([["name"], ["Ann"]]),
     "A/cut off.xlsx": workbook_bytes([["user_id"], [1]])[:200],
     "A/renamed.xls": workbook_bytes([["user_id"], [1]]),
@@ -33,8 +36,21 @@ ODD_LISTS = {
 }
 
 
+def random_lists(count, longest, ending='",\n",\na",\n'):
+    """Texts thick with quotes and line breaks. The default ending closes any quote that is still open."""
+    rng = random.Random(5)
+    marks = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "7", " ", "\\", "é", "$1"]
+    bodies = ("".join(rng.choices(marks, k=rng.randrange(longest))) for _ in range(count))
+    return {f"A/{n}.csv": f"external_id,email\n{body}{ending}".encode() for n, body in enumerate(bodies)}
+
+
 def expected_recipients(delivery, ending=""):
-    return [(path, *recipient) for path in delivery.lists if path.endswith(ending) for recipient in delivery.recipients(path)]
+    return [
+        (path, *recipient)
+        for path in delivery.lists
+        if path.endswith(ending)
+        for recipient in delivery.recipients(path)
+    ]
 
 
 def expected_audit(delivery):
@@ -59,7 +75,9 @@ def test_delivered_templates(spark, large_sample, delivery, caplog):
 
 
 def test_delivered_lists_find_their_cells(spark, large_sample, delivery):
-    assert_same_rows(queries.match_list_files(spark, large_sample), [(path, *delivery.cell_of(path)) for path in delivery.lists])
+    assert_same_rows(
+        queries.match_list_files(spark, large_sample), [(path, *delivery.cell_of(path)) for path in delivery.lists]
+    )
 
 
 def test_delivered_csv_lists(spark, large_sample, delivery):
@@ -85,14 +103,14 @@ def test_odd_lists(spark, records_per_block):
 def test_values_are_read_as_documented(spark):
     files = {name: ODD_LISTS[name] for name in ("A/bom.csv", "A/latin.csv", "A/sparse.xlsx")}
     nobody = (None,) * 4
-    expected = [(12, None, None, "a@x"), (None, None, None, "b@x"), (None, None, None, "zoé@x"), (12, None, "007", None)]
+    expected = [
+        (12, None, None, "a@x"), (None, None, None, "b@x"), (None, None, None, "zoé@x"), (12, None, "007", None)
+    ]
     assert_same_rows(send_lists.recipients(send_lists.scan_lists(files_frame(spark, files))), expected + [nobody] * 4)
 
 
 def test_any_text_is_cut_like_the_standard_csv_reader_cuts_it(spark):
-    rng = random.Random(5)
-    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "7", " ", "\\", "é", "$1"]
-    files = {f"A/{n}.csv": ("external_id,email\n" + "".join(rng.choices(pieces, k=rng.randrange(40)))).encode() for n in range(1500)}
+    files = random_lists(1500, 40, ending="")
     scanned = send_lists.scan_csv_lists(files_frame(spark, files), records_per_block=3)
     assert_same_rows(send_lists.recipients(scanned, "path"), expected_recipients(Delivery(files)))
 
@@ -110,17 +128,25 @@ def test_workbook_cells_of_every_kind():
     )
     rich = "<si><r><t>two </t></r><r><t>runs</t></r><rPh><t>reading aid</t></rPh></si>"
     content = workbook_bytes(f'<row r="2">{cells}</row>', rich, '<workbookPr date1904="1"/>')
-    assert first_tab(content) == ([], [["two runs", "formula", "", "FALSE", "1904-01-02", "14", "3000018500", "2024-01-08", ""]])
+    assert first_tab(content) == (
+        [], [["two runs", "formula", "", "FALSE", "1904-01-02", "14", "3000018500", "2024-01-08", ""]]
+    )
 
 
 def test_a_workbook_that_breaks_midway_gives_no_rows(spark):
-    rows = '<row><c t="inlineStr"><is><t>user_id</t></is></c></row><row><c><v>1</v></c></row><row><c t="s"><v>9</v></c></row>'
+    cells = ('<c t="str"><v>user_id</v></c>', "<c><v>1</v></c>", '<c t="s"><v>9</v></c>')
+    rows = "".join(f"<row>{cell}</row>" for cell in cells)
     audit = send_lists.audit_lists(send_lists.scan_lists(files_frame(spark, {"A/x.xlsx": workbook_bytes(rows)})))
     assert_same_rows(audit.select("verdict", "records"), [("unreadable", 0)])
 
 
 def test_choice_and_reading_of_templates(spark):
-    sheet = [["unknown", "start_date", "gov", "ordered_ds", "target_name"], ["x", date(2024, 1, 8), True, 2405.0, " T "], [], [None, "", False]]
+    sheet = [
+        ["unknown", "start_date", "gov", "ordered_ds", "target_name"],
+        ["x", date(2024, 1, 8), True, 2405.0, " T "],
+        [],
+        [None, "", False],
+    ]
     files = files_frame(
         spark,
         {
@@ -148,7 +174,13 @@ def test_choice_and_reading_of_templates(spark):
 
 def test_the_longest_literal_target_takes_a_file(spark):
     cells = [{"target_name": name} for name in ("Offer Control", "Offer", "A*", "[x]+", None)]
-    names = {"Offer Control 2.csv": "Offer Control", "Offer.xls": "Offer", "offer.csv": None, "AB.csv": None, "[x]+.csv": "[x]+"}
+    names = {
+        "Offer Control 2.csv": "Offer Control",
+        "Offer.xls": "Offer",
+        "offer.csv": None,
+        "AB.csv": None,
+        "[x]+.csv": "[x]+",
+    }
     files = {"W/w_template.csv": template_bytes(template("W", cells))} | {f"W/Offer/{name}": b"" for name in names}
     frame = files_frame(spark, files)
     expected = [(f"W/Offer/{name}", "W", target) for name, target in names.items()]
@@ -168,6 +200,23 @@ def test_a_root_folder_reads_like_a_table_of_files(spark, sample, tmp_path):
         read_folders(spark, f"{root}/absent")
 
 
+@pytest.mark.parametrize("lines_per_piece", [1, 3])
+def test_long_files_are_cut_between_records(spark, tmp_path, monkeypatch, session_settings, lines_per_piece):
+    monkeypatch.setattr(folders, "LONG_FILE_BYTES", 20)
+    monkeypatch.setattr(folders, "LINES_PER_PIECE", lines_per_piece)
+    session_settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    late_latin = b"email\n" + "é@x\n".encode() * 600 + "é@x".encode("iso-8859-1")
+    files = random_lists(8, 2000) | ODD_LISTS | {"A [+] é/late.csv": late_latin}
+    delivery = Delivery({path: content for path, content in files.items() if content})
+
+    pieces = read_folders(spark, write_files(tmp_path, delivery.files))
+    session_settings({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert pieces.count() > 10 * len(files)
+    scanned = send_lists.scan_lists(pieces)
+    assert_same_rows(send_lists.recipients(scanned, "path"), expected_recipients(delivery))
+    assert_same_rows(send_lists.audit_lists(scanned), expected_audit(delivery))
+
+
 def test_written_send_lists_can_be_loaded(spark, tmp_path):
     rows = spark.range(50).selectExpr("id AS user_id", "IF(id < 5, 'Control', 'Test') AS test_group")
     rows = rows.selectExpr("*", "concat('16+ [new] ', test_group) AS target_name")

@@ -9,10 +9,10 @@ import pytest
 
 from cellgauge import Warehouse
 from cellgauge.analytics import bootstrap, sketches, targeting
-from cellgauge.operators.validation import USER_COLUMNS
 from cellgauge.queries import audiences, business, cells
 from cellgauge.queries.snapshot import open_snapshot
 from cellgauge.queries.statements import statement
+from cellgauge.sources.schemas import USER_COLUMNS
 from tests.helpers import assert_same_rows, sql_rows, stated
 
 
@@ -24,7 +24,9 @@ def test_campaign_reach(spark, large_sample):
     members = defaultdict(set)
     for row in stated(large_sample, "member_periods"):
         members[row["start_date"], row["campaign"]].add(row["user_id"])
-    estimates = {(row.start_date, row.campaign): row for row in audiences.approx_campaign_reach(spark, large_sample).collect()}
+    estimates = {
+        (row.start_date, row.campaign): row for row in audiences.approx_campaign_reach(spark, large_sample).collect()
+    }
     assert estimates.keys() == members.keys()
     so_far = set()
     for key in sorted(members):
@@ -34,7 +36,9 @@ def test_campaign_reach(spark, large_sample):
 
     some = sorted(members)[::5]
     stored = sketches.reach_sketches(*open_snapshot(spark, large_sample)[:2])
-    assert_close_count(sketches.combined_reach(stored, [name for _, name in some]), len(set().union(*map(members.get, some))))
+    assert_close_count(
+        sketches.combined_reach(stored, [name for _, name in some]), len(set().union(*map(members.get, some)))
+    )
 
 
 def test_rolling_visitors(spark, snapshot):
@@ -49,12 +53,15 @@ def test_rolling_visitors(spark, snapshot):
     assert sorted(row[:2] for row in estimates) == sorted(visitors)
     for platform, day, daily, rolling in estimates:
         assert_close_count(daily, len(visitors[platform, day]))
-        assert_close_count(rolling, len(set().union(*(visitors[platform, day - timedelta(back)] for back in range(28)))))
+        assert_close_count(
+            rolling, len(set().union(*(visitors[platform, day - timedelta(back)] for back in range(28))))
+        )
 
 
 def test_spend_quantiles(spark, snapshot):
     buyers = f"({statement('campaign_members')}) JOIN ({statement('box_order_metrics')}) USING (campaign, user_id)"
-    listed = f"SELECT campaign, target_name, period_name, list(gov ORDER BY gov) FROM {buyers} WHERE total_boxes_ordered > 0 GROUP BY ALL"
+    listed = f"""SELECT campaign, target_name, period_name, list(gov ORDER BY gov)
+                 FROM {buyers} WHERE total_boxes_ordered > 0 GROUP BY ALL"""
     spends = {row[:3]: row[3] for row in sql_rows(snapshot, listed)}
     estimates = cells.approx_spend_quantiles(spark, snapshot).collect()
     assert sorted(row[:4] for row in estimates) == sorted((*key, len(values)) for key, values in spends.items())
@@ -67,7 +74,12 @@ def test_spend_quantiles(spark, snapshot):
 def test_heavy_hitters(spark, large_sample):
     found = business.heavy_hitter_accounts(spark, large_sample).collect()
     for source in sketches.HEAVY_HITTER_SOURCES:
-        exact = dict(sql_rows(large_sample, f"SELECT {USER_COLUMNS[source]} AS who, count(*) FROM {source} WHERE who IS NOT NULL GROUP BY 1"))
+        exact = dict(
+            sql_rows(
+                large_sample,
+                f"SELECT {USER_COLUMNS[source]} AS who, count(*) FROM {source} WHERE who IS NOT NULL GROUP BY 1",
+            )
+        )
         total = sum(exact.values())
         rows = [row for row in found if row.source == source]
         assert {user for user, count in exact.items() if count >= 0.001 * total} <= {row.user_id for row in rows}
@@ -88,7 +100,8 @@ def test_heavy_hitters_among_more_users_than_the_sketch_holds(spark):
 def test_bootstrap_interval_against_plain_resampling(spark, sample, outcomes_per_block):
     buyers = f"({statement('compared_users')}) JOIN ({statement('promo_orders')}) USING (campaign, user_id)"
     sides = defaultdict(lambda: {True: [], False: []})
-    listed = f"SELECT campaign, target_name, tested, gov::DOUBLE, total_boxes_ordered FROM {buyers} WHERE total_boxes_ordered > 0 ORDER BY ALL"
+    listed = f"""SELECT campaign, target_name, tested, gov::DOUBLE, total_boxes_ordered
+                 FROM {buyers} WHERE total_boxes_ordered > 0 ORDER BY ALL"""
     for campaign, target, tested, *outcome in sql_rows(sample, listed):
         sides[campaign, target][tested].append(outcome)
     found = bootstrap.aov_lift(*open_snapshot(spark, sample), outcomes_per_block=outcomes_per_block).collect()
@@ -117,7 +130,10 @@ def test_holdout_is_exact_and_even(spark, large_sample, tmp_path):
     counted = f"""SELECT internal_user_id, count(DISTINCT delivery_date)
                   FROM users LEFT JOIN ({statement("qualifying_boxes")}) ON user_id = internal_user_id
                   WHERE internal_user_id IS NOT NULL GROUP BY 1"""
-    strata = [(user, "0" if n == 0 else "1-3" if n < 4 else "4-15" if n < 16 else "16+") for user, n in sql_rows(large_sample, counted)]
+    strata = [
+        (user, "0" if n == 0 else "1-3" if n < 4 else "4-15" if n < 16 else "16+")
+        for user, n in sql_rows(large_sample, counted)
+    ]
     split = sorted(audiences.stratified_holdout_split(spark, large_sample, lists=f"{tmp_path}/Split").collect())
     assert_same_rows([row[:2] for row in split], strata)
     for stratum, size in Counter(stratum for _, stratum in strata).items():
@@ -129,7 +145,9 @@ def test_holdout_is_exact_and_even(spark, large_sample, tmp_path):
 
 def test_holdout_depends_on_the_seed_only(spark, sample):
     warehouse = Warehouse.from_parquet(spark, sample)
-    doubled = warehouse.replacing(**{name: warehouse[name].union(warehouse[name]).repartition(7) for name in ("users", "boxes")})
+    doubled = warehouse.replacing(
+        **{name: warehouse[name].union(warehouse[name]).repartition(7) for name in ("users", "boxes")}
+    )
     first = sorted(targeting.holdout_split(warehouse, seed=1).collect())
     assert first == sorted(targeting.holdout_split(doubled, seed=1).collect())
     assert first != sorted(targeting.holdout_split(warehouse, seed=2).collect())

@@ -1,7 +1,7 @@
 """Graph algorithms against plain in-memory versions."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
@@ -13,7 +13,7 @@ from cellgauge.queries import audiences, business
 from cellgauge.queries.statements import statement
 from cellgauge.runtime import local_frame
 from cellgauge.sources.schemas import LONG, schema_of
-from tests.helpers import assert_same_rows, sql_rows, warehouse_of
+from tests.helpers import assert_same_rows, sql_rows, stated, warehouse_of
 
 
 def longs(spark, names, rows):
@@ -48,24 +48,46 @@ def page_rank(edges):
 def test_components_of_chains_stars_and_tangles(spark, edges_per_chunk):
     rng = random.Random(3)
     shuffled = rng.sample(range(1000, 1100), 100)
-    edges = [(n, n + 1) for n in range(-50, 50)] + list(zip(shuffled, shuffled[1:])) + [(2050, n) for n in range(2000, 2100)]
+    edges = (
+        [(n, n + 1) for n in range(-50, 50)]
+        + list(zip(shuffled, shuffled[1:]))
+        + [(2050, n) for n in range(2000, 2100)]
+    )
     edges += [(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(150)]
     found = graphs.connected_components(longs(spark, ["node", "other"], edges), edges_per_chunk)
     assert_same_rows(found, [(node, lowest) for node, lowest in lowest_connected(edges).items() if node != lowest])
 
 
-def test_identity_clusters(spark, snapshot):
+def households(folder):
     links = []
-    for user, device, prospect, email in sql_rows(snapshot, "SELECT * FROM users"):
+    for user, device, prospect, email in sql_rows(folder, "SELECT * FROM users"):
         values = enumerate([user, device, prospect, email and email.strip(" ").lower()])
         tokens = [(kind, value) for kind, value in values if value is not None and str(value).strip(" ")]
         links += [(tokens[0], token) for token in tokens]
-    clusters = {user: lowest for (kind, user), (_, lowest) in lowest_connected(links).items() if kind == 0}
+    return {user: lowest for (kind, user), (_, lowest) in lowest_connected(links).items() if kind == 0}
+
+
+def test_identity_clusters(spark, snapshot):
+    clusters = households(snapshot)
     sizes = Counter(clusters.values())
     expected = [(user, cluster, sizes[cluster]) for user, cluster in clusters.items()]
     assert_same_rows(audiences.identity_clusters(spark, snapshot), expected)
 
 
+def test_household_leakage(spark, snapshot):
+    clusters, homes = households(snapshot), defaultdict(lambda: defaultdict(list))
+    for member in stated(snapshot, "campaign_members"):
+        homes[member["campaign"]][member["test_group"]].append(member["user_id"])
+    expected = []
+    for campaign, sides in homes.items():
+        tested, controls = ([clusters.get(user, user) for user in set(sides[side])] for side in ("Test", "Control"))
+        exposed = [home for home in controls if home in tested]
+        if controls:
+            counts = (len(set(controls)), len(set(exposed)), len(controls), len(exposed))
+            expected.append((campaign, *counts, len(exposed) / len(controls)))
+    assert_same_rows(audiences.household_leakage(spark, snapshot), expected)
+
+
 def test_deep_and_wide_trees(spark):
     rng = random.Random(4)
     parents = {0: None, 1000: None, 5000: None} | {n: n - 1 for n in range(1, 70)}
@@ -80,18 +102,29 @@ def test_deep_and_wide_trees(spark):
 
 
 def test_influence_is_page_rank(spark, snapshot):
-    edges = sql_rows(snapshot, f"SELECT DISTINCT user_id, referrer_id FROM ({statement('delivered_invites')}) WHERE user_id <> referrer_id")
+    edges = sql_rows(
+        snapshot,
+        f"SELECT DISTINCT user_id, referrer_id FROM ({statement('delivered_invites')}) WHERE user_id <> referrer_id",
+    )
     assert_same_rows(business.referral_influence_rank(spark, snapshot), page_rank(edges))
 
 
 def test_influence_through_an_address_that_many_share_and_many_invite(spark):
     crowd = range(CROWD + 5)
     owners = [(user, "office@x") for user in crowd] + [(0, "home@x"), (200, "boss@x")]
-    invites = [(200 + user, "office@x") for user in crowd] + [(1, "office@x"), (200, "home@x"), (300, "home@x"), (400, "boss@x")]
+    invites = (
+        [(200 + user, "office@x") for user in crowd]
+        + [(1, "office@x"), (200, "home@x"), (300, "home@x"), (400, "boss@x")]
+    )
     warehouse = warehouse_of(
         spark,
         users=[(user, None, None, email) for user, email in owners],
         referral_invites=[(referrer, email, datetime(2024, 1, 1)) for referrer, email in invites],
     )
-    edges = {(user, referrer) for user, email in owners for referrer, sent_to in invites if email == sent_to and user != referrer}
+    edges = {
+        (user, referrer)
+        for user, email in owners
+        for referrer, sent_to in invites
+        if email == sent_to and user != referrer
+    }
     assert_same_rows(referral_influence(warehouse), page_rank(edges))

@@ -8,9 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cellgauge import SourceError
+from cellgauge import SourceError, cli
 from cellgauge.plans import audiences, batch, portfolio, restatement
-from cellgauge.queries import jobs
+from cellgauge.queries import cells, jobs
 from cellgauge.queries.statements import statement
 from cellgauge.sources.csv_datasets import read_dataset
 from tests.deliveries import Delivery, template_bytes, workbook_bytes, write_files
@@ -32,7 +32,10 @@ AS_OF = date(2024, 2, 1)
 
 
 def folder(name, lists, **settings):
-    return {f"{name}/x_template.csv": template_bytes(template(name, **settings))} | {f"{name}/{file}": content for file, content in lists.items()}
+    return (
+        {f"{name}/x_template.csv": template_bytes(template(name, **settings))}
+        | {f"{name}/{file}": content for file, content in lists.items()}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -65,37 +68,60 @@ def test_merging_deliveries_into_the_store(spark, sample, loaded_rows):
 
 
 def test_running_all_delivered_folders(spark, sample, loads, loaded_rows, tmp_path):
-    delivered = snapshot_with(sample, tmp_path, audiences=loaded_rows, campaign_templates=Delivery.of_snapshot(sample).templates)
+    delivered = snapshot_with(
+        sample, tmp_path, audiences=loaded_rows, campaign_templates=Delivery.of_snapshot(sample).templates
+    )
     promo = [row for row in stated(delivered, "portfolio_report") if row["period_name"] == "promo_period"]
 
     def outcome(campaign, load):
         if isinstance(load, str):
             return load, None, None, None, None, None
         figures = [
-            (row["segment_responder_size"], row["segment_responder_size"] * row["responder"], row["total_boxes_ordered"], row["gov"])
+            (
+                row["segment_responder_size"],
+                row["segment_responder_size"] * row["responder"],
+                row["total_boxes_ordered"],
+                row["gov"],
+            )
             for row in promo
             if row["campaign"] == campaign
         ]
-        return ("reported", len(load), *map(sum, zip(*figures))) if figures else ("bad_settings", len(load), None, None, None, None)
-
-    assert_same_rows(jobs.run_campaign_batch(spark, sample), [(name, *outcome(name, load)) for name, load in loads.items()])
+        return (
+            ("reported", len(load), *map(sum, zip(*figures)))
+            if figures
+            else ("bad_settings", len(load), None, None, None, None)
+        )
+
+    assert_same_rows(
+        jobs.run_campaign_batch(spark, sample), [(name, *outcome(name, load)) for name, load in loads.items()]
+    )
 
 
 def test_refreshing_a_stale_kpi_table(spark, snapshot):
     fresh = statement("portfolio_report")
     expected = f"""
-        SELECT campaign, target_name, responder, period_name, IF(is_open, DATE '2024-06-30', DATE '2024-06-16') AS as_of,
+        SELECT campaign, target_name, responder, period_name,
+               IF(is_open, DATE '2024-06-30', DATE '2024-06-16') AS as_of,
                f.end_date, f.segment_responder_size, f.total_boxes_ordered, f.gov, f.total_active_at_end,
                s.segment_responder_size AS previous_size, s.gov AS previous_gov
         FROM ({fresh}) f
-        JOIN (SELECT campaign, bool_or(is_open) AS is_open FROM ({statement("campaign_periods")}) GROUP BY 1) USING (campaign)
-        LEFT JOIN ({fresh.replace("2024-06-30", "2024-06-16")}) s USING (campaign, target_name, responder, period_name)"""
+        JOIN (SELECT campaign, bool_or(is_open) AS is_open FROM ({statement("campaign_periods")}) GROUP BY 1)
+            USING (campaign)
+        LEFT JOIN ({fresh.replace("2024-06-30", "2024-06-16")}) s
+            USING (campaign, target_name, responder, period_name)"""
     assert_matches_sql(jobs.refresh_open_campaigns(spark, snapshot), snapshot, expected)
 
 
 def test_restating_late_boxes(spark, snapshot, tmp_path):
-    early = [row for row in pq.read_table(f"{snapshot}/boxes.parquet").to_pylist() if row["loaded_at"] < datetime(2024, 5, 20)]
-    old = {row[:3]: row[3:] for row in sql_rows(snapshot_with(snapshot, tmp_path, boxes=early), statement("box_order_metrics"))}
+    early = [
+        row
+        for row in pq.read_table(f"{snapshot}/boxes.parquet").to_pylist()
+        if row["loaded_at"] < datetime(2024, 5, 20)
+    ]
+    old = {
+        row[:3]: row[3:]
+        for row in sql_rows(snapshot_with(snapshot, tmp_path, boxes=early), statement("box_order_metrics"))
+    }
     new = {row[:3]: row[3:] for row in sql_rows(snapshot, statement("box_order_metrics"))}
     expected = [sum(zip(old[key], new[key]), key) for key in new if new[key] != old[key]]
     assert expected
@@ -119,7 +145,10 @@ def test_a_late_box_can_lower_a_value_and_is_taken_in_once(spark, tmp_path):
 
 def test_a_failed_load_keeps_the_old_audience(spark, tmp_path):
     users, store = table(spark, "users", USERS), audiences.audience_store(spark, f"{tmp_path}/store")
-    first = folder("Mail", {"Offer.csv": b"email\na@x\nA@x\nc@x\n"}) | folder("App", {"Offer.csv": b"external_id\n01\n1\n"})
+    first = (
+        folder("Mail", {"Offer.csv": b"email\na@x\nA@x\nc@x\n"})
+        | folder("App", {"Offer.csv": b"external_id\n01\n1\n"})
+    )
     audiences.load_campaign_folders(write_files(tmp_path / "first", first), None, users, store, f"{tmp_path}/staging")
     mail = [("Mail", 1, "email"), ("Mail", 2, "email"), ("Mail", None, "email"), ("Mail", None, "email")]
     shown = ("campaign", "user_id", "matched_on")
@@ -128,13 +157,17 @@ def test_a_failed_load_keeps_the_old_audience(spark, tmp_path):
 
     second = (
         folder("Mail", {"Offer.csv": b"user_id\n9\n", "Offer 2.xls": b"legacy"})
-        | folder("App", {"Offer.xlsx": workbook_bytes([["Prospect ID", "email"], [102, "c@x"]]), "Stray.xls": b"legacy"})
+        | folder(
+            "App", {"Offer.xlsx": workbook_bytes([["Prospect ID", "email"], [102, "c@x"]]), "Stray.xls": b"legacy"}
+        )
         | folder("Nameless", {"Offer.csv": b"user_id\n9\n"}, campaign_short_name=" ")
         | folder("Flyers", {"Offer.csv": b"user_id,name\n,Ann\n"})
     )
     names = ["Mail", "App", "Nameless", "Flyers", "Absent"]
     load = audiences.load_campaign_folders(write_files(tmp_path / "second", second), names, users, store)
-    statuses = {"Mail": "unreadable_list", "Nameless": "no_template", "Flyers": "no_identifier", "Absent": "no_template"}
+    statuses = {
+        "Mail": "unreadable_list", "Nameless": "no_template", "Flyers": "no_identifier", "Absent": "no_template"
+    }
     assert {name: failure.status for name, failure in load.failures.items()} == statuses
     assert "Offer 2.xls" in load.failures["Mail"].detail
     assert_same_rows(store.read().select(*shown), [*mail, ("App", 2, "prospect_id")])
@@ -150,20 +183,33 @@ def test_resolving_the_store_twice_adds_nothing(spark, tmp_path):
 
 def test_a_refresh_drops_empty_segments_and_leaves_finished_campaigns(spark, tmp_path):
     sheets = template("Open", promo_period_end_date="current_date") + template("Done")
-    warehouse = warehouse_of(spark, campaign_templates=sheets, audiences=[("Open", "Offer", 1), ("Done", "Offer", 1)], boxes=BOXES, others_empty=True)
+    warehouse = warehouse_of(
+        spark,
+        campaign_templates=sheets,
+        audiences=[("Open", "Offer", 1), ("Done", "Offer", 1)],
+        boxes=BOXES,
+        others_empty=True,
+    )
     store = portfolio.kpi_store(spark, str(tmp_path))
     portfolio.measure_portfolio(warehouse, store, as_of=date(2024, 1, 8))
     assert_same_rows(store.read().select("campaign", "responder"), [("Open", False), ("Done", True)])
     finished = store.folders(["Done"])
     for _ in range(2):
         assert portfolio.refresh_open_campaigns(warehouse, store, AS_OF) == ["Open"]
-        assert_same_rows(store.read().select("campaign", "responder", "as_of"), [("Open", True, AS_OF), ("Done", True, date(2024, 1, 8))])
+        assert_same_rows(
+            store.read().select("campaign", "responder", "as_of"),
+            [("Open", True, AS_OF), ("Done", True, date(2024, 1, 8))],
+        )
     assert store.folders(["Done"]) == finished
 
 
 def test_a_stopped_batch_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
     listed = {"Offer.csv": b"user_id\n1\n2\n2\n"}
-    files = folder("Good", listed, quarter_end_date="2024-03-31") | folder("Typo", listed, responder_action="bought") | {"Loose/Offer.csv": b"user_id\n1\n"}
+    files = (
+        folder("Good", listed, quarter_end_date="2024-03-31")
+        | folder("Typo", listed, responder_action="bought")
+        | {"Loose/Offer.csv": b"user_id\n1\n"}
+    )
     root, warehouse = write_files(tmp_path / "root", files), warehouse_of(spark, users=USERS, boxes=BOXES)
     workspace = batch.Workspace(spark, f"{tmp_path}/work", extra_periods=["quarter"])
 
@@ -186,3 +232,36 @@ def test_a_stopped_batch_is_finished_by_the_next_run(spark, tmp_path, monkeypatc
     journal = batch.run_folders(root, None, warehouse, workspace, AS_OF)
     assert_same_rows(journal.select(*shown), [good, loose, ("Typo", "reported", 1, 0, 0, Decimal("0.00"))])
     assert workspace.audiences.folders(["Good"]) == loaded and workspace.audiences.read().count() == 4
+
+
+def test_an_error_in_one_campaign_does_not_stop_the_batch(spark, tmp_path):
+    listed = {"Offer.csv": b"user_id\n1\n"}
+    root = write_files(
+        tmp_path / "root", folder("Boxes", listed) | folder("Gifts", listed, gift_cards_purchased="TRUE")
+    )
+    without_gift_cards = warehouse_of(spark, users=USERS, boxes=BOXES)
+    journal = batch.run_folders(root, None, without_gift_cards, batch.Workspace(spark, f"{tmp_path}/work"), AS_OF)
+    outcomes = journal.selectExpr("campaign", "status", "contains(detail, 'gift_card_orders')")
+    assert_same_rows(outcomes, [("Boxes", "reported", False), ("Gifts", "report_error", True)])
+
+
+def test_response_rates_after_linking(spark, sample, tmp_path):
+    linked = snapshot_with(sample, tmp_path, audiences=stated(sample, "resolve_stored_audiences"))
+    assert_matches_sql(cells.linked_response_rates(spark, sample), linked, statement("response_rates"))
+
+
+def test_commands(spark, sample, tmp_path, capsys):
+    files = folder("Good", {"Offer.csv": b"user_id\n1\n"}, quarter_end_date="current_date") | folder("Empty", {})
+    common = ["--tables", sample, "--workspace", f"{tmp_path}/work", "--extra-period", "quarter"]
+    root = ["--root", write_files(tmp_path / "root", files)]
+    assert cli.main(["report", *common, "Good"]) == 1
+    assert cli.main(["load", *common, *root]) == 1
+    assert cli.main(["report", *common, "--output", f"{tmp_path}/root", "--as-of", "2024-02-01", "Good"]) == 0
+    assert "01/08 - 02/01" in (tmp_path / "root/Good/Good_report_metrics.csv").read_text()
+
+    assert cli.main(["portfolio", *common, "--as-of", "2024-02-01"]) == 0
+    assert cli.main(["refresh", *common, "--as-of", "2024-03-01"]) == 0
+    periods = batch.Workspace(spark, f"{tmp_path}/work").kpis.read().select("period_name", "end_date")
+    assert_same_rows(periods, [("promo_period", date(2024, 1, 14)), ("quarter", date(2024, 3, 1))])
+    assert cli.main(["run", *common, *root, "Good"]) == 0
+    assert "Good: reported" in capsys.readouterr().out

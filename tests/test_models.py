@@ -17,7 +17,9 @@ from cellgauge.queries.statements import statement
 from tests.helpers import assert_same_rows, campaigns_of, sql_rows, sql_table, template, warehouse_of
 
 START = date(2024, 1, 8)
-OFFER_AND_HOLDOUT = [{"target_name": "Offer", "discount_name": "SAVE"}, {"target_name": "Holdout", "test_group": "Control"}]
+OFFER_AND_HOLDOUT = [
+    {"target_name": "Offer", "discount_name": "SAVE"}, {"target_name": "Holdout", "test_group": "Control"}
+]
 
 
 def area_under_roc(labels, scores):
@@ -33,14 +35,26 @@ def without_facts_from(warehouse, day):
 
 
 def box(user, days_from_start, value="50.00"):
-    return user, START + timedelta(days_from_start), f"week {days_from_start // 7}", "normal", "shipped", 1, Decimal(value), 0
+    return (
+        user,
+        START + timedelta(days_from_start),
+        f"week {days_from_start // 7}",
+        "normal",
+        "shipped",
+        1,
+        Decimal(value),
+        0,
+    )
 
 
 def population(spark, size, listed, orders):
     """Even users are active and order weekly; odd ones left long ago. `orders` says who orders in the promotion."""
     users = range(size)
     history = [box(user, -7 * back) for user in users for back in (range(1, 9) if user % 2 == 0 else (30, 31))]
-    changes = [(user, datetime(2023, 5, 1), 0) for user in users] + [(user, datetime(2023, 7, 1), 2) for user in users[1::2]]
+    changes = (
+        [(user, datetime(2023, 5, 1), 0) for user in users]
+        + [(user, datetime(2023, 7, 1), 2) for user in users[1::2]]
+    )
     return warehouse_of(
         spark,
         users=[(user,) for user in users],
@@ -63,7 +77,9 @@ def test_order_propensity(spark, large_sample, tmp_path):
     assert both.score.mean() == pytest.approx(both.ordered.mean(), abs=0.05)
 
     listed, campaigns, warehouse = open_snapshot(spark, large_sample)
-    blind = propensity.promo_examples(listed, campaigns.only(["Habit Builder"]), without_facts_from(warehouse, "2024-04-01"))
+    blind = propensity.promo_examples(
+        listed, campaigns.only(["Habit Builder"]), without_facts_from(warehouse, "2024-04-01")
+    )
     again = propensity.score_propensity(PipelineModel.load(f"{tmp_path}/model"), blind).select("user_id", "score")
     assert_same_rows(again, scored[scored.campaign == "Habit Builder"][["user_id", "score"]].itertuples(index=False))
 
@@ -122,7 +138,10 @@ def test_uplift_tells_the_persuadable_from_those_who_order_anyway(spark):
     def orders(user):
         return rng.random() < (0.8 if user % 2 == 0 else 0.35 if listed.get(user) == "Offer" else 0.05)
 
-    warehouse, campaigns = population(spark, 6000, listed, orders), campaigns_of(spark, template(cells=OFFER_AND_HOLDOUT))
+    warehouse, campaigns = (
+        population(spark, 6000, listed, orders),
+        campaigns_of(spark, template(cells=OFFER_AND_HOLDOUT)),
+    )
     model = uplift.train_uplift(uplift.experiment_examples(warehouse["audiences"], campaigns, warehouse))
     unseen = uplift.score_uplift(model, warehouse, START, promo_days=7).where("user_id >= 5000").toPandas()
     assert len(unseen) == 1000
@@ -139,7 +158,9 @@ def test_uplift_scores_everyone(spark, snapshot):
 def test_matching_removes_the_bias_of_sending_to_good_customers(spark):
     rng = random.Random(2)
     listed = {user: "Offer" for user in range(8000) if rng.random() < (0.7 if user % 2 == 0 else 0.1)}
-    warehouse = population(spark, 8000, listed, lambda user: rng.random() < (0.7 if user % 2 == 0 else 0.05) + 0.1 * (user in listed))
+    warehouse = population(
+        spark, 8000, listed, lambda user: rng.random() < (0.7 if user % 2 == 0 else 0.05) + 0.1 * (user in listed)
+    )
     campaigns = campaigns_of(spark, template(), template("Controlled", OFFER_AND_HOLDOUT))
     (row,) = matching.matched_lift(warehouse["audiences"], campaigns, warehouse).collect()
     assert (row.members, row.matched_members, row.comparison_users) == (len(listed), len(listed), 8000 - len(listed))
@@ -150,7 +171,8 @@ def test_matching_removes_the_bias_of_sending_to_good_customers(spark):
 def test_matching_covers_the_campaigns_without_a_control(spark, sample):
     uncontrolled = f"""SELECT campaign, target_name, count(*) FROM ({statement("campaign_members")})
                        JOIN ({statement("campaign_runs")}) USING (campaign)
-                       WHERE campaign NOT IN (SELECT campaign FROM campaign_templates WHERE test_group = 'Control') GROUP BY ALL"""
+                       WHERE campaign NOT IN (SELECT campaign FROM campaign_templates WHERE test_group = 'Control')
+                       GROUP BY ALL"""
     found = predictions.matched_control_lift(spark, sample)
     assert_same_rows(found.select("campaign", "target_name", "members"), sql_rows(sample, uncontrolled))
 

@@ -66,13 +66,17 @@ def intake_summary(delivery):
         listed = [recipient for path in paths for recipient in delivery.recipients(path)]
         distinct = [len({recipient[column] for recipient in listed} - {None}) for column in (0, 3)]
         if target:
-            yield campaign, target, len(paths), sum(delivery.sheet(path) is None for path in paths), len(listed), *distinct
+            yield campaign, target, len(paths), sum(
+                delivery.sheet(path) is None for path in paths
+            ), len(listed), *distinct
 
 
 def test_replay_delivers_all_rows_in_order(spark, tmp_path):
     batches = []
     feed = replay(spark.range(900, numPartitions=5), "id").writeStream.option("checkpointLocation", str(tmp_path))
-    feed.foreachBatch(lambda batch, _: batches.append(sorted(row.id for row in batch.collect()))).trigger(availableNow=True).start().awaitTermination()
+    feed.foreachBatch(
+        lambda batch, _: batches.append(sorted(row.id for row in batch.collect()))
+    ).trigger(availableNow=True).start().awaitTermination()
     assert len(batches) == 3 and sum(batches, []) == list(range(900))
 
 
@@ -98,7 +102,9 @@ def test_event_ingest(spark, messy, inputs, tmp_path, run_with_stops):
     accepted = f"({statement('accepted_events')})"
     first_copies = sql_rows(messy, f"SELECT * REPLACE (min(received_at) AS received_at) FROM {accepted} GROUP BY ALL")
     assert_same_rows(job.landed.read().drop("local_day"), first_copies)
-    assert_same_rows(job.rejected.read().drop("reason"), sql_rows(messy, f"FROM track_events EXCEPT ALL FROM {accepted}"))
+    assert_same_rows(
+        job.rejected.read().drop("reason"), sql_rows(messy, f"FROM track_events EXCEPT ALL FROM {accepted}")
+    )
 
 
 def test_subscription_state(spark, messy, inputs, tmp_path, run_with_stops):
@@ -114,7 +120,9 @@ def test_campaign_orders(messy, inputs, tmp_path, run_with_stops):
 
 def test_campaign_engagement(messy, inputs, tmp_path, run_with_stops):
     _, campaigns, warehouse = inputs
-    job = run_with_stops(lambda: CampaignEngagement(str(tmp_path), campaigns, warehouse), shuffled(warehouse["track_events"]))
+    job = run_with_stops(
+        lambda: CampaignEngagement(str(tmp_path), campaigns, warehouse), shuffled(warehouse["track_events"])
+    )
     assert_matches_sql(job.totals.read(), messy, statement("stream_campaign_engagement"))
 
 
