@@ -17,7 +17,7 @@ from cellgauge.operators.audience import CELL
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.metrics import measure_members
 from cellgauge.operators.settings import PROMO
-from cellgauge.runtime import broadcast_if_small, materialize
+from cellgauge.runtime import broadcast_if_small, materialize, spread
 from cellgauge.sources.warehouse import Warehouse
 
 MIN_BUYERS = 5
@@ -104,5 +104,5 @@ def _resample(blocked: DataFrame, seed: int, replicates: int) -> DataFrame:
 
     sizes = blocked.groupBy("arm", "block").agg(F.sum("buyers").alias("buyers"))
     shares = sizes.groupBy("arm").applyInPandas(share_out, "arm string, block long, draws array<long>")
-    paired = blocked.groupBy("arm", "block").cogroup(shares.groupBy("arm", "block"))
+    paired = spread(blocked, "arm", "block").groupBy("arm", "block").cogroup(shares.groupBy("arm", "block"))
     return paired.applyInPandas(draw, "arm string, replicate long, cents double, boxes long")

@@ -104,31 +104,36 @@ def referral_trees(warehouse: Warehouse) -> DataFrame:
 def referral_spread(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
     """Per campaign and number of invites from its test members: the users reached, and the controls among them.
 
-    Only invites sent between the campaign's start and its last period's end carry its message.
+    Only invites sent between the campaign's start and its last period's end carry its message. The search
+    runs over addresses, so that one with many owners is followed up once and not once per invite.
     """
     owners = materialize(account_directory(warehouse["users"], "email"), "address-owners")
     invites = materialize(
         _invites(warehouse)
-        .where(campaigns.span().may_hold("sent_at"))
+        .where(campaigns.span().may_hold("sent_at") & F.col("email").isNotNull())
         .select(F.col("referrer_id").alias("user_id"), "email", local_day("sent_at").alias("day"))
-        .distinct()
-        .join(owners.select("email").distinct(), "email", "left_semi"),
+        .distinct(),
         "invites",
     )
-    runs = campaigns.calendar.select("campaign", "start_date", "last_end_date")
 
-    def invited_by(users: DataFrame) -> DataFrame:
-        sent = users.join(invites, "user_id").join(runs, "campaign").where("day BETWEEN start_date AND last_end_date")
-        return sent.select("campaign", "email").distinct().join(owners, "email").select("user_id", "campaign")
+    def addresses_invited_by(users: DataFrame) -> DataFrame:
+        sent = users.select("user_id", "campaign").join(invites, "user_id").join(campaigns.calendar, "campaign")
+        return sent.where("day BETWEEN start_date AND last_end_date").select("email", "campaign")
 
-    members = cell_members(audiences, campaigns, "test_group").join(runs, "campaign", "left_semi")
-    seeds = members.where("test_group = 'Test'").select("user_id", "campaign")
-    controls = members.where("test_group = 'Control'").select("user_id", "campaign", "test_group").distinct()
+    members = cell_members(audiences, campaigns, "test_group").join(campaigns.calendar, "campaign", "left_semi")
+    addresses = breadth_first(
+        addresses_invited_by(members.where("test_group = 'Test'")),
+        lambda reached: addresses_invited_by(reached.join(owners, "email")),
+    )
+    invited = addresses.join(owners, "email").selectExpr("user_id", "campaign", "hop + 1 AS hop", "false AS held_out")
+    listed = members.selectExpr("user_id", "campaign", "IF(test_group = 'Test', 0, NULL)", "test_group = 'Control'")
     return (
-        breadth_first(seeds, invited_by)
-        .join(controls, ["user_id", "campaign"], "left")
+        invited.union(listed)
+        .groupBy("user_id", "campaign")
+        .agg(F.min("hop").alias("hop"), F.bool_or("held_out").alias("held_out"))
+        .where("hop IS NOT NULL")
         .groupBy("campaign", "hop")
-        .agg(F.count("*").alias("users_reached"), F.count("test_group").alias("control_members"))
+        .agg(F.count("*").alias("users_reached"), F.count_if("held_out").alias("control_members"))
     )
 
 

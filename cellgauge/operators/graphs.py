@@ -71,16 +71,14 @@ def breadth_first(seeds: DataFrame, neighbours: Callable[[DataFrame], DataFrame]
 
     `neighbours` gives the rows one step on from a frame of rows, in the same columns.
     """
-    key = seeds.columns
     frontier = materialize(seeds.distinct(), "frontier")
     reached = frontier.withColumn("hop", F.lit(0))
     for hop in itertools.count(1):
-        arrivals, found = materialize_with(neighbours(frontier).distinct(), "frontier", rows=F.count("*"))
+        unseen = neighbours(frontier).distinct().join(reached, seeds.columns, "left_anti")
+        frontier, found = materialize_with(unseen, "frontier", rows=F.count("*"))
         if not found["rows"]:
-            return reached.groupBy(*key).agg(F.min("hop").alias("hop"))
-        # Once few rows arrive, the semi-join is a broadcast and all that was reached need not be shuffled.
-        frontier = arrivals.join(reached.join(arrivals, key, "left_semi"), key, "left_anti")
-        reached = reached.unionByName(arrivals.withColumn("hop", F.lit(hop)))
+            return reached
+        reached = reached.unionByName(frontier.withColumn("hop", F.lit(hop)))
 
 
 def accumulate_flow(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:

@@ -57,12 +57,11 @@ def resolve_users(audiences: DataFrame, users: DataFrame, choices: DataFrame | N
 def match_rates(audiences: DataFrame, users: DataFrame) -> DataFrame:
     """Per campaign and identifier: how many listed values lead to an account, and how many to several."""
     listed = _lookups(audiences, _exact_routes(), "campaign").distinct()
-    links = listed.join(_lookups(_accounts(users), _exact_routes(), "user_id").distinct(), _LOOKUP)
-    per_value = links.groupBy("campaign", *_LOOKUP).agg(F.count("user_id").alias("accounts")).drop("lookup")
-    per_user = links.select("user_id", "campaign", "route").distinct()
+    directory = _lookups(_accounts(users), _exact_routes(), "user_id").distinct()
+    per_value = listed.join(directory.groupBy(*_LOOKUP).agg(F.count("*").alias("accounts")), _LOOKUP, "left")
+    per_user = listed.join(directory, _LOOKUP).select("user_id", "campaign", "route").distinct()
     return (
-        listed.unionByName(per_value, allowMissingColumns=True)
-        .unionByName(per_user, allowMissingColumns=True)
+        per_value.unionByName(per_user, allowMissingColumns=True)
         .groupBy("campaign", F.col("route").alias("identifier_name"))
         .agg(
             F.expr("count(lookup) AS listed_values"),

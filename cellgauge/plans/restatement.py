@@ -12,7 +12,7 @@ from cellgauge.functions.dates import instant_literal
 from cellgauge.operators.audience import campaign_users
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.metrics import measure_members
-from cellgauge.runtime import materialize
+from cellgauge.runtime import by_user, materialize
 from cellgauge.sources.schemas import LONG, MONEY, TEXT, schema_of
 from cellgauge.sources.stored import KeyedTable
 from cellgauge.sources.warehouse import Warehouse
@@ -34,9 +34,8 @@ def store_order_metrics(
 ) -> None:
     """Fill the store from scratch. This is due again whenever audiences, templates or the as-of date change."""
     boxes, loaded_through = _loaded_boxes(warehouse, loaded_before)
-    store.replace(
-        _measure(warehouse["audiences"], campaigns, warehouse.replacing(boxes=boxes)), loaded_through.isoformat()
-    )
+    members = campaign_users(warehouse["audiences"], campaigns)
+    store.replace(_measure(members, campaigns, warehouse.replacing(boxes=boxes)), loaded_through.isoformat())
 
 
 def restate_order_metrics(
@@ -53,13 +52,9 @@ def restate_order_metrics(
     taken_through = datetime.fromisoformat(store.version().progress)
     boxes, loaded_through = _loaded_boxes(warehouse, loaded_before)
     late = boxes.where(F.col("loaded_at") > instant_literal(taken_through))
-    buyers = materialize(late.select("internal_user_id").distinct(), "late-buyers")
-    users = buyers.toDF("user_id")
-    new = _measure(
-        warehouse["audiences"].join(users, "user_id", "left_semi"),
-        campaigns,
-        warehouse.replacing(boxes=boxes.join(buyers, "internal_user_id", "left_semi")),
-    )
+    users = materialize(late.selectExpr("internal_user_id AS user_id").distinct(), "late-buyers")
+    members = by_user(campaign_users(warehouse["audiences"], campaigns)).join(users, "user_id", "left_semi")
+    new = _measure(members, campaigns, warehouse.replacing(boxes=boxes).focused_on(users))
     old = store.read().join(users, "user_id", "left_semi").select(*KEY, F.struct(*RESTATED).alias("old"))
     changed = materialize(new.join(old, KEY, "left").where(~F.struct(*RESTATED).eqNullSafe(F.col("old"))), "restated")
     store.upsert(changed, max(taken_through, loaded_through).isoformat())
@@ -77,8 +72,5 @@ def _loaded_boxes(warehouse: Warehouse, loaded_before: datetime | None) -> tuple
     return boxes.where(F.col("loaded_at") <= instant_literal(latest)), latest
 
 
-def _measure(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
-    return (
-        measure_members(campaign_users(audiences, campaigns), campaigns, warehouse, RESTATED)
-        .select(*ORDER_METRICS.names)
-    )
+def _measure(members: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
+    return measure_members(members, campaigns, warehouse, RESTATED).select(*ORDER_METRICS.names)

@@ -116,15 +116,27 @@ def broadcast_keys(values: DataFrame) -> DataFrame | None:
     return F.broadcast(keys) if found["size"] <= SMALL_BYTES else None
 
 
-def by_user(rows: DataFrame) -> DataFrame:
-    """Partition rows by `user_id` over the session's full number of shuffle partitions.
+def thinned(rows: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
+    """Only the rows whose column is among the result of `broadcast_keys`, or all rows if there were too many keys.
+
+    A shuffled semi-join would be no saving, and would send all rows of a hot key to one task.
+    """
+    return rows if keys is None else rows.join(keys, F.expr(f"{column} = sought"), "left_semi")
+
 
-    Such rows compress to almost nothing and yet cost much work downstream, so adaptive execution, which
-    goes by bytes, would merge them into too few tasks.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys over the session's full number of shuffle partitions.
+
+    This is for rows that compress to almost nothing and yet cost much work downstream. Adaptive execution,
+    which goes by bytes, would merge them into too few tasks.
     """
     conf = rows.sparkSession.conf
     partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), "user_id")
+    return rows.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def by_user(rows: DataFrame) -> DataFrame:
+    return spread(rows, "user_id")
 
 
 def collect_small(rows: DataFrame, what: str) -> list[Row]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from cellgauge.errors import SourceError
 from cellgauge.filesystem import literal_path
 from cellgauge.functions.facts import APP_PLATFORMS, WEB
-from cellgauge.runtime import broadcast_keys, in_parallel
+from cellgauge.runtime import broadcast_keys, in_parallel, thinned
 from cellgauge.sources.schemas import END_SUFFIX, TABLES, TEMPLATES, TEXT, USER_COLUMNS, conform, schema_of
 
 # Opens a table by name: with the given schema, or as it is stored if there is none.
@@ -87,14 +87,14 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._open(name, TABLES[name])
-        return _among(rows, _FOCUS_COLUMNS[name], self._focus) if name in _FOCUS_COLUMNS else rows
+        return thinned(rows, _FOCUS_COLUMNS[name], self._focus) if name in _FOCUS_COLUMNS else rows
 
     def web_events(self) -> DataFrame:
-        return _among(self["track_events"].where(F.col("platform") == WEB), "user_id", self._focus)
+        return thinned(self["track_events"].where(F.col("platform") == WEB), "user_id", self._focus)
 
     def app_events(self) -> DataFrame:
         devices = None if self._focus is None else broadcast_keys(self["users"].select("external_id"))
-        return _among(self["track_events"].where(F.col("platform").isin(*APP_PLATFORMS)), "external_user_id", devices)
+        return thinned(self["track_events"].where(F.col("platform").isin(*APP_PLATFORMS)), "external_user_id", devices)
 
     def verify(self, names: Iterable[str]) -> None:
         """Raise a `SourceError` that names every missing table, missing column and unexpected type."""
@@ -133,10 +133,6 @@ def _as_declared(rows: DataFrame, schema: StructType | None) -> DataFrame:
     return conform(rows, schema_of(schema, **dict.fromkeys(further if schema is TEMPLATES else (), TEXT)))
 
 
-def _among(rows: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, F.expr(f"{column} = sought"), "left_semi")
-
-
 def combine_event_logs(web: DataFrame, ios: DataFrame, android: DataFrame) -> DataFrame:
     """Build `track_events` for a warehouse that keeps one log per platform."""
     web, ios, android = (

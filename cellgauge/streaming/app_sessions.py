@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.facts import APP_PLATFORMS, clock_problem
 from cellgauge.operators.sessions import SESSION_GAP_SECONDS, sessionize
-from cellgauge.runtime import materialize, materialize_with
-from cellgauge.sources.schemas import INSTANT, LONG, TEXT, schema_of
+from cellgauge.runtime import broadcast_keys, materialize_with, thinned
+from cellgauge.sources.schemas import DAY, INSTANT, LONG, TEXT, schema_of
 from cellgauge.sources.stored import KeyedTable, StoredTable
 from cellgauge.streaming.job import StreamingJob, lacks
 
 DEVICE = "external_user_id"
-EVENT = schema_of(external_user_id=TEXT, message_id=LONG, client_timestamp=INSTANT)
+EVENT = schema_of(external_user_id=TEXT, message_id=LONG, client_timestamp=INSTANT, month=DAY)
 SESSION = schema_of(external_user_id=TEXT, session_start=INSTANT, session_end=INSTANT, messages=LONG)
 
 
@@ -27,12 +27,16 @@ class AppSessions(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = StoredTable(spark, f"{folder}/events", EVENT)
+        self.events = StoredTable(spark, f"{folder}/events", EVENT, partition_by="month")
         self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, [DEVICE, "session_start"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         usable = F.col("platform").isin(*APP_PLATFORMS) & F.col(DEVICE).isNotNull() & clock_problem().isNull()
-        return events.where(usable).select(*EVENT.names)
+        return (
+            events.where(usable)
+            .selectExpr("*", "trunc(DATE(client_timestamp), 'month') AS month")
+            .select(*EVENT.names)
+        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if lacks(self.events, batch_no):
@@ -42,24 +46,20 @@ class AppSessions(StreamingJob):
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         first_new = batch.groupBy(DEVICE).agg(F.min("client_timestamp").alias("since"))
+        devices = broadcast_keys(batch.select(DEVICE))
         within_reach = F.expr(f"session_end + INTERVAL {SESSION_GAP_SECONDS} SECONDS >= since")
-        reopened = self.sessions.read().join(first_new, DEVICE).where(within_reach)
+        reopened = thinned(self.sessions.read(), DEVICE, devices).join(first_new, DEVICE).where(within_reach)
         starts, earliest = materialize_with(
-            reopened.selectExpr(DEVICE, "session_start", "true AS deleted").union(
-                first_new.withColumn("deleted", F.lit(False))
-            ),
+            reopened.selectExpr(DEVICE, "session_start", "true AS deleted").union(first_new.selectExpr("*", "false")),
             "reopened",
-            start=F.expr("STRING(min(session_start))"),
-        )
-        events = (
-            self.events.read()
-            .where(F.col("client_timestamp") >= F.lit(earliest["start"]).cast(INSTANT))
-            .join(materialize(starts.groupBy(DEVICE).agg(F.min("session_start").alias("since")), "devices"), DEVICE)
-            .where("client_timestamp >= since")
+            month=F.expr("STRING(trunc(DATE(min(session_start)), 'month'))"),
         )
+        months = [month for month in self.events.partitions() if earliest["month"] and month >= earliest["month"]]
+        visits = sessionize(thinned(self.events.read(months), DEVICE, devices), DEVICE)
         # A reopened visit whose start no visit has any longer keeps only its mark for deletion.
         return (
-            sessionize(events, DEVICE)
+            visits.join(starts.groupBy(DEVICE).agg(F.min("session_start").alias("since")), DEVICE)
+            .where("session_start >= since")
             .unionByName(starts.where("deleted"), allowMissingColumns=True)
             .groupBy(DEVICE, "session_start")
             .agg(F.expr("max(session_end) AS session_end"), F.expr("max(messages) AS messages"))

@@ -11,19 +11,21 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.functions.facts import APP_PLATFORMS, PLAN_CHANGED, live_box
+from cellgauge.functions.facts import PLAN_CHANGED, live_box
 from cellgauge.operators.audience import CELL, cell_members
 from cellgauge.operators.campaigns import Campaigns
+from cellgauge.operators.identity import account_directory
 from cellgauge.operators.kpis import metric_behind
 from cellgauge.operators.metrics import measure_members
 from cellgauge.operators.segments import total_of
-from cellgauge.runtime import materialize
+from cellgauge.runtime import broadcast_keys, by_user, materialize, thinned
 from cellgauge.sources.schemas import LONG, MONEY, TABLES, TEXT, conform, schema_of
 from cellgauge.sources.stored import StoredTable
 from cellgauge.sources.warehouse import Warehouse
 from cellgauge.streaming.job import StreamingJob, lacks
 
 CELL_PERIOD = [*CELL, "period_name"]
+_CELL = schema_of(campaign=TEXT, target_name=TEXT)
 
 
 class _RunningTotals(StreamingJob):
@@ -34,12 +36,8 @@ class _RunningTotals(StreamingJob):
         self.campaigns = campaigns
         self.warehouse = warehouse
         figures = {name: MONEY if name == "gov" else LONG for name in self.names}
-        self.totals = StoredTable(
-            self.spark, f"{folder}/totals", schema_of(**dict.fromkeys(CELL_PERIOD, TEXT), **figures)
-        )
-        self.members = StoredTable(
-            self.spark, f"{folder}/members", schema_of(campaign=TEXT, target_name=TEXT, user_id=LONG)
-        )
+        self.totals = StoredTable(self.spark, f"{folder}/totals", schema_of(_CELL, period_name=TEXT, **figures))
+        self.members = StoredTable(self.spark, f"{folder}/members", schema_of(_CELL, user_id=LONG))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.totals.version().number:
@@ -76,11 +74,14 @@ class CampaignOrders(_RunningTotals):
         arrived = batch.where(live_box() & self.campaigns.span().holds("delivery_date"))
         if lacks(self.boxes, batch_no):
             self.boxes.append(arrived.withColumn("batch_no", F.lit(batch_no)), batch_no)
-        buyers = materialize(arrived.select("internal_user_id").distinct(), "buyers")
-        members = self.members.read().join(buyers.toDF("user_id"), "user_id", "left_semi")
-        boxes = self.boxes.read().join(buyers, "internal_user_id", "left_semi")
+        buyers = materialize(arrived.selectExpr("internal_user_id AS user_id").distinct(), "buyers")
+        members = by_user(self.members.read()).join(buyers, "user_id", "left_semi")
+        boxes = thinned(self.boxes.read(), "internal_user_id", broadcast_keys(buyers))
+        after = self._totals(members, boxes)
+        if batch_no == 0:
+            return after
         before = self._totals(members, boxes.where(F.col("batch_no") < batch_no))
-        return self._totals(members, boxes).union(before.selectExpr(*CELL_PERIOD, *(f"-{name}" for name in self.names)))
+        return after.union(before.selectExpr(*CELL_PERIOD, *(f"-{name}" for name in self.names)))
 
     def _totals(self, members: DataFrame, boxes: DataFrame) -> DataFrame:
         metrics = self.names[1:]
@@ -100,7 +101,7 @@ class CampaignEngagement(_RunningTotals):
 
     def __init__(self, folder: str, campaigns: Campaigns, warehouse: Warehouse):
         super().__init__(folder, campaigns, warehouse)
-        flag = schema_of(**dict.fromkeys(CELL_PERIOD, TEXT), user_id=LONG, metric=TEXT, batch_no=LONG)
+        flag = schema_of(_CELL, period_name=TEXT, user_id=LONG, metric=TEXT, batch_no=LONG)
         self.counted = StoredTable(self.spark, f"{folder}/counted", flag)
 
     def difference(self, batch: DataFrame, batch_no: int) -> DataFrame:
@@ -110,22 +111,18 @@ class CampaignEngagement(_RunningTotals):
         return self.counted.read().where(F.col("batch_no") == batch_no).groupBy(*CELL_PERIOD).agg(*counts)
 
     def _new_flags(self, events: DataFrame) -> DataFrame:
-        devices = events.where(F.col("platform").isin(*APP_PLATFORMS)).selectExpr("external_user_id AS external_id")
-        app_users = self.warehouse["users"].join(devices.distinct(), "external_id", "left_semi")
-        plan_users = events.where(F.col("event") == PLAN_CHANGED).select("user_id")
-        users = materialize(
-            app_users.selectExpr("internal_user_id AS user_id").union(plan_users).distinct(), "visitors"
-        )
+        warehouse = self.warehouse.replacing(track_events=events)
+        devices = warehouse.app_events().selectExpr("external_user_id AS external_id", "platform").distinct()
+        app_users = account_directory(warehouse["users"], "external_id").join(devices, "external_id")
+        plan_users = warehouse.web_events().where(F.col("event") == PLAN_CHANGED)
+        users = materialize(app_users.select("user_id").union(plan_users.select("user_id")).distinct(), "visitors")
 
         metrics = [metric_behind(name) for name in self.names]
-        members = self.members.read().join(users, "user_id", "left_semi")
+        members = by_user(self.members.read()).join(users, "user_id", "left_semi")
+        counted = self.counted.read().join(users, "user_id", "left_semi")
         return (
-            measure_members(members, self.campaigns, self.warehouse.replacing(track_events=events), metrics)
-            .unpivot([*CELL_PERIOD, "user_id"], metrics, "metric", "is_set")
+            measure_members(members, self.campaigns, warehouse, metrics)
+            .unpivot(["user_id", *CELL_PERIOD], metrics, "metric", "is_set")
             .where("is_set")
-            .join(
-                self.counted.read().join(users, "user_id", "left_semi"),
-                ["user_id", *CELL_PERIOD, "metric"],
-                "left_anti",
-            )
+            .join(counted, ["user_id", *CELL_PERIOD, "metric"], "left_anti")
         )

@@ -7,39 +7,59 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import local_day
 from cellgauge.functions.facts import qualifying_box
+from cellgauge.runtime import broadcast_keys, collect_small, thinned
 from cellgauge.sources.schemas import DAY, INSTANT, INT, LONG, TEXT, schema_of
 from cellgauge.sources.stored import StoredTable
-from cellgauge.streaming.job import StreamingJob, drain, lacks
+from cellgauge.streaming.job import StreamingJob, lacks
 
-MATCH = schema_of(
-    user_id=LONG, offer_campaign_name=TEXT, offer_redeemed_at=INSTANT, delivery_date=DAY, days_to_delivery=INT
-)
 FOLLOW_UP_DAYS = 14
 
+_REDEMPTION = schema_of(user_id=LONG, offer_campaign_name=TEXT, offer_redeemed_at=INSTANT)
+MATCH = schema_of(_REDEMPTION, delivery_date=DAY, days_to_delivery=INT)
+# A redemption, or a delivery if it has no offer.
+ARRIVAL = schema_of(_REDEMPTION, day=DAY, month=DAY, batch_no=LONG)
+
 
 class RedemptionOrders(StreamingJob):
-    """Writes each redemption and delivery in the following two weeks once to `matches`.
+    """Writes each redemption and delivery in the following two weeks once to `matches`, from two streams.
 
-    Either side may arrive first by any margin, so the join has no watermark.
+    Either side may arrive first by any margin, so a stream-stream join could never let go of its state.
+    Both sides are kept in a table by month instead, and a batch looks only into the months that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals", ARRIVAL, partition_by="month")
         self.matches = StoredTable(spark, f"{folder}/matches", MATCH)
 
     def prepare(self, offers: DataFrame, boxes: DataFrame) -> DataFrame:
-        redemptions = (
-            offers.select("internal_user_id", "offer_campaign_name", "offer_redeemed_at")
-            .dropna()
-            .dropDuplicates()
-            .withColumn("days_to_delivery", F.explode(F.sequence(F.lit(0), F.lit(FOLLOW_UP_DAYS))))
-            .withColumn("delivery_date", F.date_add(local_day("offer_redeemed_at"), "days_to_delivery"))
-        )
-        deliveries = boxes.where(qualifying_box()).select("internal_user_id", "delivery_date").dropDuplicates()
-        return redemptions.join(deliveries, deliveries.columns).withColumnRenamed("internal_user_id", "user_id")
+        redeemed = offers.selectExpr("internal_user_id AS user_id", "offer_campaign_name", "offer_redeemed_at")
+        redemptions = redeemed.dropna().withColumn("day", local_day("offer_redeemed_at"))
+        deliveries = boxes.where(qualifying_box()).selectExpr("internal_user_id AS user_id", "delivery_date AS day")
+        return redemptions.unionByName(deliveries, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        if lacks(self.arrivals, batch_no):
+            stamps = {"month": F.trunc("day", "month"), "batch_no": F.lit(batch_no)}
+            self.arrivals.append(batch.distinct().withColumns(stamps), batch_no)
         if lacks(self.matches, batch_no):
-            self.matches.append(batch, batch_no)
-        else:
-            drain(batch)
+            self.matches.append(self._completed_by(batch, batch_no), batch_no)
+
+    def _completed_by(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The matches whose later half first arrived in this batch."""
+        nearby = f"transform(sequence(-{FOLLOW_UP_DAYS}, {FOLLOW_UP_DAYS}), n -> STRING(trunc(day + n, 'month')))"
+        touched = batch.select("day").distinct().selectExpr(f"array_distinct({nearby}) AS months")
+        months = {month for row in collect_small(touched, "days") for month in row.months}
+        known = (
+            thinned(self.arrivals.read(months), "user_id", broadcast_keys(batch.select("user_id")))
+            .groupBy(*_REDEMPTION.names, "day")
+            .agg(F.min("batch_no").alias("first_batch"))
+        )
+        deliveries = known.where("offer_redeemed_at IS NULL")
+        return (
+            known.where("offer_redeemed_at IS NOT NULL")
+            .join(deliveries.selectExpr("user_id", "day AS delivery_date", "first_batch AS delivery_batch"), "user_id")
+            .withColumn("days_to_delivery", F.datediff("delivery_date", "day"))
+            .where(F.col("days_to_delivery").between(0, FOLLOW_UP_DAYS))
+            .where(F.greatest("first_batch", "delivery_batch") == batch_no)
+        )
