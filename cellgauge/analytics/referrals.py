@@ -13,27 +13,29 @@ from cellgauge.functions.dates import local_day, time_slot
 from cellgauge.functions.facts import ACTIVATION
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.campaigns import Campaigns
-from cellgauge.operators.graphs import accumulate_flow, breadth_first, trace_forest
+from cellgauge.operators.graphs import breadth_first, trace_forest
 from cellgauge.operators.identity import account_directory
 from cellgauge.operators.running import with_preceding
-from cellgauge.runtime import materialize, materialize_with
+from cellgauge.runtime import materialize
 from cellgauge.sources.warehouse import Warehouse
 
-DAMPING = 0.85
-# An address with more owners and more inviters than this becomes a node of its own in the network.
-CROWD = 32
+
+def invites_of(warehouse: Warehouse) -> DataFrame:
+    return warehouse["referral_invites"].selectExpr(
+        "referrer_internal_user_id AS referrer_id", "sent_to_email AS email", "sent_at"
+    )
 
 
 def referral_conversion(warehouse: Warehouse, within_hours: int = 720) -> DataFrame:
     """Per referrer: addresses invited, users converted, and their mean hours from invite to activation.
 
-    A user is credited to the earliest invite from somebody else in the hours before their activation.
+    A user is credited to the earliest invite from somebody else in the hours before their activation. To
+    find it, the invites to an address and the moments at which its owners' windows open share one timeline.
     """
-    invites = _invites(warehouse).dropna()
+    invites = invites_of(warehouse).dropna()
     sent = invites.distinct().selectExpr("email", "sent_at AS at", "struct(sent_at, referrer_id) AS invite")
-    window_opens = _subscriber_addresses(warehouse).selectExpr(
-        "*", f"activated_at - INTERVAL {within_hours} HOURS AS at"
-    )
+    subscribers = account_directory(warehouse["users"], "email").join(_activations(warehouse), "user_id")
+    window_opens = subscribers.selectExpr("*", f"activated_at - INTERVAL {within_hours} HOURS AS at")
     timeline = sent.unionByName(window_opens, allowMissingColumns=True)
 
     def with_earliest_later(rows: DataFrame, name: str, invite: Column) -> DataFrame:
@@ -75,7 +77,7 @@ def referral_trees(warehouse: Warehouse) -> DataFrame:
     activations = materialize(_activations(warehouse), "activations")
     # An invite becomes a candidate once it is sent and its sender's own activation lies in the past.
     usable = (
-        _invites(warehouse)
+        invites_of(warehouse)
         .dropna()
         .groupBy("email", "referrer_id")
         .agg(F.min("sent_at").alias("sent_at"))
@@ -109,7 +111,7 @@ def referral_spread(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareh
     """
     owners = materialize(account_directory(warehouse["users"], "email"), "address-owners")
     invites = materialize(
-        _invites(warehouse)
+        invites_of(warehouse)
         .where(campaigns.span().may_hold("sent_at") & F.col("email").isNotNull())
         .select(F.col("referrer_id").alias("user_id"), "email", local_day("sent_at").alias("day"))
         .distinct(),
@@ -137,77 +139,6 @@ def referral_spread(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareh
     )
 
 
-def referral_influence(warehouse: Warehouse) -> DataFrame:
-    """PageRank, scaled to average 1, on the network in which each invited user points to their referrers.
-
-    Sharing out the rank of users whom nobody invited adds the same amount to everyone. That only rescales
-    the solution, so it is left out of the iteration and made up for by the final scaling.
-    """
-    links = materialize(_referral_links(warehouse), "referral-links")
-    ends = links.selectExpr("stack(2, source, referrers, 0L, target, 0L, invited) AS (node, referrers, invited)")
-    nodes = materialize(ends.groupBy("node").sum().toDF("node", "referrers", "invited_users"), "referral-nodes")
-    users = nodes.where("NOT startswith(node, '@')")
-    edges = links.drop("referrers").join(nodes, F.expr("source = node")).selectExpr(
-        "source", "target", f"IF(startswith(source, '@'), 1, sign * {DAMPING}D / referrers) AS weight"
-    )
-    scores = accumulate_flow(users.selectExpr("node", "1D AS base"), edges)
-    ranked, totals = materialize_with(users.join(scores, "node"), "influence", mean=F.expr("coalesce(avg(score), 1)"))
-    return ranked.select(
-        F.expr("BIGINT(node) AS user_id"), "invited_users", (F.col("score") / totals["mean"]).alias("influence")
-    )
-
-
-def _referral_links(warehouse: Warehouse) -> DataFrame:
-    """Links `(source, target, sign)` from invited users to referrers, and how many pairs each stands for.
-
-    The owners of a crowded address link to a relay node `@address`, which links to its inviters. An owner
-    who is also an inviter gets a negative link to themselves, which takes back their own share.
-    """
-    inviters = _invites(warehouse).select("email", "referrer_id").dropna().distinct()
-    owners = account_directory(warehouse["users"], "email")
-
-    def crowded(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("email").count().where(F.col("count") > CROWD)
-
-    relays = crowded(inviters).join(crowded(owners), "email", "left_semi")
-    relayed, found = materialize_with(
-        owners.join(materialize(relays, "relays"), "email")
-        .groupBy("user_id")
-        .agg(F.expr("max_by(email, struct(count, email)) AS email"), F.expr("max(count) AS inviters")),
-        "relayed",
-        users=F.count("*"),
-    )
-    pairs = owners.join(relayed, ["user_id", "email"], "left_anti").join(inviters, "email")
-    pairs = pairs.where("user_id <> referrer_id").select("user_id", "referrer_id").distinct()
-    columns = ("source", "target", "sign", "referrers", "invited")
-    direct = ("STRING(user_id)", "STRING(referrer_id)", "1", "1L", "1L")
-    if not found["users"]:
-        return pairs.selectExpr(*direct).toDF(*columns)
-
-    unrelayed = pairs.join(relayed, "user_id", "left").join(inviters, ["email", "referrer_id"], "left_anti")
-    outward = relayed.groupBy("email").count().join(inviters, "email")
-    own = relayed.join(inviters.withColumnRenamed("referrer_id", "user_id"), ["email", "user_id"])
-    return (
-        unrelayed.selectExpr(*direct)
-        .toDF(*columns)
-        .union(relayed.selectExpr("STRING(user_id)", "'@' || email", "1", "inviters", "0L"))
-        .union(outward.selectExpr("'@' || email", "STRING(referrer_id)", "1", "0L", "count"))
-        .union(own.selectExpr("STRING(user_id)", "STRING(user_id)", "-1", "-1L", "-1L"))
-    )
-
-
-def _invites(warehouse: Warehouse) -> DataFrame:
-    return warehouse["referral_invites"].toDF("referrer_id", "email", "sent_at")
-
-
 def _activations(warehouse: Warehouse) -> DataFrame:
-    changes = (
-        warehouse["status_changes"]
-        .where(F.col("change_type") == ACTIVATION)
-        .dropna(subset=["user_id", "created_at"])
-    )
-    return changes.groupBy("user_id").agg(F.min("created_at").alias("activated_at"))
-
-
-def _subscriber_addresses(warehouse: Warehouse) -> DataFrame:
-    return account_directory(warehouse["users"], "email").join(_activations(warehouse), "user_id")
+    changes = warehouse["status_changes"].where(F.col("change_type") == ACTIVATION).select("user_id", "created_at")
+    return changes.dropna().groupBy("user_id").agg(F.min("created_at").alias("activated_at"))

@@ -15,7 +15,7 @@ from cellgauge.operators.ledgers import Scope, delivery_ledger
 from cellgauge.operators.metrics import measure, measure_members
 from cellgauge.operators.segments import total_of
 from cellgauge.operators.settings import PROMO
-from cellgauge.runtime import by_user
+from cellgauge.runtime import by_user, materialize
 from cellgauge.sources.warehouse import Warehouse
 
 ROLLUP_LABELS = ("test_group", "segment_group", "offer_group")
@@ -58,7 +58,7 @@ def top_spenders(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehous
     Spark cuts each partition to its own top rows before the shuffle, so a large cell is not sorted whole.
     """
     measured = measure_members(cell_members(audiences, campaigns), campaigns, warehouse, ["gov"], PROMO)
-    spenders = measured.where("gov > 0")
+    spenders = materialize(measured.where("gov > 0").select(*CELL, "user_id", "gov"), "spenders")
     rank = F.row_number().over(Window.partitionBy(*CELL).orderBy(F.desc("gov"), "user_id"))
     return (
         spenders.withColumn("spend_rank", rank)
@@ -75,7 +75,7 @@ def response_curve(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareho
     windows = members.join(whole_run.where("start_date <= end_date"), "campaign")
     cell_run = [*CELL, "start_date", "end_date"]
     return (
-        measure(windows, warehouse, ["first_order_date"], Scope(campaigns.span()))
+        measure(windows, warehouse, ["first_order_date"], campaigns.span())
         .groupBy(*cell_run, "first_order_date")
         .count()
         .groupBy(*cell_run)

@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType
 from cellgauge.functions.dates import local_day
 from cellgauge.functions.facts import APP_PLATFORMS, WEB
 from cellgauge.operators.audience import CELL, cell_members, listed_members
-from cellgauge.operators.campaigns import Campaigns
+from cellgauge.operators.campaigns import Campaigns, of_campaigns
 from cellgauge.operators.metrics import measure_members
 from cellgauge.sources.schemas import DAY, TEXT, USER_COLUMNS, schema_of
 from cellgauge.sources.stored import StoredTable
@@ -50,7 +50,7 @@ def cumulative_reach(sketches: DataFrame) -> DataFrame:
 
 def combined_reach(sketches: DataFrame, campaigns: Collection[str]) -> int:
     """The distinct users of any set of campaigns together."""
-    chosen = sketches.where(F.col("campaign").isin(list(campaigns)))
+    chosen = of_campaigns(sketches, campaigns)
     return chosen.agg(F.hll_sketch_estimate(F.hll_union_agg("users"))).first()[0]
 
 

@@ -22,13 +22,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session()
-    warehouse = (
-        Warehouse.from_catalog(spark, args.catalog)
-        if args.catalog
-        else Warehouse.from_parquet(spark, args.tables)
-    )
+    if args.catalog:
+        warehouse = Warehouse.from_catalog(spark, args.catalog)
+    else:
+        warehouse = Warehouse.from_parquet(spark, args.tables)
+    workspace = batch.Workspace(spark, args.workspace, args.extra_period)
     try:
-        return 0 if args.command(args, warehouse, batch.Workspace(spark, args.workspace, args.extra_period)) else 1
+        return 0 if args.command(args, warehouse.strict(), workspace) else 1
     except CellgaugeError as error:
         log.error("%s", error)
         return 1

@@ -78,6 +78,10 @@ class Span:
     first: date = date.min
     last: date = date.max
 
+    def __or__(self, other: Span) -> Span:
+        """The shortest span that covers both."""
+        return Span(min(self.first, other.first), max(self.last, other.last))
+
     def looking_back(self, days: float) -> Span:
         """The span with an earlier start; an infinite look-back takes in all history."""
         return Span(date.fromordinal(max(1, self.first.toordinal() - days)), self.last)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cellgauge.errors import CellgaugeError
 from cellgauge.functions.dates import Span, day_literal
-from cellgauge.operators.ledgers import Scope
 from cellgauge.operators.metrics import measure
 from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
@@ -48,29 +47,18 @@ HISTORY_FEATURES = (
     "log1p(earlier_cancelations)",
 )
 
-# Coarse bands of each metric, given by their lower bounds, for comparing like with like.
-BANDS = {
-    "active_before": (1,),
-    "lifetime_boxes": (1, 4, 16),
-    "boxes_56d": (1, 3, 6),
-    "gov_56d": (150, 400),
-    "days_since_last_box": (8, 29, 91),
-    "earlier_cancelations": (1, 2),
-    "web_days_28d": (1, 3),
-    "app_days_28d": (1,),
-    "earlier_invites": (1,),
-    "earlier_gift_cards": (1,),
-}
 
+def profile(bands: Mapping[str, Sequence[float]]) -> Column:
+    """The band of each metric that a row falls into, as an array like `["boxes_56d:2", ...]`.
 
-def profile(metrics: Iterable[str]) -> Column:
-    """The bands that a row falls into, as an array like `["boxes_56d:2", ...]`. Null falls into band 0."""
+    Bands are given by their lower bounds. What is below the first, or null, is band 0.
+    """
 
     def band(name: str) -> str:
-        bounds_reached = " + ".join(f"IF(DOUBLE({name}) >= {low}, 1, 0)" for low in BANDS[name])
+        bounds_reached = " + ".join(f"IF(DOUBLE({name}) >= {low}, 1, 0)" for low in bands[name])
         return f"concat('{name}:', {bounds_reached})"
 
-    return F.expr(f"array({', '.join(map(band, metrics))})")
+    return F.expr(f"array({', '.join(map(band, bands))})")
 
 
 def snapshots(
@@ -79,7 +67,7 @@ def snapshots(
     """Measure distinct `user_id` rows in a window of `days` days from each of a few start dates."""
     started = by_user(users).withColumn("start_date", F.explode(F.array(*map(day_literal, starts))))
     windows = started.withColumn("end_date", F.date_add("start_date", days - 1))
-    return measure(windows, warehouse, metrics, Scope(Span(min(starts), max(starts) + timedelta(days=days - 1))))
+    return measure(windows, warehouse, metrics, Span(min(starts), max(starts) + timedelta(days=days - 1)))
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -107,7 +95,10 @@ def fit_regression(
     )
     prepared = with_features(required(examples), features)
     prepared = prepared.selectExpr("features", f"DOUBLE({label}) AS label", f"DOUBLE({weight}) AS weight")
-    return Pipeline(stages=[varying, regression]).fit(prepared)
+    try:
+        return Pipeline(stages=[varying, regression]).fit(prepared.persist())
+    finally:
+        prepared.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.models.features import BANDS, profile, snapshots
+from cellgauge.models.features import profile, snapshots
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.identity import known_users
@@ -16,7 +16,18 @@ from cellgauge.operators.settings import PROMO
 from cellgauge.runtime import broadcast_if_small, in_parallel, materialize
 from cellgauge.sources.warehouse import Warehouse
 
-TRAITS = tuple(name for name in BANDS if name != "gov_56d")
+# The metrics by which users are compared, with the lower bounds of their bands.
+TRAITS = {
+    "active_before": (1,),
+    "lifetime_boxes": (1, 4, 16),
+    "boxes_56d": (1, 3, 6),
+    "days_since_last_box": (8, 29, 91),
+    "earlier_cancelations": (1, 2),
+    "web_days_28d": (1, 3),
+    "app_days_28d": (1,),
+    "earlier_invites": (1,),
+    "earlier_gift_cards": (1,),
+}
 # The weight, in responders, of the assumption that responders are like everybody else.
 PRIOR_RESPONDERS = 20
 

@@ -14,7 +14,14 @@ from cellgauge.operators.settings import PROMO
 from cellgauge.runtime import collect_small, materialize
 from cellgauge.sources.warehouse import Warehouse
 
-MATCHED_ON = ("active_before", "lifetime_boxes", "boxes_56d", "gov_56d", "days_since_last_box")
+# Lower bounds of the bands within which users count as alike. The top band of spend sets outliers apart.
+MATCHED_ON = {
+    "active_before": (1,),
+    "lifetime_boxes": (1, 4, 16),
+    "boxes_56d": (1, 3, 5, 7),
+    "gov_56d": (100, 200, 300, 450, 600, 800, 2000),
+    "days_since_last_box": (8, 29, 91),
+}
 
 
 def matched_lift(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:

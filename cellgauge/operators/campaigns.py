@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import Span, business_today, template_date
@@ -44,6 +44,10 @@ class CampaignSpec:
         return None
 
 
+def of_campaigns(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    return rows.where(F.col("campaign").isin(sorted(names)))
+
+
 def read_cells(templates: DataFrame) -> DataFrame:
     """One row per campaign and target, with the labels of the first template row that names it.
 
@@ -105,16 +109,15 @@ class Campaigns:
     templates: DataFrame
     as_of: date
     first_weekday: str = "SUN"
-    # For a subset: the campaigns it was taken from, whose frames it shares, and the test for its own rows.
-    _subset_of: tuple[Campaigns, Column] | None = None
+    # For a subset: the campaigns it was taken from, whose frames it shares, and its own names.
+    _subset_of: tuple[Campaigns, frozenset[str]] | None = None
 
     @classmethod
     def from_templates(cls, templates: DataFrame, as_of: date | None = None, first_weekday: str = "SUN") -> Campaigns:
         return cls(broadcast_if_small(templates), as_of or business_today(), first_weekday)
 
     def only(self, names: Collection[str]) -> Campaigns:
-        chosen = F.col("campaign").isin(list(names))
-        return replace(self, templates=self.templates.where(chosen), _subset_of=(self, chosen))
+        return replace(self, templates=of_campaigns(self.templates, names), _subset_of=(self, frozenset(names)))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -144,18 +147,21 @@ class Campaigns:
         periods = expand_periods(self.calendar)
         return periods.where(F.col("period_name") == only) if only else periods
 
-    def span(self, *only: str) -> Span:
-        """The days covered by the named periods, by default all."""
-        ends = [end for row in self._calendar_rows for end in row.periods if not only or end.period_name in only]
+    def span(self, only: str | None = None) -> Span:
+        """The days covered by all periods, or by those of one name."""
+        ends = [end for row in self._calendar_rows for end in row.periods if only in (None, end.period_name)]
         days = [row.start_date for row in self._calendar_rows] + [end.end_date for end in ends]
         return Span(min(days), max(days)) if days else Span(self.as_of, self.as_of)
 
     @cached_property
     def _calendar_rows(self) -> list[Row]:
-        return collect_small(self.calendar, "campaigns")
+        if self._subset_of is None:
+            return collect_small(self.calendar, "campaigns")
+        whole, names = self._subset_of
+        return [row for row in whole._calendar_rows if row.campaign in names]
 
     def _frame(self, name: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self._subset_of is None:
             return broadcast_if_small(read(self.templates))
-        whole, chosen = self._subset_of
-        return getattr(whole, name).where(chosen)
+        whole, names = self._subset_of
+        return of_campaigns(getattr(whole, name), names)

@@ -11,12 +11,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellgauge.functions.dates import Span
 from cellgauge.operators import ledgers
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.ledgers import Scope
@@ -119,6 +120,9 @@ METRICS = {
     "earlier_gift_cards": Metric(ledgers.gift_card_ledger, "count(has_gift_card)", COUNT, BEFORE),
 }
 
+# The one metric that has no days, and so no ledger.
+REDEEMED = "offer_redeemed"
+
 _NTH_BOX = re.compile("ordered_([0-9]+)(?:st|nd|rd|th)_box")
 _SCHEDULE = re.compile("ordered_ds_([0-9]+)")
 
@@ -134,15 +138,15 @@ def metric_named(name: str) -> Metric:
     return METRICS[name]
 
 
-def measure(windows: DataFrame, warehouse: Warehouse, names: Iterable[str], scope: Scope) -> DataFrame:
+def measure(windows: DataFrame, warehouse: Warehouse, names: Iterable[str], span: Span) -> DataFrame:
     """Add the named metrics to distinct rows that have `user_id`, `start_date` and `end_date`.
 
-    `scope.span` must cover all windows. Only the tables behind the named metrics are opened.
+    `span` must cover all windows. Only the tables behind the named metrics are opened.
     """
-    metrics = {name: metric_named(name) for name in names}
-    reaching = windows.selectExpr("*", "end_date AS last_end_date")
-    aggregated = _aggregate(reaching, windows.columns, {0: "end_date"}, metrics, warehouse, scope)
-    values = [f"{metric.shape.format(value=f'{name}_0', end='end_date')} AS {name}" for name, metric in metrics.items()]
+    names = list(names)
+    reaching = windows.selectExpr("*", "end_date AS last_end_date", "end_date AS end_0")
+    aggregated = _aggregate(reaching, windows.columns, [0], dict.fromkeys(names, span), warehouse)
+    values = [f"{metric_named(name).shape.format(value=f'{name}_0', end='end_date')} AS {name}" for name in names]
     return aggregated.selectExpr(*windows.columns, *values)
 
 
@@ -152,43 +156,37 @@ def measure_members(
     warehouse: Warehouse,
     names: Iterable[str],
     period: str | None = None,
-    at_promo: Sequence[str] = (),
+    at_promo: Mapping[str, Campaigns] | None = None,
 ) -> DataFrame:
     """One row per member and period of their campaign, or for the one named `period`, with the named metrics.
 
     `members` holds distinct rows with `campaign` and `user_id`; its other columns are kept. `offer_redeemed`
-    depends on the cell and therefore also needs `target_name`. For the metrics in `at_promo`, every row
-    also gets `promo_<name>`, the member's value in the promo period.
+    depends on the cell and therefore also needs `target_name`.
+
+    For each metric in `at_promo`, all rows also get `promo_<name>`: the member's value in the promo period.
+    It is valid only in the campaigns given with the metric, because only their days are read for it.
     """
-    names = list(dict.fromkeys(names))
-    wanted = dict.fromkeys([*names, *at_promo])
-    metrics = {name: metric_named(name) for name in wanted if name != "offer_redeemed"}
+    names, at_promo = list(dict.fromkeys(names)), at_promo or {}
+    spans = {name: _days_needed(name, campaigns, period) for name in names if name != REDEEMED}
+    for name, asking in at_promo.items():
+        if name != REDEEMED:
+            promo_days = _days_needed(name, asking, PROMO)
+            spans[name] = promo_days | spans.get(name, promo_days)
     kept = members.columns
-    if "offer_redeemed" in wanted:
+    if REDEEMED in (*names, *at_promo):
         members = with_redemption(members, campaigns, warehouse)
 
-    measured = [name for name in campaigns.period_names if period is None or name in (period, PROMO)]
-    numbers = {name: campaigns.period_names.index(name) + 1 for name in measured}
-    ends = {number: f"end_{number}" for number in numbers.values()}
-    runs_on = any(metric.reach == FIRST_4_WEEKS for metric in metrics.values())
-    scope = Scope(campaigns.span(*([] if runs_on else measured)), first_weekday=campaigns.first_weekday)
+    numbers = {name: number for number, name in enumerate(campaigns.period_names, start=1)}
+    measured = sorted({numbers[PROMO], numbers[period]} if period else numbers.values())
     runs = campaigns.calendar.selectExpr(
-        "*", *(f"map_from_arrays(periods.period_no, periods.end_date)[{n}] AS {end}" for n, end in ends.items())
+        "*", *(f"map_from_arrays(periods.period_no, periods.end_date)[{n}] AS end_{n}" for n in measured)
     )
-    if not runs_on:
-        runs = runs.withColumn("last_end_date", F.expr(f"array_max(array({', '.join(ends.values())}))"))
+    if not any(metric_named(name).reach == FIRST_4_WEEKS for name in spans):
+        runs = runs.withColumn("last_end_date", F.array_max(F.array(*(f"end_{n}" for n in measured))))
     windows = by_user(members).join(runs.drop("periods"), "campaign")
-    aggregated = _aggregate(windows, members.columns, ends, metrics, warehouse, scope)
+    aggregated = _aggregate(windows, members.columns, measured, spans, warehouse, campaigns.first_weekday)
 
-    def value(name: str, of_promo: bool) -> str:
-        if name not in metrics:
-            return name
-        picked = f"{name}_{numbers[PROMO]}" if metrics[name].at_end else f"{name}_0"
-        if metrics[name].at_end and not of_promo:
-            picked = f"CASE period_no {' '.join(f'WHEN {number} THEN {name}_{number}' for number in ends)} END"
-        return metrics[name].shape.format(value=picked, end=ends[numbers[PROMO]] if of_promo else "end_date")
-
-    periods = runs.selectExpr("campaign", "start_date", ends[numbers[PROMO]], "inline(periods)")
+    periods = runs.selectExpr("campaign", "start_date", f"end_{numbers[PROMO]} AS promo_end_date", "inline(periods)")
     if period:
         periods = periods.where(f"period_no = {numbers[period]}")
     return aggregated.join(periods, "campaign").selectExpr(
@@ -196,8 +194,8 @@ def measure_members(
         "period_name",
         "start_date",
         "end_date",
-        *(f"{value(name, of_promo=False)} AS {name}" for name in names),
-        *(f"{value(name, of_promo=True)} AS promo_{name}" for name in at_promo),
+        *(f"{_value(name, measured, 'end_date')} AS {name}" for name in names),
+        *(f"{_value(name, [numbers[PROMO]], 'promo_end_date')} AS promo_{name}" for name in at_promo),
     )
 
 
@@ -216,38 +214,59 @@ def reached_milestones(members: DataFrame, campaigns: Campaigns, warehouse: Ware
     )
 
 
+def _days_needed(name: str, campaigns: Campaigns, period: str | None) -> Span:
+    return campaigns.span(None if metric_named(name).reach == FIRST_4_WEEKS else period)
+
+
 def _aggregate(
     windows: DataFrame,
     keys: Sequence[str],
-    ends: Mapping[int, str],
-    metrics: Mapping[str, Metric],
+    periods: Sequence[int],
+    spans: Mapping[str, Span],
     warehouse: Warehouse,
-    scope: Scope,
+    first_weekday: str = "SUN",
 ) -> DataFrame:
-    """The keys of each window with `<metric>_<n>`: the aggregate up to end number n, or `_0` alone for all ends."""
-    if not metrics:
+    """The keys of each window with `<metric>_<n>`, aggregated up to `end_<n>`, or `<metric>_0` for all periods.
+
+    `spans` names the metrics, each with the days for which it is wanted.
+    """
+    if not spans:
         return windows.select(*keys)
-    stops = {number: f" AND day <= {end}" for number, end in ends.items()}
+    metrics = {name: metric_named(name) for name in spans}
+    stops = {number: f" AND day <= end_{number}" for number in periods}
     aggregates = [
         F.expr(f"{metric.aggregate} FILTER (WHERE {metric.only} AND {metric.reach.condition}{stop}) AS {name}_{number}")
         for name, metric in metrics.items()
         for number, stop in (stops if metric.at_end else {0: ""}).items()
     ]
     reached = " OR ".join(sorted({f"({metric.reach.condition})" for metric in metrics.values()}))
-    activity = _activity(metrics, warehouse, scope).withColumnRenamed("user_id", "actor")
+    activity = _activity(spans, warehouse, first_weekday).withColumnRenamed("user_id", "actor")
     return windows.join(activity, F.expr(f"user_id = actor AND ({reached})"), "left").groupBy(*keys).agg(*aggregates)
 
 
-def _activity(metrics: Mapping[str, Metric], warehouse: Warehouse, scope: Scope) -> DataFrame:
-    """The ledgers behind the metrics, stacked, each reaching back only as far as its metrics need."""
-    scope = replace(scope, box_numbers=tuple(box[1] for box in map(_NTH_BOX.fullmatch, metrics) if box))
-    look_back: dict[Ledger, float] = {}
-    for metric in metrics.values():
-        look_back[metric.ledger] = max(metric.reach.look_back, look_back.get(metric.ledger, 0))
-    built = {
-        ledger: ledger(warehouse, replace(scope, span=scope.span.looking_back(days)))
-        for ledger, days in look_back.items()
-    }
+def _value(name: str, periods: Sequence[int], end: str) -> str:
+    """A metric's value from the columns of `_aggregate`, in the one given period or else the row's own."""
+    if name == REDEEMED:
+        return name
+    metric = metric_named(name)
+    if not metric.at_end:
+        aggregate = f"{name}_0"
+    elif len(periods) == 1:
+        aggregate = f"{name}_{periods[0]}"
+    else:
+        aggregate = f"CASE period_no {' '.join(f'WHEN {number} THEN {name}_{number}' for number in periods)} END"
+    return metric.shape.format(value=aggregate, end=end)
+
+
+def _activity(spans: Mapping[str, Span], warehouse: Warehouse, first_weekday: str) -> DataFrame:
+    """The ledgers behind the metrics, stacked, each over only the days that its metrics need."""
+    days: dict[Ledger, Span] = {}
+    for name, span in spans.items():
+        metric = metric_named(name)
+        needed = span.looking_back(metric.reach.look_back)
+        days[metric.ledger] = needed | days.get(metric.ledger, needed)
+    box_numbers = tuple(box[1] for box in map(_NTH_BOX.fullmatch, spans) if box)
+    built = {ledger: ledger(warehouse, Scope(span, box_numbers, first_weekday)) for ledger, span in days.items()}
     if _orders not in built or len(built) == 1:
         return reduce(_stack, built.values())
     # The order ledger is partitioned by user already. If the rest is too, the stack needs no shuffle.

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellgauge.analytics import orders, referrals, sketches, subscriptions
+from cellgauge.analytics import influence, orders, referrals, sketches, subscriptions
 from cellgauge.operators import sessions
 from cellgauge.queries.snapshot import AS_OF, open_snapshot, open_table
 from cellgauge.sources.warehouse import Warehouse
@@ -74,4 +74,4 @@ def campaign_referral_spread(spark: SparkSession, folder: str, as_of: date = AS_
 
 def referral_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked by their direct and indirect pull in the referral network."""
-    return referrals.referral_influence(Warehouse.from_parquet(spark, folder))
+    return influence.referral_influence(Warehouse.from_parquet(spark, folder))

@@ -8,14 +8,15 @@ job may clear away. One job at a time may write to a table.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +26,8 @@ from cellgauge.sources.schemas import FLAG, LONG, conform, schema_of
 
 # Partition folders are named after a copy of the column, so that the files keep the column itself.
 _PART = "part"
-_EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
+# Values that make a sound folder name on any file system. Any other goes by its SHA-256 digest.
+_PLAIN_VALUE = "[A-Za-z0-9][A-Za-z0-9 _+-]{0,79}"
 
 Progress = int | str | None
 
@@ -35,7 +37,7 @@ class Version:
     """One state of a table."""
 
     number: int = 0
-    # The folders that hold its rows, relative to the table, each with its partition value.
+    # The folders that hold its rows, relative to the table, each with the name of its partition.
     folders: Mapping[str, str] = field(default_factory=dict)
     columns: Sequence[str] = ()
     # How far the writing job had come: a batch number, a load time. Saved in one step with the rows.
@@ -65,12 +67,12 @@ class StoredTable:
         return Version(**json.loads(self._fs.read_text(self._version_file(newest)))) if newest else Version()
 
     def partitions(self) -> list[str]:
-        """The partition values that have rows, as text."""
+        """The names of the partitions that have rows. A date or a plain word is its own name."""
         return sorted(set(self.version().folders.values()))
 
     def folders(self, partitions: Collection[object] | None = None) -> list[str]:
         """Where the current files are, for some partitions or all."""
-        wanted = None if partitions is None else set(map(str, partitions))
+        wanted = None if partitions is None else set(map(_part_name, partitions))
         current = self.version().folders.items()
         return [f"{self.path}/{folder}" for folder, value in current if wanted is None or value in wanted]
 
@@ -93,7 +95,7 @@ class StoredTable:
         rows = conform(rows, self.schema)
         if self.partition_by:
             # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-            rows = rows.withColumn(_PART, F.col(self.partition_by).cast("string")).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, _part_column(self.partition_by)).hint("rebalance", _PART)
         writer = rows.write.partitionBy(_PART) if self.partition_by else rows.write
         writer.save(f"{self.path}/{write}", self.file_format, **self.write_options)
         self._publish(before, write, partitions, progress)
@@ -117,7 +119,7 @@ class StoredTable:
     def _publish(
         self, before: Version, write: str, replaced: Collection[object] | None, progress: Progress
     ) -> None:
-        retired = set(before.folders.values() if replaced is None else map(str, replaced))
+        retired = set(before.folders.values() if replaced is None else map(_part_name, replaced))
         kept = {folder: value for folder, value in before.folders.items() if value not in retired}
         after = Version(
             number=before.number + 1,
@@ -136,14 +138,23 @@ class StoredTable:
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.partition_by:
             return {write: ""}
-        values = {name: unquote(name.partition("=")[2]) for name in self._fs.names(f"{self.path}/{write}")}
-        return {f"{write}/{name}": "" if value == _EMPTY_PART else value for name, value in values.items()}
+        return {f"{write}/{name}": name.partition("=")[2] for name in self._fs.names(f"{self.path}/{write}")}
 
     @staticmethod
     def _new_folder() -> str:
         return f"rows-{uuid.uuid4().hex}"
 
 
+def _part_column(column: str) -> Column:
+    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return F.when(text.rlike(rf"^{_PLAIN_VALUE}\z"), text).otherwise(F.sha2(text, 256))
+
+
+def _part_name(value: object) -> str:
+    text = "" if value is None else str(value)
+    return text if re.fullmatch(_PLAIN_VALUE, text) else hashlib.sha256(text.encode()).hexdigest()
+
+
 class KeyedTable:
     """A stored table with one row per key, for jobs that change a few of many rows at a time.
 

@@ -19,6 +19,7 @@ from cellgauge.sources.schemas import END_SUFFIX, TABLES, TEMPLATES, TEXT, USER_
 Opener = Callable[[str, StructType | None], DataFrame]
 
 _NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+_ARRIVAL_COLUMNS = ("loaded_at", "received_at", "message_id")
 # App events name no user, so `track_events` is thinned out only once it has been split by platform.
 _FOCUS_COLUMNS = {name: column for name, column in USER_COLUMNS.items() if name != "track_events"} | {
     "users": "internal_user_id"
@@ -77,6 +78,19 @@ class Warehouse:
 
         return Warehouse(self.spark, opener, self._focus)
 
+    def strict(self) -> Warehouse:
+        """This warehouse, raising a `SourceError` for a missing column instead of reading it as null.
+
+        Each table is looked at when it is opened. The columns that only record a row's arrival stay optional.
+        """
+
+        def opener(name: str, schema: StructType | None) -> DataFrame:
+            if missing := set(TABLES[name].names) - {*self._opener(name, None).columns, *_ARRIVAL_COLUMNS}:
+                raise SourceError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
+            return self._opener(name, schema)
+
+        return Warehouse(self.spark, opener, self._focus)
+
     def focused_on(self, user_ids: DataFrame) -> Warehouse:
         """This warehouse, free to leave out the facts of everyone but the given users.
 

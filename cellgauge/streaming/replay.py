@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ def replay(rows: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     """The same rows, unchanged, as a file stream that delivers them in some batches by their `arrival` column."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    files_per_batch = math.ceil(max(1, rows.rdd.getNumPartitions()) / batches)
+    files_per_batch = max(1, rows.rdd.getNumPartitions())
     rows.repartitionByRange(batches * files_per_batch, arrival, rows.columns[0]).write.mode("append").parquet(folder)
 
     # A file stream takes the oldest files first.

@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from cellgauge.analytics.referrals import CROWD, referral_influence
+from cellgauge.analytics.influence import CROWD, referral_influence
 from cellgauge.operators import graphs
 from cellgauge.queries import audiences, business
 from cellgauge.queries.statements import statement
