@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import local_day, week_offset, week_start
 from cellgauge.functions.facts import CANCELATION, live_box, qualifying_box
-from cellgauge.operators.running import with_preceding
+from cellgauge.operators.skew import with_preceding
 
 _SCHEDULE = ["delivery_schedule_name", "delivery_schedule_type"]
 

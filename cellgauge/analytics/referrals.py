@@ -15,7 +15,7 @@ from cellgauge.operators.audience import cell_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.graphs import breadth_first, trace_forest
 from cellgauge.operators.identity import account_directory
-from cellgauge.operators.running import with_preceding
+from cellgauge.operators.skew import with_preceding
 from cellgauge.runtime import materialize
 from cellgauge.sources.warehouse import Warehouse
 

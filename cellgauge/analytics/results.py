@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellgauge.functions.dates import Span, local_day
+from cellgauge.functions.dates import Span, day_literal, local_day
 from cellgauge.functions.facts import ACTIVATION, CANCELATION, REACTIVATION, change_time
 from cellgauge.operators.audience import CELL, cell_members
 from cellgauge.operators.campaigns import Campaigns
@@ -130,7 +130,7 @@ def offer_funnel(warehouse: Warehouse, first_order_days: int = 14, repeat_days:
         warehouse["offers"]
         .where("internal_user_id IS NOT NULL")
         .groupBy(*offer, F.col("internal_user_id").alias("user_id"))
-        .agg(local_day(F.min("offer_redeemed_at")).alias("redeemed_on"))
+        .agg(local_day("min(offer_redeemed_at)").alias("redeemed_on"))
     )
     deliveries = delivery_ledger(warehouse, Scope()).selectExpr("user_id AS buyer", "day")
     followed = F.expr(f"user_id = buyer AND datediff(day, redeemed_on) BETWEEN 0 AND {repeat_days}")
@@ -177,7 +177,7 @@ def won_subscriber_survival(audiences: DataFrame, campaigns: Campaigns, warehous
         .groupBy(*CELL, "user_id", "entered_at")
         .agg(F.expr("min(IF(left_at > entered_at, day, NULL)) AS left_on"))
     )
-    duration = F.datediff(F.coalesce("left_on", F.lit(campaigns.as_of)), local_day("entered_at"))
+    duration = F.datediff(F.coalesce("left_on", day_literal(campaigns.as_of)), local_day("entered_at"))
     in_cell = Window.partitionBy(*CELL)
     return (
         subjects.groupBy(*CELL, duration.alias("duration_days"))

@@ -13,7 +13,7 @@ from cellgauge.operators.audience import listed_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.identity import known_users
 from cellgauge.operators.ledgers import Scope, delivery_ledger
-from cellgauge.operators.running import with_preceding
+from cellgauge.operators.skew import with_preceding
 from cellgauge.runtime import broadcast_if_small, materialize
 from cellgauge.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def winback_candidates(
         .where(history.may_hold("created_at") & (local_day("created_at") <= day_literal(today)))
         .groupBy("user_id")
         .agg(
-            local_day(F.max("created_at")).alias("canceled_on"),
+            local_day("max(created_at)").alias("canceled_on"),
             ((F.max(change_time(CANCELATION)) == F.max("created_at")) & ~ends_active()).alias("is_away"),
         )
         .where(F.col("is_away") & F.datediff(day_literal(today), "canceled_on").between(*lapsed_days))

@@ -16,6 +16,7 @@ BUSINESS_ZONE = "America/New_York"
 # What a template says in place of the end date of a period that is still running.
 OPEN_END = "current_date"
 
+_UNIX_EPOCH = (date(1970, 1, 1) - date.min).days * 86_400
 _WRITTEN_DATE = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})\z"
 
 
@@ -32,14 +33,18 @@ def instant_literal(instant: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{instant.isoformat()}'")
 
 
-def local_day(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
-    """The business day on which a UTC instant falls."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant).cast("date")
+def local_day(instant: str, zone: str = BUSINESS_ZONE) -> Column:
+    """The business day on which the UTC instant in a column, or given by a SQL expression, falls.
+
+    This is several times faster than `convert_timezone`, which looks up both zones anew for every row.
+    """
+    shifted = f"from_utc_timestamp(timestamp_seconds({_seconds_since_year_1(instant)} - {_UNIX_EPOCH}), '{zone}')"
+    return F.expr(f"date_from_unix_date(INT(floor(unix_seconds({shifted}) / 86400)))")
 
 
 def time_slot(instant: str, seconds: int) -> Column:
     """Number of the fixed-length slot that holds the instant in the named column; it grows with time."""
-    return F.expr(f"CAST(`{instant}` - TIMESTAMP_NTZ'0001-01-01 00:00:00' AS BIGINT) DIV {seconds}")
+    return F.expr(f"{_seconds_since_year_1(instant)} DIV {seconds}")
 
 
 def template_date(text: Column | str, as_of: date | None = None) -> Column:
@@ -68,6 +73,10 @@ def date_range(start: Column | str, end: Column | str) -> Column:
     return F.concat_ws(" - ", F.date_format(start, "MM/dd"), F.date_format(end, "MM/dd"))
 
 
+def _seconds_since_year_1(instant: str) -> str:
+    return f"BIGINT({instant} - TIMESTAMP_NTZ'0001-01-01 00:00:00')"
+
+
 @dataclass(frozen=True)
 class Span:
     """The days, ends included, outside which a job needs no facts.

@@ -42,16 +42,15 @@ def ends_active() -> Column:
     return F.max("created_at").eqNullSafe(F.max(change_time(*ACTIVE_CODES)))
 
 
-def plan_fields(properties: Column | str) -> Column:
-    """The plan keys of a JSON object as a struct of text; null unless the text is exactly one object.
+def plan_objects(properties: Column | str) -> Column:
+    """The plan keys, as text, of each JSON object in a text. A valid text gives exactly one.
 
     Read as text, bare and quoted numbers come out alike. Parsing inside brackets exposes trailing
     garbage, which `from_json` would overlook.
     """
     schema = f"array<struct<{', '.join(f'{key}: string' for key in PLAN_KEYS)}>>"
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(F.concat(F.lit("["), properties, F.lit("]")), schema, strict)
-    return F.when(F.size(objects) == 1, F.get(objects, 0))
+    return F.from_json(F.concat(F.lit("["), properties, F.lit("]")), schema, strict)
 
 
 def whole_number(text: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.identifiers import blank_to_null, folded_email
-from cellgauge.runtime import broadcast_if_small, materialize
+from cellgauge.operators.skew import salted_lookup
+from cellgauge.runtime import broadcast_if_small
 from cellgauge.sources.schemas import IDENTIFIERS
 
 # The column of `users` in which each listed identifier is looked up.
@@ -82,12 +83,11 @@ def recover_users(audiences: DataFrame, users: DataFrame) -> DataFrame:
     routes = {**_exact_routes(), "folded_email": folded_email("email")}
     routes = {name: blank_to_null(value) for name, value in routes.items()}
     owners = _lookups(_accounts(users), routes, "user_id").groupBy(*_LOOKUP)
-    # As a written table, the directory gets a shuffle of its own, which lets Spark split a hot value.
-    directory = materialize(owners.agg(F.min("user_id").alias("lowest"), F.max("user_id").alias("highest")), "owners")
+    directory = owners.agg(F.min("user_id").alias("lowest"), F.max("user_id").alias("highest"))
 
     recipient = ["campaign", "target_name", *ACCOUNT_COLUMNS]
-    unresolved = audiences.where("user_id IS NULL").select(*recipient).distinct()
-    hits = _lookups(unresolved, routes, *recipient).join(directory, _LOOKUP)
+    unresolved = audiences.where("user_id IS NULL").select(*recipient)
+    hits = salted_lookup(_lookups(unresolved, routes, *recipient), directory, _LOOKUP)
     winners = [F.expr(f"max(IF(route = '{name}' AND lowest = highest, lowest, NULL)) AS by_{name}") for name in routes]
     first_winner = " ".join(f"WHEN by_{name} IS NOT NULL THEN '{name}'" for name in routes)
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import time_slot
 from cellgauge.functions.facts import APP_PLATFORMS, CHECKOUT_STARTED, WEB
-from cellgauge.runtime import materialize
+from cellgauge.operators.skew import salted_lookup
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -51,10 +51,12 @@ def sessionize(events: DataFrame, visitor: str, gap_seconds: int = SESSION_GAP_S
 def cross_device_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
     """Visits per user over web and apps together. A shared external id belongs to its lowest user id."""
     lowest = users.where("external_id IS NOT NULL").groupBy(F.col("external_id").alias("external_user_id"))
-    # As a written table, the owners get a shuffle of their own, which lets Spark split a hot device.
-    owners = materialize(lowest.agg(F.min("internal_user_id").alias("user_id")), "device-owners")
-    app = events.where(F.col("platform").isin(*APP_PLATFORMS)).drop("user_id").join(owners, "external_user_id")
-    owned = events.where(F.col("platform") == WEB).unionByName(app).where("user_id IS NOT NULL")
+    owners = lowest.agg(F.min("internal_user_id").alias("user_id"))
+    details = ("message_id", "platform", "event", "client_timestamp")
+    from_apps = events.where(F.col("platform").isin(*APP_PLATFORMS) & F.col("external_user_id").isNotNull())
+    app = salted_lookup(from_apps.select("external_user_id", *details), owners, ["external_user_id"])
+    web = events.where(F.col("platform") == WEB)
+    owned = web.select("user_id", *details).union(app.select("user_id", *details)).where("user_id IS NOT NULL")
 
     used = {f"on_{platform}": F.col("platform") == platform for platform in (WEB, *APP_PLATFORMS)}
     visits = sessionize(owned, "user_id", reached_checkout=F.col("event").eqNullSafe(CHECKOUT_STARTED), **used)

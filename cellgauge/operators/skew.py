@@ -1,12 +1,37 @@
-"""Running aggregates over groups that are too large for one task."""
+"""Lookups and running aggregates for keys that hold too many rows for one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellgauge.runtime import shuffle_partitions
+
+MOST_HOT_KEYS = 100
+
+
+def salted_lookup(rows: DataFrame, directory: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join of rows to a directory with one entry per key, with hot keys shared out among tasks.
+
+    One pass with a frequent-items sketch finds the keys that hold more than a partition's fair share. Only
+    their entries are copied, and only as often as it takes. The result does not depend on the sketch.
+    """
+    key = F.xxhash64(*on)
+    sketched = rows.select(key.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {MOST_HOT_KEYS})")
+    total, frequent = sketched.first()
+    fair_share = max(total / shuffle_partitions(rows.sparkSession), 1)
+    hot = [f"{hashed}L, {math.ceil(2 * count / fair_share)}" for hashed, count in frequent if count > fair_share]
+    if not hot:
+        return rows.join(directory, list(on), how)
+    shares = F.coalesce(F.expr(f"map({', '.join(hot)})")[key], F.lit(1))
+    # The partition number tells exact copies apart, and stays the same when a task is repeated.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shares))
+    copies = directory.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
 
 def with_preceding(
     rows: DataFrame,

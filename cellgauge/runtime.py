@@ -124,15 +124,18 @@ def thinned(rows: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, F.expr(f"{column} = sought"), "left_semi")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by keys over the session's full number of shuffle partitions.
 
     This is for rows that compress to almost nothing and yet cost much work downstream. Adaptive execution,
     which goes by bytes, would merge them into too few tasks.
     """
-    conf = rows.sparkSession.conf
-    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def by_user(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from functools import cache
 from pathlib import Path
@@ -12,16 +14,34 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellgauge import Campaigns, Warehouse
+from cellgauge.queries import audiences, business, cells, files, jobs, members, predictions, streams, templates
 from cellgauge.queries.statements import statement
 from cellgauge.runtime import local_frame
 from cellgauge.sources.schemas import TABLES
 
 Record = Mapping[str, Any]
 
+QUERIES = {
+    name: query
+    for module in (templates, audiences, members, cells, business, files, jobs, streams, predictions)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def run_side_by_side(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> dict[str, Future[pa.Table]]:
+    """Run the queries that a module's selected tests take as `name`. One alone would leave most cores idle."""
+    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in sorted(names)
+        }
+
 
 @cache
 def _database(folder: str) -> duckdb.DuckDBPyConnection:
@@ -53,9 +73,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
     expected = sql_table(folder, sql)
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
 

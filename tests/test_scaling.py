@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cellgauge import runtime
 from cellgauge.analytics.subscriptions import subscription_spells
 from cellgauge.operators.audience import cell_members
-from cellgauge.operators.running import with_preceding
 from cellgauge.operators.segments import segment_totals
+from cellgauge.operators.skew import salted_lookup, with_preceding
 from cellgauge.queries import business, cells, jobs, members
 from cellgauge.queries.snapshot import open_snapshot, open_table
 from cellgauge.queries.statements import statement
@@ -88,6 +88,15 @@ def test_spells_do_not_depend_on_the_size_of_blocks(spark, messy, block_seconds)
     assert_matches_sql(spells, messy, statement("subscription_spells"))
 
 
+def test_a_salted_lookup_spreads_a_key_with_half_of_all_rows(spark, session_settings):
+    session_settings(NO_BROADCASTS | PLAIN_SPARK | {"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(20_000, numPartitions=64).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    directory = spark.range(10_000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, directory, ["key"], "left")
+    assert_same_rows(joined, rows.join(directory, "key", "left").collect())
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+
+
 @pytest.mark.parametrize("rows_per_block", [1, 7, 1000])
 def test_running_sums_carry_across_blocks(spark, rows_per_block):
     rows = spark.range(100).selectExpr("id", "IF(id % 2 = 0, 'even', NULL) AS kind")
