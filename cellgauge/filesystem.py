@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +21,11 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
-def safe_name(text: str) -> str:
+def safe_name(text: str, ascii_only: bool = False) -> str:
     """Turn hand-typed text into a single visible path segment that cannot leave its folder."""
     name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match.group()):02X}", text) or "%"
+    if ascii_only:
+        name = "".join(letter if letter.isascii() else quote(letter) for letter in name)
     encoded = name.encode()
     if len(encoded) <= _MAX_NAME_BYTES:
         return name
@@ -39,6 +43,16 @@ class FileSystem:
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._temporary = []
 
+    @cached_property
+    def ascii_only(self) -> bool:
+        """A JVM that was started without a UTF-8 locale can neither create nor see other local file names."""
+        encoding = self._jvm.System.getProperty("sun.jnu.encoding", "UTF-8")
+        return self._fs.getUri().getScheme() == "file" and encoding != "UTF-8"
+
+    def child(self, folder: str, *names: str) -> str:
+        """The path below a folder for some hand-typed names."""
+        return "/".join([folder.rstrip("/"), *(safe_name(name, self.ascii_only) for name in names)])
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

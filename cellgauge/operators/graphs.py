@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.runtime import in_parallel, materialize, materialize_with
+from cellgauge.operators.skew import salted_lookup
+from cellgauge.runtime import discard, in_parallel, materialize, materialize_with
 
 # The most edges that a task merges in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
@@ -31,13 +32,15 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so long chains take few steps.
     In between, each task merges the edges that it happens to hold, which saves most of those steps.
     """
-    edges = edges.where("node <> other")
+    edges, spent = edges.where("node <> other"), []
     while True:
         merged = edges.hint("rebalance", "other").mapInArrow(_star_merger(edges_per_chunk), "node long, other long")
-        edges = materialize(merged, "components")
-        if _is_star_forest(edges):
-            return edges.withColumnRenamed("other", "component")
-        edges = _small_star(materialize(_large_star(edges), "components"))
+        stars = materialize(merged, "components")
+        discard(*spent)
+        if _is_star_forest(stars):
+            return stars.withColumnRenamed("other", "component")
+        lifted = materialize(_large_star(stars), "components")
+        edges, spent = _small_star(lifted), [stars, lifted]
 
 
 def trace_forest(parents: DataFrame) -> DataFrame:
@@ -46,23 +49,14 @@ def trace_forest(parents: DataFrame) -> DataFrame:
     Every step doubles how far up each node has looked, so a chain of a million takes twenty. `ancestor` is
     the node exactly that far up, and `below` counts the nodes that are less far down, itself included.
     """
-    nodes = parents.selectExpr("node", "parent", "parent AS ancestor", "node AS root", "0 AS depth", "1L AS below")
-    own_values = [F.max(name).alias(name) for name in ("parent", "ancestor", "root", "depth")]
-    distance = 1
+    step = parents.selectExpr("node", "parent", "parent AS ancestor", "node AS root", "0 AS depth", "1L AS below")
+    distance, spent = 1, []
     while True:
-        nodes, left = materialize_with(nodes, "forest", climbing=F.count("ancestor"))
+        nodes, left = materialize_with(step, "forest", climbing=F.count("ancestor"))
+        discard(*spent)
         if not left["climbing"]:
             return nodes.selectExpr("node", "parent", "root", "depth", "below - 1 AS descendants")
-        climbing = nodes.where("ancestor IS NOT NULL")
-        above = nodes.selectExpr("node AS via", "ancestor", "root", f"depth + {distance} AS depth")
-        climbed = climbing.selectExpr("node", "parent", "below", "ancestor AS via").join(above, "via").drop("via")
-        nodes = (
-            nodes.where("ancestor IS NULL")
-            .unionByName(climbed)
-            .unionByName(climbing.selectExpr("ancestor AS node", "below"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*own_values, F.sum("below").alias("below"))
-        )
+        step, spent = _climb(nodes, distance), [nodes]
         distance *= 2
 
 
@@ -88,18 +82,35 @@ def accumulate_flow(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10
     the graph stays about as sparse as it began, it is replaced by its square, which doubles the number of
     hops that one step covers. A graph that would fill up is stepped through as it is.
     """
-    nodes = nodes.selectExpr("node", "base AS score", "base AS fresh")
+    state = nodes.selectExpr("node", "base AS score", "base AS fresh")
     edges, size = materialize_with(edges, "flow-edges", rows=F.count("*"))
-    budget = MAX_FILL * size["rows"]
+    budget, spent = MAX_FILL * size["rows"], []
     while True:
-        steps = (partial(_pass_on, nodes, edges), partial(_square, edges, budget))
-        (nodes, largest_change), (squared, paths) = in_parallel(nodes.sparkSession, operator.call, steps)
+        steps = (partial(_pass_on, state, edges), partial(_square, edges, budget))
+        (scored, largest_change), (squared, paths) = in_parallel(nodes.sparkSession, operator.call, steps)
+        discard(*spent)
         if largest_change <= tolerance or paths == 0:
-            return nodes.select("node", "score")
+            return scored.select("node", "score")
         if squared is None:
-            budget = 0
+            state, budget, spent = scored, 0, [scored]
         else:
-            nodes, edges = nodes.withColumn("fresh", F.col("score")), squared
+            # The next step covers as many hops as all steps so far, so it must pass on the whole score.
+            state, edges, spent = scored.withColumn("fresh", F.col("score")), squared, [scored, edges]
+
+
+def _climb(nodes: DataFrame, distance: int) -> DataFrame:
+    """Let each node take over what its ancestor has seen above, and hand it what it has counted below."""
+    climbing = nodes.where("ancestor IS NOT NULL")
+    above = nodes.selectExpr("node AS via", "ancestor", "root", f"depth + {distance} AS depth")
+    climbed = climbing.selectExpr("node", "parent", "below", "ancestor AS via").join(above, "via").drop("via")
+    own_values = [F.max(name).alias(name) for name in ("parent", "ancestor", "root", "depth")]
+    return (
+        nodes.where("ancestor IS NULL")
+        .unionByName(climbed)
+        .unionByName(climbing.selectExpr("ancestor AS node", "below"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*own_values, F.sum("below").alias("below"))
+    )
 
 
 def _pass_on(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, float]:
@@ -167,16 +178,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours to the lowest of its neighbours. Edges run from high to low."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    return edges.join(lowest, "other", "left").selectExpr("node", "coalesce(lowest, other) AS other").distinct()
+    joined = salted_lookup(edges, _lowest_neighbours(edges).withColumnRenamed("node", "other"), ["other"], "left")
+    return joined.selectExpr("node", "coalesce(lowest, other) AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = salted_lookup(edges, _lowest_neighbours(edges), ["node"])
     return joined.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    # As a written table this gets a shuffle of its own, which lets Spark split the join at a hub.
-    return materialize(edges.groupBy("node").agg(F.min("other").alias("lowest")), "components")
+    return edges.groupBy("node").agg(F.min("other").alias("lowest"))

@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled by replaying the snapshot's tables in the order in which rows arrived."""
+"""The streaming jobs, each fed by replaying the snapshot's tables in the order in which rows arrived."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.queries.snapshot import AS_OF, open_snapshot, open_table
-from cellgauge.runtime import scratch_folder
+from cellgauge.runtime import scratch_folder, scratch_scope
 from cellgauge.sources.templates import read_templates
 from cellgauge.streaming.app_sessions import AppSessions
 from cellgauge.streaming.campaign_totals import CampaignEngagement, CampaignOrders
@@ -22,21 +22,24 @@ def stream_send_list_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Take in send lists as they arrive, and sum up what each cell has received."""
     files = open_table(spark, folder, "campaign_files")
     job = SendListIntake(spark, scratch_folder(spark, "intake"), read_templates(files))
-    job.catch_up(replay(files, "modified_at"))
+    with scratch_scope():
+        job.catch_up(replay(files, "modified_at"))
     return job.summary()
 
 
 def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land each event once although the feed retries, and count the messages per platform and day."""
     job = EventIngest(spark, scratch_folder(spark, "ingest"))
-    job.catch_up(replay(open_table(spark, folder, "track_events"), "received_at"))
+    with scratch_scope():
+        job.catch_up(replay(open_table(spark, folder, "track_events"), "received_at"))
     return job.daily_volume()
 
 
 def stream_subscription_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's current subscription state, kept up from the stream of status changes."""
     job = SubscriptionState(spark, scratch_folder(spark, "states"))
-    job.catch_up(replay(open_table(spark, folder, "status_changes"), "loaded_at"))
+    with scratch_scope():
+        job.catch_up(replay(open_table(spark, folder, "status_changes"), "loaded_at"))
     return job.states.read()
 
 
@@ -44,7 +47,8 @@ def stream_campaign_orders(spark: SparkSession, folder: str, as_of: date = AS_OF
     """Each cell's buyers, boxes and order value, kept up as boxes arrive."""
     _, campaigns, warehouse = open_snapshot(spark, folder, as_of)
     job = CampaignOrders(scratch_folder(spark, "orders"), campaigns, warehouse)
-    job.catch_up(replay(warehouse["boxes"], "loaded_at"))
+    with scratch_scope():
+        job.catch_up(replay(warehouse["boxes"], "loaded_at"))
     return job.totals.read()
 
 
@@ -52,7 +56,8 @@ def stream_campaign_engagement(spark: SparkSession, folder: str, as_of: date = A
     """Each cell's upgrade, downgrade and app-use counts, kept up as events arrive."""
     _, campaigns, warehouse = open_snapshot(spark, folder, as_of)
     job = CampaignEngagement(scratch_folder(spark, "engagement"), campaigns, warehouse)
-    job.catch_up(replay(warehouse["track_events"], "received_at"))
+    with scratch_scope():
+        job.catch_up(replay(warehouse["track_events"], "received_at"))
     return job.totals.read()
 
 
@@ -60,12 +65,14 @@ def stream_redemption_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Offer redemptions matched with the boxes of the following two weeks, from two streams."""
     job = RedemptionOrders(spark, scratch_folder(spark, "redemptions"))
     offers, boxes = open_table(spark, folder, "offers"), open_table(spark, folder, "boxes")
-    job.catch_up(replay(offers, "offer_redeemed_at"), replay(boxes, "loaded_at"))
+    with scratch_scope():
+        job.catch_up(replay(offers, "offer_redeemed_at"), replay(boxes, "loaded_at"))
     return job.matches.read()
 
 
 def stream_app_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """App visits, kept up although phones upload events late and twice."""
     job = AppSessions(spark, scratch_folder(spark, "sessions"))
-    job.catch_up(replay(open_table(spark, folder, "track_events"), "received_at"))
+    with scratch_scope():
+        job.catch_up(replay(open_table(spark, folder, "track_events"), "received_at"))
     return job.sessions.read()

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +28,7 @@ SMALL_ROWS = 100_000
 SMALL_BYTES = 32 * 1024 * 1024
 
 _SCRATCH_IN_SCOPE: ContextVar[list[FileSystem]] = ContextVar("scratch_in_scope")
+_MATERIALIZED: WeakKeyDictionary[DataFrame, FileSystem] = WeakKeyDictionary()
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -59,6 +61,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     Every executor can reach it, so what is written there survives the loss of any of them. Only a
     single-machine session may leave the setting out.
     """
+    return _new_scratch(spark, label)[1]
+
+
+def _new_scratch(spark: SparkSession, label: str) -> tuple[FileSystem, str]:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
@@ -66,7 +72,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         shared = tempfile.gettempdir()
     fs = FileSystem(spark, shared)
     _SCRATCH_IN_SCOPE.get([]).append(fs)
-    return fs.make_temporary_folder(shared, f"cellgauge-{label}")
+    return fs, fs.make_temporary_folder(shared, f"cellgauge-{label}")
 
 
 @contextmanager
@@ -88,9 +94,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage, lets several steps share one computation, and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    fs, folder = _new_scratch(spark, label)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    written = spark.read.schema(rows.schema).parquet(literal_path(folder))
+    _MATERIALIZED[written] = fs
+    return written
+
+
+def discard(*frames: DataFrame) -> None:
+    """Give back the scratch space of frames that `materialize` returned and that nothing needs any longer."""
+    for frame in frames:
+        if frame in _MATERIALIZED:
+            _MATERIALIZED.pop(frame).release_temporary_folders()
 
 
 def materialize_with(rows: DataFrame, label: str, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

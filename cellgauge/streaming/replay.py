@@ -1,4 +1,4 @@
-"""Reading a stored table as a stream, to backfill a streaming job from history."""
+"""Reading a stored table as a stream, to run a streaming job over history."""
 
 from __future__ import annotations
 
