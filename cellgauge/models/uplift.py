@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.analytics.experiments import arm_members
+from cellgauge.functions.dates import day_literal
 from cellgauge.models.features import HISTORY, HISTORY_FEATURES, fit_regression, predict, snapshots
 from cellgauge.models.propensity import HAS_OFFER, PROMO_LENGTH
 from cellgauge.operators.audience import CELL, with_labels
@@ -46,7 +47,7 @@ def experiment_examples(audiences: DataFrame, campaigns: Campaigns, warehouse: W
         *CELL, "segment_group", "user_id", f"{HAS_OFFER} AS has_offer"
     )
     measured = measure_members(sides, campaigns, warehouse, [*METRICS, "first_order_date"], PROMO)
-    examples = materialize(measured.where(F.col("end_date") < F.lit(campaigns.as_of)), "examples")
+    examples = materialize(measured.where(F.col("end_date") < day_literal(campaigns.as_of)), "examples")
     weights = (
         examples.groupBy(*CELL, "segment_group", "has_offer")
         .count()

@@ -5,5 +5,6 @@ WITH app_events AS (
 )
 SELECT campaign, user_id, period_name, count(client_timestamp) > 0 AS used_the_app
 FROM member_periods
-LEFT JOIN app_events ON internal_user_id = user_id AND client_timestamp BETWEEN start_date::TIMESTAMP AND end_date::TIMESTAMP
+LEFT JOIN app_events ON internal_user_id = user_id
+    AND client_timestamp BETWEEN start_date::TIMESTAMP AND end_date::TIMESTAMP
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: campaign_cells
 WITH listed AS (
-    SELECT campaign, target_name, count(*) AS all_rows, count(*) - count(user_id) AS nameless, count(DISTINCT user_id) AS people,
+    SELECT campaign, target_name, count(*) AS all_rows, count(*) - count(user_id) AS nameless,
+           count(DISTINCT user_id) AS people,
            count(DISTINCT user_id) FILTER (internal_user_id IS NULL) AS strangers
     FROM audiences LEFT JOIN (SELECT DISTINCT internal_user_id FROM users) ON internal_user_id = user_id
     GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: compared_users member_baselines promo_orders
 SELECT campaign, target_name,
        CASE WHEN count(DISTINCT x) > 1 THEN covar_pop(x, y) / var_pop(x) ELSE 0 END AS theta,
-       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN pow(corr(x, y), 2) ELSE 0 END AS variance_explained,
+       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1
+            THEN pow(corr(x, y), 2) ELSE 0 END AS variance_explained,
        avg(y) FILTER (tested) - avg(y) FILTER (NOT tested) AS raw_lift,
        raw_lift - theta * (avg(x) FILTER (tested) - avg(x) FILTER (NOT tested)) AS adjusted_lift
 FROM compared_users

@@ -5,7 +5,8 @@ WITH RECURSIVE edges AS (
     JOIN campaign_runs ON timezone('America/New_York', timezone('UTC', sent_at))::DATE BETWEEN start_date AND end_date
 ),
 reached (campaign, user_id, hop) USING KEY (campaign, user_id) AS (
-    SELECT DISTINCT campaign, user_id, 0 FROM campaign_members JOIN campaign_runs USING (campaign) WHERE test_group = 'Test'
+    SELECT DISTINCT campaign, user_id, 0
+    FROM campaign_members JOIN campaign_runs USING (campaign) WHERE test_group = 'Test'
     UNION ALL
     SELECT DISTINCT e.campaign, e.user_id, r.hop + 1
     FROM reached r

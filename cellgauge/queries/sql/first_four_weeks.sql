@@ -1,6 +1,7 @@
 -- uses: member_periods kept_dates
 WITH days AS (
-    SELECT DISTINCT campaign, user_id, delivery_date, delivery_date - dayofweek(delivery_date)::INT AS week FROM kept_dates
+    SELECT DISTINCT campaign, user_id, delivery_date, delivery_date - dayofweek(delivery_date)::INT AS week
+    FROM kept_dates
 ),
 offsets AS (SELECT *, (week - min(week) OVER (PARTITION BY campaign, user_id)) // 7 AS weeks FROM days)
 SELECT campaign, user_id, min(delivery_date) AS first_delivery_date,

@@ -1,7 +1,8 @@
 -- uses: campaign_members box_order_metrics subscription_flags active_at_end
 WITH totals AS (
     SELECT campaign, target_name, period_name, count(*) AS members, sum(total_boxes_ordered)::BIGINT AS boxes,
-           sum(gov)::DECIMAL(28, 2) AS gov, count(*) FILTER (canceled) AS canceled, count(*) FILTER (a.active_at_end) AS active
+           sum(gov)::DECIMAL(28, 2) AS gov, count(*) FILTER (canceled) AS canceled,
+           count(*) FILTER (a.active_at_end) AS active
     FROM campaign_members
     JOIN box_order_metrics USING (campaign, user_id)
     JOIN subscription_flags USING (campaign, user_id, period_name)

@@ -8,7 +8,8 @@ WITH touches AS (
     WHERE period_name = 'promo_period' AND delivery_date BETWEEN start_date AND end_date
 )
 SELECT campaign, count(*) AS touched_boxes, sum(gov)::DECIMAL(28, 2) AS touched_gov,
-       count(*) FILTER (is_last) AS last_touch_boxes, coalesce(sum(gov) FILTER (is_last), 0)::DECIMAL(28, 2) AS last_touch_gov,
+       count(*) FILTER (is_last) AS last_touch_boxes,
+       coalesce(sum(gov) FILTER (is_last), 0)::DECIMAL(28, 2) AS last_touch_gov,
        sum(gov::DOUBLE / campaigns) AS shared_gov
 FROM touches
 GROUP BY ALL

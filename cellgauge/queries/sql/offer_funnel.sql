@@ -6,8 +6,10 @@ WITH holders AS (
 ),
 followed AS (
     SELECT *,
-           EXISTS (FROM qualifying_boxes WHERE user_id = internal_user_id AND delivery_date - day_0 BETWEEN 0 AND 14) AS soon,
-           EXISTS (FROM qualifying_boxes WHERE user_id = internal_user_id AND delivery_date - day_0 BETWEEN 15 AND 56) AS later
+           EXISTS (FROM qualifying_boxes WHERE user_id = internal_user_id AND delivery_date - day_0 BETWEEN 0 AND 14)
+                      AS soon,
+           EXISTS (FROM qualifying_boxes WHERE user_id = internal_user_id AND delivery_date - day_0 BETWEEN 15 AND 56)
+                      AS later
     FROM holders
 )
 SELECT offer_campaign_name, discount_name, count(*) AS offered_users, count(day_0) AS redeemed_users,

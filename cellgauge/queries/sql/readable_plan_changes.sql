@@ -7,7 +7,8 @@ WITH texts AS (
     WHERE platform = 'web' AND event = 'Subscription Plan Changed'
 ),
 numbers AS (
-    SELECT * EXCLUDE (plan), TRY_CAST(plan[1] AS INT) AS old_plan_dinners, TRY_CAST(plan[2] AS INT) AS old_plan_servings,
+    SELECT * EXCLUDE (plan), TRY_CAST(plan[1] AS INT) AS old_plan_dinners,
+           TRY_CAST(plan[2] AS INT) AS old_plan_servings,
            TRY_CAST(plan[3] AS INT) AS new_plan_dinners, TRY_CAST(plan[4] AS INT) AS new_plan_servings
     FROM texts
     WHERE regexp_full_match(array_to_string(plan, ';') || ';', '(-?[0-9]+;){4}')

@@ -8,6 +8,7 @@ WITH weeks AS (
 )
 SELECT user_id, week_before + 7 AS first_skipped_week, ((week - week_before) // 7 - 1)::INT AS skipped_weeks,
        EXISTS (FROM dated_changes c
-               WHERE c.user_id = w.user_id AND change_type = 2 AND day BETWEEN box_before AND first_box) AS canceled_between
+               WHERE c.user_id = w.user_id AND change_type = 2 AND day BETWEEN box_before AND first_box)
+                          AS canceled_between
 FROM weeks w
 WHERE week - week_before >= 21

@@ -1,11 +1,12 @@
 -- uses: accepted_events
 WITH pauses AS (
-    SELECT *, client_timestamp - lag(client_timestamp) OVER (PARTITION BY external_user_id ORDER BY client_timestamp) AS pause
+    SELECT *, client_timestamp - lag(client_timestamp) OVER (PARTITION BY external_user_id ORDER BY client_timestamp)
+               AS pause
     FROM accepted_events
     WHERE platform IN ('ios', 'android') AND external_user_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+    SELECT *, sum(IF(pause > INTERVAL 30 MINUTE, 1, 0))
                   OVER (PARTITION BY external_user_id ORDER BY client_timestamp) AS visit
     FROM pauses
 )

@@ -5,7 +5,8 @@ islands AS (
               - row_number() OVER (PARTITION BY user_id, is_active ORDER BY created_at) AS island
     FROM states
 ),
-spells AS (SELECT user_id, is_active, island, min(created_at) AS valid_from, count(*) AS instants FROM islands GROUP BY ALL)
+spells AS (SELECT user_id, is_active, island, min(created_at) AS valid_from, count(*) AS instants
+        FROM islands GROUP BY ALL)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY valid_from)::INT AS spell_no, is_active, valid_from,
        lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to, instants
 FROM spells

@@ -6,7 +6,8 @@ SELECT campaign, field, typed,
 FROM (
     SELECT campaign,
            unnest(['start', 'promo_period', 'post_promo_period', 'long_term']) AS field,
-           trim(unnest([start_date, promo_period_end_date, post_promo_period_end_date, long_term_end_date]), ' ') AS typed
+           trim(unnest([start_date, promo_period_end_date, post_promo_period_end_date, long_term_end_date]), ' ')
+                      AS typed
     FROM campaign_templates
     WHERE row_no = 1
 )

@@ -1,11 +1,13 @@
 -- uses: campaign_members campaign_runs dated_changes qualifying_boxes
 WITH lapsed AS (
     SELECT user_id, day AS canceled_on
-    FROM (FROM dated_changes WHERE day <= DATE '2024-06-30' QUALIFY created_at = max(created_at) OVER (PARTITION BY user_id))
+    FROM (FROM dated_changes
+            WHERE day <= DATE '2024-06-30' QUALIFY created_at = max(created_at) OVER (PARTITION BY user_id))
     GROUP BY user_id, day
     HAVING bool_or(change_type = 2) AND NOT bool_or(leaves_active) AND DATE '2024-06-30' - day BETWEEN 30 AND 365
 ),
-addresses AS (SELECT internal_user_id AS user_id, min(email) AS email FROM users WHERE trim(email, ' ') <> '' GROUP BY ALL),
+addresses AS (SELECT internal_user_id AS user_id, min(email) AS email
+        FROM users WHERE trim(email, ' ') <> '' GROUP BY ALL),
 buyers AS (
     SELECT user_id, count(DISTINCT delivery_date) AS lifetime_boxes FROM qualifying_boxes
     WHERE delivery_date <= DATE '2024-06-30' GROUP BY ALL

@@ -17,7 +17,8 @@ durations AS (
     FROM ends GROUP BY ALL
 ),
 risks AS (
-    SELECT *, sum(canceled + censored) OVER (PARTITION BY campaign, target_name ORDER BY duration_days DESC)::BIGINT AS at_risk
+    SELECT *, sum(canceled + censored) OVER (PARTITION BY campaign, target_name ORDER BY duration_days DESC)::BIGINT
+               AS at_risk
     FROM durations
 )
 SELECT campaign, target_name, duration_days, at_risk, canceled, censored,

@@ -8,9 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from cellgauge import Warehouse
 from cellgauge.models import forecasts, lookalikes, matching, propensity, segments, uplift
+from cellgauge.models.features import predict
 from cellgauge.queries import predictions
 from cellgauge.queries.snapshot import AS_OF, open_snapshot
 from cellgauge.queries.statements import statement
@@ -148,6 +150,20 @@ def test_uplift_tells_the_persuadable_from_those_who_order_anyway(spark):
     assert unseen.uplift.groupby(unseen.user_id % 2).mean().tolist() == pytest.approx([0.0, 0.3], abs=0.05)
 
 
+def test_uplift_predicts_the_lift_seen_among_held_out_users(spark, large_sample):
+    examples = uplift.experiment_examples(*open_snapshot(spark, large_sample))
+    held_out = F.xxhash64("user_id") > 0
+    model, scored = uplift.train_uplift(examples.where(~held_out)), examples.where(held_out)
+    scored = predict(model, scored, uplift.FEATURES, "expected").toPandas()
+
+    def lift(outcome):
+        rates = {side: np.average(rows[outcome], weights=rows.weight) for side, rows in scored.groupby("has_offer")}
+        return rates[True] - rates[False]
+
+    assert area_under_roc(scored.ordered, scored.expected) > 0.85
+    assert lift("expected") == pytest.approx(lift("ordered"), abs=0.02)
+
+
 def test_uplift_scores_everyone(spark, snapshot):
     scored = predictions.uplift_model(spark, snapshot).toPandas()
     everyone = sql_rows(snapshot, "SELECT DISTINCT internal_user_id FROM users WHERE internal_user_id IS NOT NULL")
