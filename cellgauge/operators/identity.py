@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.identifiers import blank_to_null, folded_email
 from cellgauge.operators.skew import salted_lookup
-from cellgauge.runtime import broadcast_if_small
+from cellgauge.runtime import broadcast_if_small, collect_small
 from cellgauge.sources.schemas import IDENTIFIERS
 
 # The column of `users` in which each listed identifier is looked up.
@@ -42,13 +42,17 @@ def resolve_users(audiences: DataFrame, users: DataFrame, choices: DataFrame | N
     Matching is exact. A recipient gets a row for each account that matches, or keeps one row without a
     user. Campaigns listed by user id pass through unshuffled; those with no identifier give no rows.
     """
-    chosen = audiences.join(choose_identifiers(audiences) if choices is None else choices, "campaign")
-    lookup = " ".join(f"WHEN '{name}' THEN STRING({name})" for name in ACCOUNT_COLUMNS)
-    keyed = chosen.where("matched_on IS NOT NULL").selectExpr(
-        "*", "matched_on AS route", f"CASE matched_on {lookup} END AS lookup"
-    )
+    choices = choose_identifiers(audiences) if choices is None else choices
+    taken = {row.matched_on for row in collect_small(choices, "campaigns")}
+    routes = {name: value for name, value in _exact_routes().items() if name in taken}
+    chosen = audiences.join(choices, "campaign").where("matched_on IS NOT NULL")
+    if not routes:
+        return chosen.select(*audiences.columns, "matched_on")
+
+    lookup = " ".join(f"WHEN '{name}' THEN STRING({name})" for name in routes)
+    keyed = chosen.selectExpr("*", "matched_on AS route", f"CASE matched_on {lookup} END AS lookup")
     sought = keyed.where("lookup IS NOT NULL").drop("user_id")
-    directory = _lookups(_accounts(users), _exact_routes(), "user_id")
+    directory = _lookups(_accounts(users), routes, "user_id")
     # Listing the unknown values too makes this an inner join, which Spark can split on whichever side is hot.
     unknown = sought.select(*_LOOKUP).distinct().join(directory.select(*_LOOKUP).distinct(), _LOOKUP, "left_anti")
     linked = sought.join(directory.distinct().unionByName(unknown, allowMissingColumns=True), _LOOKUP)

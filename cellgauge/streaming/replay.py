@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellgauge.filesystem import FileSystem, literal_path
 from cellgauge.runtime import scratch_folder
@@ -15,7 +16,10 @@ def replay(rows: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     files_per_batch = max(1, rows.rdd.getNumPartitions())
-    rows.repartitionByRange(batches * files_per_batch, arrival, rows.columns[0]).write.mode("append").parquet(folder)
+    # Rows that arrived together may be a large part of the table, so they are split up too.
+    ties = (F.spark_partition_id(), F.hash(*rows.columns))
+    in_order = rows.repartitionByRange(batches * files_per_batch, arrival, *ties)
+    in_order.write.mode("append").parquet(folder)
 
     # A file stream takes the oldest files first.
     fs, now = FileSystem(spark, folder), int(time.time())

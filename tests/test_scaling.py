@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cellgauge import runtime
 from cellgauge.analytics.subscriptions import subscription_spells
 from cellgauge.operators.audience import cell_members
+from cellgauge.operators.identity import resolve_users
 from cellgauge.operators.segments import segment_totals
 from cellgauge.operators.skew import salted_lookup, with_preceding
 from cellgauge.queries import business, cells, jobs, members
@@ -54,6 +55,11 @@ def test_members_and_facts_are_joined_and_aggregated_without_a_shuffle_between(s
     assert "HashAggregate" in above_the_join and "Exchange" not in above_the_join
 
 
+def test_users_are_not_read_when_all_lists_have_user_ids(spark, sample, plan_of):
+    listed = open_table(spark, sample, "audiences").where("user_id IS NOT NULL")
+    assert "users.parquet" not in plan_of(resolve_users(listed, open_table(spark, sample, "users")))
+
+
 def test_top_spenders_are_cut_before_the_shuffle(spark, sample, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(cells.top_spenders_per_cell(spark, sample)))
 
