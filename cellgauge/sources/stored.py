@@ -86,9 +86,7 @@ class StoredTable:
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         self.replace(rows, (), progress)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[object] | None = None, progress: Progress = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[object] | None = None, progress: Progress = None) -> None:
         """Add rows and, in the same step, retire the earlier rows of some partitions, by default all."""
         before = self.version()
         write = self._new_folder()
@@ -116,9 +114,7 @@ class StoredTable:
         written = (folder for write in self._fs.names(self.path) for folder in self._folders_of(write) or [write])
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
-    def _publish(
-        self, before: Version, write: str, replaced: Collection[object] | None, progress: Progress
-    ) -> None:
+    def _publish(self, before: Version, write: str, replaced: Collection[object] | None, progress: Progress) -> None:
         retired = set(before.folders.values() if replaced is None else map(_part_name, replaced))
         kept = {folder: value for folder, value in before.folders.items() if value not in retired}
         after = Version(
@@ -162,9 +158,7 @@ class KeyedTable:
     `max_writes` writes have piled up, the next one folds them together.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_writes: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_writes: int = 16):
         self.schema = schema
         self.key = key
         self.max_writes = max_writes
@@ -173,6 +167,9 @@ class KeyedTable:
     def version(self) -> Version:
         return self._changes.version()
 
+    def superseded(self) -> list[str]:
+        return self._changes.superseded()
+
     def read(self) -> DataFrame:
         return self._newest(self._changes.read()).select(*self.schema.names)
 

@@ -52,9 +52,8 @@ class EventIngest(StreamingJob):
         )
         new = arrived.join(retries.where("landed_at <= received_at"), "message", "left_anti")
         # A day is rewritten only if the earlier copy of one of its messages has turned up after the later one.
-        unchanged = _packed(self.landed.read(outdated["days"])).join(
-            retries.where("received_at < landed_at"), "message", "left_anti"
-        )
+        rewritten = _packed(self.landed.read(outdated["days"]))
+        unchanged = rewritten.join(retries.where("received_at < landed_at"), "message", "left_anti")
         self.landed.replace(new.union(unchanged).select("message.*", "received_at"), outdated["days"], batch_no)
 
 
