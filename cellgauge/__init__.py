@@ -1,8 +1,15 @@
 """Measuring marketing campaigns on Spark, from send lists to KPI reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from cellgauge.errors import CampaignError, CellgaugeError, SourceError
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.runtime import build_session
 from cellgauge.sources.warehouse import Warehouse
 
 __all__ = ["CampaignError", "Campaigns", "CellgaugeError", "SourceError", "Warehouse", "build_session"]
+
+# Tasks carry the library code that they call, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,6 +60,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str, folders_only: bool = False) -> list[str]:
         """Sorted names of the visible entries of a folder; none if the folder is absent."""
         if not self.exists(folder):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.operators.skew import salted_lookup
-from cellgauge.runtime import discard, in_parallel, materialize, materialize_with
+from cellgauge.runtime import discard, in_chunks, in_parallel, materialize, materialize_with
 
 # The most edges that a task merges in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
@@ -34,15 +34,30 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     edges, spent = edges.where("node <> other"), []
     while True:
-        merged = edges.hint("rebalance", "other").mapInArrow(_star_merger(edges_per_chunk), "node long, other long")
+        edges, size = materialize_with(edges, "edges", rows=F.count("*"))
+        dealt = in_chunks(edges, size["rows"], edges_per_chunk, "other", "node")
+        merged = dealt.mapInArrow(partial(_merge_into_stars, edges_per_chunk), "node long, other long")
         stars = materialize(merged, "components")
-        discard(*spent)
-        if _is_star_forest(stars):
+        discard(edges, *spent)
+        if size["rows"] <= edges_per_chunk or _is_star_forest(stars):
             return stars.withColumnRenamed("other", "component")
         lifted = materialize(_large_star(stars), "components")
         edges, spent = _small_star(lifted), [stars, lifted]
 
 
+def merge_labels(lowest: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Merge the components that a 2 x n array of edges connects. `lowest` gives each node its component's lowest."""
+    lowest = lowest.copy()
+    while True:
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return lowest
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(lowest, jumped := lowest[lowest]):
+            lowest = jumped
+
+
 def trace_forest(parents: DataFrame) -> DataFrame:
     """For acyclic `(node, parent)` rows, add each node's `root`, its `depth` and its number of `descendants`.
 
@@ -137,36 +152,24 @@ def _square(edges: DataFrame, budget: int) -> tuple[DataFrame | None, int | None
     return materialize(joined.agg(F.expr("sum(first_weight * weight) AS weight")), "flow-edges"), paths
 
 
-def _star_merger(edges_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Build the task function that replaces chunks of edges with stars that connect the same nodes."""
-
-    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        chunk = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([chunk["node"], chunk["other"]]), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(lowest, jumped := lowest[lowest]):
-                lowest = jumped
-            ends = lowest[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        leaves = nodes != nodes[lowest]
-        return pa.record_batch({"node": nodes[leaves], "other": nodes[lowest][leaves]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, edges_per_chunk):
-                held.append(batch.slice(start, edges_per_chunk))
-                size += held[-1].num_rows
-                if size >= edges_per_chunk:
-                    yield stars(held)
-                    held, size = [], 0
-        if held:
-            yield stars(held)
-
-    return merge
+def _merge_into_stars(edges_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace chunks of edges with stars that connect the same nodes."""
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, edges_per_chunk):
+            held.append(batch.slice(start, edges_per_chunk))
+            size += held[-1].num_rows
+            if size >= edges_per_chunk:
+                yield _stars(pa.Table.from_batches(held))
+                held, size = [], 0
+    if held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.concatenate([edges["node"], edges["other"]]), return_inverse=True)
+    centres = nodes[merge_labels(np.arange(len(nodes)), ends.reshape(2, -1))]
+    return pa.record_batch({"node": nodes[nodes != centres], "other": centres[nodes != centres]})
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

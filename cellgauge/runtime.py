@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -153,6 +154,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def in_chunks(rows: DataFrame, count: int, rows_per_chunk: int, *order: str) -> DataFrame:
+    """Deal a known number of rows, by ranges of `order`, into no more partitions than they fill with a chunk each."""
+    chunks = min(math.ceil(count / rows_per_chunk), shuffle_partitions(rows.sparkSession))
+    return rows.repartitionByRange(chunks, *order) if chunks > 1 else rows.coalesce(1)
+
+
 def by_user(rows: DataFrame) -> DataFrame:
     return spread(rows, "user_id")
 
