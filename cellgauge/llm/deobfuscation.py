@@ -43,9 +43,9 @@ LEETSPEAK = {
 # Costs are negative log probabilities, in sixteenths so that sums are exact.
 _PER_NAT = 16
 _LEET_COST = 24
-# Why a character may stand for nothing, and what each reason costs.
+# Why a character may stand for nothing, and what it then costs to read it as itself and as nothing.
 _NEEDED, _DOUBLED, _STRETCHED, _SPACED_OUT, _INSERTED = range(5)
-_DROP_COSTS = {_DOUBLED: 112, _STRETCHED: 8, _SPACED_OUT: 16, _INSERTED: 64}
+_DROP_COSTS = {_DOUBLED: (0, 112), _STRETCHED: (0, 16), _SPACED_OUT: (64, 0), _INSERTED: (64, 56)}
 
 # Codes of what is neither letter nor leetspeak: a text's end, a line break or wide gap, a space, punctuation.
 _END, _BREAK, _SPACE, _MARK, _NOTHING, _ITSELF = range(6)
@@ -133,8 +133,8 @@ class Deobfuscator:
 
 def _readings(sign: str, reason: int) -> list[tuple[int, int]]:
     """The arcs `(code, cost)` at a character, by its leetspeak sign and the reason why it may be dropped."""
-    dropped = [(_NOTHING, _DROP_COSTS[reason])] if reason != _NEEDED else []
-    return [(_ITSELF, 0), *((ord(letter), _LEET_COST) for letter in LEETSPEAK.get(sign, "")), *dropped]
+    plain = zip((_ITSELF, _NOTHING), _DROP_COSTS.get(reason, [0]))
+    return [*plain, *((ord(letter), _LEET_COST) for letter in LEETSPEAK.get(sign, ""))]
 
 
 def _observed_code(character: str) -> int:
@@ -177,7 +177,11 @@ def _lattice(codes: np.ndarray, letter: np.ndarray) -> np.ndarray:
     kinds[~solid & (codes >= _SPACE) & shifted(alone, 1) & shifted(alone, -1)] = _SPACED_OUT
     kinds[repeat] = _DOUBLED
     kinds[repeat & (shifted(repeat, 1) | shifted(repeat, -1))] = _STRETCHED
-    signs = np.flatnonzero(solid & ~letter)
+    # A sign that is repeated three times at a word's end, as in "wow!!!", is emphasis and spells nothing.
+    emphasis = repeat & shifted(repeat, 1) & ~shifted(solid, -1)
+    emphasis = (emphasis | shifted(emphasis, -1) | shifted(emphasis, -2)) & ~letter
+    kinds[emphasis] = _NEEDED
+    signs = np.flatnonzero(solid & ~letter & ~emphasis)
     kinds[signs] += translate(codes[signs], ["", *LEETSPEAK].index, np.uint8) * (1 + len(_DROP_COSTS))
 
     # Far from any letter, digits and signs are just that.

@@ -47,10 +47,10 @@ def stream_ids(lattice: Lattice, characters: Iterable[str]) -> Iterator[list[int
     Once their backpointers meet at a boundary, all before it is committed and forgotten.
     """
     pieces, scores, steps = [NO_PIECE], [0.0], [0]
-    state, full = lattice.start, lattice.longest
+    state, full, one_path = lattice.start, lattice.longest, lattice.model.merges
     for character in characters:
         state = state[character]
-        steps.append(extend(state.endings, pieces, scores))
+        steps.append(extend(state.endings, pieces, scores, one_path))
         if len(steps) > full:
             meeting = _meeting_point(steps, state.reach)
             yield _trace(lattice.model, pieces, steps, meeting)

@@ -27,7 +27,7 @@ from cellgauge.llm.arrays import offsets_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Chunks are long here, because the work goes by the distinct pre-tokens of a chunk.
-PIECE_CHUNK = {"max_bytes": 12 << 20, "max_rows": 1 << 16}
+PIECE_CHUNK = {"max_bytes": 16 << 20, "max_rows": 1 << 16}
 # Stands for the piece before the first. Below it, `-2 - code` stands for a character that is in no piece.
 NO_PIECE = -1
 
@@ -184,15 +184,18 @@ class Lattice:
         return bool(before and after)
 
 
-def extend(endings: Sequence[tuple], pieces: list[int], scores: list[float]) -> int:
+def extend(endings: Sequence[tuple], pieces: list[int], scores: list[float], one_path: bool) -> int:
     """One Viterbi step: append the last piece and the score of the best path to the next boundary.
 
     The lists hold those values for the boundaries before. Returns the piece's length, as a negative number.
+    If only `one_path` can reach a boundary, the search ends with the first.
     """
     best = -math.inf
     for back, piece, score, may_follow in endings:
         if may_follow[pieces[back]] and (total := scores[back] + score) > best:
             best, winner, step = total, piece, back
+            if one_path:
+                break
     pieces.append(winner)
     scores.append(best)
     return step

@@ -52,13 +52,13 @@ class Trie:
     def token_counts(self, lattice: Lattice) -> np.ndarray:
         """The number of tokens of each word. Only the path from the root to the current node is held."""
         states, pieces, scores, tokens = [lattice.start], [NO_PIECE], [0.0], [0]
-        counts = array("i")
+        counts, model = array("i"), lattice.model
         for character, depth in zip(self.characters, self.depths):
             if depth < len(states):
                 del states[depth:], pieces[depth:], scores[depth:], tokens[depth:]
             state = states[-1][character]
-            step = extend(state.endings, pieces, scores)
-            count = tokens[step] + (1 if pieces[-1] >= 0 else len(lattice.model.fallback(pieces[step - 1], pieces[-1])))
+            step = extend(state.endings, pieces, scores, model.merges)
+            count = tokens[step] + (1 if pieces[-1] >= 0 else len(model.fallback(pieces[step - 1], pieces[-1])))
             states.append(state)
             tokens.append(count)
             counts.append(count)
