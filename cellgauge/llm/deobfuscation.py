@@ -171,7 +171,9 @@ def _lattice(codes: np.ndarray, letter: np.ndarray) -> np.ndarray:
     """For each character, the number of its list of readings; 0 if it can only be itself."""
     solid = codes > _MARK
     repeat = ~run_heads(codes) & solid
-    alone = solid & ~shifted(solid, 1) & ~shifted(solid, -1)
+    letter_before = shifted(letter | solid & shifted(letter, 1), 1)
+    letter_after = shifted(letter | solid & shifted(letter, -1), -1)
+    alone = solid & ~letter_before & ~letter_after
     kinds = np.zeros(len(codes), np.uint8)
     kinds[(codes >= _MARK) & ~letter & shifted(solid, 1) & shifted(solid, -1)] = _INSERTED
     kinds[~solid & (codes >= _SPACE) & shifted(alone, 1) & shifted(alone, -1)] = _SPACED_OUT
@@ -180,7 +182,7 @@ def _lattice(codes: np.ndarray, letter: np.ndarray) -> np.ndarray:
     # A sign that is repeated three times at a word's end, as in "wow!!!", is emphasis and spells nothing.
     emphasis = repeat & shifted(repeat, 1) & ~shifted(solid, -1)
     emphasis = (emphasis | shifted(emphasis, -1) | shifted(emphasis, -2)) & ~letter
-    kinds[emphasis] = _NEEDED
+    kinds[emphasis | shifted(emphasis, 1)] = _NEEDED
     signs = np.flatnonzero(solid & ~letter & ~emphasis)
     kinds[signs] += translate(codes[signs], ["", *LEETSPEAK].index, np.uint8) * (1 + len(_DROP_COSTS))
 
