@@ -116,13 +116,26 @@ def materialize_with(rows: DataFrame, label: str, /, **totals: Column) -> tuple[
     return materialize(observed, label), observation.get
 
 
+def text_size() -> Column:
+    """Aggregate: the bytes of all columns of the rows, as text."""
+    return F.expr("coalesce(sum(octet_length(STRING(struct(*)))), 0)")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a frame once and mark it for broadcast if it proves small; else leave it distributed."""
-    records = [row.asDict(recursive=True) for row in rows.limit(SMALL_ROWS + 1).collect()]
-    table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
-    if table.num_rows > SMALL_ROWS or table.nbytes > SMALL_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    """Compute a frame once and mark it for broadcast if its rows and bytes prove few; else leave it distributed."""
+    if rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation":
+        # These rows are in the plan itself, so there is nothing to compute or to fetch from executors.
+        records = [row.asDict(recursive=True) for row in rows.collect()]
+        table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
+        if table.num_rows > SMALL_ROWS or table.nbytes > SMALL_BYTES:
+            return rows
+    else:
+        written, found = materialize_with(rows, "small", rows=F.count("*"), size=text_size())
+        if found["rows"] > SMALL_ROWS or found["size"] > SMALL_BYTES:
+            return written
+        table = written.toArrow()
+        discard(written)
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema.toNullable()))
 
 
 def broadcast_keys(values: DataFrame) -> DataFrame | None:
