@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
-# Separators, characters that Hadoop refuses, and the leading marks that hide a file from Spark.
-_UNSAFE_IN_NAME = re.compile(r"[%/\\:\x00-\x1f]|^[._]")
+# Separators, characters that Hadoop refuses, the leading marks that hide a file from Spark, and what reads as an escape.
+_UNSAFE_IN_NAME = re.compile(r"[/\\:\x00-\x1f]|^[._]|%(?=[0-5][0-9A-F])")
 _MAX_NAME_BYTES = 200
 
 
@@ -22,9 +24,13 @@ def literal_path(path: str) -> str:
 
 
 def safe_name(text: str, ascii_only: bool = False) -> str:
-    """Turn hand-typed text into a single visible path segment that cannot leave its folder."""
-    name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match.group()):02X}", text) or "%"
+    """Turn hand-typed text into a single visible path segment that cannot leave its folder.
+
+    File systems allow 255 bytes in a name, so a longer text than `_MAX_NAME_BYTES` is cut and ends in a digest.
+    """
+    name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match.group()):02X}", text) or "%20"
     if ascii_only:
+        name = re.sub("%(?=[89A-F][0-9A-F])", "%25", name)
         name = "".join(letter if letter.isascii() else quote(letter) for letter in name)
     encoded = name.encode()
     if len(encoded) <= _MAX_NAME_BYTES:
@@ -33,6 +39,12 @@ def safe_name(text: str, ascii_only: bool = False) -> str:
     return f"{encoded[:_MAX_NAME_BYTES].decode(errors='ignore')}-{digest}"
 
 
+class FileEntry(NamedTuple):
+    path: str
+    size: int
+    modified_millis: int
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
@@ -63,14 +75,29 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
-    def names(self, folder: str, folders_only: bool = False) -> list[str]:
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def walk(self, folder: str) -> Iterator[FileEntry]:
+        """Every file at any depth, with its qualified path. Unlike Spark's listing, this skips nothing."""
+        for entry in self._fs.listStatus(self._path(folder)):
+            path = entry.getPath().toString()
+            if entry.isDirectory():
+                yield from self.walk(path)
+            else:
+                yield FileEntry(path, entry.getLen(), entry.getModificationTime())
+
+    def names(self, folder: str) -> list[str]:
         """Sorted names of the visible entries of a folder; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        names = (entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self, folder: str) -> list[str]:
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -82,6 +109,11 @@ class FileSystem:
         self._fs.deleteOnExit(self._temporary[-1])
         return path
 
+    def hold_temporary_folders(self) -> None:
+        """Let the temporary folders outlive the application, unless they are released before it ends."""
+        for path in self._temporary:
+            self._fs.cancelDeleteOnExit(path)
+
     def release_temporary_folders(self) -> None:
         """Remove, ahead of time, the folders that this very object has made with `make_temporary_folder`."""
         while self._temporary:
@@ -92,13 +124,22 @@ class FileSystem:
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(path), epoch_millis, -1)
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str, at_most: int = 2**31 - 1) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(at_most))
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new name, which may be on another file system."""
+        settings, to = self._fs.getConf(), self._path(target)
+        utilities = self._java_class("org.apache.hadoop.fs.FileUtil")
+        utilities.copy(self._fs, self._path(source), to.getFileSystem(settings), to, False, False, settings)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. Fails if the file exists."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

@@ -41,7 +41,7 @@ def read_csv_send_lists(spark: SparkSession, folder: str) -> DataFrame:
 def read_xlsx_send_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The recipients of all Excel lists. Damaged and legacy workbooks are logged by path."""
     scanned = materialize(send_lists.scan_workbook_lists(_files(spark, folder)), "lists")
-    for row in scanned.where("NOT readable").select("path").distinct().toLocalIterator():
+    for row in collect_small(scanned.where("NOT readable").select("path").distinct(), "unreadable lists"):
         log.error("list %r cannot be read; save it as .xlsx or .csv", row.path)
     return send_lists.recipients(scanned, "path")
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +31,9 @@ _PART = "part"
 # Values that make a sound folder name on any file system. Any other goes by its SHA-256 digest.
 _PLAIN_VALUE = "[A-Za-z0-9][A-Za-z0-9 _+-]{0,79}"
 
+# How many small writes a partition of a stream's table may pile up before they are folded into one.
+MAX_WRITES = 16
+
 Progress = int | str | None
 
 
@@ -45,17 +50,24 @@ class Version:
 
 
 class StoredTable:
-    """A table under `path` that can be appended to, or replaced as a whole or partition by partition."""
+    """A table under `path` that can be appended to, or replaced as a whole or partition by partition.
 
-    file_format = "parquet"
-    read_options: Mapping[str, object] = {}
-    write_options: Mapping[str, object] = {}
+    With `max_writes`, an append also rewrites each partition that has come to that many folders, and no other.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        max_writes: float = math.inf,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.max_writes = max_writes
         self._fs = FileSystem(spark, path)
 
     def version(self) -> Version:
@@ -81,10 +93,17 @@ class StoredTable:
         paths = [literal_path(folder) for folder in self.folders(partitions)]
         if not paths:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.load(paths, self.file_format, self.schema, **self.read_options)
-
-    def append(self, rows: DataFrame, progress: Progress = None) -> None:
-        self.replace(rows, (), progress)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(
+        self, rows: DataFrame, progress: Progress = None, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add rows. `fold` may thin out the earlier rows of the partitions that are rewritten on the way."""
+        writes = Counter(self.version().folders.values())
+        if crowded := [partition for partition, count in writes.items() if count >= self.max_writes]:
+            crowded = crowded if self.partition_by else None
+            rows = conform(rows, self.schema).union(conform(fold(self.read(crowded)), self.schema))
+        self.replace(rows, crowded, progress)
 
     def replace(self, rows: DataFrame, partitions: Collection[object] | None = None, progress: Progress = None) -> None:
         """Add rows and, in the same step, retire the earlier rows of some partitions, by default all."""
@@ -95,15 +114,9 @@ class StoredTable:
             # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
             rows = rows.withColumn(_PART, _part_column(self.partition_by)).hint("rebalance", _PART)
         writer = rows.write.partitionBy(_PART) if self.partition_by else rows.write
-        writer.save(f"{self.path}/{write}", self.file_format, **self.write_options)
+        writer.parquet(f"{self.path}/{write}")
         self._publish(before, write, partitions, progress)
 
-    def adopt(self, written: str) -> None:
-        """Replace the whole table with a folder of files that the caller has just written."""
-        write = self._new_folder()
-        self._fs.move(written, f"{self.path}/{write}")
-        self._publish(self.version(), write, None, None)
-
     def compact(self) -> None:
         """Rewrite the rows of many small appends as one write."""
         self.replace(self.read())
@@ -154,15 +167,24 @@ def _part_name(value: object) -> str:
 class KeyedTable:
     """A stored table with one row per key, for jobs that change a few of many rows at a time.
 
-    An upsert writes only the changed rows, and readers take the newest row of each key. Once
-    `max_writes` writes have piled up, the next one folds them together.
+    An upsert writes only the changed rows, and readers take the newest row of each key. Once `max_writes`
+    writes have piled up in a partition, the next one folds them together. `partition_by` must be part of the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_writes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        max_writes: int = MAX_WRITES,
+    ):
         self.schema = schema
         self.key = key
-        self.max_writes = max_writes
-        self._changes = StoredTable(spark, path, schema_of(schema, write_no=LONG, deleted=FLAG))
+        self._changes = StoredTable(
+            spark, path, schema_of(schema, write_no=LONG, deleted=FLAG), partition_by, max_writes
+        )
 
     def version(self) -> Version:
         return self._changes.version()
@@ -170,20 +192,18 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         return self._changes.superseded()
 
-    def read(self) -> DataFrame:
-        return self._newest(self._changes.read()).select(*self.schema.names)
+    def partitions(self) -> list[str]:
+        return self._changes.partitions()
+
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        return self._newest(self._changes.read(partitions)).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> None:
         self._changes.replace(rows.withColumn("write_no", F.lit(0)), progress=progress)
 
     def upsert(self, rows: DataFrame, progress: Progress = None) -> None:
         """Insert or update rows, at most one per key. A row with `deleted` set to true removes its key."""
-        before = self.version()
-        changes = conform(rows.withColumn("write_no", F.lit(before.number + 1)), self._changes.schema)
-        if len(before.folders) < self.max_writes:
-            self._changes.append(changes, progress)
-        else:
-            self._changes.replace(self._newest(self._changes.read().unionByName(changes)), progress=progress)
+        self._changes.append(rows.withColumn("write_no", F.lit(self.version().number + 1)), progress, self._newest)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("write_no")))

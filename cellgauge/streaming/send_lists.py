@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellgauge.filesystem import FileEntry
 from cellgauge.operators.audience import CELL
-from cellgauge.runtime import broadcast_if_small, materialize
+from cellgauge.runtime import broadcast_if_small, collect_small, local_frame, materialize
+from cellgauge.sources.folders import goes_unannounced, list_files, read_files
 from cellgauge.sources.schemas import IDENTIFIERS, LONG, TEXT, schema_of
 from cellgauge.sources.send_lists import recipients, scan_lists
-from cellgauge.sources.stored import StoredTable
+from cellgauge.sources.stored import MAX_WRITES, StoredTable
 from cellgauge.streaming.job import StreamingJob, lacks
 
 _FILE = {"path": TEXT, "campaign": TEXT, "target_name": TEXT}
+_CLAIM = schema_of(path=TEXT, size=LONG, modified_millis=LONG, batch_no=LONG)
 
 
 class SendListIntake(StreamingJob):
     """Appends the records of arriving list files to `recipients`, and notes each file in `files`.
 
-    The stream is a files frame, such as `sources.folders.watch_folders` gives. A list that fits no target or
-    cannot be read is quarantined and does not stop the others.
+    The stream is a files frame, or the paths that `sources.folders.watch_folders` gives. A list that fits no
+    target or cannot be read is quarantined and does not stop the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, templates: DataFrame):
@@ -27,10 +30,13 @@ class SendListIntake(StreamingJob):
         self.templates = broadcast_if_small(templates.select(*CELL))
         self.recipients = StoredTable(spark, f"{folder}/recipients", schema_of(**_FILE, **IDENTIFIERS))
         self.files = StoredTable(spark, f"{folder}/files", schema_of(**_FILE, records=LONG, reason=TEXT))
+        self._claims = StoredTable(spark, f"{folder}/claims", _CLAIM, max_writes=MAX_WRITES)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if not lacks(self.files, batch_no):
             return
+        if "root" in batch.columns and (batch := self._open_arrivals(batch, batch_no)) is None:
+            return
         scanned = materialize(scan_lists(batch, self.templates), "lists")
         if lacks(self.recipients, batch_no):
             self.recipients.append(recipients(scanned, *_FILE).where("target_name IS NOT NULL"), batch_no)
@@ -39,6 +45,22 @@ class SendListIntake(StreamingJob):
         )
         self.files.append(scanned.groupBy(*_FILE, reason).agg(F.count_if("is_record").alias("records")), batch_no)
 
+    def _open_arrivals(self, paths: DataFrame, batch_no: int) -> DataFrame | None:
+        """The announced and the unannounced new files, if any. They are noted first, for a repeat to read the same."""
+        announced = collect_small(paths, "files")
+        if not announced:
+            return None
+        root, named = announced[0].root, {row.path for row in announced}
+        if lacks(self._claims, batch_no):
+            present = list_files(self.spark, root)
+            due = [file._asdict() for file in present if file.path in named or goes_unannounced(file)]
+            fresh = local_frame(self.spark, due, _CLAIM).join(self._claims.read(), "path", "left_anti")
+            if fresh.isEmpty():
+                return None
+            self._claims.append(fresh.withColumn("batch_no", F.lit(batch_no)), batch_no)
+        claimed = self._claims.read().where(F.col("batch_no") == batch_no).drop("batch_no")
+        return read_files(self.spark, root, [FileEntry(*row) for row in collect_small(claimed, "files")])
+
     def quarantined(self) -> DataFrame:
         return self.files.read().where("reason IS NOT NULL")
 
