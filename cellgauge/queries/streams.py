@@ -75,4 +75,4 @@ def stream_app_sessions(spark: SparkSession, folder: str) -> DataFrame:
     job = AppSessions(spark, scratch_folder(spark, "sessions"))
     with scratch_scope():
         job.catch_up(replay(open_table(spark, folder, "track_events"), "received_at"))
-    return job.sessions.read()
+    return job.sessions()

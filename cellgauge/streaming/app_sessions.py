@@ -2,66 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.facts import APP_PLATFORMS, clock_problem
 from cellgauge.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from cellgauge.runtime import broadcast_keys, materialize_with, thinned
 from cellgauge.sources.schemas import DAY, INSTANT, LONG, TEXT, schema_of
-from cellgauge.sources.stored import KeyedTable, StoredTable
+from cellgauge.sources.stored import MAX_WRITES, KeyedTable, StoredTable
 from cellgauge.streaming.job import StreamingJob, lacks
 
 DEVICE = "external_user_id"
 EVENT = schema_of(external_user_id=TEXT, message_id=LONG, client_timestamp=INSTANT, month=DAY)
 SESSION = schema_of(external_user_id=TEXT, session_start=INSTANT, session_end=INSTANT, messages=LONG)
+_KEY = [DEVICE, "session_start", "month"]
 
 
 class AppSessions(StreamingJob):
-    """Keeps `sessions` complete and current, open visits included.
+    """Keeps `sessions()` complete and current, open visits included.
 
     Spark's session windows emit a visit only when the watermark has passed it, which with events up to a
     month late would be a month on. Instead, each batch cuts anew the visits of its devices from the first
-    one that it can touch, and removes those that a late event has extended backwards or merged.
+    one that it can touch, and removes those that a late event has extended backwards or merged. Events and
+    visits are kept by the month in which they end, so a batch opens no month before its earliest visit.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_writes: int = MAX_WRITES):
         super().__init__(spark, folder)
-        self.events = StoredTable(spark, f"{folder}/events", EVENT, partition_by="month")
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSION, [DEVICE, "session_start"])
+        self.events = StoredTable(spark, f"{folder}/events", EVENT, "month", max_writes)
+        self.visits = KeyedTable(spark, f"{folder}/sessions", schema_of(SESSION, month=DAY), _KEY, "month", max_writes)
+
+    def sessions(self) -> DataFrame:
+        return self.visits.read().select(*SESSION.names)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         usable = F.col("platform").isin(*APP_PLATFORMS) & F.col(DEVICE).isNotNull() & clock_problem().isNull()
-        return (
-            events.where(usable)
-            .selectExpr("*", "trunc(DATE(client_timestamp), 'month') AS month")
-            .select(*EVENT.names)
-        )
+        return events.where(usable).withColumn("month", _month_of("client_timestamp")).select(*EVENT.names)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if lacks(self.events, batch_no):
             self.events.append(batch, batch_no)
-        if lacks(self.sessions, batch_no):
-            self.sessions.upsert(self._changes(batch), batch_no)
+        if lacks(self.visits, batch_no):
+            self.visits.upsert(self._changes(batch), batch_no)
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        first_new = batch.groupBy(DEVICE).agg(F.min("client_timestamp").alias("since"))
-        devices = broadcast_keys(batch.select(DEVICE))
-        within_reach = F.expr(f"session_end + INTERVAL {SESSION_GAP_SECONDS} SECONDS >= since")
-        reopened = thinned(self.sessions.read(), DEVICE, devices).join(first_new, DEVICE).where(within_reach)
+        gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
+        first_new, reach = materialize_with(
+            batch.groupBy(DEVICE).agg(F.min("client_timestamp").alias("since")),
+            "devices",
+            month=_month_of(f"min(since) - {gap}").cast("string"),
+        )
+        devices = broadcast_keys(first_new.select(DEVICE))
+        recent = thinned(_from_month(self.visits, reach["month"]), DEVICE, devices)
+        reopened = recent.join(first_new, DEVICE).where(f"session_end + {gap} >= since")
         starts, earliest = materialize_with(
-            reopened.selectExpr(DEVICE, "session_start", "true AS deleted").union(first_new.selectExpr("*", "false")),
+            reopened.select(*_KEY).union(first_new.selectExpr("*", "NULL")),
             "reopened",
-            month=F.expr("STRING(trunc(DATE(min(session_start)), 'month'))"),
+            month=_month_of("min(session_start)").cast("string"),
         )
-        months = [month for month in self.events.partitions() if earliest["month"] and month >= earliest["month"]]
-        visits = sessionize(thinned(self.events.read(months), DEVICE, devices), DEVICE)
-        # A reopened visit whose start no visit has any longer keeps only its mark for deletion.
+        visits = sessionize(thinned(_from_month(self.events, earliest["month"]), DEVICE, devices), DEVICE)
+        # A reopened visit whose key no visit has any longer keeps only its mark for deletion.
         return (
             visits.join(starts.groupBy(DEVICE).agg(F.min("session_start").alias("since")), DEVICE)
             .where("session_start >= since")
-            .unionByName(starts.where("deleted"), allowMissingColumns=True)
-            .groupBy(DEVICE, "session_start")
+            .withColumn("month", _month_of("session_end"))
+            .unionByName(starts.where("month IS NOT NULL"), allowMissingColumns=True)
+            .groupBy(*_KEY)
             .agg(F.expr("max(session_end) AS session_end"), F.expr("max(messages) AS messages"))
             .selectExpr("*", "session_end IS NULL AS deleted")
         )
+
+
+def _month_of(instant: str) -> Column:
+    return F.expr(f"trunc(DATE({instant}), 'month')")
+
+
+def _from_month(table: StoredTable | KeyedTable, first: str | None) -> DataFrame:
+    return table.read([month for month in table.partitions() if first and month >= first])

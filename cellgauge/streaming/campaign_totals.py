@@ -1,7 +1,8 @@
 """Totals per cell and period that follow the facts as they arrive.
 
 Audiences and periods stay as they were when a job's folder was first used. A batch measures only the members
-that it mentions, with the same operators as the report, and adds the difference to the stored totals.
+that it mentions, with the same operators as the report, and adds the difference to the stored totals. Everything
+that grows with the customers is kept in buckets by a hash of the user, and a batch opens only its users' buckets.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellgauge.functions.facts import PLAN_CHANGED, live_box
 from cellgauge.operators.audience import CELL, cell_members
@@ -18,34 +20,45 @@ from cellgauge.operators.identity import account_directory
 from cellgauge.operators.kpis import metric_behind
 from cellgauge.operators.metrics import measure_members
 from cellgauge.operators.segments import total_of
-from cellgauge.runtime import broadcast_keys, by_user, materialize, thinned
-from cellgauge.sources.schemas import LONG, MONEY, TABLES, TEXT, conform, schema_of
-from cellgauge.sources.stored import StoredTable
+from cellgauge.runtime import broadcast_keys, by_user, materialize_with, thinned
+from cellgauge.sources.schemas import INT, LONG, MONEY, TABLES, TEXT, conform, schema_of
+from cellgauge.sources.stored import MAX_WRITES, KeyedTable, StoredTable
 from cellgauge.sources.warehouse import Warehouse
 from cellgauge.streaming.job import StreamingJob, lacks
 
+# A job's folder keeps its number of buckets for good. Choose it so that a bucket will hold a few hundred megabytes.
+BUCKETS = 16
+
 CELL_PERIOD = [*CELL, "period_name"]
 _CELL = schema_of(campaign=TEXT, target_name=TEXT)
+_MEMBER_PERIOD = schema_of(_CELL, period_name=TEXT, user_id=LONG)
 
 
 class _RunningTotals(StreamingJob):
     names: tuple[str, ...]
 
-    def __init__(self, folder: str, campaigns: Campaigns, warehouse: Warehouse):
+    def __init__(self, folder: str, campaigns: Campaigns, warehouse: Warehouse, buckets: int, max_writes: int):
         super().__init__(warehouse.spark, folder)
         self.campaigns = campaigns
         self.warehouse = warehouse
-        figures = {name: MONEY if name == "gov" else LONG for name in self.names}
-        self.totals = StoredTable(self.spark, f"{folder}/totals", schema_of(_CELL, period_name=TEXT, **figures))
-        self.members = StoredTable(self.spark, f"{folder}/members", schema_of(_CELL, user_id=LONG))
+        self.max_writes = max_writes
+        self.figures = {name: MONEY if name == "gov" else LONG for name in self.names}
+        self.totals = StoredTable(self.spark, f"{folder}/totals", schema_of(_CELL, period_name=TEXT, **self.figures))
+        self.members = self._table("members", schema_of(_CELL, user_id=LONG))
+        self.buckets = int(self.members.version().progress or buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.totals.version().number:
-            self.members.replace(cell_members(self.warehouse["audiences"], self.campaigns))
+            self.set_up()
             cells = self.members.read().select(*CELL).distinct().join(self.campaigns.periods(), "campaign")
             self.totals.replace(cells.withColumns(dict.fromkeys(self.names, F.lit(0))))
         return stream
 
+    def set_up(self) -> None:
+        """Store what stays as it is from the first batch on."""
+        members = cell_members(self.warehouse["audiences"], self.campaigns)
+        self.members.replace(self._bucketed(members), progress=str(self.buckets))
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if lacks(self.totals, batch_no):
             both = self.totals.read().union(conform(self.difference(batch, batch_no), self.totals.schema))
@@ -54,40 +67,69 @@ class _RunningTotals(StreamingJob):
 
     @abstractmethod
     def difference(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """What the batch adds to the totals. It must come out the same if the batch is repeated."""
+        """Rows whose sums the batch adds to the totals. They must come out the same if the batch is repeated."""
+
+    def _table(self, name: str, schema: StructType) -> StoredTable:
+        path = f"{self.folder}/{name}"
+        return StoredTable(self.spark, path, schema_of(schema, bucket=INT), "bucket", self.max_writes)
+
+    def _bucketed(self, rows: DataFrame, key: str = "user_id") -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.buckets)))
+
+    def _touched(self, rows: DataFrame, key: str = "user_id") -> tuple[DataFrame, list[int]]:
+        """The distinct keys of some rows, and their buckets."""
+        distinct = self._bucketed(rows.select(key).dropna().distinct(), key)
+        keys, found = materialize_with(distinct, "touched", buckets=F.collect_set("bucket"))
+        return keys.select(key), list(found["buckets"])
 
 
 class CampaignOrders(_RunningTotals):
     """Keeps buyers, boxes, order value and dessert boxes current from a stream of boxes.
 
-    A late box can displace one that was counted. So the boxes are kept, and the buyers in a batch are
-    measured both with and without it.
+    A late box can displace one that was counted. So the boxes are kept, the buyers in a batch are measured
+    anew, and `measured` holds each member's figures with the change that their last batch made.
     """
 
     names = ("buyers", "total_boxes_ordered", "gov", "desserts_ordered")
 
-    def __init__(self, folder: str, campaigns: Campaigns, warehouse: Warehouse):
-        super().__init__(folder, campaigns, warehouse)
-        self.boxes = StoredTable(self.spark, f"{folder}/boxes", schema_of(TABLES["boxes"], batch_no=LONG))
+    def __init__(
+        self,
+        folder: str,
+        campaigns: Campaigns,
+        warehouse: Warehouse,
+        buckets: int = BUCKETS,
+        max_writes: int = MAX_WRITES,
+    ):
+        super().__init__(folder, campaigns, warehouse, buckets, max_writes)
+        self.boxes = self._table("boxes", TABLES["boxes"])
+        changes = {f"more_{name}": kind for name, kind in self.figures.items()}
+        schema = schema_of(_MEMBER_PERIOD, bucket=INT, batch_no=LONG, **self.figures, **changes)
+        key = [*_MEMBER_PERIOD.names, "bucket"]
+        self.measured = KeyedTable(self.spark, f"{folder}/measured", schema, key, "bucket", max_writes)
 
     def difference(self, batch: DataFrame, batch_no: int) -> DataFrame:
         arrived = batch.where(live_box() & self.campaigns.span().holds("delivery_date"))
+        arrived = arrived.withColumn("user_id", F.col("internal_user_id")).where("user_id IS NOT NULL")
+        buyers, buckets = self._touched(arrived)
         if lacks(self.boxes, batch_no):
-            self.boxes.append(arrived.withColumn("batch_no", F.lit(batch_no)), batch_no)
-        buyers = materialize(arrived.selectExpr("internal_user_id AS user_id").distinct(), "buyers")
-        members = by_user(self.members.read()).join(buyers, "user_id", "left_semi")
-        boxes = thinned(self.boxes.read(), "internal_user_id", broadcast_keys(buyers))
-        after = self._totals(members, boxes)
-        if batch_no == 0:
-            return after
-        before = self._totals(members, boxes.where(F.col("batch_no") < batch_no))
-        return after.union(before.selectExpr(*CELL_PERIOD, *(f"-{name}" for name in self.names)))
-
-    def _totals(self, members: DataFrame, boxes: DataFrame) -> DataFrame:
-        metrics = self.names[1:]
-        measured = measure_members(members, self.campaigns, self.warehouse.replacing(boxes=boxes), metrics)
-        return measured.groupBy(*CELL_PERIOD).agg(
-            F.expr("count_if(total_boxes_ordered > 0) AS buyers"), *map(total_of, metrics)
+            self.boxes.append(self._bucketed(arrived), batch_no)
+        if lacks(self.measured, batch_no):
+            self.measured.upsert(self._changed(buyers, buckets).withColumn("batch_no", F.lit(batch_no)), batch_no)
+        changed = self.measured.read(buckets).where(F.col("batch_no") == batch_no)
+        return changed.selectExpr(*CELL_PERIOD, *(f"more_{name} AS {name}" for name in self.names))
+
+    def _changed(self, buyers: DataFrame, buckets: list[int]) -> DataFrame:
+        few = broadcast_keys(buyers)
+        members = by_user(thinned(self.members.read(buckets), "user_id", few)).join(buyers, "user_id", "left_semi")
+        warehouse = self.warehouse.replacing(boxes=thinned(self.boxes.read(buckets), "internal_user_id", few))
+        after = measure_members(members, self.campaigns, warehouse, self.names[1:])
+        before = thinned(self.measured.read(buckets), "user_id", few)
+        before = before.select(*_MEMBER_PERIOD.names, F.struct(*self.names).alias("old"))
+        return (
+            after.withColumn("buyers", F.expr("BIGINT(total_boxes_ordered > 0)"))
+            .join(before, _MEMBER_PERIOD.names, "left")
+            .selectExpr("*", *(f"{name} - coalesce(old.{name}, 0) AS more_{name}" for name in self.names))
+            .where(" OR ".join(f"more_{name} <> 0" for name in self.names))
         )
 
 
@@ -99,30 +141,43 @@ class CampaignEngagement(_RunningTotals):
 
     names = ("total_upgrades", "total_downgrades", "total_using_the_app")
 
-    def __init__(self, folder: str, campaigns: Campaigns, warehouse: Warehouse):
-        super().__init__(folder, campaigns, warehouse)
-        flag = schema_of(_CELL, period_name=TEXT, user_id=LONG, metric=TEXT, batch_no=LONG)
-        self.counted = StoredTable(self.spark, f"{folder}/counted", flag)
+    def __init__(
+        self,
+        folder: str,
+        campaigns: Campaigns,
+        warehouse: Warehouse,
+        buckets: int = BUCKETS,
+        max_writes: int = MAX_WRITES,
+    ):
+        super().__init__(folder, campaigns, warehouse, buckets, max_writes)
+        self.counted = self._table("counted", schema_of(_MEMBER_PERIOD, metric=TEXT, batch_no=LONG))
+        self.devices = self._table("devices", schema_of(external_id=TEXT, user_id=LONG))
+
+    def set_up(self) -> None:
+        super().set_up()
+        self.devices.replace(self._bucketed(account_directory(self.warehouse["users"], "external_id"), "external_id"))
 
     def difference(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        warehouse = self.warehouse.replacing(track_events=batch)
+        app_events = warehouse.app_events().withColumnRenamed("external_user_id", "external_id")
+        seen, buckets = self._touched(app_events, "external_id")
+        owners = self.devices.read(buckets).join(seen, "external_id", "left_semi")
+        planners = warehouse.web_events().where(F.col("event") == PLAN_CHANGED)
+        users, buckets = self._touched(owners.select("user_id").union(planners.select("user_id")))
         if lacks(self.counted, batch_no):
-            self.counted.append(self._new_flags(batch).withColumn("batch_no", F.lit(batch_no)), batch_no)
+            accounts = conform(owners.withColumnRenamed("user_id", "internal_user_id"), TABLES["users"])
+            flags = self._new_flags(users, buckets, warehouse.replacing(users=accounts))
+            self.counted.append(flags.withColumn("batch_no", F.lit(batch_no)), batch_no)
         counts = [F.count_if(F.col("metric") == metric_behind(name)).alias(name) for name in self.names]
-        return self.counted.read().where(F.col("batch_no") == batch_no).groupBy(*CELL_PERIOD).agg(*counts)
-
-    def _new_flags(self, events: DataFrame) -> DataFrame:
-        warehouse = self.warehouse.replacing(track_events=events)
-        devices = warehouse.app_events().selectExpr("external_user_id AS external_id", "platform").distinct()
-        app_users = account_directory(warehouse["users"], "external_id").join(devices, "external_id")
-        plan_users = warehouse.web_events().where(F.col("event") == PLAN_CHANGED)
-        users = materialize(app_users.select("user_id").union(plan_users.select("user_id")).distinct(), "visitors")
+        return self.counted.read(buckets).where(F.col("batch_no") == batch_no).groupBy(*CELL_PERIOD).agg(*counts)
 
+    def _new_flags(self, users: DataFrame, buckets: list[int], warehouse: Warehouse) -> DataFrame:
         metrics = [metric_behind(name) for name in self.names]
-        members = by_user(self.members.read()).join(users, "user_id", "left_semi")
-        counted = self.counted.read().join(users, "user_id", "left_semi")
+        members = by_user(self.members.read(buckets).join(users, "user_id", "left_semi"))
+        counted = self.counted.read(buckets).join(users, "user_id", "left_semi")
         return (
             measure_members(members, self.campaigns, warehouse, metrics)
-            .unpivot(["user_id", *CELL_PERIOD], metrics, "metric", "is_set")
+            .unpivot(["user_id", *CELL_PERIOD, "bucket"], metrics, "metric", "is_set")
             .where("is_set")
             .join(counted, ["user_id", *CELL_PERIOD, "metric"], "left_anti")
         )

@@ -9,7 +9,7 @@ from cellgauge.functions.dates import local_day
 from cellgauge.functions.facts import qualifying_box
 from cellgauge.runtime import broadcast_keys, collect_small, thinned
 from cellgauge.sources.schemas import DAY, INSTANT, INT, LONG, TEXT, schema_of
-from cellgauge.sources.stored import StoredTable
+from cellgauge.sources.stored import MAX_WRITES, StoredTable
 from cellgauge.streaming.job import StreamingJob, lacks
 
 FOLLOW_UP_DAYS = 14
@@ -29,7 +29,7 @@ class RedemptionOrders(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.arrivals = StoredTable(spark, f"{folder}/arrivals", ARRIVAL, partition_by="month")
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals", ARRIVAL, "month", MAX_WRITES)
         self.matches = StoredTable(spark, f"{folder}/matches", MATCH)
 
     def prepare(self, offers: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ class RedemptionOrders(StreamingJob):
     def _completed_by(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The matches whose later half first arrived in this batch."""
         nearby = f"transform(sequence(-{FOLLOW_UP_DAYS}, {FOLLOW_UP_DAYS}), n -> STRING(trunc(day + n, 'month')))"
-        touched = batch.select("day").distinct().selectExpr(f"array_distinct({nearby}) AS months")
-        months = {month for row in collect_small(touched, "days") for month in row.months}
+        touched = batch.select("day").distinct().selectExpr(f"explode({nearby}) AS month").distinct()
+        months = [row.month for row in collect_small(touched, "months")]
         known = (
             thinned(self.arrivals.read(months), "user_id", broadcast_keys(batch.select("user_id")))
             .groupBy(*_REDEMPTION.names, "day")

@@ -1,6 +1,9 @@
 """Streaming jobs give the batch answer, in any arrival order and however often they are stopped."""
 
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import count
 
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from cellgauge.queries import streams
 from cellgauge.queries.snapshot import open_snapshot
 from cellgauge.queries.statements import statement
+from cellgauge.sources import folders
 from cellgauge.sources.folders import read_folders, watch_folders
 from cellgauge.sources.stored import StoredTable
 from cellgauge.sources.templates import read_templates
@@ -21,7 +25,7 @@ from cellgauge.streaming.replay import replay
 from cellgauge.streaming.send_lists import SendListIntake
 from cellgauge.streaming.subscriptions import SubscriptionState
 from tests.deliveries import Delivery, write_files
-from tests.helpers import assert_matches_sql, assert_same_rows, sql_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, campaigns_of, sql_rows, table, template, warehouse_of
 
 
 @pytest.fixture
@@ -134,4 +138,81 @@ def test_redemption_orders(spark, messy, inputs, tmp_path, run_with_stops):
 
 def test_app_sessions(spark, messy, inputs, tmp_path, run_with_stops):
     job = run_with_stops(lambda: AppSessions(spark, str(tmp_path)), shuffled(inputs.warehouse["track_events"]))
-    assert_matches_sql(job.sessions.read(), messy, statement("stream_app_sessions"))
+    assert_matches_sql(job.sessions(), messy, statement("stream_app_sessions"))
+
+
+def test_old_hidden_and_empty_lists_are_taken_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "LONG_FILE_BYTES", 20)
+    root, templates = tmp_path / "root", table(spark, "campaign_templates", template("W"))
+    deliveries = [
+        {"W/Offer 1.csv": b"user_id\n1\n"},
+        {"W/Offer 2.csv": b"user_id,long_enough_to_be_cut\n2\n"},
+        {"W/_wave2/Offer 3.csv": b"user_id\n3\n", "W/Offer 4.xlsx": b""},
+    ]
+    for months_back, files in enumerate(deliveries):
+        write_files(root, files)
+        for path in files:
+            os.utime(root / path, (0, (root / path).stat().st_mtime - months_back * 31 * 86_400))
+        job = SendListIntake(spark, f"{tmp_path}/job", templates)
+        job.catch_up(watch_folders(spark, str(root)))
+    assert_same_rows(job.recipients.read().select("user_id"), [(1,), (2,), (3,)])
+    assert_same_rows(job.quarantined().select("path", "reason"), [("W/Offer 4.xlsx", "unreadable")])
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The partitions that are read, by table."""
+    seen, list_folders = defaultdict(set), StoredTable.folders
+
+    def watching(self, partitions=None):
+        found = list_folders(self, partitions)
+        seen[self.path.rpartition("/")[2]].update(folder.rpartition("=")[2] for folder in found if self.partition_by)
+        return found
+
+    monkeypatch.setattr(StoredTable, "folders", watching)
+    return seen
+
+
+def most_writes(*tables):
+    return max(max(Counter(stored.version().folders.values()).values()) for stored in tables)
+
+
+def test_twenty_appends_rewrite_only_crowded_partitions(spark, tmp_path, opened):
+    stored = StoredTable(spark, str(tmp_path), spark.range(0).withColumn("day", F.lit("")).schema, "day", max_writes=4)
+    for number in range(20):
+        stored.append(spark.sql(f"SELECT {number} AS id, '{'busy' if number else 'quiet'}' AS day"))
+        assert most_writes(stored) <= 4
+    assert list(opened.values()) == [{"busy"}]
+    assert sorted(row.id for row in stored.read().collect()) == list(range(20))
+
+
+def test_a_batch_of_boxes_opens_only_its_bucket(spark, tmp_path, opened):
+    warehouse = warehouse_of(spark, audiences=[("Winter", "Offer", user) for user in range(40)])
+    job = CampaignOrders(str(tmp_path), campaigns_of(spark, template()), warehouse, buckets=8, max_writes=2)
+    job.prepare(None)
+    for batch_no, (user, day) in enumerate([(2, 9), (1, 13), (1, 12), (1, 11)]):
+        opened.clear()
+        box = (user, date(2024, 1, day), "2402", "normal", "shipped", 1, Decimal(day), 0)
+        job.apply(table(spark, "boxes", [box]), batch_no)
+        assert len(set().union(*opened.values())) == 1 and most_writes(job.boxes, job.measured) <= 2
+    assert_same_rows(job.totals.read().select(*job.names), [(2, 2, Decimal("20.00"), 0)])
+
+
+def test_a_batch_of_events_opens_only_its_buckets_and_months(spark, tmp_path, opened):
+    users = range(40)
+    warehouse = warehouse_of(
+        spark, audiences=[("Winter", "Offer", user) for user in users], users=[(user, str(user)) for user in users]
+    )
+    campaigns = campaigns_of(spark, template(promo_period_end_date="current_date"))
+    engagement = CampaignEngagement(f"{tmp_path}/engagement", campaigns, warehouse, buckets=8, max_writes=2)
+    engagement.prepare(None)
+    visits = AppSessions(spark, f"{tmp_path}/visits", max_writes=2)
+    for batch_no, (user, month) in enumerate([(1, 1), (2, 3), (2, 3), (2, 3)]):
+        opened.clear()
+        at = datetime(2024, month, 10) + timedelta(minutes=20 * batch_no)
+        events = table(spark, "track_events", [(batch_no, "ios", None, str(user), "App Opened", at, at)])
+        for job in (engagement, visits):
+            job.apply(job.prepare(events), batch_no)
+        assert max(map(len, opened.values())) == 1 and most_writes(visits.events, visits.visits) <= 2
+    assert_same_rows(engagement.totals.read().select("total_using_the_app"), [(2,)])
+    assert_same_rows(visits.sessions().select("external_user_id", "messages"), [("1", 1), ("2", 3)])
