@@ -9,6 +9,7 @@ from cellgauge.functions.identifiers import folded_email
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.graphs import connected_components
+from cellgauge.operators.skew import salted_lookup
 from cellgauge.runtime import by_user, materialize
 
 
@@ -31,15 +32,16 @@ def identity_clusters(users: DataFrame) -> DataFrame:
 
     # Each row is linked to one other row with the same value, never to all of them.
     shared = tokens.groupBy("kind", "value").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    edges = tokens.join(materialize(shared.where("holders > 1"), "shared-values"), ["value", "kind"])
-    accounts = (
+    edges = salted_lookup(tokens, materialize(shared.where("holders > 1"), "shared-values"), ["value", "kind"])
+    accounts = materialize(
         rows.where("account IS NOT NULL")
         .join(connected_components(edges.select("node", "other")), "node", "left")
         .selectExpr("account AS user_id", "coalesce(component, node) AS component")
-        .distinct()
+        .distinct(),
+        "accounts",
     )
     sizes = accounts.groupBy("component").agg(F.min("user_id").alias("lowest"), F.count("*").alias("size"))
-    return accounts.join(materialize(sizes.where("size > 1"), "clusters"), "component", "left").selectExpr(
+    return salted_lookup(accounts, materialize(sizes.where("size > 1"), "clusters"), ["component"], "left").selectExpr(
         "user_id", "coalesce(lowest, user_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
 

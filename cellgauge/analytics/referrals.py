@@ -15,8 +15,8 @@ from cellgauge.operators.audience import cell_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.graphs import breadth_first, trace_forest
 from cellgauge.operators.identity import account_directory
-from cellgauge.operators.skew import with_preceding
-from cellgauge.runtime import materialize
+from cellgauge.operators.skew import salted_lookup, with_preceding
+from cellgauge.runtime import SMALL_BYTES, SMALL_ROWS, materialize, materialize_with, text_size
 from cellgauge.sources.warehouse import Warehouse
 
 
@@ -119,15 +119,17 @@ def referral_spread(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareh
     )
 
     def addresses_invited_by(users: DataFrame) -> DataFrame:
-        sent = users.select("user_id", "campaign").join(invites, "user_id").join(campaigns.calendar, "campaign")
-        return sent.where("day BETWEEN start_date AND last_end_date").select("email", "campaign")
+        sent = _reached_rows(invites, users.select("user_id", "campaign").distinct(), "user_id")
+        in_time = sent.join(campaigns.calendar, "campaign").where("day BETWEEN start_date AND last_end_date")
+        return in_time.select("email", "campaign")
 
     members = cell_members(audiences, campaigns, "test_group").join(campaigns.calendar, "campaign", "left_semi")
     addresses = breadth_first(
         addresses_invited_by(members.where("test_group = 'Test'")),
-        lambda reached: addresses_invited_by(reached.join(owners, "email")),
+        lambda reached: addresses_invited_by(_reached_rows(owners, reached, "email")),
     )
-    invited = addresses.join(owners, "email").selectExpr("user_id", "campaign", "hop + 1 AS hop", "false AS held_out")
+    invited = _reached_rows(owners, addresses, "email")
+    invited = invited.selectExpr("user_id", "campaign", "hop + 1 AS hop", "false AS held_out")
     listed = members.selectExpr("user_id", "campaign", "IF(test_group = 'Test', 0, NULL)", "test_group = 'Control'")
     return (
         invited.union(listed)
@@ -139,6 +141,14 @@ def referral_spread(audiences: DataFrame, campaigns: Campaigns, warehouse: Wareh
     )
 
 
+def _reached_rows(rows: DataFrame, frontier: DataFrame, key: str) -> DataFrame:
+    """Join a large table to a frontier: without shuffling the table if the frontier is small, else with salt."""
+    frontier, found = materialize_with(frontier, "frontier", rows=F.count("*"), size=text_size())
+    if found["rows"] <= SMALL_ROWS and found["size"] <= SMALL_BYTES:
+        return rows.join(F.broadcast(frontier), key)
+    return salted_lookup(rows, frontier, [key])
+
+
 def _activations(warehouse: Warehouse) -> DataFrame:
     changes = warehouse["status_changes"].where(F.col("change_type") == ACTIVATION).select("user_id", "created_at")
     return changes.dropna().groupBy("user_id").agg(F.min("created_at").alias("activated_at"))

@@ -23,6 +23,7 @@ from cellgauge.runtime import discard, in_chunks, in_parallel, materialize, mate
 EDGES_PER_CHUNK = 2_000_000
 # A graph is squared only while that gives at most this many times its first number of edges.
 MAX_FILL = 8
+_FRONTIERS_PER_FOLD = 6
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -81,13 +82,18 @@ def breadth_first(seeds: DataFrame, neighbours: Callable[[DataFrame], DataFrame]
     `neighbours` gives the rows one step on from a frame of rows, in the same columns.
     """
     frontier = materialize(seeds.distinct(), "frontier")
-    reached = frontier.withColumn("hop", F.lit(0))
+    reached, parts = frontier.withColumn("hop", F.lit(0)), [frontier]
     for hop in itertools.count(1):
         unseen = neighbours(frontier).distinct().join(reached, seeds.columns, "left_anti")
         frontier, found = materialize_with(unseen, "frontier", rows=F.count("*"))
         if not found["rows"]:
             return reached
         reached = reached.unionByName(frontier.withColumn("hop", F.lit(hop)))
+        parts.append(frontier)
+        if len(parts) > _FRONTIERS_PER_FOLD:
+            reached = materialize(reached, "reached")
+            discard(*parts[:-1])
+            parts = [frontier, reached]
 
 
 def accumulate_flow(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -117,11 +123,11 @@ def _climb(nodes: DataFrame, distance: int) -> DataFrame:
     """Let each node take over what its ancestor has seen above, and hand it what it has counted below."""
     climbing = nodes.where("ancestor IS NOT NULL")
     above = nodes.selectExpr("node AS via", "ancestor", "root", f"depth + {distance} AS depth")
-    climbed = climbing.selectExpr("node", "parent", "below", "ancestor AS via").join(above, "via").drop("via")
+    climbed = salted_lookup(climbing.selectExpr("node", "parent", "below", "ancestor AS via"), above, ["via"])
     own_values = [F.max(name).alias(name) for name in ("parent", "ancestor", "root", "depth")]
     return (
         nodes.where("ancestor IS NULL")
-        .unionByName(climbed)
+        .unionByName(climbed.drop("via"))
         .unionByName(climbing.selectExpr("ancestor AS node", "below"), allowMissingColumns=True)
         .groupBy("node")
         .agg(*own_values, F.sum("below").alias("below"))

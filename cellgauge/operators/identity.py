@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.identifiers import blank_to_null, folded_email
-from cellgauge.operators.skew import salted_lookup
-from cellgauge.runtime import broadcast_if_small, collect_small
+from cellgauge.operators.skew import salted_join, salted_lookup
+from cellgauge.runtime import broadcast_if_small, collect_small, materialize
 from cellgauge.sources.schemas import IDENTIFIERS
 
 # The column of `users` in which each listed identifier is looked up.
@@ -53,18 +53,19 @@ def resolve_users(audiences: DataFrame, users: DataFrame, choices: DataFrame | N
     keyed = chosen.selectExpr("*", "matched_on AS route", f"CASE matched_on {lookup} END AS lookup")
     sought = keyed.where("lookup IS NOT NULL").drop("user_id")
     directory = _lookups(_accounts(users), routes, "user_id")
-    # Listing the unknown values too makes this an inner join, which Spark can split on whichever side is hot.
+    # Listing the unknown values too makes this an inner join, which can be split on whichever side is hot.
     unknown = sought.select(*_LOOKUP).distinct().join(directory.select(*_LOOKUP).distinct(), _LOOKUP, "left_anti")
-    linked = sought.join(directory.distinct().unionByName(unknown, allowMissingColumns=True), _LOOKUP)
+    entries = directory.distinct().unionByName(unknown, allowMissingColumns=True)
+    linked = salted_join(sought, entries, _LOOKUP, like=(sought, directory))
     return keyed.where("lookup IS NULL").unionByName(linked).select(*audiences.columns, "matched_on")
 
 
 def match_rates(audiences: DataFrame, users: DataFrame) -> DataFrame:
     """Per campaign and identifier: how many listed values lead to an account, and how many to several."""
     listed = _lookups(audiences, _exact_routes(), "campaign").distinct()
-    directory = _lookups(_accounts(users), _exact_routes(), "user_id").distinct()
+    directory = materialize(_lookups(_accounts(users), _exact_routes(), "user_id").distinct(), "directory")
     per_value = listed.join(directory.groupBy(*_LOOKUP).agg(F.count("*").alias("accounts")), _LOOKUP, "left")
-    per_user = listed.join(directory, _LOOKUP).select("user_id", "campaign", "route").distinct()
+    per_user = salted_lookup(directory, listed, _LOOKUP).select("user_id", "campaign", "route").distinct()
     return (
         per_value.unionByName(per_user, allowMissingColumns=True)
         .groupBy("campaign", F.col("route").alias("identifier_name"))

@@ -8,31 +8,37 @@ from pyspark.sql import DataFrame
 
 from cellgauge.operators.audience import CELL
 from cellgauge.operators.campaigns import Campaigns
-from cellgauge.runtime import collect_small
 from cellgauge.sources.warehouse import Warehouse
 
+# What a member must have redeemed. On the discount route, the offer is empty.
+_DEAL = ("_route", "_offer", "_discount")
+
 
 def with_redemption(members: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
     """Add `offer_redeemed` to cell members. The tables of a route that no campaign takes are not opened."""
     cells = campaigns.cells
-    taken = {row.route for row in collect_small(cells.select("route"), "cells")}
-    found = [trace(cells.where(f"route = '{route}'"), warehouse) for route, trace in _ROUTES.items() if route in taken]
+    found = [trace(warehouse) for route, trace in _ROUTES.items() if not cells.where(f"route = '{route}'").isEmpty()]
     if not found:
         return members.selectExpr("*", "false AS offer_redeemed")
-    redeemers = reduce(DataFrame.union, found).distinct().selectExpr("*", "true AS offer_redeemed")
-    return members.join(redeemers, ["user_id", *CELL], "left").fillna(False, "offer_redeemed")
+    redeemed = reduce(DataFrame.union, found).dropna().distinct().toDF("user_id", *_DEAL)
+    deals = cells.selectExpr(*CELL, "route", "IF(route = 'offer', offer_campaign_name, '')", "discount_name")
+    return (
+        members.join(deals.toDF(*CELL, *_DEAL), CELL, "left")
+        .join(redeemed.selectExpr("*", "true AS offer_redeemed"), ["user_id", *_DEAL], "left")
+        .selectExpr(*members.columns, "offer_redeemed IS NOT NULL AS offer_redeemed")
+    )
 
 
-def _offer_redeemers(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _offer_redeemers(warehouse: Warehouse) -> DataFrame:
     used = warehouse["offers"].where("offer_redeemed_at IS NOT NULL")
-    return used.join(cells, ["offer_campaign_name", "discount_name"]).selectExpr("internal_user_id AS user_id", *CELL)
+    return used.selectExpr("internal_user_id", "'offer'", "offer_campaign_name", "discount_name")
 
 
-def _discount_redeemers(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _discount_redeemers(warehouse: Warehouse) -> DataFrame:
     # A promotion's id can equal somebody else's grant, so the user must match as well.
     uses = warehouse["discount_redemptions"].selectExpr("internal_user_id AS user_id", "discount_or_promo_id AS id")
-    grants = warehouse["user_discounts"].join(cells, "discount_name")
-    return grants.join(uses.distinct(), ["id", "user_id"], "left_semi").select("user_id", *CELL)
+    used = warehouse["user_discounts"].join(uses.distinct(), ["id", "user_id"], "left_semi")
+    return used.selectExpr("user_id", "'discount'", "'' AS offer", "discount_name")
 
 
 _ROUTES = {"offer": _offer_redeemers, "discount": _discount_redeemers}

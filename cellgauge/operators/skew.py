@@ -8,29 +8,57 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellgauge.runtime import shuffle_partitions
+from cellgauge.runtime import in_parallel, shuffle_partitions
 
 MOST_HOT_KEYS = 100
 
 
 def salted_lookup(rows: DataFrame, directory: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of rows to a directory with one entry per key, with hot keys shared out among tasks.
+    """Inner or left join of rows to a directory with few entries per key, with hot keys shared out among tasks.
 
     One pass with a frequent-items sketch finds the keys that hold more than a partition's fair share. Only
     their entries are copied, and only as often as it takes. The result does not depend on the sketch.
     """
+    (shares,) = _shares(on, rows)
+    return _join_in_shares(rows, directory, on, how, shares, None)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], like: Sequence[DataFrame] | None = None
+) -> DataFrame:
+    """Inner join that shares out the hot keys of either side among tasks, as `salted_lookup` does for one.
+
+    `like` may give two frames that are cheaper to scan than the sides and have about the same keys.
+    """
+    return _join_in_shares(left, right, on, "inner", *_shares(on, *(like or (left, right))))
+
+
+def _shares(on: Sequence[str], *sides: DataFrame) -> list[Column | None]:
+    """For each frame: among how many tasks a row's key is to be shared, or None if no key is hot."""
     key = F.xxhash64(*on)
-    sketched = rows.select(key.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {MOST_HOT_KEYS})")
-    total, frequent = sketched.first()
-    fair_share = max(total / shuffle_partitions(rows.sparkSession), 1)
-    hot = [f"{hashed}L, {math.ceil(2 * count / fair_share)}" for hashed, count in frequent if count > fair_share]
-    if not hot:
-        return rows.join(directory, list(on), how)
-    shares = F.coalesce(F.expr(f"map({', '.join(hot)})")[key], F.lit(1))
-    # The partition number tells exact copies apart, and stays the same when a task is repeated.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shares))
-    copies = directory.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+    def of(rows: DataFrame) -> Column | None:
+        sketched = rows.select(key.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {MOST_HOT_KEYS})")
+        total, frequent = sketched.first()
+        fair_share = max(total / shuffle_partitions(rows.sparkSession), 1)
+        hot = [f"{hashed}L, {math.ceil(4 * count / fair_share)}" for hashed, count in frequent if count > fair_share]
+        return F.coalesce(F.expr(f"map({', '.join(hot)})")[key], F.lit(1)) if hot else None
+
+    return in_parallel(sides[0].sparkSession, of, sides) if len(sides) > 1 else list(map(of, sides))
+
+
+def _join_in_shares(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *shares_by_side: Column | None
+) -> DataFrame:
+    sides, salts = [left, right], []
+    for side, shares in enumerate(shares_by_side):
+        if shares is not None:
+            salts.append(f"_salt_{side}")
+            # The partition number tells exact copies apart, and stays the same when a task is repeated.
+            draw = F.hash(F.spark_partition_id(), *sides[side].columns)
+            sides[side] = sides[side].withColumn(salts[-1], F.pmod(draw, shares))
+            sides[1 - side] = sides[1 - side].withColumn(salts[-1], F.explode(F.sequence(F.lit(0), shares - 1)))
+    return sides[0].join(sides[1], [*on, *salts], how).drop(*salts)
 
 
 def with_preceding(

@@ -6,16 +6,18 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from cellgauge import runtime
+from cellgauge import Campaigns, runtime
 from cellgauge.analytics.subscriptions import subscription_spells
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.identity import resolve_users
+from cellgauge.operators.redemption import with_redemption
 from cellgauge.operators.segments import segment_totals
-from cellgauge.operators.skew import salted_lookup, with_preceding
+from cellgauge.operators.skew import salted_join, salted_lookup, with_preceding
 from cellgauge.queries import business, cells, jobs, members
 from cellgauge.queries.snapshot import open_snapshot, open_table
 from cellgauge.queries.statements import statement
-from tests.helpers import assert_matches_sql, assert_same_rows
+from cellgauge.sources.schemas import TABLES, conform
+from tests.helpers import assert_matches_sql, assert_same_rows, table, warehouse_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SPLIT_EVERY_JOIN = NO_BROADCASTS | {
@@ -103,6 +105,41 @@ def test_a_salted_lookup_spreads_a_key_with_half_of_all_rows(spark, session_sett
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
 
 
+def largest_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_salted_join_spreads_the_hot_keys_of_both_sides(spark, session_settings):
+    session_settings(NO_BROADCASTS | PLAIN_SPARK | {"spark.sql.shuffle.partitions": "32"})
+    left = spark.range(9000).selectExpr("IF(id % 3 = 0, 1, id) AS key", "id AS one")
+    right = spark.range(9000).selectExpr("IF(id % 3 = 0, 2, id) AS key", "id AS other")
+    joined = salted_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key").collect())
+    assert largest_share(joined) < 0.1
+
+
+@pytest.mark.parametrize("hot", ["audiences", "users"])
+def test_an_address_with_a_third_of_all_rows_is_linked_by_many_tasks(spark, session_settings, hot):
+    session_settings(NO_BROADCASTS | PLAIN_SPARK | {"spark.sql.shuffle.partitions": "32"})
+
+    def rows(name, *columns):
+        email = f"IF(id % 3 = 0 AND '{name}' = '{hot}', 1, id) AS email"
+        return conform(spark.range(9000, numPartitions=32).selectExpr(email, *columns), TABLES[name])
+
+    linked = resolve_users(rows("audiences", "'Winter' AS campaign"), rows("users", "id AS internal_user_id"))
+    assert largest_share(linked) < 0.1
+
+
+def test_redemption_takes_more_cells_than_fit_in_memory(spark):
+    names = ("id DIV 20 AS campaign", "id % 20 + 1 AS row_no", "id AS target_name", "'SAVE' AS discount_name")
+    sheets = conform(spark.range(runtime.SMALL_ROWS + 20).selectExpr(*names), TABLES["campaign_templates"])
+    warehouse = warehouse_of(spark, user_discounts=[(5, "SAVE", 1), (6, "SAVE", 2)], discount_redemptions=[(1, 5)])
+    listed = table(spark, "audiences", [("0", "7", 1), ("0", "7", 2)])
+    redeemed = with_redemption(listed, Campaigns.from_templates(sheets), warehouse)
+    assert_same_rows(redeemed.select("user_id", "offer_redeemed"), [(1, True), (2, False)])
+
+
 @pytest.mark.parametrize("rows_per_block", [1, 7, 1000])
 def test_running_sums_carry_across_blocks(spark, rows_per_block):
     rows = spark.range(100).selectExpr("id", "IF(id % 2 = 0, 'even', NULL) AS kind")
