@@ -17,9 +17,15 @@ from cellgauge.models.features import HISTORY, HISTORY_FEATURES, fit_regression,
 from cellgauge.runtime import materialize
 from cellgauge.sources.warehouse import Warehouse
 
+CHURN_WINDOWS = 8
 
-def churn_risk(warehouse: Warehouse, cutoff: date, days: int = 28, training_windows: int = 8) -> DataFrame:
-    """For each user active before the cut-off: the `risk` of canceling in the next days, and whether they did."""
+
+def churn_risk(warehouse: Warehouse, cutoff: date, days: int = 28, training_windows: int = CHURN_WINDOWS) -> DataFrame:
+    """For each user active before the cut-off: the `risk` of canceling in the next days, and whether they did.
+
+    The classifier learns from the last `training_windows` windows before the cut-off. Each example's features
+    still cover the user's whole history.
+    """
     users = warehouse["status_changes"].select("user_id").dropna().distinct()
     windows = snapshots(users, warehouse, _starts(cutoff, days, training_windows), days, [*HISTORY, "canceled"])
     past, present = _split(windows.where("active_before"), cutoff)
@@ -27,12 +33,16 @@ def churn_risk(warehouse: Warehouse, cutoff: date, days: int = 28, training_wind
     return predict(model, present, HISTORY_FEATURES, "risk").select("user_id", "canceled", "risk")
 
 
-def value_forecast(warehouse: Warehouse, cutoff: date, days: int = 56, training_windows: int = 3) -> DataFrame:
+def value_forecast(warehouse: Warehouse, cutoff: date, days: int = 56) -> DataFrame:
     """For each past buyer: the `predicted_gov` and the `actual_gov` of the days from the cut-off on.
 
     Spend is modelled in units of the customer's own average box, so one model fits small and large plans.
+    It learns from every window back to the first delivery.
     """
-    buyers = warehouse["boxes"].where(qualifying_box()).selectExpr("internal_user_id AS user_id").distinct()
+    boxes = warehouse["boxes"].where(qualifying_box())
+    buyers = boxes.selectExpr("internal_user_id AS user_id").distinct()
+    history_days = boxes.agg(F.datediff(day_literal(cutoff), F.min("delivery_date"))).first()[0] or 0
+    training_windows = max(history_days - 1, 0) // days
     windows = snapshots(buyers, warehouse, _starts(cutoff, days, training_windows), days, [*HISTORY, "spend"])
     priced = windows.where("lifetime_boxes > 0").selectExpr(
         "*", "greatest(DOUBLE(lifetime_gov) / lifetime_boxes, 1) AS box_value"

@@ -30,17 +30,19 @@ TRAITS = {
 }
 # The weight, in responders, of the assumption that responders are like everybody else.
 PRIOR_RESPONDERS = 20
+SHARE = 0.05
 
 
 def lookalike_audiences(
-    audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse, share: float = 0.05
+    audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse, share: float = SHARE, seed: int = 0
 ) -> DataFrame:
     """For each campaign with responders: about the top `share` of the users it did not list, with a `score`.
 
     Users as they are now are compared with the responders as they were before the campaign. The score is
     the naive Bayes log-likelihood ratio over banded traits; above zero, a user is more like the responders
-    than like the whole base, and nobody else is listed. Users with the same bands share a score and are
-    taken or left together, so profiles are scored and ranked, and the users themselves never are.
+    than like the whole base, and nobody else is listed. Users with the same bands share a score, so
+    profiles are scored and ranked, and the users themselves never are. The profile that straddles the end of the
+    list is split by a seeded hash of the user.
     """
     tomorrow = campaigns.as_of + timedelta(days=1)
     everyone = snapshots(known_users(warehouse["users"]), warehouse, [tomorrow], 1, TRAITS)
@@ -67,9 +69,10 @@ def lookalike_audiences(
             "*", f"sum(free) OVER ({best_first}) - free AS better", "sum(free) OVER (PARTITION BY campaign) AS all_free"
         )
         .where((F.col("better") < share * F.col("all_free")) & (F.col("score") > 0))
-        .select("campaign", "profile", "score")
+        .select("campaign", "profile", "score", F.expr(f"try_divide({share} * all_free - better, free) AS taken"))
     )
-    matches = users.join(broadcast_if_small(chosen), "profile")
+    draw = F.pmod(F.xxhash64("user_id", "campaign", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
+    matches = users.join(broadcast_if_small(chosen), "profile").where(draw < F.col("taken"))
     return matches.join(listed, ["user_id", "campaign"], "left_anti").select("campaign", "user_id", "score")
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellgauge.functions.dates import day_literal
 from cellgauge.models.features import profile
 from cellgauge.operators.audience import CELL, cell_members
 from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.identity import known_users
-from cellgauge.operators.metrics import measure_members
+from cellgauge.operators.metrics import measure
 from cellgauge.operators.settings import PROMO
-from cellgauge.runtime import collect_small, materialize
+from cellgauge.runtime import broadcast_if_small, by_user, collect_small, materialize
 from cellgauge.sources.warehouse import Warehouse
 
 # Lower bounds of the bands within which users count as alike. The top band of spend sets outliers apart.
@@ -23,28 +24,30 @@ MATCHED_ON = {
     "days_since_last_box": (8, 29, 91),
 }
 
+_WINDOW = ["start_date", "end_date"]
+# What a user adds to their stratum. These are sums, so a campaign's own users can be taken out of a shared pool.
+_SUMS = {"n": "1", "buyers": "INT(total_boxes_ordered > 0)", "gov": "gov", "squares": "pow(gov, 2)", "before": "gov_56d"}
+
 
 def matched_lift(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
     """Per cell of each campaign without a control: promo results against those of similar uncontacted users.
 
     This is coarsened exact matching (Iacus, King and Porro, 2012). Users are banded by their history before
     the start, and a member is compared with the mean of all users in the same bands who are on none of the
-    campaign's lists. No pairs of users are formed. Members with no such user are counted in `members` but
-    not in `matched_members` or the estimates. `baseline_gap` is what difference in spend is left in the
-    eight weeks before; like any matching, this cannot correct for what the history does not show.
+    campaign's lists and in no test cell of a promotion that overlaps its own. No pairs of users are formed.
+    Members with no such user are counted in `members` but not in `matched_members` or the estimates.
+    `baseline_gap` is what difference in spend is left in the eight weeks before; like any matching, this cannot
+    correct for what the history does not show.
     """
-    uncontrolled = campaigns.calendar.join(campaigns.cells.where("test_group = 'Control'"), "campaign", "left_anti")
-    names = [row.campaign for row in collect_small(uncontrolled.select("campaign"), "campaigns")]
-    people = _members_and_others(audiences, campaigns, warehouse, names)
     strata = materialize(
-        measure_members(people, campaigns.only(names), warehouse, [*MATCHED_ON, "total_boxes_ordered", "gov"], PROMO)
-        .groupBy(*CELL, profile(MATCHED_ON).alias("profile"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(INT(total_boxes_ordered > 0)) AS order_rate"),
-            F.expr("avg(DOUBLE(gov)) AS gov"),
-            F.expr("coalesce(var_samp(gov), 0) AS variance"),
-            F.expr("avg(DOUBLE(gov_56d)) AS baseline"),
+        _strata(audiences, campaigns, warehouse).selectExpr(
+            *CELL,
+            "profile",
+            "n",
+            "buyers / n AS order_rate",
+            "DOUBLE(gov) / n AS gov",
+            "greatest(try_divide(squares - pow(gov, 2) / n, n - 1), 0) AS variance",
+            "DOUBLE(before) / n AS baseline",
         ),
         "strata",
     )
@@ -73,16 +76,50 @@ def matched_lift(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehous
     )
 
 
-def _members_and_others(
-    audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse, names: list[str]
+def _strata(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
+    """The sums per profile of each cell without a control and, with a null target, of its campaign's comparison."""
+    promos = campaigns.periods(PROMO).select("campaign", *_WINDOW)
+    controlled = campaigns.cells.where("test_group = 'Control'")
+    runs = broadcast_if_small(promos.join(controlled, "campaign", "left_anti"))
+    members = cell_members(audiences, campaigns, "test_group")
+    treatments = members.where("test_group = 'Test'").join(promos, "campaign")
+    members = members.join(runs, "campaign")
+    people = _measured_people(members, treatments, runs, campaigns, warehouse)
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "profile").agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+    listed = audiences.select("user_id", "campaign").distinct().join(runs, "campaign")
+    pool = summed(people.where("comparable"), *_WINDOW).join(runs, _WINDOW).drop(*_WINDOW)
+    own = summed(listed.join(people.where("comparable"), ["user_id", *_WINDOW]), "campaign")
+    others = pool.unionByName(own.withColumns({name: -F.col(name) for name in _SUMS}))
+    cells = summed(members.join(people, ["user_id", *_WINDOW]), *CELL)
+    return cells.unionByName(summed(others, "campaign").where("n > 0"), allowMissingColumns=True)
+
+
+def _measured_people(
+    members: DataFrame, treatments: DataFrame, runs: DataFrame, campaigns: Campaigns, warehouse: Warehouse
 ) -> DataFrame:
-    """The cell members of the campaigns and, with a null target, every user whom a campaign did not list."""
-    listed = audiences.where(F.col("campaign").isin(names) & F.col("user_id").isNotNull())
-    listed_in = listed.groupBy("user_id").agg(F.collect_set("campaign").alias("listed_in"))
-    unlisted_in = F.array_except(F.lit(names).cast("array<string>"), F.coalesce("listed_in", F.array()))
-    others = (
+    """Members and untreated users, measured once for each distinct window however many campaigns share it."""
+    dates = {(run.start_date, run.end_date) for run in collect_small(runs, "campaigns")}
+    windows = F.array(*(F.struct(*map(day_literal, window)) for window in sorted(dates)))
+    window = F.struct(*_WINDOW)
+    people = (
         known_users(warehouse["users"])
-        .join(listed_in, "user_id", "left")
-        .select("user_id", F.explode(unlisted_in).alias("campaign"))
+        .withColumn("known", F.lit(True))
+        .unionByName(members.select("user_id", window.alias("member_in")), allowMissingColumns=True)
+        .unionByName(treatments.select("user_id", window.alias("treated_in")), allowMissingColumns=True)
+        .transform(by_user)
+        .groupBy("user_id")
+        .agg(F.count("known").alias("known"), *(F.collect_set(name).alias(name) for name in ("member_in", "treated_in")))
+        .select("*", F.inline(windows.cast("array<struct<start_date: date, end_date: date>>")))
+    )
+    overlapped = "exists(treated_in, other -> greatest(other.start_date, start_date) <= least(other.end_date, end_date))"
+    wanted = people.withColumn("comparable", F.expr(f"known > 0 AND NOT {overlapped}"))
+    wanted = wanted.where(F.col("comparable") | F.array_contains("member_in", window))
+    metrics = [*MATCHED_ON, "total_boxes_ordered", "gov"]
+    measured = measure(wanted.select("user_id", *_WINDOW, "comparable"), warehouse, metrics, campaigns.span(PROMO))
+    values = [F.expr(value).alias(name) for name, value in _SUMS.items()]
+    return materialize(
+        measured.select("user_id", *_WINDOW, "comparable", profile(MATCHED_ON).alias("profile"), *values), "people"
     )
-    return cell_members(listed, campaigns).unionByName(others, allowMissingColumns=True)

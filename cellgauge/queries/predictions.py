@@ -30,9 +30,14 @@ def order_propensity_model(
     return propensity.score_propensity(model, later).select("campaign", "user_id", "ordered", "score")
 
 
-def churn_risk_model(spark: SparkSession, folder: str, cutoff: date = CHURN_CUTOFF) -> DataFrame:
-    """Each active subscriber's risk of canceling in the four weeks from the cut-off."""
-    return forecasts.churn_risk(Warehouse.from_parquet(spark, folder), cutoff)
+def churn_risk_model(
+    spark: SparkSession, folder: str, cutoff: date = CHURN_CUTOFF, training_windows: int = forecasts.CHURN_WINDOWS
+) -> DataFrame:
+    """Each active subscriber's risk of canceling in the four weeks from the cut-off.
+
+    The model learns from the last `training_windows` four-week windows before it.
+    """
+    return forecasts.churn_risk(Warehouse.from_parquet(spark, folder), cutoff, training_windows=training_windows)
 
 
 def customer_value_forecast(spark: SparkSession, folder: str, cutoff: date = VALUE_CUTOFF) -> DataFrame:
@@ -60,6 +65,8 @@ def matched_control_lift(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return matching.matched_lift(*open_snapshot(spark, folder, as_of))
 
 
-def lookalike_audience(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Per campaign: the users outside it who most resemble its responders."""
-    return lookalikes.lookalike_audiences(*open_snapshot(spark, folder, as_of))
+def lookalike_audience(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, share: float = lookalikes.SHARE, seed: int = 0
+) -> DataFrame:
+    """Per campaign: the `share` of the users outside it who most resemble its responders."""
+    return lookalikes.lookalike_audiences(*open_snapshot(spark, folder, as_of), share, seed)

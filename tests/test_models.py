@@ -16,7 +16,7 @@ from cellgauge.models.features import predict
 from cellgauge.queries import predictions
 from cellgauge.queries.snapshot import AS_OF, open_snapshot
 from cellgauge.queries.statements import statement
-from tests.helpers import assert_same_rows, campaigns_of, sql_rows, sql_table, template, warehouse_of
+from tests.helpers import assert_same_rows, campaigns_of, sql_rows, sql_table, table, template, warehouse_of
 
 START = date(2024, 1, 8)
 OFFER_AND_HOLDOUT = [
@@ -184,6 +184,15 @@ def test_matching_removes_the_bias_of_sending_to_good_customers(spark):
     assert abs(row.gov_lift_per_user - 5) < 3 * row.std_error < 3
 
 
+def test_matching_leaves_out_users_whom_another_campaign_is_treating(spark):
+    listed = [(name, "Offer", user) for user in range(300) for name in [("Winter", "Rival", "Later")[user // 100]]]
+    warehouse = population(spark, 400, {}, lambda user: user < 200)
+    later = template("Later", OFFER_AND_HOLDOUT, start_date="2024-01-15", promo_period_end_date="2024-01-21")
+    campaigns = campaigns_of(spark, template(), template("Rival", OFFER_AND_HOLDOUT, start_date="2024-01-01"), later)
+    lift = matching.matched_lift(table(spark, "audiences", listed), campaigns, warehouse)
+    assert_same_rows(lift.select("comparison_users", "order_rate_lift", "gov_lift_per_user"), [(200, 1.0, 50.0)])
+
+
 def test_matching_covers_the_campaigns_without_a_control(spark, sample):
     uncontrolled = f"""SELECT campaign, target_name, count(*) FROM ({statement("campaign_members")})
                        JOIN ({statement("campaign_runs")}) USING (campaign)
@@ -199,6 +208,8 @@ def test_lookalikes_are_the_unlisted_users_who_resemble_responders(spark):
     campaigns = campaigns_of(spark, template(), as_of=date(2024, 1, 14))
     found = lookalikes.lookalike_audiences(warehouse["audiences"], campaigns, warehouse, share=0.9)
     assert_same_rows(found.select("campaign", "user_id"), [("Winter", user) for user in range(401, 1000, 2)])
+    few = lookalikes.lookalike_audiences(warehouse["audiences"], campaigns, warehouse, share=0.1).collect()
+    assert len(few) == pytest.approx(60, abs=15) and all(row.user_id % 2 for row in few)
 
 
 def test_lookalikes_of_a_snapshot(spark, sample):
