@@ -42,15 +42,21 @@ def ends_active() -> Column:
     return F.max("created_at").eqNullSafe(F.max(change_time(*ACTIVE_CODES)))
 
 
-def plan_objects(properties: Column | str) -> Column:
-    """The plan keys, as text, of each JSON object in a text. A valid text gives exactly one.
+def plan_object(properties: Column | str) -> Column:
+    """The plan keys, as text, of a text that is exactly one JSON object; else null.
 
-    Read as text, bare and quoted numbers come out alike. Parsing inside brackets exposes trailing
-    garbage, which `from_json` would overlook.
+    Read as text, bare and quoted numbers come out alike. `from_json` overlooks whatever follows a value, so the
+    text is parsed as the start of a list, which must then go on to a sentinel that the text cannot contain.
     """
     schema = f"array<struct<{', '.join(f'{key}: string' for key in PLAN_KEYS)}>>"
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), properties, F.lit("]")), schema, strict)
+    sentinel = F.xxhash64(properties).cast("string")
+    listed = F.concat(F.lit("["), properties, F.lit(f', {{"{PLAN_KEYS[0]}": "'), sentinel, F.lit('"}]'))
+
+    def first_of_two(values: Column) -> Column:
+        return F.when(F.get(values, 1)[PLAN_KEYS[0]] == sentinel, F.get(values, 0))
+
+    return F.transform(F.array(F.from_json(listed, schema, strict)), first_of_two)[0]
 
 
 def whole_number(text: Column) -> Column:

@@ -98,9 +98,9 @@ def plan_change_events(events: DataFrame) -> DataFrame:
     """The web events that record a readable plan change, with the four plan numbers as columns."""
     changes = events.where((F.col("platform") == WEB) & (F.col("event") == facts.PLAN_CHANGED))
     # Behind a generator, the JSON is parsed once per event and not again by each filter on its values.
-    parsed = changes.withColumn("plans", F.explode(F.array(facts.plan_objects("properties")))).where("size(plans) = 1")
-    numbers = parsed.withColumns({key: facts.whole_number(F.expr(f"get(plans, 0).{key}")) for key in PLAN_KEYS})
-    return numbers.dropna(subset=PLAN_KEYS).drop("plans")
+    parsed = changes.withColumn("plan", F.explode(F.array(facts.plan_object("properties"))))
+    numbers = parsed.withColumns({key: facts.whole_number(F.col("plan")[key]) for key in PLAN_KEYS})
+    return numbers.dropna(subset=PLAN_KEYS).drop("plan")
 
 
 def plan_ledger(warehouse: Warehouse, scope: Scope) -> DataFrame:
