@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from cellgauge.errors import CellgaugeError
+from cellgauge.operators.campaigns import Campaigns
 from cellgauge.plans import batch, portfolio
 from cellgauge.plans.audiences import prepare_audiences
+from cellgauge.plans.catalog import publish_audiences
 from cellgauge.plans.reports import report_campaigns
 from cellgauge.runtime import build_session, collect_small
 from cellgauge.sources.folders import list_campaign_folders, read_folders
@@ -26,9 +28,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         warehouse = Warehouse.from_catalog(spark, args.catalog)
     else:
         warehouse = Warehouse.from_parquet(spark, args.tables)
-    workspace = batch.Workspace(spark, args.workspace, args.extra_period)
+    if args.separate_logs:
+        warehouse = warehouse.with_separate_logs()
+    if args.discounts_table:
+        warehouse = warehouse.with_discounts_table()
+    workspace = batch.Workspace(spark, args.workspace, getattr(args, "output", None))
     try:
-        return 0 if args.command(args, warehouse.strict(), workspace) else 1
+        return 0 if args.command(args, warehouse, workspace) else 1
     except CellgaugeError as error:
         log.error("%s", error)
         return 1
@@ -38,18 +44,17 @@ def _load(args: argparse.Namespace, warehouse: Warehouse, workspace: batch.Works
     """Store the audience and template of campaign folders."""
     names = args.campaigns or list_campaign_folders(warehouse.spark, args.root)
     files = read_folders(warehouse.spark, args.root, names)
-    load = prepare_audiences(files, warehouse["users"], names, workspace.extra_periods)
+    load = prepare_audiences(files, warehouse["users"], names)
     workspace.keep(load)
     for name in load.loaded:
         print(f"{name}: loaded")
+    _publish(args, workspace, load.loaded)
     return not load.failures
 
 
 def _report(args: argparse.Namespace, warehouse: Warehouse, workspace: batch.Workspace) -> bool:
     """Write the KPI report of loaded campaigns."""
-    run = report_campaigns(
-        workspace.added_to(warehouse), args.campaigns or None, args.output or workspace.reports, args.as_of
-    )
+    run = report_campaigns(workspace.added_to(warehouse), args.campaigns or None, workspace.reports, args.as_of)
     for name, path in run.paths.items():
         print(f"{name}: {path}")
     return not run.skipped
@@ -61,6 +66,7 @@ def _run(args: argparse.Namespace, warehouse: Warehouse, workspace: batch.Worksp
     outcomes = sorted(collect_small(journal, "campaigns"))
     for outcome in outcomes:
         print(f"{outcome.campaign}: {outcome.status} ({outcome.detail})")
+    _publish(args, workspace, [outcome.campaign for outcome in outcomes if outcome.audience_rows])
     return all(outcome.status == batch.REPORTED for outcome in outcomes)
 
 
@@ -78,6 +84,13 @@ def _refresh(args: argparse.Namespace, warehouse: Warehouse, workspace: batch.Wo
     return True
 
 
+def _publish(args: argparse.Namespace, workspace: batch.Workspace, names: Sequence[str]) -> None:
+    if args.publish:
+        campaigns = Campaigns.from_templates(workspace.templates.read())
+        for name, publication in publish_audiences(workspace.audiences, campaigns, args.publish, names).items():
+            print(f"{name}: {publication.status} {publication.view or ''}".rstrip())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cellgauge", description="Measure marketing campaigns.")
     commands = parser.add_subparsers(required=True)
@@ -89,12 +102,16 @@ def _parser() -> argparse.ArgumentParser:
         tables.add_argument("--catalog", help="catalog namespace that holds the warehouse tables")
         options.add_argument("--workspace", required=True, help="folder for audiences, reports and the journal")
         options.add_argument(
-            "--extra-period", action="append", default=[], help="also measure up to the template's <name>_end_date"
+            "--separate-logs", action="store_true", help="read web_events, ios_events and android_events"
+        )
+        options.add_argument(
+            "--discounts-table", action="store_true", help="look up the names of granted discounts in discounts"
         )
         if command in (_load, _run):
             options.add_argument("--root", required=True, help="folder that holds one folder per campaign")
-        if command is _report:
-            options.add_argument("--output", help="folder for the reports, if not the workspace")
+            options.add_argument("--publish", help="catalog namespace in which each audience gets a view")
+        if command in (_report, _run):
+            options.add_argument("--output", help="folder for the reports, such as the root of the campaign folders")
         if command is not _load:
             options.add_argument("--as-of", type=date.fromisoformat, help="day on which open periods end (today)")
         if command is not _refresh:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
@@ -69,9 +69,9 @@ def read_cells(templates: DataFrame) -> DataFrame:
     )
 
 
-def read_calendar(templates: DataFrame, as_of: date) -> DataFrame:
+def read_calendar(templates: DataFrame, as_of: date, period_names: Sequence[str] = ()) -> DataFrame:
     """`(campaign, start_date, periods, last_end_date)` for each campaign with a start and a promo period."""
-    ends = settings.period_ends(settings.period_names(templates.columns), as_of)
+    ends = settings.period_ends(templates.columns, period_names or settings.period_names(templates.columns), as_of)
     return (
         templates.where("row_no = 1")
         .select("campaign", template_date("start_date").alias("start_date"), ends.alias("periods"))
@@ -125,7 +125,7 @@ class Campaigns:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._frame("calendar", partial(read_calendar, as_of=self.as_of))
+        return self._frame("calendar", partial(read_calendar, period_names=self.period_names, as_of=self.as_of))
 
     @cached_property
     def settings(self) -> DataFrame:
@@ -139,9 +139,15 @@ class Campaigns:
             for row in collect_small(self.settings, "campaigns")
         }
 
-    @property
+    @cached_property
     def period_names(self) -> list[str]:
-        return settings.period_names(self.templates.columns)
+        if self._subset_of is not None:
+            return self._subset_of[0].period_names
+        names = settings.period_names(self.templates.columns)
+        if "period_ends" not in self.templates.columns:
+            return names
+        listed = collect_small(self.templates.where("row_no = 1").select("period_ends.name"), "campaigns")
+        return names + sorted({name for row in listed for name in row.name or ()} - set(names))
 
     def periods(self, only: str | None = None) -> DataFrame:
         periods = expand_periods(self.calendar)

@@ -41,16 +41,23 @@ def period_names(template_columns: Sequence[str]) -> list[str]:
     return [column.removesuffix(END_SUFFIX) for column in template_columns if column.endswith(END_SUFFIX)]
 
 
-def period_ends(names: Sequence[str], as_of: date) -> Column:
-    """An array of `(period_no, period_name, end_date, is_open)` for the periods whose end can be read."""
-    typed = F.array(*(F.struct(F.lit(name).alias("name"), F.trim(name + END_SUFFIX).alias("end")) for name in names))
+def period_ends(template_columns: Sequence[str], names: Sequence[str], as_of: date) -> Column:
+    """An array of `(period_no, period_name, end_date, is_open, place)` for the periods whose end can be read.
+
+    `period_no` counts through `names`, which all campaigns share. `place` gives the template's own order.
+    """
+    columns = period_names(template_columns)
+    typed = F.array(*(F.struct(F.lit(name).alias("name"), F.col(name + END_SUFFIX).alias("end")) for name in columns))
+    if "period_ends" in template_columns:
+        typed = F.coalesce("period_ends", typed)
 
     def read(period: Column, position: Column) -> Column:
         return F.struct(
-            (position + 1).alias("period_no"),
+            F.array_position(F.lit(list(names)), period["name"]).cast("int").alias("period_no"),
             period["name"].alias("period_name"),
             template_date(period["end"], as_of).alias("end_date"),
-            (period["end"] == OPEN_END).alias("is_open"),
+            (F.trim(period["end"]) == OPEN_END).alias("is_open"),
+            position.alias("place"),
         )
 
     return F.filter(F.transform(typed, read), lambda period: period["end_date"].isNotNull())

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -97,6 +98,9 @@ def schema_of(base: Iterable[StructField] = (), /, **columns: DataType) -> Struc
 
 TEMPLATES = schema_of(campaign=TEXT, row_no=INT, **dict.fromkeys(SETTINGS + LABELS + KPI_SWITCHES, TEXT))
 
+# Templates read from folders also list every `<name>_end_date` column that they have, in their own order.
+STORED_TEMPLATES = schema_of(TEMPLATES, period_ends=ArrayType(schema_of(name=TEXT, end=TEXT)))
+
 STORED_AUDIENCE = schema_of(
     campaign=TEXT, audience_name=TEXT, **dict.fromkeys(LABELS, TEXT), **IDENTIFIERS, matched_on=TEXT
 )

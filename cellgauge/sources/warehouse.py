@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,16 @@ from cellgauge.errors import SourceError
 from cellgauge.filesystem import literal_path
 from cellgauge.functions.facts import APP_PLATFORMS, WEB
 from cellgauge.runtime import broadcast_keys, in_parallel, thinned
-from cellgauge.sources.schemas import END_SUFFIX, TABLES, TEMPLATES, TEXT, USER_COLUMNS, conform, schema_of
+from cellgauge.sources.schemas import (
+    END_SUFFIX,
+    STORED_TEMPLATES,
+    TABLES,
+    TEMPLATES,
+    TEXT,
+    USER_COLUMNS,
+    conform,
+    schema_of,
+)
 
 # Opens a table by name: with the given schema, or as it is stored if there is none.
 Opener = Callable[[str, StructType | None], DataFrame]
@@ -29,7 +39,8 @@ _FOCUS_COLUMNS = {name: column for name, column in USER_COLUMNS.items() if name
 class Warehouse:
     """The tables of `schemas.TABLES`, read as `warehouse["boxes"]`.
 
-    A table is opened when a job first asks for it, so those that a job does not use need not exist.
+    A table is opened when a job first asks for it, so those that a job does not use need not exist. A
+    missing table or column raises a `SourceError`; only the columns that record a row's arrival are optional.
     """
 
     def __init__(self, spark: SparkSession, opener: Opener, focus: DataFrame | None = None):
@@ -40,10 +51,11 @@ class Warehouse:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Tables kept as `<folder>/<table>.parquet`, each a file or a folder of files."""
+        as_stored = cache(spark.read.parquet)
 
         def opener(name: str, schema: StructType | None) -> DataFrame:
-            reader = spark.read.schema(schema) if schema else spark.read
-            return reader.parquet(literal_path(f"{folder}/{name}.parquet"))
+            path = literal_path(f"{folder}/{name}.parquet")
+            return spark.read.schema(schema).parquet(path) if schema else as_stored(path)
 
         return cls(spark, opener)
 
@@ -78,18 +90,24 @@ class Warehouse:
 
         return Warehouse(self.spark, opener, self._focus)
 
-    def strict(self) -> Warehouse:
-        """This warehouse, raising a `SourceError` for a missing column instead of reading it as null.
+    def with_separate_logs(self) -> Warehouse:
+        """For a warehouse that keeps `web_events`, `ios_events` and `android_events` in place of `track_events`."""
 
-        Each table is looked at when it is opened. The columns that only record a row's arrival stay optional.
-        """
+        def events() -> DataFrame:
+            web = self._stored("web_events", ("user_id", "event", "client_timestamp", "properties"))
+            apps = (self._stored(f"{app}_events", ("external_user_id", "client_timestamp")) for app in APP_PLATFORMS)
+            return combine_event_logs(web, *apps)
 
-        def opener(name: str, schema: StructType | None) -> DataFrame:
-            if missing := set(TABLES[name].names) - {*self._opener(name, None).columns, *_ARRIVAL_COLUMNS}:
-                raise SourceError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
-            return self._opener(name, schema)
+        return self._deriving("track_events", events)
 
-        return Warehouse(self.spark, opener, self._focus)
+    def with_discounts_table(self) -> Warehouse:
+        """For a warehouse whose `user_discounts` have a `discount_id` into `discounts` in place of the name."""
+
+        def grants() -> DataFrame:
+            by_id = self._stored("user_discounts", ("id", "discount_id", "user_id"))
+            return name_discount_grants(by_id, self._stored("discounts", ("id", "name")))
+
+        return self._deriving("user_discounts", grants)
 
     def focused_on(self, user_ids: DataFrame) -> Warehouse:
         """This warehouse, free to leave out the facts of everyone but the given users.
@@ -100,6 +118,7 @@ class Warehouse:
         return Warehouse(self.spark, self._opener, broadcast_keys(user_ids))
 
     def __getitem__(self, name: str) -> DataFrame:
+        self._stored(name, set(TABLES[name].names) - set(_ARRIVAL_COLUMNS))
         rows = self._open(name, TABLES[name])
         return thinned(rows, _FOCUS_COLUMNS[name], self._focus) if name in _FOCUS_COLUMNS else rows
 
@@ -130,6 +149,18 @@ class Warehouse:
                 problems.append(f"column {name}.{field.name} is {stored[field.name]}, not {declared}")
         return problems
 
+    def _deriving(self, table: str, build: Callable[[], DataFrame]) -> Warehouse:
+        def opener(name: str, schema: StructType | None) -> DataFrame:
+            return _as_declared(build(), schema) if name == table else self._opener(name, schema)
+
+        return Warehouse(self.spark, opener, self._focus)
+
+    def _stored(self, name: str, required: Iterable[str]) -> DataFrame:
+        rows = self._open(name, None)
+        if missing := set(required) - set(rows.columns):
+            raise SourceError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
+        return rows
+
     def _open(self, name: str, schema: StructType | None) -> DataFrame:
         try:
             return self._opener(name, schema)
@@ -143,8 +174,11 @@ def _as_declared(rows: DataFrame, schema: StructType | None) -> DataFrame:
     """Rows in a declared schema. Of other columns, only the end dates of a template's further periods stay."""
     if schema is None:
         return rows
-    further = [name for name in rows.columns if name.endswith(END_SUFFIX) and name not in schema.names]
-    return conform(rows, schema_of(schema, **dict.fromkeys(further if schema is TEMPLATES else (), TEXT)))
+    if schema is TEMPLATES:
+        further = [name for name in rows.columns if name.endswith(END_SUFFIX) and name not in schema.names]
+        known = STORED_TEMPLATES if "period_ends" in rows.columns else TEMPLATES
+        schema = schema_of(known, **dict.fromkeys(further, TEXT))
+    return conform(rows, schema)
 
 
 def combine_event_logs(web: DataFrame, ios: DataFrame, android: DataFrame) -> DataFrame:

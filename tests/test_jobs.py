@@ -1,18 +1,22 @@
 """The batch jobs: their results, and what happens when they fail, stop or run twice."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 import pytest
 
-from cellgauge import SourceError, cli
-from cellgauge.plans import audiences, batch, portfolio, restatement
+from cellgauge import SourceError, Warehouse, cli
+from cellgauge.functions.dates import Span
+from cellgauge.operators.audience import with_labels
+from cellgauge.plans import audiences, batch, catalog, history, portfolio, reports, restatement
 from cellgauge.queries import cells, jobs
 from cellgauge.queries.statements import statement
 from cellgauge.sources.csv_datasets import read_dataset
+from cellgauge.sources.folders import read_folders
 from tests.deliveries import Delivery, template_bytes, workbook_bytes, write_files
 from tests.helpers import (
     assert_matches_sql,
@@ -211,7 +215,7 @@ def test_a_stopped_batch_is_finished_by_the_next_run(spark, tmp_path, monkeypatc
         | {"Loose/Offer.csv": b"user_id\n1\n"}
     )
     root, warehouse = write_files(tmp_path / "root", files), warehouse_of(spark, users=USERS, boxes=BOXES)
-    workspace = batch.Workspace(spark, f"{tmp_path}/work", extra_periods=["quarter"])
+    workspace = batch.Workspace(spark, f"{tmp_path}/work")
 
     def stop(*args, **kwargs):
         raise KeyboardInterrupt
@@ -252,7 +256,7 @@ def test_response_rates_after_linking(spark, sample, tmp_path):
 
 def test_commands(spark, sample, tmp_path, capsys):
     files = folder("Good", {"Offer.csv": b"user_id\n1\n"}, quarter_end_date="current_date") | folder("Empty", {})
-    common = ["--tables", sample, "--workspace", f"{tmp_path}/work", "--extra-period", "quarter"]
+    common = ["--tables", sample, "--workspace", f"{tmp_path}/work"]
     root = ["--root", write_files(tmp_path / "root", files)]
     assert cli.main(["report", *common, "Good"]) == 1
     assert cli.main(["load", *common, *root]) == 1
@@ -263,5 +267,170 @@ def test_commands(spark, sample, tmp_path, capsys):
     assert cli.main(["refresh", *common, "--as-of", "2024-03-01"]) == 0
     periods = batch.Workspace(spark, f"{tmp_path}/work").kpis.read().select("period_name", "end_date")
     assert_same_rows(periods, [("promo_period", date(2024, 1, 14)), ("quarter", date(2024, 3, 1))])
-    assert cli.main(["run", *common, *root, "Good"]) == 0
+    daily = ["--as-of", "2024-03-02", "--output", f"{tmp_path}/root", "--publish", "default"]
+    assert cli.main(["run", *common, *root, *daily, "Good"]) == 0
     assert "Good: reported" in capsys.readouterr().out
+    assert "01/08 - 03/02" in (tmp_path / "root/Good/Good_report_metrics.csv").read_text()
+    assert_same_rows(spark.sql("SELECT target_name, user_id FROM good"), [("Offer", 1)])
+
+
+def test_hidden_and_empty_lists_count_in_folders_as_in_a_table(spark, tmp_path):
+    lists = {"Offer.csv": b"user_id\n1\n", "_wave2/Offer 2.csv": b"user_id\n2\n", "Offer 3.csv": b""}
+    cells = [{"target_name": "Offer"}, {"target_name": "_VIP"}]
+    files = folder("Waves", lists | {".sync/_VIP.csv": b"user_id\n3\n"}, cells=cells)
+    files |= folder("_Draft", lists) | folder("Cut", lists | {"Offer 2.xlsx": b""})
+    as_table = table(spark, "campaign_files", [(path, None, content) for path, content in files.items()])
+    for delivered in (as_table, read_folders(spark, write_files(tmp_path, files))):
+        load = audiences.prepare_audiences(delivered, table(spark, "users", USERS))
+        assert {name: failure.status for name, failure in load.failures.items()} == {"Cut": "unreadable_list"}
+        expected = [("Waves", 1), ("Waves", 2), ("Waves", 3), ("_Draft", 1), ("_Draft", 2)]
+        assert_same_rows(load.rows.select("campaign", "user_id"), expected)
+
+
+@pytest.mark.parametrize("culprits, most_attempts", [(range(25), 4), ([7], 13), ([0, 24], 5)])
+def test_a_shared_failure_is_not_retried_for_every_campaign(culprits, most_attempts):
+    attempts = []
+
+    def step(names):
+        attempts.append(names)
+        if set(names) & set(culprits):
+            raise OSError("outage")
+        return [{"campaign": name, "status": batch.LOADED} for name in names]
+
+    outcomes = batch._isolating_failures(step, list(range(25)), "failed")
+    assert sorted((row["campaign"], row["status"] == "failed") for row in outcomes) == [
+        (name, name in culprits) for name in range(25)
+    ]
+    assert len(attempts) <= most_attempts
+
+
+def test_the_daily_run_and_the_refresh_take_only_their_audiences_facts(spark, tmp_path, monkeypatch):
+    buyers, measure = [], reports.segment_totals
+
+    def watching(members, campaigns, warehouse, *totals):
+        buyers.append([row.internal_user_id for row in warehouse["boxes"].collect()])
+        return measure(members, campaigns, warehouse, *totals)
+
+    for module in (reports, portfolio):
+        monkeypatch.setattr(module, "segment_totals", watching)
+    warehouse = warehouse_of(
+        spark,
+        campaign_templates=template(promo_period_end_date="current_date"),
+        audiences=[("Winter", "Offer", 1)],
+        boxes=[*BOXES, (9, *BOXES[0][1:])],
+        others_empty=True,
+    )
+    workspace = batch.Workspace(spark, f"{tmp_path}/work")
+    root = write_files(tmp_path / "root", folder("Winter", {"Offer.csv": b"user_id\n1\n"}))
+    batch.run_folders(root, None, warehouse, workspace, AS_OF)
+    portfolio.refresh_open_campaigns(warehouse, workspace.kpis, AS_OF)
+    assert buyers == [[1], [1]]
+
+
+def test_changes_that_a_reload_would_make(spark, sample, loaded_rows):
+    sides = defaultdict(lambda: ({}, {}))
+    labels = sql_rows(sample, "SELECT campaign, target_name, test_group FROM campaign_templates ORDER BY row_no DESC")
+    groups, loaded = {row[:2]: row[2] for row in labels}, {row["campaign"] for row in loaded_rows}
+    for side, rows in enumerate([stated(sample, "resolve_stored_audiences"), loaded_rows]):
+        for row in rows:
+            group = row.get("test_group", groups.get((row["campaign"], row["target_name"])))
+            sides[row["campaign"], row["user_id"]][side][row["target_name"]] = group
+    expected = [
+        (
+            campaign,
+            user,
+            "moved" if old and new else "added" if new else "removed",
+            sorted(old),
+            sorted(new),
+            any({before, after} == {"Test", "Control"} for before in old.values() for after in new.values()),
+        )
+        for (campaign, user), (old, new) in sides.items()
+        if campaign in loaded and user is not None and old.keys() != new.keys()
+    ]
+    assert any(row[-1] for row in expected)
+    assert_same_rows(jobs.audience_reload_changes(spark, sample), expected)
+
+
+def test_the_history_is_what_each_days_run_would_have_reported(spark, messy, tmp_path):
+    found = jobs.backfill_kpi_history(spark, messy).collect()
+    days, zone = sorted({row.as_of for row in found}), ZoneInfo("America/New_York")
+    rows = {name: pq.read_table(f"{messy}/{name}.parquet").to_pylist() for name in ("boxes", "status_changes")}
+    sheets = pq.read_table(f"{messy}/campaign_templates.parquet").to_pylist()
+    for day in days[:: len(days) // 12]:
+        known = {
+            name: [row for row in rows[name] if row["loaded_at"].replace(tzinfo=UTC).astimezone(zone).date() <= day]
+            for name in rows
+        }
+        running = {row.campaign for row in found if row.as_of == day}
+        ending = {"promo_period_end_date": str(day), "responder_action": "TRUE"}
+        (tmp_path / str(day)).mkdir()
+        templates = [row | ending for row in sheets if row["campaign"] in running]
+        then = snapshot_with(messy, tmp_path / str(day), campaign_templates=templates, **known)
+        reported = f"""SELECT campaign, target_name, end_date, segment_responder_size, total_boxes_ordered, gov,
+                              new_activations, reactivations, cancelations, total_active_at_end
+                       FROM ({statement("portfolio_report")}) WHERE period_name = 'promo_period'"""
+        assert_same_rows([row for row in found if row.as_of == day], sql_rows(then, reported))
+
+
+def test_a_backfill_replaces_only_its_days(spark, tmp_path):
+    late = (1, date(2024, 1, 8), "2402", "normal", "shipped", 1, Decimal("10.00"), 0, datetime(2024, 1, 12, 4))
+    store, campaigns = history.history_store(spark, str(tmp_path)), campaigns_of(spark, template())
+    for boxes, days in ((BOXES, Span()), ([*BOXES, late], Span(date(2024, 1, 10), date(2024, 1, 12)))):
+        warehouse = warehouse_of(spark, audiences=[("Winter", "Offer", 1)], boxes=boxes, status_changes=[])
+        history.backfill(store, warehouse["audiences"], campaigns, warehouse, days)
+    expected = {8: 0, 9: 60, 10: 60, 11: 10, 12: 10, 13: 60, 14: 60}
+    assert_same_rows(store.read().selectExpr("day(as_of)", "INT(gov)"), expected.items())
+
+
+def test_publishing_again_replaces_one_view(spark, tmp_path):
+    short_names = {"A": " Select ", "B": "other", "C": "twin", "D": "twin", "E": "9 lives", "F": "other"}
+    campaigns = campaigns_of(spark, *(template(name, campaign_short_name=short) for name, short in short_names.items()))
+    store = audiences.audience_store(spark, f"{tmp_path}/store [1]")
+    store.replace(with_labels(table(spark, "audiences", [(name, "Offer", 1) for name in "ABCDE"]), campaigns))
+    statuses = ["published"] * 2 + ["shared_short_name"] * 2 + ["bad_short_name", "no_audience"]
+    published = catalog.publish_audiences(store, campaigns)
+    assert [published[name].status for name in short_names] == statuses
+
+    store.replace(with_labels(table(spark, "audiences", [(name, "Offer", 2) for name in "AB"]), campaigns), ["A", "B"])
+    catalog.publish_audiences(store, campaigns, names=["A"])
+    assert_same_rows(spark.sql("SELECT user_id FROM `select` UNION ALL SELECT -user_id FROM other"), [(2,), (-1,)])
+
+
+def test_published_audiences_hold_the_linked_rows(spark, sample):
+    found = jobs.publish_audience_catalog(spark, sample).collect()
+    counts = f"""SELECT campaign, count(*), count(*) - count(user_id), count(DISTINCT user_id),
+                        count(DISTINCT user_id) FILTER (test_group = 'Test'),
+                        count(DISTINCT user_id) FILTER (test_group = 'Control')
+                 FROM ({statement("resolve_stored_audiences")})
+                 JOIN (SELECT campaign, target_name, first(test_group ORDER BY row_no) AS test_group
+                       FROM campaign_templates GROUP BY ALL) USING (campaign, target_name)
+                 GROUP BY campaign"""
+    published = {(row.campaign, *row[3:]) for row in found if row.status == "published"}
+    assert len(found) == 25 and len(published) > 15 and published <= set(sql_rows(sample, counts))
+
+
+def test_reports_go_into_their_folders_with_each_templates_own_periods(spark, tmp_path):
+    def sheet(name, ends):
+        settings = {"campaign_name": name, "responder_action": "offer_redeemed", "start_date": "2024-01-08", **ends}
+        row = settings | {"target_name": "Offer", "discount_name": "SAVE", "total_using_the_app": "TRUE"}
+        return {f"{name}/_template.csv": "\n".join([",".join(row), ",".join(row.values())]).encode()}
+
+    promo, early = {"promo_period_end_date": "2024-01-14"}, {"day.one_end_date": "2024-01-08", "spare_end_date": ""}
+    root = write_files(tmp_path, sheet("50% Off", early | promo) | sheet("Late", promo | early) | sheet("None", early))
+    app_log = spark.sql("SELECT '01' AS external_user_id, TIMESTAMP_NTZ'2024-01-10' AS client_timestamp")
+    warehouse = Warehouse.from_frames(
+        spark,
+        audiences=table(spark, "audiences", [(name, "Offer", 1) for name in ("50% Off", "Late", "None")]),
+        users=table(spark, "users", USERS),
+        web_events=table(spark, "track_events", []),
+        ios_events=app_log.limit(0),
+        android_events=app_log,
+        discounts=spark.sql("SELECT 2 AS id, 'SAVE' AS name"),
+        user_discounts=spark.sql("SELECT 10 AS id, 2 AS discount_id, 1 AS user_id"),
+        discount_redemptions=table(spark, "discount_redemptions", [(1, 10)]),
+    )
+    run = reports.report_folders(root, None, warehouse.with_separate_logs().with_discounts_table(), AS_OF)
+    assert list(run.skipped) == ["None"]
+    first, second = ((tmp_path / name / f"{name}_report_metrics.csv").read_text() for name in ("50% Off", "Late"))
+    assert first.endswith("100.00%,01/08 - 01/08,0,01/08 - 01/14,1\n") and "date range\nday.one" in first
+    assert second.endswith("100.00%,01/08 - 01/14,1,01/08 - 01/08,0\n")
