@@ -197,21 +197,22 @@ def _base32(digest: bytes) -> str:
 
 def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and blocks from a stream that was split at blank lines. Blocks go by their stated length."""
-    carried = b""
+    unread = bytearray()
     for piece in pieces:
-        version, *lines = re.split(r"\r\n(?![ \t])", (carried + piece).lstrip(b"\r\n").decode(errors="replace"))
-        if not version:
-            continue
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
-            raise ValueError(f"not the header of a WARC record: {version[:80]!r}")
-        length, block = int(fields["content-length"]), bytearray()
-        while len(block) < length:
-            if (more := next(pieces, None)) is None:
-                raise ValueError(f"the archive ends inside record {fields.get('warc-record-id')}")
-            block += more + _SEPARATOR
-        carried = bytes(block[length:])
-        yield fields, bytes(block[:length])
+        unread += piece + _SEPARATOR
+        while unread := unread.lstrip(b"\r\n"):
+            header, _, unread = unread.partition(_SEPARATOR)
+            version, *lines = re.split(r"\r\n(?![ \t])", header.decode(errors="replace"))
+            fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+            if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
+                raise ValueError(f"not the header of a WARC record: {version[:80]!r}")
+            length = int(fields["content-length"])
+            while len(unread) < length + len(_SEPARATOR) and (more := next(pieces, None)) is not None:
+                unread += more + _SEPARATOR
+            if not unread.startswith(_SEPARATOR, length):
+                raise ValueError(f"the archive ends inside record {fields.get('warc-record-id')}, by its stated length")
+            yield fields, bytes(unread[:length])
+            del unread[:length]
 
 
 def _describe(fields: dict[str, str], block: bytes, with_payload: bool) -> dict[str, Any]:
