@@ -207,7 +207,7 @@ class _Index:
             yield text, self.item_ids[item], similarity, *_unfolded(texts[text], folded)
 
     def _candidates(self, shingled: _Shingled) -> list[list[int]]:
-        """`(text, item, first shingle, number of shingles)` of each passage that has a window near one of the item's."""
+        """`(text, item, first shingle, number of shingles)` of each passage with a window near one of the item's."""
         fingerprints = _Fingerprints(shingled.hashes, max(self._rungs, default=1))
         found = [np.zeros((0, 4), np.int64)]
         for size, (index, items, places) in self._rungs.items():

@@ -57,7 +57,7 @@ def assign_shards(
         "shard-rows",
         weight=F.expr("coalesce(sum(weight), 0)"),
     )
-    capacities = [(shard + 1) * total["weight"] // shards - shard * total["weight"] // shards for shard in range(shards)]
+    capacities = [(total["weight"] + shard) // shards for shard in range(shards)]
     nodes, edges = _graph(rows, links, shards)
     labels = _propagate(nodes, edges, capacities, most_sweeps)
     wished = rows.join(labels.selectExpr("node AS doc_id", "shard", "at_home"), "doc_id", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cellgauge.llm.arrays import Words, code_points, mix, offsets_of, run_heads
 from cellgauge.llm.deobfuscation import Deobfuscator
 from cellgauge.llm.frames import CHUNK_ROWS, map_texts, row_chunks, utf8
-from cellgauge.runtime import discard, materialize_with, spread
+from cellgauge.runtime import discard, materialize_with
 
 TOXIC_FROM = 0.5
 TRAINING_ROWS = 20_000
@@ -96,7 +96,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = T
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     chosen = known.groupBy("doc_id").agg(F.expr("max(toxic) > 0 AS toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen.limit(training_rows)), "doc_id")
-    distinct_texts = spread(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "text")
+    distinct_texts = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples, sizes = materialize_with(
         distinct_texts.select("toxic", utf8(deobfuscator.restored("text")).alias("text")),
         "toxicity-examples",

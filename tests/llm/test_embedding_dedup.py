@@ -22,7 +22,8 @@ def clustered(count, dimensions, seed):
     centres = rng.normal(size=(count // 15, dimensions)) * 0.8 ** np.arange(dimensions)
     chosen = rng.choice(centres / np.linalg.norm(centres, axis=1, keepdims=True), count)
     noise = rng.normal(size=chosen.shape) / math.sqrt(dimensions) * rng.uniform(0.1, 0.35, (count, 1))
-    return (chosen + noise) @ np.linalg.qr(rng.normal(size=(dimensions, dimensions))).Q * rng.uniform(0.1, 9, (count, 1))
+    rotation = np.linalg.qr(rng.normal(size=(dimensions, dimensions))).Q
+    return (chosen + noise) @ rotation * rng.uniform(0.1, 9, (count, 1))
 
 
 def unit(matrix):

@@ -49,7 +49,8 @@ def tangled_texts():
     texts += [edited(prose(90, 1).split(), rng.randint(0, 3)) for _ in range(200)]
     for size in (4, 8, 104, 128, 240):
         words = [f"p{size}-{place}" for place in range(size * 2 + 4)]
-        texts += [words[: size + 4], words[: size * 5 // 4 + 4], words[::-1][: size + 4], words[::-1][: size * 5 // 4 + 5]]
+        texts += [words[: size + 4], words[: size * 5 // 4 + 4]]
+        texts += [words[::-1][: size + 4], words[::-1][: size * 5 // 4 + 5]]
     texts += [f"{prose(60, 2)} {prose(rng.randint(1, 25), seed)}".upper().split() for seed in range(100, 200)]
     return list(zip(rng.sample(range(-1000, 1000), len(texts)), map(" ".join, texts)))
 

@@ -23,7 +23,7 @@ def test_the_kernel_counts_shared_n_grams_of_all_lengths():
 
     def grams(text):
         padded = "   " + "".join(letter if letter.isalpha() else " " for letter in text.lower()) + "   "
-        windows = (padded[start : start + length] for length in range(1, 5) for start in range(len(padded) - length + 1))
+        windows = (padded[start : start + size] for size in range(1, 5) for start in range(len(padded) - size + 1))
         return {window for window in windows if window.strip()}
 
     sets = list(map(grams, texts))
@@ -52,7 +52,8 @@ def test_odd_rows(spark, model):
 
 
 def test_only_texts_in_a_known_language_are_kept(spark, model):
-    rows = [(1, None), (2, "42"), (3, "文字 だけ の 文章"), (4, "bako"), (5, f"{prose(50, 1)} {prose(50, 1, SYLLABLES['cc'])}")]
+    mixed = f"{prose(50, 1)} {prose(50, 1, SYLLABLES['cc'])}"
+    rows = [(1, None), (2, "42"), (3, "文字 だけ の 文章"), (4, "bako"), (5, mixed)]
     assert [row.doc_id for row in keep_known_languages(documents(spark, rows), model).collect()] == [4, 5]
 
 

@@ -117,8 +117,9 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_sample_pages(spark, sample):
     payloads = {row["page_id"]: row["html"].encode() for row in pq.read_table(f"{sample}/pages.parquet").to_pylist()}
     owner = {payload: page_id for page_id, payload in sorted(payloads.items())}
+    originals = {page_id: owner[html] for page_id, html in payloads.items() if owner[html] != page_id}
     expected = [
-        (page_id, len(html), digest(html), *(("response", None) if owner[html] == page_id else ("revisit", owner[html])))
+        (page_id, len(html), digest(html), "revisit" if page_id in originals else "response", originals.get(page_id))
         for page_id, html in payloads.items()
     ]
     assert_same_rows(queries.archived_pages(spark, sample), expected)
