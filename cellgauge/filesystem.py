@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
-# Separators, characters that Hadoop refuses, the leading marks that hide a file from Spark, and what reads as an escape.
+# Separators, characters that Hadoop refuses, leading marks that hide a file from Spark, and what reads as an escape.
 _UNSAFE_IN_NAME = re.compile(r"[/\\:\x00-\x1f]|^[._]|%(?=[0-5][0-9A-F])")
 _MAX_NAME_BYTES = 200
 

@@ -26,7 +26,7 @@ MATCHED_ON = {
 
 _WINDOW = ["start_date", "end_date"]
 # What a user adds to their stratum. These are sums, so a campaign's own users can be taken out of a shared pool.
-_SUMS = {"n": "1", "buyers": "INT(total_boxes_ordered > 0)", "gov": "gov", "squares": "pow(gov, 2)", "before": "gov_56d"}
+_SUMS = dict(n="1", buyers="INT(total_boxes_ordered > 0)", gov="gov", squares="pow(gov, 2)", before="gov_56d")
 
 
 def matched_lift(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse) -> DataFrame:
@@ -104,6 +104,7 @@ def _measured_people(
     dates = {(run.start_date, run.end_date) for run in collect_small(runs, "campaigns")}
     windows = F.array(*(F.struct(*map(day_literal, window)) for window in sorted(dates)))
     window = F.struct(*_WINDOW)
+    own_windows = [F.collect_set(name).alias(name) for name in ("member_in", "treated_in")]
     people = (
         known_users(warehouse["users"])
         .withColumn("known", F.lit(True))
@@ -111,10 +112,10 @@ def _measured_people(
         .unionByName(treatments.select("user_id", window.alias("treated_in")), allowMissingColumns=True)
         .transform(by_user)
         .groupBy("user_id")
-        .agg(F.count("known").alias("known"), *(F.collect_set(name).alias(name) for name in ("member_in", "treated_in")))
+        .agg(F.count("known").alias("known"), *own_windows)
         .select("*", F.inline(windows.cast("array<struct<start_date: date, end_date: date>>")))
     )
-    overlapped = "exists(treated_in, other -> greatest(other.start_date, start_date) <= least(other.end_date, end_date))"
+    overlapped = "exists(treated_in, run -> greatest(run.start_date, start_date) <= least(run.end_date, end_date))"
     wanted = people.withColumn("comparable", F.expr(f"known > 0 AND NOT {overlapped}"))
     wanted = wanted.where(F.col("comparable") | F.array_contains("member_in", window))
     metrics = [*MATCHED_ON, "total_boxes_ordered", "gov"]

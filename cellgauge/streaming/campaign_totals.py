@@ -19,7 +19,6 @@ from cellgauge.operators.campaigns import Campaigns
 from cellgauge.operators.identity import account_directory
 from cellgauge.operators.kpis import metric_behind
 from cellgauge.operators.metrics import measure_members
-from cellgauge.operators.segments import total_of
 from cellgauge.runtime import broadcast_keys, by_user, materialize_with, thinned
 from cellgauge.sources.schemas import INT, LONG, MONEY, TABLES, TEXT, conform, schema_of
 from cellgauge.sources.stored import MAX_WRITES, KeyedTable, StoredTable

@@ -9,7 +9,7 @@ from cellgauge.functions.dates import local_day
 from cellgauge.functions.facts import clock_problem
 from cellgauge.runtime import materialize_with
 from cellgauge.sources.schemas import DAY, TABLES, TEXT, schema_of
-from cellgauge.sources.stored import StoredTable
+from cellgauge.sources.stored import MAX_WRITES, StoredTable
 from cellgauge.streaming.job import StreamingJob, lacks
 
 _EVENT = TABLES["track_events"]
@@ -26,7 +26,7 @@ class EventIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.landed = StoredTable(spark, f"{folder}/landed", schema_of(_EVENT, local_day=DAY), "local_day")
+        self.landed = StoredTable(spark, f"{folder}/landed", schema_of(_EVENT, local_day=DAY), "local_day", MAX_WRITES)
         self.rejected = StoredTable(spark, f"{folder}/rejected", schema_of(_EVENT, reason=TEXT))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:

@@ -15,6 +15,8 @@ from cellgauge.sources.stored import MAX_WRITES, StoredTable
 from cellgauge.streaming.job import StreamingJob, lacks
 
 _FILE = {"path": TEXT, "campaign": TEXT, "target_name": TEXT}
+_RECIPIENT = schema_of(**_FILE, **IDENTIFIERS)
+_LIST = schema_of(**_FILE, records=LONG, reason=TEXT)
 _CLAIM = schema_of(path=TEXT, size=LONG, modified_millis=LONG, batch_no=LONG)
 
 
@@ -28,8 +30,8 @@ class SendListIntake(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, templates: DataFrame):
         super().__init__(spark, folder)
         self.templates = broadcast_if_small(templates.select(*CELL))
-        self.recipients = StoredTable(spark, f"{folder}/recipients", schema_of(**_FILE, **IDENTIFIERS))
-        self.files = StoredTable(spark, f"{folder}/files", schema_of(**_FILE, records=LONG, reason=TEXT))
+        self.recipients = StoredTable(spark, f"{folder}/recipients", _RECIPIENT, "campaign", MAX_WRITES)
+        self.files = StoredTable(spark, f"{folder}/files", _LIST, "campaign", MAX_WRITES)
         self._claims = StoredTable(spark, f"{folder}/claims", _CLAIM, max_writes=MAX_WRITES)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:

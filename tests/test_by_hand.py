@@ -32,7 +32,7 @@ def measured(spark, count, metrics, sheet=None, **facts):
 
 
 def test_gift_cards_invites_and_simultaneous_changes(spark):
-    metrics = ["gift_card_purchase", "num_referrals_sent", "sent_referral", "active_at_end", "total_boxes_ordered", "gov"]
+    metrics = "gift_card_purchase num_referrals_sent sent_referral active_at_end total_boxes_ordered gov".split()
     found = measured(
         spark,
         3,
@@ -42,8 +42,8 @@ def test_gift_cards_invites_and_simultaneous_changes(spark):
         status_changes=[(1, NOON, 0), (1, NOON, 2), (2, NOON, 2)],
         boxes=[box(1, 9, 60), box(1, 9, 15, "2403")],
     )
-    nothing = (False, 0, Decimal("0.00"))
-    expected = [(1, True, 1, True, True, 1, Decimal("75.00")), (2, False, 0, True, *nothing), (3, False, 0, False, *nothing)]
+    one_box, nothing = (True, 1, Decimal("75.00")), (False, 0, Decimal("0.00"))
+    expected = [(1, True, 1, True, *one_box), (2, False, 0, True, *nothing), (3, False, 0, False, *nothing)]
     assert_same_rows(found.select("user_id", *metrics), expected)
 
 
@@ -69,8 +69,9 @@ def test_app_use_ends_with_the_first_instant_of_the_last_day(spark):
 
 def test_an_offer_counts_in_its_own_cell_whenever_it_was_redeemed(spark):
     cells = [{"target_name": f"Chef's {name}", "offer_campaign_name": "Jan", "discount_name": name} for name in "AB"]
-    offers = [(1, "Jan", "A", None), (1, "Jan", "A", datetime(2025, 1, 1)), (2, "Jan", "B", None), (2, "Feb", "A", NOON)]
-    found = measured(spark, 2, ["offer_redeemed"], template(cells=cells, long_term_end_date="2024-02-01"), offers=offers)
+    sheet, next_year = template(cells=cells, long_term_end_date="2024-02-01"), datetime(2025, 1, 1)
+    offers = [(1, "Jan", "A", None), (1, "Jan", "A", next_year), (2, "Jan", "B", None), (2, "Feb", "A", NOON)]
+    found = measured(spark, 2, ["offer_redeemed"], sheet, offers=offers)
     assert found.count() == 8
     assert_same_rows(found.where("offer_redeemed").select("user_id", "target_name"), [(1, "Chef's A")] * 2)
 
@@ -157,7 +158,7 @@ def test_last_touch_attribution(spark):
 def test_survival_of_won_subscribers(spark):
     won = [(user, NOON, 0) for user in (1, 2, 3, 4)]
     lost = [(1, datetime(2024, 1, 20, 17), 2), (2, datetime(2024, 2, 9, 17), 2), (3, NOON, 2)]
-    warehouse = warehouse_of(spark, audiences=[("Winter", "Offer", user) for user in range(6)], status_changes=won + lost)
+    warehouse = warehouse_of(spark, audiences=[("Winter", "Offer", n) for n in range(6)], status_changes=won + lost)
     curve = results.won_subscriber_survival(warehouse["audiences"], campaigns_of(spark, template()), warehouse)
     expected = [(10, 4, 1, 0, 0.75), (30, 3, 1, 0, 0.5), (172, 2, 0, 2, 0.5)]
     assert_same_rows(curve.drop("campaign", "target_name"), expected)
