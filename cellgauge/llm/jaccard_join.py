@@ -35,7 +35,6 @@ TILE_SHINGLES = 1 << 19
 _TILE_SETS = 1024
 _SHINGLES_PER_BUCKET = 1 << 20
 _BLOCKS_AT_ONCE = 1 << 19
-_LINK = "node long, other long"
 # `spare` is k + 1 less the number of the set's blocks. Adding its number of shared blocks gives how many it keeps.
 _BLOCK = np.dtype([("block", "i8"), ("doc_id", "i8"), ("spare", "i4"), ("band", "i1")])
 
@@ -48,7 +47,7 @@ def jaccard_components(
     Words are separated by ASCII white space and compared with A-Z in lower case; shingles are compared by 64-bit
     hashes. A text with fewer words than a shingle is one shingle. Null and wordless texts have none and link with
     nothing. Rows that share an id, null included, are one document, for which the text with the most shingles
-    stands. A null id links with nothing.
+    stands. A null id links with nothing. The documents are scanned three times, so pass a stored table.
     """
     summary = "doc_id long, text_hash long, n_shingles long, digest binary"
     described, total = materialize_with(
@@ -118,7 +117,7 @@ def _rarest_blocks(shared: DataFrame) -> DataFrame:
 
 
 def _candidates(documents: DataFrame, originals: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(doc_id, cluster, n_shingles, blocks, shingles)` for the sets that share one of their rarest blocks."""
+    """`(doc_id, cluster, blocks, shingles)` for the sets that share one of their rarest blocks."""
     led = salted_lookup(blocks, blocks.groupBy("block").agg(F.min("doc_id").alias("other")), ["block"])
     followers = connected_components(led.selectExpr("doc_id AS node", "other").distinct())
     members = followers.union(followers.select("component", "component").distinct()).toDF("doc_id", "cluster")
@@ -130,52 +129,58 @@ def _candidates(documents: DataFrame, originals: DataFrame, blocks: DataFrame, s
     shingles = map_texts("text", lambda chunks: map(packed_sets, chunks), "binary")
     sets = texts.select(F.col("doc_id").cast("long"), shingles.alias("shingles")).dropDuplicates(["doc_id"])
     keyed = members.join(blocks.groupBy("doc_id").agg(F.collect_list("block").alias("blocks")), "doc_id")
-    return materialize(keyed.join(sets, "doc_id").withColumn("n_shingles", F.length("shingles") / 8), "candidates")
+    return materialize(keyed.join(sets, "doc_id"), "candidates")
 
 
 def _verified_links(candidates: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Links `(node, other)` that connect exactly what all similar pairs would.
 
-    Each tile of a cluster is first verified together with the cluster's first tile. That takes linear work, and
-    leaves a large group of near copies as one component. Only the sets outside it then meet all other tiles.
+    Each tile of a cluster is first verified together with the cluster's first tile. That takes linear work, settles
+    every cluster of up to two tiles, and leaves a large group of near copies as one component.
     """
-    fill = F.greatest("n_shingles", F.lit(tile_shingles // _TILE_SETS))
-
-    def tiles_for(rows: Column) -> Column:
-        return F.ceil(F.sum(F.when(rows, fill).otherwise(0)) / tile_shingles)
-
-    def verify(rows: DataFrame, tile: str, partners: str) -> DataFrame:
-        met = rows.withColumn("tile", F.expr(tile)).withColumn("partner", F.explode(F.expr(partners)))
-        pairs = met.where("tile <> partner").selectExpr(
-            "struct(cluster, least(tile, partner) AS low, greatest(tile, partner) AS high) AS pair",
-            *("doc_id", "label", "blocks", "shingles"),
-        )
-        found = spread(pairs, "pair").groupBy("pair").applyInArrow(lambda pair: _link(similarity, pair), _LINK)
-        return materialize(found, "links")
-
+    sized = candidates.withColumn("fill", F.greatest(F.length("shingles") / 8 / tile_shingles, F.lit(1 / _TILE_SETS)))
     clusters, most = materialize_with(
-        candidates.groupBy("cluster").agg(tiles_for(F.lit(True)).alias("tiles")), "clusters", tiles=F.max("tiles")
+        sized.groupBy("cluster").agg(F.ceil(F.sum("fill")).alias("tiles")), "clusters", tiles=F.max("tiles")
     )
-    tiled = salted_lookup(candidates, clusters, ["cluster"])
-    own_tile = "pmod(xxhash64(doc_id), tiles)"
-    with_first = "IF(tile = 0, sequence(1L, greatest(tiles - 1, 1)), array(0L))"
-    links = verify(tiled.withColumn("label", F.col("doc_id")), own_tile, with_first)
+    tiled = salted_lookup(sized, clusters, ["cluster"]).withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
+    with_first = "explode(IF(tile = 0, sequence(1L, greatest(tiles - 1, 1)), array(0L))) AS partner"
+    links = _verify(tiled.selectExpr("*", "cluster AS group", "doc_id AS label", with_first), similarity)
     if (most["tiles"] or 0) <= 2:
         return links
 
     found = connected_components(links)
-    rest = tiled.where(f"tiles > 2 AND {own_tile} > 0").join(found, F.expr("doc_id = node"), "left")
-    rest = materialize(rest.withColumn("label", F.coalesce("component", "doc_id")), "candidates")
-    largest = rest.groupBy("cluster", "label").count().groupBy("cluster")
-    rest = salted_lookup(rest, largest.agg(F.expr("max(struct(count, label)).label AS largest")), ["cluster"])
-    inside = F.expr("label = largest")
-    counts = rest.groupBy("cluster").agg(tiles_for(~inside).alias("loose"), tiles_for(inside).alias("settled"))
-    later = verify(
-        salted_lookup(rest, counts.where("loose > 0"), ["cluster"]),
-        "IF(label = largest, loose + pmod(xxhash64(doc_id, 1), settled), pmod(xxhash64(doc_id, 1), loose))",
-        "sequence(0L, IF(tile < loose, greatest(loose + settled, 2), loose) - 1)",
+    rest = tiled.where("tiles > 2 AND tile > 0").join(found, F.expr("doc_id = node"), "left")
+    meetings = _remaining_meetings(rest.withColumn("label", F.coalesce("component", "doc_id")))
+    return _verify(meetings.join(candidates, "doc_id"), similarity).union(found)
+
+
+def _remaining_meetings(sets: DataFrame) -> DataFrame:
+    """`(doc_id, label, group, tile, partner)`: the sets outside their group's largest component meet all of it.
+
+    The group is the whole cluster where that is tightly knit. Where it sprawls, as boilerplate chains unrelated
+    texts together, the holders of each block are a group. Every cluster goes the way that moves fewer shingles.
+    """
+    spots = sets.selectExpr("doc_id", "label", "fill", "cluster", "explode(array_append(blocks, NULL)) AS block")
+    spots = materialize(spots.withColumn("group", F.struct("cluster", "block")).drop("cluster", "block"), "groups")
+    parts = spots.groupBy("group", "label").agg(F.sum("fill").alias("fill")).groupBy("group")
+    mixed = parts.agg(F.expr("max(struct(fill, label)) AS largest"), F.sum("fill").alias("total"))
+    tiles = ("ceil(total - largest.fill) AS loose", "ceil(largest.fill) AS settled")
+    groups = materialize(mixed.selectExpr("*", "group.cluster", *tiles).where("loose > 0"), "groups")
+    ways = groups.groupBy("cluster").agg(F.expr("sum(total * loose * IF(group.block IS NULL, -1, 1)) < 0 AS by_block"))
+    chosen = salted_lookup(groups, ways, ["cluster"]).where("by_block = (group.block IS NOT NULL)")
+    tile = "IF(label = largest.label, loose + pmod(xxhash64(doc_id, 1), settled), pmod(xxhash64(doc_id, 1), loose))"
+    partners = "sequence(0L, IF(tile < loose, loose + settled, loose) - 1)"
+    tiled = salted_lookup(spots, chosen, ["group"]).withColumn("tile", F.expr(tile))
+    return tiled.selectExpr("doc_id", "label", "group", "tile", f"explode({partners}) AS partner")
+
+
+def _verify(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = meetings.where("tile <> partner").selectExpr(
+        "struct(group, least(tile, partner) AS low, greatest(tile, partner) AS high) AS pair",
+        *("doc_id", "label", "blocks", "shingles"),
     )
-    return later.union(found)
+    by_pair = spread(pairs, "pair").groupBy("pair")
+    return materialize(by_pair.applyInArrow(lambda pair: _link(similarity, pair), "node long, other long"), "links")
 
 
 def _describe(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -32,7 +32,7 @@ def brute_force(texts, similarity):
 
 
 def tangled_texts():
-    """Chains of edits, a loose crowd of near copies, pairs right at the threshold, and boilerplate with short tails."""
+    """Chains of edits, a crowd of near copies, pairs at the threshold, boilerplate, and windows sliding over a text."""
     rng, texts = random.Random(1), []
 
     def edited(words, edits):
@@ -52,6 +52,8 @@ def tangled_texts():
         texts += [words[: size + 4], words[: size * 5 // 4 + 4]]
         texts += [words[::-1][: size + 4], words[::-1][: size * 5 // 4 + 5]]
     texts += [f"{prose(60, 2)} {prose(rng.randint(1, 25), seed)}".upper().split() for seed in range(100, 200)]
+    starts = accumulate(rng.randint(3, 9) for _ in range(600))
+    texts += [[f"s{place}" for place in range(start, start + 48)] for start in starts]
     return list(zip(rng.sample(range(-1000, 1000), len(texts)), map(" ".join, texts)))
 
 
