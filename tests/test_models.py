@@ -154,12 +154,16 @@ def test_uplift_predicts_the_lift_seen_among_held_out_users(spark, large_sample)
     examples = uplift.experiment_examples(*open_snapshot(spark, large_sample))
     held_out = F.xxhash64("user_id") > 0
     model, scored = uplift.train_uplift(examples.where(~held_out)), examples.where(held_out)
-    scored = predict(model, scored, uplift.FEATURES, "expected").toPandas()
+    scored = predict(model, scored, uplift.FEATURES, "expected").withColumnRenamed("has_offer", "side")
+    scored = predict(model, scored.withColumn("has_offer", ~F.col("side")), uplift.FEATURES, "otherwise").toPandas()
 
-    def lift(outcome):
-        rates = {side: np.average(rows[outcome], weights=rows.weight) for side, rows in scored.groupby("has_offer")}
+    def lift(outcome, among=scored):
+        rates = {side: np.average(rows[outcome], weights=rows.weight) for side, rows in among.groupby("side")}
         return rates[True] - rates[False]
 
+    thirds = pd.qcut((scored.expected - scored.otherwise) * np.where(scored.side, 1, -1), 3, labels=False)
+    bottom, middle, top = (lift("ordered", rows) for _, rows in scored.groupby(thirds))
+    assert bottom < middle < top and top - bottom > 0.02
     assert area_under_roc(scored.ordered, scored.expected) > 0.85
     assert lift("expected") == pytest.approx(lift("ordered"), abs=0.02)
 
