@@ -28,7 +28,7 @@ from cellgauge.sources.schemas import (
 # Opens a table by name: with the given schema, or as it is stored if there is none.
 Opener = Callable[[str, StructType | None], DataFrame]
 
-_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 _ARRIVAL_COLUMNS = ("loaded_at", "received_at", "message_id")
 # App events name no user, so `track_events` is thinned out only once it has been split by platform.
 _FOCUS_COLUMNS = {name: column for name, column in USER_COLUMNS.items() if name != "track_events"} | {
