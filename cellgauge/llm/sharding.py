@@ -28,7 +28,7 @@ _WORTHWHILE = 0.02
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
     """`(doc_id, other_id)` from each document to the lowest one with the same text. Null texts have no links."""
-    digests = documents.select(F.col("doc_id").cast("long"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = documents.selectExpr("BIGINT(doc_id) AS doc_id", "unhex(sha2(STRING(text), 256)) AS digest")
     digests = materialize(digests.dropna(), "digests")
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("members"))
     linked = salted_lookup(digests, groups.where("members > 1"), ["digest"])
