@@ -80,7 +80,8 @@ def row_key() -> Column:
 def narrowed(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of documents to a column of `row_key` values. Texts are shuffled only if the keys are many."""
     keys, found = materialize_with(keys.toDF("key"), "keys", rows=F.count("*"))
-    listed = F.broadcast(keys) if found["rows"] <= BROADCAST_KEYS else keys
+    # Either way the rows come in an order that a repeated task reproduces.
+    listed = F.broadcast(keys) if found["rows"] <= BROADCAST_KEYS else keys.hint("merge")
     return documents.join(listed, row_key() == keys["key"], how)
 
 

@@ -29,7 +29,7 @@ from cellgauge.operators.graphs import connected_components
 from cellgauge.operators.skew import salted_lookup
 from cellgauge.runtime import discard, materialize, materialize_with, shuffle_partitions, spread
 
-# A tile holds about this many shingles, and a set counts as at least a 1024th of that.
+# A tile holds about this many shingles, and a set fills at least a 1024th of one.
 TILE_SHINGLES = 1 << 19
 
 _TILE_SETS = 1024
@@ -49,12 +49,34 @@ def jaccard_components(
     nothing. Rows that share an id, null included, are one document, for which the text with the most shingles
     stands. A null id links with nothing. The documents are scanned three times, so pass a stored table.
     """
+    return _components(documents, *_described(documents, similarity), similarity, tile_shingles).drop("text_hash")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows, with all their columns, of the lowest id of each of the `jaccard_components`.
+
+    Of rows that share an id, one with the text that stands for it stays. Rows without an id all stay.
+    """
+    described, shingles = _described(documents, similarity)
+    staying = _components(documents, described, shingles, similarity, TILE_SHINGLES).where("kept").select(_key())
+    named = described.where("doc_id IS NOT NULL").select(_key().alias("key"))
+    kept = narrowed(documents, named.subtract(staying), "left_anti")
+    if named.groupBy("key").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+
+
+def _described(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """Each row's key with the size and a digest of its set, and the sum of the sizes."""
     summary = "doc_id long, text_hash long, n_shingles long, digest binary"
-    described, total = materialize_with(
-        _texts(documents).mapInArrow(partial(_describe, similarity), summary),
-        "shingle-sets",
-        shingles=F.expr("coalesce(sum(n_shingles), 0)"),
-    )
+    described = _texts(documents).mapInArrow(partial(_describe, similarity), summary)
+    described, total = materialize_with(described, "shingle-sets", shingles=F.sum("n_shingles"))
+    return described, total["shingles"] or 0
+
+
+def _components(
+    documents: DataFrame, described: DataFrame, shingles: int, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
     standing = described.groupBy("doc_id").agg(F.expr("max(struct(n_shingles, digest, text_hash)) AS text"))
     sets = materialize(standing.select("doc_id", "text.*"), "shingle-sets")
     linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -63,29 +85,16 @@ def jaccard_components(
     originals = classes.where("doc_id = other")
 
     passed_over = described.select(_key()).subtract(originals.select(_key()))
-    shared = _shared_blocks(_texts(narrowed(documents, passed_over, "left_anti")), similarity, total["shingles"])
-    blocks = _rarest_blocks(shared)
-    links = _verified_links(_candidates(documents, originals, blocks, similarity), similarity, tile_shingles)
-    components = connected_components(links.unionByName(classes.selectExpr("doc_id AS node", "other")))
-    discard(described, classes, blocks)
+    blocks = _rarest_blocks(_shared_blocks(_texts(narrowed(documents, passed_over, "left_anti")), similarity, shingles))
+    candidates = _candidates(documents, originals, blocks, similarity)
+    links = _verified_links(candidates, similarity, tile_shingles)
+    components = connected_components(links.union(classes.select("doc_id", "other")))
+    discard(classes, blocks, candidates)
     return sets.join(components, F.expr("doc_id = node"), "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
+        "doc_id", "text_hash", "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, of the lowest id of each of the `jaccard_components`.
-
-    Of rows that share an id, one stays. Rows without an id all stay.
-    """
-    copies = jaccard_components(documents, similarity).where("NOT kept").select("doc_id")
-    keys = materialize(documents.select(row_key().alias("key")).select("key.*"), "keys")
-    kept = narrowed(documents, keys.join(copies, "doc_id", "left_semi").select(_key()), "left_anti")
-    if keys.dropna().groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
-
-
 def _key() -> Column:
     return F.struct("doc_id", "text_hash")
 
@@ -138,7 +147,8 @@ def _verified_links(candidates: DataFrame, similarity: Similarity, tile_shingles
     Each tile of a cluster is first verified together with the cluster's first tile. That takes linear work, settles
     every cluster of up to two tiles, and leaves a large group of near copies as one component.
     """
-    sized = candidates.withColumn("fill", F.greatest(F.length("shingles") / 8 / tile_shingles, F.lit(1 / _TILE_SETS)))
+    fill = F.expr(f"least(greatest(length(shingles) / 8 / {tile_shingles}, 1 / {_TILE_SETS}), 1)")
+    sized = candidates.withColumn("fill", fill)
     clusters, most = materialize_with(
         sized.groupBy("cluster").agg(F.ceil(F.sum("fill")).alias("tiles")), "clusters", tiles=F.max("tiles")
     )

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellgauge.llm import queries
+from cellgauge.llm import frames, queries
 from cellgauge.llm.jaccard_join import TILE_SHINGLES, drop_near_duplicates, jaccard_components
 from cellgauge.llm.parity_sketches import Similarity
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -87,11 +87,13 @@ def test_odd_rows(spark):
     assert len(found) == 17
 
 
-def test_one_row_of_each_group_stays(spark):
-    rows = documents(spark, [(3, "a b"), (2, "A  b"), (2, "A  b"), (1, None), (4, ""), (None, "a b"), (None, "a b")])
+def test_one_row_of_each_group_stays_also_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_KEYS", 0)
+    staying = [(2, "A  b"), (1, None), (4, ""), (None, "a b"), (None, "a b")]
+    rows = documents(spark, [(3, "a b"), (2, "A  b"), (2, None), *staying])
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert_same_rows(kept.select("doc_id"), [(1,), (2,), (4,), (None,), (None,)])
+    assert_same_rows(kept.select("doc_id", "text"), staying)
 
 
 def test_an_empty_table(spark):
