@@ -12,7 +12,7 @@ from cellgauge.analytics import bootstrap, sketches, targeting
 from cellgauge.queries import audiences, business, cells
 from cellgauge.queries.snapshot import open_snapshot
 from cellgauge.queries.statements import statement
-from cellgauge.sources.schemas import USER_COLUMNS
+from cellgauge.sources.schemas import TABLES, USER_COLUMNS, conform
 from tests.helpers import assert_same_rows, sql_rows, stated
 
 
@@ -91,7 +91,8 @@ def test_heavy_hitters(spark, large_sample):
 def test_heavy_hitters_among_more_users_than_the_sketch_holds(spark):
     users = spark.range(2_000_000).selectExpr("CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 2500 = 1 THEN -2 ELSE id END")
     tables = {source: users.toDF(USER_COLUMNS[source]) for source in sketches.HEAVY_HITTER_SOURCES}
-    found = sketches.heavy_hitters(Warehouse.from_frames(spark, **tables)).collect()
+    complete = {name: conform(rows, TABLES[name]) for name, rows in tables.items()}
+    found = sketches.heavy_hitters(Warehouse.from_frames(spark, **complete)).collect()
     assert [row.user_id for row in found] == [-1] * 3
     assert all(abs(row.estimated_rows - 2000) <= 200 for row in found)
 
