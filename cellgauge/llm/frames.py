@@ -28,14 +28,23 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit("")).cast("binary")
 
 
+def each_value(values: pa.Array) -> Iterator:
+    """The values of an array, without turning all into Python objects at once."""
+    for start in range(0, len(values), 256):
+        yield from values[start : start + 256].to_pylist()
+
+
 def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> TextChunks:
     """Cut a column of `utf8` values into runs of whole texts. Bytes that are not UTF-8 read as U+FFFD."""
+    # Workers are reused, and would otherwise keep the peak of every earlier task in each of their allocators.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
         end = min(max(fitting, start + 1), start + max_rows)
-        yield [text.decode(errors="replace") for text in texts[start:end].to_pylist()]
+        yield [text.decode(errors="replace") for text in each_value(texts[start:end])]
         start = end
 
 

@@ -33,8 +33,8 @@ from cellgauge.runtime import discard, materialize, materialize_with, shuffle_pa
 TILE_SHINGLES = 1 << 19
 
 _TILE_SETS = 1024
-_SHINGLES_PER_BUCKET = 1 << 20
-_BLOCKS_AT_ONCE = 1 << 19
+_SHINGLES_PER_BUCKET = 1 << 18
+_BLOCKS_AT_ONCE = 1 << 18
 # `spare` is k + 1 less the number of the set's blocks. Adding its number of shared blocks gives how many it keeps.
 _BLOCK = np.dtype([("block", "i8"), ("doc_id", "i8"), ("spare", "i4"), ("band", "i1")])
 

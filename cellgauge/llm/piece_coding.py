@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import partial
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import offsets_of
-from cellgauge.llm.frames import row_chunks, utf8
+from cellgauge.llm.frames import each_value, row_chunks, utf8
 from cellgauge.llm.piece_model import NO_PIECE, PIECE_CHUNK, SPACE, Lattice, PieceModel, extend
 
-_ROWS_PER_RESULT = 256
+_ROWS_PER_RESULT = 64
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -107,22 +109,28 @@ class _Decoder:
 
 
 def _encode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lattice, decode = Lattice(model), _Decoder(model)
-    for rows, texts in row_chunks(batches, **PIECE_CHUNK):
-        words, offsets = model.pre_tokens(texts)
-        spellings = _encode_words(lattice, words.dictionary.to_pylist())
-        for start in range(0, len(texts), _ROWS_PER_RESULT):
-            end = min(start + _ROWS_PER_RESULT, len(texts))
-            spelled = spellings.take(words.indices[offsets[start] : offsets[end]])
-            ends = spelled.offsets.to_numpy()[offsets[start : end + 1] - offsets[start]]
-            ids = pa.ListArray.from_arrays(ends, spelled.values)
-            lossless = list(map(str.__eq__, decode(ids), texts[start:end]))
-            columns = [rows["doc_id"][start:end], ids, np.diff(ends).astype(np.int64), lossless]
-            yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "lossless"])
-        lattice.trim()
-
-
-def _encode_words(lattice: Lattice, words: list[str]) -> pa.ListArray:
+    with closing(Lattice(model)) as lattice:
+        encode = partial(_encode_chunk, lattice, _Decoder(model))
+        yield from chain.from_iterable(starmap(encode, row_chunks(batches, **PIECE_CHUNK)))
+
+
+def _encode_chunk(
+    lattice: Lattice, decode: _Decoder, rows: pa.RecordBatch, texts: list[str]
+) -> Iterator[pa.RecordBatch]:
+    words, numbers, offsets = lattice.model.pre_tokens(texts)
+    spellings = _encode_words(lattice, each_value(words))
+    for start in range(0, len(texts), _ROWS_PER_RESULT):
+        end = min(start + _ROWS_PER_RESULT, len(texts))
+        spelled = spellings.take(numbers[offsets[start] : offsets[end]])
+        ends = spelled.offsets.to_numpy()[offsets[start : end + 1] - offsets[start]]
+        ids = pa.ListArray.from_arrays(ends, spelled.values)
+        lossless = list(map(str.__eq__, decode(ids), texts[start:end]))
+        columns = [rows["doc_id"][start:end], ids, np.diff(ends).astype(np.int64), lossless]
+        yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "lossless"])
+    lattice.trim()
+
+
+def _encode_words(lattice: Lattice, words: Iterable[str]) -> pa.ListArray:
     ids, ends = array("i"), array("i", [0])
     for word in words:
         for committed in stream_ids(lattice, word):

@@ -27,7 +27,7 @@ from cellgauge.llm.arrays import offsets_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Chunks are long here, because the work goes by the distinct pre-tokens of a chunk.
-PIECE_CHUNK = {"max_bytes": 16 << 20, "max_rows": 1 << 16}
+PIECE_CHUNK = {"max_bytes": 9 << 20, "max_rows": 1 << 16}
 # Stands for the piece before the first. Below it, `-2 - code` stands for a character that is in no piece.
 NO_PIECE = -1
 
@@ -36,6 +36,7 @@ _PIECES, _TRAINER, _PIECE_TYPE, _MODEL_TYPE = 1, 2, 3, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
 _UNKNOWN_PENALTY = 10.0
+_TEXTS_AT_ONCE = 256
 
 
 class PieceModel:
@@ -62,8 +63,20 @@ class PieceModel:
         """Read a local `.model` file; by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
-    def pre_tokens(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The normalized texts, cut before each run of spaces if no piece spans such a place, and their offsets."""
+    def pre_tokens(self, texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The normalized texts, cut before each run of spaces if no piece spans such a place.
+
+        Returns the distinct pre-tokens, the number among those of each one in turn, and the texts' offsets.
+        """
+        groups = [texts[start : start + _TEXTS_AT_ONCE] for start in range(0, len(texts), _TEXTS_AT_ONCE)]
+        words, counts = zip(*map(self._cut, groups))
+        # Arrow's own allocator would hold on to the large hash table after it is freed.
+        coded = pc.dictionary_encode(pa.chunked_array(words), memory_pool=pa.system_memory_pool())
+        numbers = np.concatenate([np.zeros(0, np.int32), *(chunk.indices for chunk in coded.chunks)])
+        distinct = coded.chunks[-1].dictionary if coded.num_chunks else words[0]
+        return pc.replace_substring(distinct, " ", SPACE), numbers, offsets_of(np.concatenate(counts))
+
+    def _cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         normalized = [self._processor.normalize(text).replace(SPACE, " ").encode() for text in texts]
         data, offsets = b"".join(normalized), offsets_of(list(map(len, normalized)))
         cuts = np.zeros(len(data) + 1, bool)
@@ -71,11 +84,9 @@ class PieceModel:
             space = np.frombuffer(data, np.uint8) == ord(" ")
             np.greater(space[1:], space[:-1], out=cuts[1:-1])
         cuts[offsets] = True
-        starts = np.flatnonzero(cuts)
-        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
-        spelled = pc.replace_substring(coded.dictionary, " ", SPACE)
-        return pa.DictionaryArray.from_arrays(coded.indices, spelled), np.searchsorted(starts, offsets)
+        starts = np.flatnonzero(cuts).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        return words, np.diff(np.searchsorted(starts, offsets))
 
     def fallback(self, previous: int, piece: int) -> list[int]:
         """The ids for a character that is in no piece: its bytes, or else one unknown for a whole run of such."""
@@ -124,6 +135,11 @@ class Lattice:
         self._states = Memo(self._new_state)
         self.start = self._states[""]
 
+    def close(self) -> None:
+        """Free the automaton now. Its states refer to each other, so it would outlast the task in a reused worker."""
+        self.trim(-1)
+        vars(self).clear()
+
     def trim(self, most_entries: int = 1_000_000) -> None:
         """Forget the pairs of pieces and the transitions seen so far, if they have become too many."""
         memos = [*self._may_follow.values(), *self._states.values()]

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import offsets_of
-from cellgauge.llm.frames import row_chunks, utf8
+from cellgauge.llm.frames import each_value, row_chunks, utf8
 from cellgauge.llm.piece_model import NO_PIECE, PIECE_CHUNK, Lattice, PieceModel, extend
 
 
@@ -66,12 +68,15 @@ class Trie:
 
 
 def _count(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lattice = Lattice(model)
-    for rows, texts in row_chunks(batches, **PIECE_CHUNK):
-        words, offsets = model.pre_tokens(texts)
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        counts = np.zeros(len(order), np.int32)
-        counts[order] = Trie(words.dictionary.take(order).to_pylist()).token_counts(lattice)
-        totals = np.diff(offsets_of(counts[words.indices.to_numpy()])[offsets])
-        yield pa.record_batch({"doc_id": rows["doc_id"], "n_pre_tokens": np.diff(offsets), "n_tokens": totals})
-        lattice.trim()
+    with closing(Lattice(model)) as lattice:
+        yield from starmap(partial(_count_chunk, lattice), row_chunks(batches, **PIECE_CHUNK))
+
+
+def _count_chunk(lattice: Lattice, rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+    words, numbers, offsets = lattice.model.pre_tokens(texts)
+    order = pc.sort_indices(words).to_numpy()
+    counts = np.zeros(len(order), np.int32)
+    counts[order] = Trie(each_value(words.take(order))).token_counts(lattice)
+    lattice.trim()
+    totals = np.diff(offsets_of(counts[numbers])[offsets])
+    return pa.record_batch({"doc_id": rows["doc_id"], "n_pre_tokens": np.diff(offsets), "n_tokens": totals})
