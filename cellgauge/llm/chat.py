@@ -130,10 +130,10 @@ def format_conversations(
 ) -> DataFrame:
     """`(conv_id, part, formatted, loss_spans, escaped_turns)` for rows `(conv_id, turn, role, text)`.
 
-    A conversation is one row, with part 0, unless it has more than `part_bytes` of text; then its parts, in order,
-    make up the whole. `loss_spans` are the code point offsets of the trained roles' texts. A null role or text is
-    empty. Turns with equal numbers, repeats included, all stay and go by role and text; null numbers come last.
-    Rows with a null `conv_id` are one conversation.
+    A conversation is one row, with a null `part`, unless it has more than `part_bytes` of text; then its parts, in
+    order, make up the whole. `loss_spans` are the code point offsets of the trained roles' texts. A null role or
+    text is empty. Turns with equal numbers, repeats included, all stay and go by role and text; null numbers come
+    last. Rows with a null `conv_id` are one conversation.
     """
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), utf8("role"), utf8("text"))
     rows = rows.toDF("conv_id", "turn", "role", "text")
@@ -141,7 +141,7 @@ def format_conversations(
     weight = F.length("role") + F.length("text").cast("long") + _BYTES_PER_TURN
     sizes = rows.groupBy(F.struct("conv_id").alias("key")).agg(F.sum(weight).alias("bytes"))
     long_ones, found = materialize_with(sizes.where(F.col("bytes") > part_bytes), "long-chats", rows=F.count("*"))
-    parted = rows.withColumn("part", F.lit(0).cast("long"))
+    parted = rows.withColumn("part", F.lit(None).cast("long"))
     if found["rows"]:
         sized = salted_lookup(parted.withColumn("key", F.struct("conv_id")), long_ones, ["key"], "left")
         block = F.struct(F.isnull("turn"), F.expr(f"turn DIV {_TURNS_PER_BLOCK}"))
@@ -161,8 +161,12 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     task reads all parts of a conversation, but one at a time.
     """
     parts = formatted.select("conv_id", "part", "formatted", "loss_spans")
-    ordered = spread(parts, "conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(partial(_audit, template), from_arrow_schema(_AUDIT))
+    gathered = spread(parts.where("part IS NOT NULL"), "conv_id").sortWithinPartitions("conv_id", "part")
+    whole, split = (
+        rows.mapInArrow(partial(_audit, template), from_arrow_schema(_AUDIT))
+        for rows in (parts.where("part IS NULL"), gathered)
+    )
+    return whole.union(split)
 
 
 def _audit(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
