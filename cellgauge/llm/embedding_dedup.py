@@ -26,10 +26,13 @@ from cellgauge.operators.skew import salted_lookup
 from cellgauge.runtime import discard, materialize, spread
 
 THRESHOLD = 0.95
-TILE_VECTORS = 4096
+# A tile holds this many components, however long the vectors are.
+TILE_VALUES = 1 << 19
 
 _GRID_DIMENSIONS = 8
-_ROWS_AT_ONCE = 128
+# The scatter matrix is collected, and the axes go to every task, so their size is bounded.
+_LONGEST_ROTATED = 4096
+_ROWS_AT_ONCE = 64
 # Bounds are loosened by this much for rounding, and cosines this close to the threshold are computed afresh.
 _SLACK = 1e-9
 # While more than this share of a block's pairs is left, matrix products beat following each pair.
@@ -39,7 +42,7 @@ Axes = dict[int, np.ndarray]
 
 
 def embedding_components(
-    embeddings: DataFrame, threshold: float = THRESHOLD, tile_vectors: int = TILE_VECTORS
+    embeddings: DataFrame, threshold: float = THRESHOLD, tile_values: int = TILE_VALUES
 ) -> DataFrame:
     """`(vec_id, n_links, component_id, kept)` per vector `(vec_id, embedding)`, linking cosines from `threshold` up.
 
@@ -54,7 +57,7 @@ def embedding_components(
     members = materialize(salted_lookup(digests, classes, ["digest"]).drop("digest"), "equal-vectors")
     originals = vectors.join(members.where("vec_id = node").drop("node"), "vec_id")
     axes = _principal_axes(vectors)
-    tiled = _tiled(originals, axes, threshold, tile_vectors)
+    tiled = _tiled(originals, axes, threshold, max(tile_values // max(axes, default=_LONGEST_ROTATED), 1))
     found = materialize(_compare_tiles(tiled, _close_tiles(tiled, threshold), axes, threshold), "links")
     discard(digests, tiled)
 
@@ -70,8 +73,8 @@ def embedding_components(
 
 def _principal_axes(vectors: DataFrame) -> Axes:
     """The axes, by falling variance, of all vectors of the usual length. Any others keep their own coordinates."""
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
-    usual = lengths.orderBy(F.desc("count"), "length").first()
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
+    usual = lengths.where(F.col("length").between(1, _LONGEST_ROTATED)).orderBy(F.desc("count"), "length").first()
     if usual is None:
         return {}
     parts = vectors.where(F.size("embedding") == usual.length).mapInArrow(_moments, "cell long, value double")

@@ -51,7 +51,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     linked = (unit(matrix) @ unit(matrix).T >= 0.95) & ~np.eye(len(matrix), dtype=bool)
     lowest = components(range(len(matrix)), np.argwhere(linked).tolist())
     expected = [(row, int(linked[row].sum()), low, low == row) for row, low in lowest.items()]
-    assert_same_rows(embedding_components(embeddings(spark, enumerate(matrix)), tile_vectors=20), expected)
+    assert_same_rows(embedding_components(embeddings(spark, enumerate(matrix)), tile_values=20 * 24), expected)
     assert tile_pairs[0] < 30 * 31 / 2 / 2
 
 
