@@ -134,6 +134,14 @@ class FileSystem:
     def read_text(self, path: str) -> str:
         return self.read_bytes(path).decode()
 
+    def parquet_columns(self, path: str) -> set[str]:
+        """The column names in a Parquet file's footer."""
+        converter = self._java_class("org.apache.parquet.format.converter.ParquetMetadataConverter")
+        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._fs.getConf(), self._path(path), converter.SKIP_ROW_GROUPS)
+        schema = footer.getFileMetaData().getSchema()
+        return {schema.getFieldName(place) for place in range(schema.getFieldCount())}
+
     def copy(self, source: str, target: str) -> None:
         """Copy a file to a new name, which may be on another file system."""
         settings, to = self._fs.getConf(), self._path(target)

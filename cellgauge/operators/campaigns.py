@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.dates import Span, business_today, template_date
 from cellgauge.operators import settings
 from cellgauge.operators.settings import PROMO
-from cellgauge.runtime import broadcast_if_small, collect_small
+from cellgauge.runtime import broadcast_bounded, broadcast_if_small, collect_small, is_in_memory
 from cellgauge.sources.schemas import LABELS
 
 
@@ -168,6 +168,7 @@ class Campaigns:
 
     def _frame(self, name: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self._subset_of is None:
-            return broadcast_if_small(read(self.templates))
+            # None of these frames has more than one row per template row.
+            return (broadcast_bounded if is_in_memory(self.templates) else broadcast_if_small)(read(self.templates))
         whole, names = self._subset_of
         return of_campaigns(getattr(whole, name), names)

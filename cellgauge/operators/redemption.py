@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellgauge.operators.audience import CELL
 from cellgauge.operators.campaigns import Campaigns
+from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
 
 # What a member must have redeemed. On the discount route, the offer is empty.
@@ -20,13 +22,13 @@ def with_redemption(members: DataFrame, campaigns: Campaigns, warehouse: Warehou
     found = [trace(warehouse) for route, trace in _ROUTES.items() if not cells.where(f"route = '{route}'").isEmpty()]
     if not found:
         return members.selectExpr("*", "false AS offer_redeemed")
-    redeemed = reduce(DataFrame.union, found).dropna().distinct().toDF("user_id", *_DEAL)
     deals = cells.selectExpr(*CELL, "route", "IF(route = 'offer', offer_campaign_name, '')", "discount_name")
-    return (
-        members.join(deals.toDF(*CELL, *_DEAL), CELL, "left")
-        .join(redeemed.selectExpr("*", "true AS offer_redeemed"), ["user_id", *_DEAL], "left")
-        .selectExpr(*members.columns, "offer_redeemed IS NOT NULL AS offer_redeemed")
-    )
+    deals, deal = deals.toDF(*CELL, *_DEAL), F.struct(*_DEAL)
+    # A user has at most one entry per cell here, and the join leaves the members partitioned as measuring needs them.
+    redeemed = reduce(DataFrame.union, found).toDF("user_id", *_DEAL).join(deals, list(_DEAL), "left_semi")
+    per_user = redeemed.groupBy("user_id").agg(F.collect_set(deal).alias("_redeemed"))
+    joined = by_user(members.join(deals, CELL, "left")).join(per_user, "user_id", "left")
+    return joined.select(*members.columns, F.array_contains("_redeemed", deal).eqNullSafe(True).alias("offer_redeemed"))
 
 
 def _offer_redeemers(warehouse: Warehouse) -> DataFrame:

@@ -121,21 +121,32 @@ def text_size() -> Column:
     return F.expr("coalesce(sum(octet_length(STRING(struct(*)))), 0)")
 
 
+def is_in_memory(rows: DataFrame) -> bool:
+    """True if the rows are in the plan itself, so that there is nothing to compute or to fetch from executors."""
+    plan = rows._jdf.queryExecution()
+    return plan.analyzed().collectLeaves().size() == 1 and plan.optimizedPlan().nodeName() == "LocalRelation"
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a frame once and mark it for broadcast if its rows and bytes prove few; else leave it distributed."""
-    if rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation":
-        # These rows are in the plan itself, so there is nothing to compute or to fetch from executors.
-        records = [row.asDict(recursive=True) for row in rows.collect()]
-        table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
-        if table.num_rows > SMALL_ROWS or table.nbytes > SMALL_BYTES:
-            return rows
-    else:
-        written, found = materialize_with(rows, "small", rows=F.count("*"), size=text_size())
-        if found["rows"] > SMALL_ROWS or found["size"] > SMALL_BYTES:
-            return written
-        table = written.toArrow()
+    if is_in_memory(rows):
+        return broadcast_bounded(rows)
+    written, found = materialize_with(rows, "small", rows=F.count("*"), size=text_size())
+    if found["rows"] > SMALL_ROWS or found["size"] > SMALL_BYTES:
+        return written
+    small = broadcast_bounded(written)
+    if small is not written:
         discard(written)
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema.toNullable()))
+    return small
+
+
+def broadcast_bounded(rows: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, for a frame that is known to fit in memory and so can be fetched at once."""
+    records = [row.asDict(recursive=True) for row in rows.collect()]
+    table = pa.Table.from_pylist(records, to_arrow_schema(rows.schema))
+    if table.num_rows > SMALL_ROWS or table.nbytes > SMALL_BYTES:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
 def broadcast_keys(values: DataFrame) -> DataFrame | None:

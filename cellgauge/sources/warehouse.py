@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellgauge.errors import SourceError
-from cellgauge.filesystem import literal_path
+from cellgauge.filesystem import FileSystem, literal_path
 from cellgauge.functions.facts import APP_PLATFORMS, WEB
 from cellgauge.runtime import broadcast_keys, in_parallel, thinned
 from cellgauge.sources.schemas import (
@@ -51,11 +51,14 @@ class Warehouse:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Tables kept as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        as_stored = cache(spark.read.parquet)
 
         def opener(name: str, schema: StructType | None) -> DataFrame:
             path = literal_path(f"{folder}/{name}.parquet")
-            return spark.read.schema(schema).parquet(path) if schema else as_stored(path)
+            rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+            # Inferring a schema takes a Spark job, so that is left for when one file's footer does not settle it.
+            if schema and not _required(schema) <= _columns_of_a_file(rows):
+                _checked(name, spark.read.parquet(path), _required(schema))
+            return rows
 
         return cls(spark, opener)
 
@@ -67,7 +70,7 @@ class Warehouse:
 
         def opener(name: str, schema: StructType | None) -> DataFrame:
             table = spark.table((renamed or {}).get(name, f"{namespace}.{name}"))
-            return _as_declared(table, schema)
+            return _as_declared(name, table, schema)
 
         return cls(spark, opener)
 
@@ -86,7 +89,7 @@ class Warehouse:
         def opener(name: str, schema: StructType | None) -> DataFrame:
             if name not in tables:
                 return self._opener(name, schema)
-            return _as_declared(tables[name], schema)
+            return _as_declared(name, tables[name], schema)
 
         return Warehouse(self.spark, opener, self._focus)
 
@@ -118,7 +121,6 @@ class Warehouse:
         return Warehouse(self.spark, self._opener, broadcast_keys(user_ids))
 
     def __getitem__(self, name: str) -> DataFrame:
-        self._stored(name, set(TABLES[name].names) - set(_ARRIVAL_COLUMNS))
         rows = self._open(name, TABLES[name])
         return thinned(rows, _FOCUS_COLUMNS[name], self._focus) if name in _FOCUS_COLUMNS else rows
 
@@ -151,15 +153,12 @@ class Warehouse:
 
     def _deriving(self, table: str, build: Callable[[], DataFrame]) -> Warehouse:
         def opener(name: str, schema: StructType | None) -> DataFrame:
-            return _as_declared(build(), schema) if name == table else self._opener(name, schema)
+            return _as_declared(name, build(), schema) if name == table else self._opener(name, schema)
 
         return Warehouse(self.spark, opener, self._focus)
 
     def _stored(self, name: str, required: Iterable[str]) -> DataFrame:
-        rows = self._open(name, None)
-        if missing := set(required) - set(rows.columns):
-            raise SourceError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
-        return rows
+        return _checked(name, self._open(name, None), required)
 
     def _open(self, name: str, schema: StructType | None) -> DataFrame:
         try:
@@ -170,10 +169,27 @@ class Warehouse:
             raise
 
 
-def _as_declared(rows: DataFrame, schema: StructType | None) -> DataFrame:
+def _required(schema: StructType) -> set[str]:
+    return set(schema.names) - set(_ARRIVAL_COLUMNS)
+
+
+def _checked(name: str, rows: DataFrame, required: Iterable[str]) -> DataFrame:
+    if missing := set(required) - set(rows.columns):
+        raise SourceError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
+    return rows
+
+
+def _columns_of_a_file(rows: DataFrame) -> set[str]:
+    files = rows._jdf.inputFiles()
+    path = unquote(files[0]) if len(files) else None
+    return FileSystem(rows.sparkSession, path).parquet_columns(path) if path else set()
+
+
+def _as_declared(name: str, rows: DataFrame, schema: StructType | None) -> DataFrame:
     """Rows in a declared schema. Of other columns, only the end dates of a template's further periods stay."""
     if schema is None:
         return rows
+    _checked(name, rows, _required(schema))
     if schema is TEMPLATES:
         further = [name for name in rows.columns if name.endswith(END_SUFFIX) and name not in schema.names]
         known = STORED_TEMPLATES if "period_ends" in rows.columns else TEMPLATES
