@@ -5,7 +5,8 @@ the largest size that fits into it, and a document by its windows of all those s
 copy always meets an equal fingerprint. Fingerprints are cut into four blocks. Two that differ in at most `radius`
 bits have a block that differs in at most `radius // 4`, and the index lists every item window under all such
 values (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012). A hit tells where the item
-would begin, and the item is then compared with the passage of its own length there.
+would begin, and the item is then compared with the passage of its own length there: first by an upper bound that is
+taken for all hits at once, and then exactly.
 """
 
 from __future__ import annotations
@@ -48,14 +49,18 @@ class Matching:
 
     Words are runs of letters and digits, compared without case. A shingle weighs as much as it has characters, so
     short function words count little. The similarity is the share of the item's weight that the passage holds.
-    Items of fewer than `min_words` words are no evidence of a leak and match nothing. A larger `radius` finds more
-    heavily edited copies; each step of 4 makes the search in a large benchmark five to ten times dearer.
+    Items of fewer than `min_words` words are no evidence of a leak and match nothing.
+
+    Every window within `radius` bits of one of the item's is verified; each step of 4 makes the search in a large
+    benchmark five to ten times dearer. The search also comes across most windows that are a little further off, as
+    those of copies near the threshold are, and these are verified up to `margin` bits beyond the radius.
     """
 
     threshold: float = 0.8
     radius: int = 11
     shingle_words: int = 2
     min_words: int = 5
+    margin: int = 6
 
 
 def find_leaks(
@@ -138,10 +143,10 @@ class _Fingerprints:
 
 
 class HammingIndex:
-    """Finds, for many fingerprints at once, all stored ones within a radius."""
+    """Finds, for many fingerprints at once, all stored ones within a radius, and some within a margin beyond it."""
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+    def __init__(self, fingerprints: np.ndarray, radius: int, margin: int = 0):
+        self._fingerprints, self._furthest = fingerprints, radius + margin
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         self._tables = []
@@ -161,11 +166,31 @@ class HammingIndex:
                 value = block[some].astype(np.intp)
                 counts = offsets[value + 1] - offsets[value]
                 given, stored = np.repeat(some, counts), entries[ranges(offsets[value], counts)]
-                close = np.bitwise_count(fingerprints[given] ^ self._fingerprints.take(stored)) <= self._radius
+                close = np.bitwise_count(fingerprints[given] ^ self._fingerprints.take(stored)) <= self._furthest
                 found.append(np.stack([given[close], stored[close]]))
         return tuple(np.hstack(found))
 
 
+class _Holdings:
+    """Which item holds which shingle, as a table of hashed pairs that may wrongly say yes but never no."""
+
+    def __init__(self, items: _Shingled):
+        owners, shingles = np.repeat(np.arange(len(items.counts)), items.counts), ranges(items.firsts, items.counts)
+        self._weights = np.bincount(owners, items.weights[shingles], len(items.counts))
+        self._held = np.zeros(16 << len(shingles).bit_length(), bool)
+        self._held[self._slots(owners, items.hashes[shingles])] = True
+
+    def most_similarity(self, shingled: _Shingled, passages: np.ndarray) -> np.ndarray:
+        """An upper bound on the similarity of each passage `(text, item, first shingle, number of shingles)`."""
+        _, item, first, count = passages.T
+        shingles = ranges(first, count)
+        held = self._held[self._slots(np.repeat(item, count), shingled.hashes[shingles])]
+        return np.diff(offsets_of(shingled.weights[shingles] * held)[offsets_of(count)]) / self._weights[item]
+
+    def _slots(self, items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return (hashes.view(np.int64) + items) & (len(self._held) - 1)
+
+
 @dataclass
 class _Index:
     """A slice of the benchmark. Tasks get its texts and build the tables themselves, which are much larger."""
@@ -178,6 +203,10 @@ class _Index:
     def _items(self) -> _Shingled:
         return _Shingled(self.texts, self.matching.shingle_words)
 
+    @cached_property
+    def _holdings(self) -> _Holdings:
+        return _Holdings(self._items)
+
     @cached_property
     def _rungs(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
         """Per window size: the index, and for each of its entries the item and the window's place in the item."""
@@ -189,7 +218,7 @@ class _Index:
             windows = items.counts[usable[sizes == size]] - size + 1
             item, place = np.repeat(usable[sizes == size], windows), ranges(np.zeros_like(windows), windows)
             stored = fingerprints.of_windows(size)[items.firsts[item] + place]
-            rungs[size] = HammingIndex(stored, self.matching.radius), item, place
+            rungs[size] = HammingIndex(stored, self.matching.radius, self.matching.margin), item, place
         return rungs
 
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int | None, float, int, int]]:
@@ -207,7 +236,7 @@ class _Index:
             yield text, self.item_ids[item], similarity, *_unfolded(texts[text], folded)
 
     def _candidates(self, shingled: _Shingled) -> list[list[int]]:
-        """`(text, item, first shingle, number of shingles)` of each passage with a window near one of the item's."""
+        """`(text, item, first shingle, number of shingles)` of hopeful passages with a window near the item's."""
         fingerprints = _Fingerprints(shingled.hashes, max(self._rungs, default=1))
         found = [np.zeros((0, 4), np.int64)]
         for size, (index, items, places) in self._rungs.items():
@@ -216,7 +245,9 @@ class _Index:
             low, high = shingled.firsts[text], shingled.firsts[text] + shingled.counts[text]
             count = np.minimum(self._items.counts[item], high - low)
             first = np.clip(window - places[entry], low, high - count)
-            found.append(np.column_stack([text, item, first, count])[window + size <= high])
+            passages = np.column_stack([text, item, first, count])[window + size <= high]
+            for some in np.array_split(passages, len(passages) * size // _PROBES_AT_ONCE + 1):
+                found.append(some[self._holdings.most_similarity(shingled, some) >= self.matching.threshold])
         return np.unique(np.concatenate(found), axis=0).tolist()
 
 

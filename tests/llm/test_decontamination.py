@@ -1,6 +1,9 @@
 """Finding made-up benchmark items that were planted in made-up documents."""
 
+import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +72,34 @@ def test_edited_items_are_found_and_fragments_are_not(spark):
     assert all(leak.doc_id < 300 and leak.item_id == leak.doc_id % 100 and leak.similarity >= 0.8 for leak in leaks)
 
 
+def best_similarity(item, words):
+    """By brute force, over every passage of the item's length."""
+
+    def weight(bag):
+        return sum(len("".join(shingle)) for shingle in bag.elements())
+
+    sought = Counter(pairwise(item))
+    passages = (Counter(pairwise(words[start : start + len(item)])) for start in range(len(words)))
+    return max(weight(sought & passage) for passage in passages) / weight(sought)
+
+
+def test_copies_just_above_the_threshold_are_found_and_none_below_it(spark):
+    rng, rows, similarity = random.Random(1), [], {}
+    items = {number: prose(15 + number, 3000 + number).split() for number in range(45)}
+    for doc_id in range(900):
+        item = items[doc_id % len(items)]
+        words = list(item)
+        for place in sorted(rng.sample(range(len(item)), len(item) // 10 + doc_id % 2), reverse=True):
+            words[place : place + 1] = rng.choice([["changed"], [], ["added", item[place]]])
+        rows.append((doc_id, " ".join([prose(20, doc_id), *words, prose(20, 1000 + doc_id)])))
+        similarity[doc_id] = best_similarity(item, rows[-1][1].split())
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, ((n, " ".join(words)) for n, words in items.items())))
+    found = {leak.doc_id for leak in leaks.collect()}
+    barely = {doc_id for doc_id in similarity if 0.8 <= similarity[doc_id] < 0.85}
+    assert len(barely) > 200 and len(barely & found) >= 0.95 * len(barely)
+    assert all(similarity[doc_id] >= 0.8 for doc_id in found)
+
+
 def test_an_item_is_not_pieced_together_from_neighbouring_documents(spark):
     words = ITEMS[40].split()
     halves = documents(spark, [(1, " ".join(words[:20])), (2, " ".join(words[20:]))]).coalesce(1)
