@@ -20,6 +20,7 @@ from cellgauge.functions import facts
 from cellgauge.functions.dates import Span, local_day, week_start
 from cellgauge.functions.facts import ACTIVATION, CANCELATION, PLAN_KEYS, REACTIVATION, WEB
 from cellgauge.operators.identity import account_directory
+from cellgauge.operators.skew import salted_lookup
 from cellgauge.runtime import by_user
 from cellgauge.sources.warehouse import Warehouse
 
@@ -128,7 +129,8 @@ def app_ledger(warehouse: Warehouse, scope: Scope) -> DataFrame:
         .groupBy(F.expr("external_user_id AS external_id"), F.expr("DATE(client_timestamp) AS day"))
         .agg(F.min("client_timestamp").alias("app_opened_at"))
     )
-    linked = days.join(account_directory(warehouse["users"], "external_id"), "external_id")
+    # An id has at most one row per day, so only its accounts can be too many for a task.
+    linked = salted_lookup(account_directory(warehouse["users"], "external_id"), days, ["external_id"])
     return linked.groupBy("user_id", "day").agg(F.min("app_opened_at").alias("app_opened_at"))
 
 

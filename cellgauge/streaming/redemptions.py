@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import local_day
 from cellgauge.functions.facts import qualifying_box
+from cellgauge.operators.skew import salted_lookup
 from cellgauge.runtime import broadcast_keys, collect_small, thinned
 from cellgauge.sources.schemas import DAY, INSTANT, INT, LONG, TEXT, schema_of
 from cellgauge.sources.stored import MAX_WRITES, StoredTable
@@ -55,10 +56,10 @@ class RedemptionOrders(StreamingJob):
             .groupBy(*_REDEMPTION.names, "day")
             .agg(F.min("batch_no").alias("first_batch"))
         )
-        deliveries = known.where("offer_redeemed_at IS NULL")
+        delivered = known.where("offer_redeemed_at IS NULL")
+        deliveries = delivered.selectExpr("user_id", "day AS delivery_date", "first_batch AS delivery_batch")
         return (
-            known.where("offer_redeemed_at IS NOT NULL")
-            .join(deliveries.selectExpr("user_id", "day AS delivery_date", "first_batch AS delivery_batch"), "user_id")
+            salted_lookup(known.where("offer_redeemed_at IS NOT NULL"), deliveries, ["user_id"])
             .withColumn("days_to_delivery", F.datediff("delivery_date", "day"))
             .where(F.col("days_to_delivery").between(0, FOLLOW_UP_DAYS))
             .where(F.greatest("first_batch", "delivery_batch") == batch_no)

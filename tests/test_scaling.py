@@ -1,6 +1,7 @@
 """Plans that must hold at scale, and results that must not depend on which plan Spark picks."""
 
 import re
+from datetime import datetime
 from itertools import accumulate
 
 import pytest
@@ -10,6 +11,7 @@ from cellgauge import Campaigns, runtime
 from cellgauge.analytics.subscriptions import subscription_spells
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.identity import resolve_users
+from cellgauge.operators.ledgers import Scope, app_ledger
 from cellgauge.operators.redemption import with_redemption
 from cellgauge.operators.segments import segment_totals
 from cellgauge.operators.skew import salted_join, salted_lookup, with_preceding
@@ -17,6 +19,7 @@ from cellgauge.queries import business, cells, jobs, members
 from cellgauge.queries.snapshot import open_snapshot, open_table
 from cellgauge.queries.statements import statement
 from cellgauge.sources.schemas import TABLES, conform
+from cellgauge.sources.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, assert_same_rows, table, warehouse_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -131,6 +134,15 @@ def test_an_address_with_a_third_of_all_rows_is_linked_by_many_tasks(spark, sess
     assert largest_share(linked) < 0.1
 
 
+def test_an_app_id_with_a_third_of_all_accounts_is_joined_in_shares(spark, plan_of):
+    accounts = spark.range(900).selectExpr("id AS internal_user_id", "IF(id % 3 = 0, 0, id) AS external_id")
+    opened = {"platform": "ios", "external_user_id": "0", "client_timestamp": datetime(2024, 1, 9)}
+    tables = {"users": conform(accounts, TABLES["users"]), "track_events": table(spark, "track_events", [opened])}
+    ledger = app_ledger(Warehouse.from_frames(spark, **tables), Scope())
+    assert re.search(r"hashpartitioning\(external_id#\d+, _salt", plan_of(ledger))
+    assert_same_rows(ledger.select("user_id"), [(user,) for user in range(0, 900, 3)])
+
+
 def test_redemption_takes_more_cells_than_fit_in_memory(spark):
     names = ("id DIV 20 AS campaign", "id % 20 + 1 AS row_no", "id AS target_name", "'SAVE' AS discount_name")
     sheets = conform(spark.range(runtime.SMALL_ROWS + 20).selectExpr(*names), TABLES["campaign_templates"])
