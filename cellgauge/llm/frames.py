@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import offsets_of
@@ -17,12 +17,24 @@ from cellgauge.runtime import materialize, materialize_with
 # Text is handled in chunks of about this size, so that the arrays made from it stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
 CHUNK_ROWS = 2048
+BATCH_BYTES = 8 << 20
 # A list of rows, at 16 bytes a row, is broadcast up to this length and shuffled beyond it.
 BROADCAST_KEYS = 500_000
 
 TextChunks = Iterator[list[str]]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand Python workers `BATCH_BYTES` of rows at a time, unless it has been given a limit.
+
+    Spark's default of 10,000 rows is tens of megabytes of documents, and each task holds several copies of a batch
+    outside the JVM's heap, where they count against the executor's memory overhead. No result depends on this.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit("")).cast("binary")

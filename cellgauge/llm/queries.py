@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellgauge.filesystem import literal_path
 from cellgauge.llm.decontamination import flag_leaks
 from cellgauge.llm.embedding_dedup import embedding_components
+from cellgauge.llm.frames import bound_batches
 from cellgauge.llm.jaccard_join import jaccard_components
 from cellgauge.llm.language_id import LanguageModel, fit_languages, identify_languages
 from cellgauge.llm.piece_coding import encode_pieces
@@ -70,6 +71,8 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 
 
 def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus. Its rows are long, so this also applies `bound_batches` to the session."""
+    bound_batches(spark)
     return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
