@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from cellgauge.errors import CellgaugeError
 from cellgauge.functions.dates import Span, day_literal
 from cellgauge.operators.metrics import measure
-from cellgauge.runtime import by_user
+from cellgauge.runtime import materialize_with, shuffle_partitions
 from cellgauge.sources.warehouse import Warehouse
 
+# A task holds the running aggregates of all its windows, and sorts the history of all its users.
+WINDOWS_PER_TASK = 100_000
+
 HISTORY = (
     "active_before",
     "lifetime_boxes",
@@ -64,8 +68,15 @@ def profile(bands: Mapping[str, Sequence[float]]) -> Column:
 def snapshots(
     users: DataFrame, warehouse: Warehouse, starts: Sequence[date], days: int, metrics: Iterable[str]
 ) -> DataFrame:
-    """Measure distinct `user_id` rows in a window of `days` days from each of a few start dates."""
-    started = by_user(users).withColumn("start_date", F.explode(F.array(*map(day_literal, starts))))
+    """Measure distinct `user_id` rows in a window of `days` days from each of a few start dates.
+
+    The number of tasks grows with the number of windows, so that the memory of each does not.
+    """
+    # Straight after a `distinct`, Spark could skip the repartitioning and merge tasks by their few shuffled bytes.
+    users, found = materialize_with(users, "users", users=F.count("*"))
+    tasks = max(math.ceil(found["users"] * len(starts) / WINDOWS_PER_TASK), shuffle_partitions(users.sparkSession))
+    dealt = users.repartition(tasks, "user_id")
+    started = dealt.withColumn("start_date", F.explode(F.array(*map(day_literal, starts))))
     windows = started.withColumn("end_date", F.date_add("start_date", days - 1))
     return measure(windows, warehouse, metrics, Span(min(starts), max(starts) + timedelta(days=days - 1)))
 

@@ -1,7 +1,8 @@
 """Plans that must hold at scale, and results that must not depend on which plan Spark picks."""
 
 import re
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime
 from itertools import accumulate
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellgauge import Campaigns, runtime
 from cellgauge.analytics.subscriptions import subscription_spells
+from cellgauge.models import features
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.identity import resolve_users
 from cellgauge.operators.ledgers import Scope, app_ledger
@@ -143,6 +145,21 @@ def test_an_app_id_with_a_third_of_all_accounts_is_joined_in_shares(spark, plan_
     assert_same_rows(ledger.select("user_id"), [(user,) for user in range(0, 900, 3)])
 
 
+@pytest.mark.parametrize("windows_per_task, most", [(100_000, 0.2), (100, 0.07)])
+def test_the_windows_of_many_users_are_measured_by_many_tasks(
+    spark, session_settings, monkeypatch, windows_per_task, most
+):
+    session_settings(NO_BROADCASTS)
+    monkeypatch.setattr(features, "WINDOWS_PER_TASK", windows_per_task)
+    warehouse = warehouse_of(spark, status_changes=[(user, datetime(2024, 1, 9, 12), 2) for user in range(1000)])
+    users, starts = warehouse["status_changes"].select("user_id").distinct(), [date(2024, n, 1) for n in (1, 2, 3)]
+    measured = features.snapshots(users, warehouse, starts, 28, ["canceled"])
+    rows = measured.select("user_id", "start_date", "canceled", F.spark_partition_id()).collect()
+    expected = [(user, start, start.month == 1) for user in range(1000) for start in starts]
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert max(Counter(row[3] for row in rows).values()) < most * len(rows)
+
+
 def test_redemption_takes_more_cells_than_fit_in_memory(spark):
     names = ("id DIV 20 AS campaign", "id % 20 + 1 AS row_no", "id AS target_name", "'SAVE' AS discount_name")
     sheets = conform(spark.range(runtime.SMALL_ROWS + 20).selectExpr(*names), TABLES["campaign_templates"])
