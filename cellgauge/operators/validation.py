@@ -12,6 +12,8 @@ from cellgauge.functions.dates import template_date
 from cellgauge.operators import settings
 from cellgauge.operators.identity import known_users
 from cellgauge.operators.settings import POSITIVE_NUMBER, PROMO
+from cellgauge.operators.skew import count_copies
+from cellgauge.runtime import in_parallel
 from cellgauge.sources.schemas import END_SUFFIX, USER_COLUMNS
 from cellgauge.sources.warehouse import Warehouse
 
@@ -29,14 +31,13 @@ def audit_tables(warehouse: Warehouse) -> DataFrame:
     warehouse.verify(["users", *USER_COLUMNS])
 
     def copies_per_row(table: str) -> DataFrame:
-        rows = warehouse[table]
-        counted = rows.groupBy(*rows.columns).count()
+        counted = count_copies(warehouse[table])
         return counted.selectExpr(f"'{table}' AS table_name", f"{USER_COLUMNS[table]} AS user_id", "count AS copies")
 
     # A weightless row per table keeps empty tables in the result.
     names = warehouse.spark.range(1).select(F.explode(F.lit(list(USER_COLUMNS))), F.lit(None), F.lit(0))
     per_user = (
-        reduce(DataFrame.union, [*map(copies_per_row, USER_COLUMNS), names])
+        reduce(DataFrame.union, [*in_parallel(warehouse.spark, copies_per_row, USER_COLUMNS), names])
         .groupBy("table_name", "user_id")
         .agg(F.expr("sum(copies) AS all_rows"), F.expr("count_if(copies > 0) AS distinct_rows"))
     )

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from cellgauge import Campaigns, runtime
 from cellgauge.analytics.subscriptions import subscription_spells
 from cellgauge.models import features
+from cellgauge.operators import skew
 from cellgauge.operators.audience import cell_members
 from cellgauge.operators.identity import resolve_users
 from cellgauge.operators.ledgers import Scope, app_ledger
 from cellgauge.operators.redemption import with_redemption
 from cellgauge.operators.segments import segment_totals
-from cellgauge.operators.skew import salted_join, salted_lookup, with_preceding
+from cellgauge.operators.skew import count_copies, salted_join, salted_lookup, with_preceding
+from cellgauge.operators.validation import audit_tables
 from cellgauge.queries import business, cells, jobs, members
 from cellgauge.queries.snapshot import open_snapshot, open_table
 from cellgauge.queries.statements import statement
@@ -160,6 +162,30 @@ def test_the_windows_of_many_users_are_measured_by_many_tasks(
     assert max(Counter(row[3] for row in rows).values()) < most * len(rows)
 
 
+def test_the_audit_gives_a_larger_table_more_tasks(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "COUNTED_BYTES_PER_TASK", 10_000)
+
+    def tasks(events):
+        rows = [{"message_id": n // 2, "user_id": n // 2 % 4 or None} for n in range(events)]
+        audit = audit_tables(warehouse_of(spark, others_empty=True, users=[(1,), (1,), (2,)], track_events=rows))
+        (count,) = re.findall(r"Exchange hashpartitioning\(message_id.*, (\d+)\), REPARTITION", plan_of(audit))
+        assert ("track_events", events, events // 2, events // 4, events // 4, 3) in audit.collect()
+        return int(count)
+
+    assert tasks(1600) > 3 * tasks(400)
+
+
+def test_a_row_that_is_half_of_a_table_is_counted_before_the_shuffle(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "COUNTED_BYTES_PER_TASK", 50_000)
+    # The second kind of row has the same hash as the first, as hashing skips nulls.
+    kinds = [("a", None)] * 3000 + [(None, "a"), (None, None), ("", None)] * 2
+    records = kinds + [(str(n // 3), "b") for n in range(3000)]
+    counted = count_copies(spark.createDataFrame(records, "one string, other string"))
+    assert re.search(r"partial_count.*\n.*Filter \(?xxhash64", plan_of(counted))
+    assert_same_rows(counted, [(*row, copies) for row, copies in Counter(records).items()])
+    assert largest_share(counted) < 0.15
+
+
 def test_redemption_takes_more_cells_than_fit_in_memory(spark):
     names = ("id DIV 20 AS campaign", "id % 20 + 1 AS row_no", "id AS target_name", "'SAVE' AS discount_name")
     sheets = conform(spark.range(runtime.SMALL_ROWS + 20).selectExpr(*names), TABLES["campaign_templates"])
