Shuffle less in stream_campaign_orders by updating totals from sums

Symptom: stream_campaign_orders wrote and read 464 MB of shuffle for 0.02 GB of tables (ten times sf0.1).
Evidence: 256 MB went into joining each member's new figures to their old ones, storing both, and ranking the whole table again to find the rows just written.
Fix: The totals gain the sum of the new figures and lose the sum of those they replace, with no join between them. A batch measures only campaigns that overlap its new boxes, and stores neither periods without orders nor box columns that no figure uses. A job stopped in mid-batch must finish that batch before upgrading.
Effect: at 1 GB of input CPU 2486 -> 1715 s, shuffle 4.41 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.16 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 611 -> 324 MB; at 6 GB of input CPU 17776 -> 6925 s, shuffle 31.18 -> 21.21 GB, spill 2.75 -> 1.44 GB, read 7.56 -> 6.90 GB, longest task 332 -> 47 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2821 -> 1610 s, shuffle 3.66 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.06 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 509 -> 290 MB.

@@ -195,8 +195,16 @@ class KeyedTable:
     def partitions(self) -> list[str]:
         return self._changes.partitions()
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        return self._newest(self._changes.read(partitions)).select(*self.schema.names)
+    def read(
+        self, partitions: Collection[object] | None = None, among: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The newest row of each key. `among` may narrow down the written rows before they are shuffled by key."""
+        return self._newest(among(self._changes.read(partitions))).select(*self.schema.names)
+
+    def last_upsert(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The rows that the latest write upserted. They are the newest of their keys, so this takes no shuffle."""
+        latest = self._changes.read(partitions).where(F.col("write_no") == self.version().number)
+        return latest.where("deleted IS NOT TRUE").select(*self.schema.names)
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> None:
         self._changes.replace(rows.withColumn("write_no", F.lit(0)), progress=progress)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,8 @@ BUCKETS = 16
 CELL_PERIOD = [*CELL, "period_name"]
 _CELL = schema_of(campaign=TEXT, target_name=TEXT)
 _MEMBER_PERIOD = schema_of(_CELL, period_name=TEXT, user_id=LONG)
+# No figure depends on a box's number or on when it arrived.
+_KEPT_BOX = schema_of(field for field in TABLES["boxes"] if field.name not in ("nth_delivery", "loaded_at"))
 
 
 class _RunningTotals(StreamingJob):
@@ -75,18 +77,21 @@ class _RunningTotals(StreamingJob):
     def _bucketed(self, rows: DataFrame, key: str = "user_id") -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.buckets)))
 
-    def _touched(self, rows: DataFrame, key: str = "user_id") -> tuple[DataFrame, list[int]]:
-        """The distinct keys of some rows, and their buckets."""
-        distinct = self._bucketed(rows.select(key).dropna().distinct(), key)
+    def _touched(self, rows: DataFrame, key: str = "user_id", **per_key: Column) -> tuple[DataFrame, list[int]]:
+        """The distinct keys of some rows, each with the aggregates `per_key`, and their buckets."""
+        aggregates = [aggregate.alias(name) for name, aggregate in per_key.items()]
+        distinct = rows.groupBy(key).agg(*aggregates) if aggregates else rows.select(key).distinct()
+        distinct = self._bucketed(distinct.dropna(subset=key), key)
         keys, found = materialize_with(distinct, "touched", buckets=F.collect_set("bucket"))
-        return keys.select(key), list(found["buckets"])
+        return keys.drop("bucket"), list(found["buckets"])
 
 
 class CampaignOrders(_RunningTotals):
     """Keeps buyers, boxes, order value and dessert boxes current from a stream of boxes.
 
     A late box can displace one that was counted. So the boxes are kept, the buyers in a batch are measured
-    anew, and `measured` holds each member's figures with the change that their last batch made.
+    anew, and `measured` holds each buyer's figures. The totals gain the sum of the new figures and lose the sum of
+    those that they replace, so the two never have to be matched member by member.
     """
 
     names = ("buyers", "total_boxes_ordered", "gov", "desserts_ordered")
@@ -100,36 +105,39 @@ class CampaignOrders(_RunningTotals):
         max_writes: int = MAX_WRITES,
     ):
         super().__init__(folder, campaigns, warehouse, buckets, max_writes)
-        self.boxes = self._table("boxes", TABLES["boxes"])
-        changes = {f"more_{name}": kind for name, kind in self.figures.items()}
-        schema = schema_of(_MEMBER_PERIOD, bucket=INT, batch_no=LONG, **self.figures, **changes)
-        key = [*_MEMBER_PERIOD.names, "bucket"]
+        self.boxes = self._table("boxes", _KEPT_BOX)
+        schema = schema_of(_MEMBER_PERIOD, bucket=INT, batch_no=LONG, **self.figures)
+        key = ["user_id", *CELL_PERIOD, "bucket"]
         self.measured = KeyedTable(self.spark, f"{folder}/measured", schema, key, "bucket", max_writes)
 
     def difference(self, batch: DataFrame, batch_no: int) -> DataFrame:
         arrived = batch.where(live_box() & self.campaigns.span().holds("delivery_date"))
         arrived = arrived.withColumn("user_id", F.col("internal_user_id")).where("user_id IS NOT NULL")
-        buyers, buckets = self._touched(arrived)
+        buyers, buckets = self._touched(arrived, first_day=F.min("delivery_date"), last_day=F.max("delivery_date"))
+        few = broadcast_keys(buyers.select("user_id"))
         if lacks(self.boxes, batch_no):
             self.boxes.append(self._bucketed(arrived), batch_no)
         if lacks(self.measured, batch_no):
-            self.measured.upsert(self._changed(buyers, buckets).withColumn("batch_no", F.lit(batch_no)), batch_no)
-        changed = self.measured.read(buckets).where(F.col("batch_no") == batch_no)
-        return changed.selectExpr(*CELL_PERIOD, *(f"more_{name} AS {name}" for name in self.names))
-
-    def _changed(self, buyers: DataFrame, buckets: list[int]) -> DataFrame:
-        few = broadcast_keys(buyers)
-        members = by_user(thinned(self.members.read(buckets), "user_id", few)).join(buyers, "user_id", "left_semi")
-        warehouse = self.warehouse.replacing(boxes=thinned(self.boxes.read(buckets), "internal_user_id", few))
-        after = measure_members(members, self.campaigns, warehouse, self.names[1:])
-        before = thinned(self.measured.read(buckets), "user_id", few)
-        before = before.select(*_MEMBER_PERIOD.names, F.struct(*self.names).alias("old"))
-        return (
-            after.withColumn("buyers", F.expr("BIGINT(total_boxes_ordered > 0)"))
-            .join(before, _MEMBER_PERIOD.names, "left")
-            .selectExpr("*", *(f"{name} - coalesce(old.{name}, 0) AS more_{name}" for name in self.names))
-            .where(" OR ".join(f"more_{name} <> 0" for name in self.names))
+            self.measured.upsert(self._measure(buyers, few, buckets).withColumn("batch_no", F.lit(batch_no)), batch_no)
+        # Boxes are only ever added, so a buyer stays one, and each of these rows has just been given a successor.
+        before = self.measured.read(
+            buckets, among=lambda rows: self._affected(rows.where(F.col("batch_no") < batch_no), buyers, few)
         )
+        return self.measured.last_upsert(buckets).union(before.withColumns({name: -F.col(name) for name in self.names}))
+
+    def _measure(self, buyers: DataFrame, few: DataFrame | None, buckets: list[int]) -> DataFrame:
+        """The figures of the affected members. Periods without an order are left out, as all of theirs are zero."""
+        members = self._affected(self.members.read(buckets), buyers, few)
+        boxes = conform(thinned(self.boxes.read(buckets), "internal_user_id", few), TABLES["boxes"])
+        figures = measure_members(members, self.campaigns, self.warehouse.replacing(boxes=boxes), self.names[1:])
+        return figures.where("total_boxes_ordered > 0").withColumn("buyers", F.lit(1))
+
+    def _affected(self, rows: DataFrame, buyers: DataFrame, few: DataFrame | None) -> DataFrame:
+        """The buyers' rows in the campaigns that overlap the days of their new boxes. No others can change."""
+        runs = self.campaigns.calendar.select("campaign", "start_date", "last_end_date")
+        dated = by_user(thinned(rows, "user_id", few).join(runs, "campaign"))
+        overlap = F.expr("user_id = buyer AND first_day <= last_end_date AND last_day >= start_date")
+        return dated.join(buyers.withColumnRenamed("user_id", "buyer"), overlap, "left_semi").select(*rows.columns)
 
 
 class CampaignEngagement(_RunningTotals):

@@ -15,8 +15,9 @@ from cellgauge.queries.snapshot import open_snapshot
 from cellgauge.queries.statements import statement
 from cellgauge.sources import folders
 from cellgauge.sources.folders import read_folders, watch_folders
-from cellgauge.sources.stored import StoredTable
+from cellgauge.sources.stored import KeyedTable, StoredTable
 from cellgauge.sources.templates import read_templates
+from cellgauge.streaming import campaign_totals
 from cellgauge.streaming.app_sessions import AppSessions
 from cellgauge.streaming.campaign_totals import CampaignEngagement, CampaignOrders
 from cellgauge.streaming.events import EventIngest
@@ -198,6 +199,56 @@ def test_a_batch_of_boxes_opens_only_its_bucket(spark, tmp_path, opened):
     assert_same_rows(job.totals.read().select(*job.names), [(2, 2, Decimal("20.00"), 0)])
 
 
+def box_of(user, day, gov, schedule="2402", kind="normal", status="shipped"):
+    return user, day, schedule, kind, status, 1, gov and Decimal(gov), 0
+
+
+def test_a_batch_of_boxes_measures_only_the_campaigns_of_its_days(spark, tmp_path, monkeypatch):
+    measured, measure = [], campaign_totals.measure_members
+
+    def watching(members, *arguments):
+        measured.append(sorted((row.campaign, row.user_id) for row in members.collect()))
+        return measure(members, *arguments)
+
+    monkeypatch.setattr(campaign_totals, "measure_members", watching)
+    spring = template("Spring", start_date="2024-04-01", promo_period_end_date="2024-04-07")
+    listed = [(campaign, "Offer", user) for campaign in ("Winter", "Spring") for user in (1, 2)]
+    job = CampaignOrders(str(tmp_path), campaigns_of(spark, template(), spring), warehouse_of(spark, audiences=listed))
+    job.prepare(None)
+    job.apply(table(spark, "boxes", [box_of(1, date(2024, 1, 14), 10), box_of(2, date(2024, 4, 1), 20)]), 0)
+    job.apply(table(spark, "boxes", [box_of(2, date(2024, 1, 8), 40)]), 1)
+    assert measured == [[("Spring", 2), ("Winter", 1)], [("Winter", 2)]]
+    assert_same_rows(job.totals.read().select("campaign", "buyers", "gov"), [("Winter", 2, 50), ("Spring", 1, 20)])
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_order_totals_with_null_repeated_and_displaced_boxes(spark, tmp_path, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(campaign_totals, "broadcast_keys", lambda values: None)
+    warehouse = warehouse_of(spark, audiences=[("Winter", "Offer", user) for user in (1, 1, 2, 3, None)])
+    job = CampaignOrders(str(tmp_path), campaigns_of(spark, template()), warehouse, buckets=1, max_writes=1)
+    job.prepare(None)
+    early, late = date(2024, 1, 9), date(2024, 1, 12)
+    odd = [box_of(None, late, 1), box_of(3, None, 1), box_of(3, late, 1, status=None), box_of(1, early, 5, kind=None)]
+    batches = [
+        ([box_of(1, late, 30), box_of(1, late, 30), box_of(2, late, None, schedule=None), *odd], (2, 2, 60, 0)),
+        ([], (2, 2, 60, 0)),
+        ([box_of(1, early, 10), box_of(3, early, 7, kind="special")], (2, 2, 15, 0)),
+    ]
+    for batch_no, (boxes, expected) in enumerate(batches):
+        job.apply(table(spark, "boxes", boxes), batch_no)
+        assert_same_rows(job.totals.read().select(*job.names), [expected])
+
+
+def test_the_last_upsert_is_read_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(4).withColumn("value", F.lit("old"))
+    keyed = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], max_writes=1)
+    keyed.upsert(rows)
+    keyed.upsert(spark.range(2).selectExpr("id", "'new' AS value", "id = 0 AS deleted"))
+    assert_same_rows(keyed.last_upsert(), [(1, "new")])
+    assert "Exchange" not in keyed.last_upsert()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_of_events_opens_only_its_buckets_and_months(spark, tmp_path, opened):
     users = range(40)
     warehouse = warehouse_of(
