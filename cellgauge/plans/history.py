Sum the changes per cell before shuffling them in backfill_kpi_history

Symptom: backfill_kpi_history wrote 174 MB of shuffle and read 185 MB, for about 23 MB of tables (ten times sf0.1).
Evidence: 89 MB went into joining 6.6 million per-user changes back to the members to find their cells, also for days after a campaign had ended. Status changes were scanned and shuffled twice.
Fix: Changes are worked out per member with the cell's number at hand, only up to the campaign's last day, and are summed in the same task. One pass over the status changes gives all four subscription figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1990 -> 1333 s, shuffle 2.12 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.22 GB, longest task 111 -> 21 s, peak JVM execution memory of a task 691 -> 302 MB; at 6 GB of input CPU 7649 -> 5545 s, shuffle 12.71 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.34 GB, longest task 126 -> 144 s, peak JVM execution memory of a task 1632 -> 906 MB; with hot keys, at 1 GB of input CPU 2281 -> 1118 s, shuffle 1.75 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.21 GB, longest task 176 -> 14 s, peak JVM execution memory of a task 691 -> 268 MB.

@@ -7,7 +7,7 @@ and day and then accumulated, so the work does not grow with the number of days.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from cellgauge.functions import facts
 from cellgauge.functions.dates import Span, day_literal, local_day
 from cellgauge.operators.audience import CELL, cell_members
 from cellgauge.operators.campaigns import Campaigns
-from cellgauge.runtime import by_user, materialize
+from cellgauge.runtime import broadcast_if_small, by_user, materialize
 from cellgauge.sources.schemas import DAY, LONG, MONEY, TEXT, conform, schema_of
 from cellgauge.sources.stored import StoredTable
 from cellgauge.sources.warehouse import Warehouse
@@ -47,11 +47,18 @@ def kpi_history(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse
     """One row per cell and day `as_of` from its campaign's start to its last end or today, for a period up to then."""
     last_day = F.least("last_end_date", day_literal(campaigns.as_of)).alias("last_day")
     runs = campaigns.calendar.select("campaign", "start_date", last_day).where("start_date <= last_day")
-    members = materialize(cell_members(audiences, campaigns).join(runs, "campaign"), "members")
-    starts = by_user(members.select("user_id", "start_date")).distinct()
+    # Changes carry their cell from the outset, so they can be summed where they arise. A number keeps the rows narrow.
+    cells = campaigns.cells.select(*CELL).join(runs, "campaign")
+    cells = broadcast_if_small(cells.withColumn("cell_no", F.monotonically_increasing_id()))
+    members = materialize(cell_members(audiences, campaigns).join(cells, CELL), "members")
+    windows = by_user(members.select("user_id", "cell_no", "start_date", "last_day"))
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    per_user = reduce(stack, [_order_changes(starts, warehouse, campaigns.span()), *_status_changes(starts, warehouse)])
-    changes = members.join(per_user, ["user_id", "start_date"]).where("as_of <= last_day")
+    changes = (
+        stack(_order_changes(windows, warehouse, campaigns.span()), _status_changes(windows, warehouse))
+        .groupBy("cell_no", "as_of")
+        .agg(*(F.sum(name).alias(name) for name in _FIGURES if name != "members"))
+        .join(cells, "cell_no")
+    )
     sizes = members.groupBy(*CELL, "start_date", "last_day").count()
     days = sizes.withColumn("as_of", F.explode(F.sequence("start_date", "last_day")))
     daily = (
@@ -63,7 +70,7 @@ def kpi_history(audiences: DataFrame, campaigns: Campaigns, warehouse: Warehouse
     return conform(daily.withColumns({name: F.expr(f"sum({name}) {so_far}") for name in _FIGURES}), KPI_HISTORY)
 
 
-def _order_changes(starts: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
+def _order_changes(windows: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
     """A delivery day counts from when it is known, until an earlier one of each of its schedules is."""
     lines = (
         warehouse["boxes"]
@@ -77,23 +84,22 @@ def _order_changes(starts: DataFrame, warehouse: Warehouse, span: Span) -> DataF
         )
         .agg(F.expr("coalesce(sum(gov), 0) AS value"))
     )
-    earlier_days = """OVER (PARTITION BY user_id, start_date, is_normal, delivery_schedule_name
+    earlier_days = """OVER (PARTITION BY user_id, cell_no, is_normal, delivery_schedule_name
                             ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    in_day = "OVER (PARTITION BY user_id, start_date, day ORDER BY as_of)"
+    in_day = "OVER (PARTITION BY user_id, cell_no, day ORDER BY as_of)"
     return (
-        starts.join(by_user(lines), "user_id")
-        .where("day >= start_date")
+        windows.join(by_user(lines), "user_id")
+        .where("day >= start_date AND known_on <= last_day")
         .withColumn("displaced_on", F.expr(f"min(known_on) {earlier_days}"))
         .withColumn("opens", F.expr("INT(is_normal AND coalesce(known_on < displaced_on, true))"))
         .selectExpr("*", "stack(2, known_on, opens, value * 1, displaced_on, -opens, value * 0) AS (as_of, up, more)")
         .where("as_of IS NOT NULL")
-        .groupBy("user_id", "start_date", "day", "as_of")
+        .groupBy("user_id", "cell_no", "day", "as_of")
         .agg(F.sum("up").alias("up"), F.sum("more").cast(MONEY).alias("more"))
         .withColumn("counted", F.expr(f"BIGINT(sum(up) {in_day} > 0)"))
         .withColumn("worth", F.expr(f"IF(counted = 1, sum(more) {in_day}, 0)").cast(MONEY))
         .selectExpr(
-            "user_id",
-            "start_date",
+            "cell_no",
             "as_of",
             f"counted - lag(counted, 1, 0) {in_day} AS total_boxes_ordered",
             f"worth - lag(worth, 1, 0) {in_day} AS gov",
@@ -101,8 +107,8 @@ def _order_changes(starts: DataFrame, warehouse: Warehouse, span: Span) -> DataF
     )
 
 
-def _status_changes(starts: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """When each kind of change first counts for a user, and when the latest known change turns them on or off."""
+def _status_changes(windows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """When each kind of change first counts for a member, and when the latest known change turns them on or off."""
     known = (
         warehouse["status_changes"]
         .where("created_at IS NOT NULL")
@@ -110,15 +116,17 @@ def _status_changes(starts: DataFrame, warehouse: Warehouse) -> tuple[DataFrame,
         .groupBy("user_id", "day", "change_type", F.greatest("day", local_day("loaded_at")).alias("known_on"))
         .agg(F.max("created_at").alias("created_at"))
     )
-    dated = starts.join(by_user(known), "user_id").withColumn("as_of", F.greatest("known_on", "start_date"))
-    firsts = dated.where("day >= start_date").groupBy("user_id", "start_date", "change_type")
-    flags = {name: F.expr(f"BIGINT(change_type = {code})") for name, code in _FLAGS.items()}
+    flags = [F.expr(f"max(change_type <=> {code} AND day >= start_date) AS {name}") for name, code in _FLAGS.items()]
     active = F.coalesce(F.col("change_type").isin(*facts.ACTIVE_CODES), F.lit(False)).alias("active")
-    in_time = "OVER (PARTITION BY user_id, start_date ORDER BY as_of)"
-    turns = (
-        dated.groupBy("user_id", "start_date", "as_of")
-        .agg(F.max(F.struct("created_at", active)).alias("latest"))
-        .withColumn("state", F.expr(f"max(latest) {in_time}")["active"].cast("long"))
-        .selectExpr("user_id", "start_date", "as_of", f"state - lag(state, 1, 0) {in_time} AS total_active_at_end")
+    in_time = "OVER (PARTITION BY user_id, cell_no ORDER BY as_of)"
+    states = {name: F.expr(f"max({name}) {in_time}") for name in _FLAGS}
+    states["total_active_at_end"] = F.expr(f"max(latest) {in_time}")["active"]
+    return (
+        windows.join(by_user(known), "user_id")
+        .withColumn("as_of", F.greatest("known_on", "start_date"))
+        .where("as_of BETWEEN start_date AND last_day")
+        .groupBy("user_id", "cell_no", "as_of")
+        .agg(F.max(F.struct("created_at", active)).alias("latest"), *flags)
+        .withColumns({name: state.cast("long") for name, state in states.items()})
+        .selectExpr("cell_no", "as_of", *(f"{name} - lag({name}, 1, 0) {in_time} AS {name}" for name in states))
     )
-    return firsts.agg(F.min("as_of").alias("as_of")).withColumns(flags).drop("change_type"), turns

@@ -14,6 +14,7 @@ from cellgauge.functions.dates import Span
 from cellgauge.operators.audience import with_labels
 from cellgauge.plans import audiences, batch, catalog, history, portfolio, reports, restatement
 from cellgauge.queries import cells, jobs
+from cellgauge.queries.snapshot import open_snapshot
 from cellgauge.queries.statements import statement
 from cellgauge.sources.csv_datasets import read_dataset
 from cellgauge.sources.folders import read_folders
@@ -382,6 +383,42 @@ def test_a_backfill_replaces_only_its_days(spark, tmp_path):
     assert_same_rows(store.read().selectExpr("day(as_of)", "INT(gov)"), expected.items())
 
 
+def test_the_history_with_null_repeated_and_late_rows_in_cells_that_start_together(spark):
+    short = template("Short", promo_period_end_date="2024-01-09")
+    long = template("Long", [{"target_name": "A"}, {"target_name": "B"}], promo_period_end_date="2024-01-10")
+    before, eighth, ninth, tenth = (datetime(2024, 1, day, 12) for day in (1, 8, 9, 10))
+    warehouse = warehouse_of(
+        spark,
+        audiences=[("Short", "Offer", 1), ("Long", "A", 1), *(("Long", "B", user) for user in (1, 2, 2, None))],
+        boxes=[
+            *BOXES * 2,
+            (1, date(2024, 1, 8), "2402", "normal", "shipped", 1, Decimal("10.00"), 0, tenth),
+            (2, date(2024, 1, 8), None, "normal", "shipped", None, None, None, before),
+            (2, None, "2402", "normal", "shipped", 1, Decimal("1.00"), 0, before),
+            (None, *BOXES[0][1:]),
+        ],
+        status_changes=[
+            *[(1, before, 0, before), (1, ninth, 2, tenth), (2, eighth, 0, eighth)] * 2,
+            *[(2, ninth, None, ninth), (2, tenth, 0, tenth), (2, None, 1, ninth), (None, ninth, 1, ninth)],
+        ],
+    )
+    found = history.kpi_history(warehouse["audiences"], campaigns_of(spark, short, long), warehouse)
+    alone = [(8, 1, 0, 0, 0, 0, 0, 1), (9, 1, 1, 120, 0, 0, 0, 1), (10, 1, 1, 10, 0, 0, 1, 0)]
+    both = [(8, 2, 1, 0, 1, 0, 0, 2), (9, 2, 2, 120, 1, 0, 0, 1), (10, 2, 2, 10, 1, 0, 1, 1)]
+    expected = {("Short", "Offer"): alone[:2], ("Long", "A"): alone, ("Long", "B"): both}
+    assert_same_rows(
+        found, [(*cell, date(2024, 1, day), *figures) for cell, days in expected.items() for day, *figures in days]
+    )
+
+
+def test_the_history_joins_members_to_each_fact_table_once(spark, messy, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = history.kpi_history(*open_snapshot(spark, messy))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert plan.count("SortMergeJoin") == 2
+    assert sum("change_type" in scan for scan in scans) == 1
+
+
 def test_publishing_again_replaces_one_view(spark, tmp_path):
     short_names = {"A": " Select ", "B": "other", "C": "twin", "D": "twin", "E": "9 lives", "F": "other"}
     campaigns = campaigns_of(spark, *(template(name, campaign_short_name=short) for name, short in short_names.items()))
