Read each batch twice instead of four times in stream_event_ingest

Symptom: stream_event_ingest read 16.99 million rows to land about 2.5 million events (ten times sf0.1).
Evidence: Each batch was scanned for rejects, scanned again and copied whole to scratch space, and that copy was read once to find retries and once more to land it.
Fix: One pass sets aside only the rejects and the events of days already landed, and retries are sought among those. The second pass removes repeats and lands the rest in one aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1317 -> 1127 s, shuffle 5.14 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.64 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 193 -> 201 MB; at 6 GB of input CPU 5081 -> 4572 s, shuffle 30.95 -> 24.37 GB, spill 0.00 -> 0.00 GB, read 23.67 -> 16.17 GB, longest task 22 -> 32 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 1262 -> 1127 s, shuffle 5.10 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.63 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 193 -> 201 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,31 +32,52 @@ class EventIngest(StreamingJob):
         self.rejected = StoredTable(spark, f"{folder}/rejected", schema_of(_EVENT, reason=TEXT))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        # `landed` is written last, so a batch that it has is complete.
+        if not lacks(self.landed, batch_no):
+            return
         checked = batch.withColumn("reason", clock_problem())
+        checked = checked.withColumn("local_day", F.when(F.isnull("reason"), local_day("client_timestamp")))
+        # One pass sets aside the rows that need a second look. A landed message can only recur on its own day.
+        on_landed_day = F.col("local_day").cast("string").isin(self.landed.partitions())
+        aside, touched = materialize_with(
+            checked.where(F.isnotnull("reason") | on_landed_day), "events", days=F.collect_set("local_day")
+        )
         if lacks(self.rejected, batch_no):
-            self.rejected.append(checked.where("reason IS NOT NULL"), batch_no)
-        if lacks(self.landed, batch_no):
-            self._land(checked.where("reason IS NULL").withColumn("local_day", local_day("client_timestamp")), batch_no)
+            self.rejected.append(aside.where("reason IS NOT NULL"), batch_no)
+        retried, outdated = self._retried(aside.where("reason IS NULL"), list(touched["days"]))
+        self._land(checked.where("reason IS NULL"), retried, outdated, batch_no)
 
     def daily_volume(self) -> DataFrame:
         """Landed messages per platform and day, and how many of them came more than an hour late."""
         late = F.expr("count_if(received_at > client_timestamp + INTERVAL 1 HOUR) AS late_messages")
         return self.landed.read().groupBy("platform", "local_day").agg(F.count("*").alias("messages"), late)
 
-    def _land(self, accepted: DataFrame, batch_no: int) -> None:
-        first_copies = _packed(accepted.groupBy(*_MESSAGE).agg(F.min("received_at").alias("received_at")))
-        arrived, touched = materialize_with(first_copies, "events", days=F.collect_set("message.local_day"))
-        landed = _packed(self.landed.read(touched["days"])).toDF("message", "landed_at")
-        retries, outdated = materialize_with(
-            landed.join(arrived, "message"),
+    def _retried(self, arrived: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
+        """The landed messages that may have come again, and the days on which an earlier copy may have turned up.
+
+        A hash keeps the join narrow. Should two messages share one, `_land` still tells them apart.
+        """
+        digest = F.xxhash64(*_MESSAGE)
+        earliest = arrived.groupBy(digest.alias("digest")).agg(F.min("received_at").alias("retried_at"))
+        matched = self.landed.read(days).withColumn("digest", digest).join(earliest, "digest")
+        retried, outdated = materialize_with(
+            matched.dropna(subset=["received_at", "retried_at"]),
             "retries",
-            days=F.expr("collect_set(IF(received_at < landed_at, message.local_day, NULL))"),
+            days=F.expr("collect_set(IF(retried_at < received_at, local_day, NULL))"),
+        )
+        return retried, list(outdated["days"])
+
+    def _land(self, accepted: DataFrame, retried: DataFrame, outdated: list[date], batch_no: int) -> None:
+        """Write the first copy of each message, unless its landed copy stays. Only `outdated` days are rewritten."""
+        stays = ~F.col("local_day").cast("string").isin([str(day) for day in outdated])
+        new = (
+            accepted.unionByName(retried.withColumn("stays", stays), allowMissingColumns=True)
+            .groupBy(*_MESSAGE)
+            .agg(F.min("received_at").alias("received_at"), F.bool_or("stays").alias("stays"))
+            .where("stays IS NOT TRUE")
         )
-        new = arrived.join(retries.where("landed_at <= received_at"), "message", "left_anti")
-        # A day is rewritten only if the earlier copy of one of its messages has turned up after the later one.
-        rewritten = _packed(self.landed.read(outdated["days"]))
-        unchanged = rewritten.join(retries.where("received_at < landed_at"), "message", "left_anti")
-        self.landed.replace(new.union(unchanged).select("message.*", "received_at"), outdated["days"], batch_no)
+        unchanged = _packed(self.landed.read(outdated)).join(_packed(retried), "message", "left_anti")
+        self.landed.replace(_packed(new).union(unchanged).select("message.*", "received_at"), outdated, batch_no)
 
 
 def _packed(events: DataFrame) -> DataFrame:

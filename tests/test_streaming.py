@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cellgauge import runtime
 from cellgauge.queries import streams
 from cellgauge.queries.snapshot import open_snapshot
 from cellgauge.queries.statements import statement
@@ -112,6 +113,39 @@ def test_event_ingest(spark, messy, inputs, tmp_path, run_with_stops):
     )
 
 
+def event_of(message_id, day, minute, external_id=None, name="Page Viewed"):
+    sent = day and datetime(2024, 1, day, 12)
+    return message_id, "web", None, external_id, name, sent, datetime(2024, 1, day or 1, 12, minute), None
+
+
+def test_only_rejects_and_possible_retries_are_set_aside(spark, tmp_path, monkeypatch):
+    copied, materialize = set(), runtime.materialize
+
+    def watching(rows, label):
+        written = materialize(rows, label)
+        copied.add(written.count())
+        return written
+
+    monkeypatch.setattr(runtime, "materialize", watching)
+    job = EventIngest(spark, str(tmp_path))
+    job.apply(table(spark, "track_events", [event_of(0, None, 0), *(event_of(n, 9, 0) for n in range(1, 9))]), 0)
+    assert max(copied) == 1 and job.landed.read().count() == 8
+
+
+def test_event_ingest_with_null_repeated_and_earlier_copies(spark, tmp_path):
+    # Spark's hashes skip nulls, so these two different messages hash alike.
+    one, alike = event_of(3, 9, 5, "x", None), event_of(3, 9, 1, None, "x")
+    no_clock, bystander = event_of(4, None, 0), event_of(5, 9, 0)
+    first = [event_of(1, 9, 5), event_of(None, 10, 5), one, bystander, no_clock, no_clock]
+    second = [event_of(1, 9, 2), event_of(1, 9, 7), event_of(None, 10, 6), event_of(1, 11, 0), alike] * 2
+    job = EventIngest(spark, str(tmp_path))
+    for batch_no, events in [(0, first), (1, second), (1, second), (2, [])]:
+        job.apply(table(spark, "track_events", events), batch_no)
+    expected = [event_of(1, 9, 2), event_of(None, 10, 5), event_of(1, 11, 0), one, alike, bystander]
+    assert_same_rows(job.landed.read().drop("local_day"), expected)
+    assert_same_rows(job.rejected.read(), [(*no_clock, "no_client_time")] * 2)
+
+
 def test_subscription_state(spark, messy, inputs, tmp_path, run_with_stops):
     job = run_with_stops(lambda: SubscriptionState(spark, str(tmp_path)), shuffled(inputs.warehouse["status_changes"]))
     assert_matches_sql(job.states.read(), messy, statement("stream_subscription_state"))
